@@ -1,0 +1,19 @@
+"""Submitting independent Spark jobs together, so that a small table does not wait for a large one."""
+
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Run the action on all items at once, under the caller's job group, and wait for all of them."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        # Each thread gets a copy of the job properties of its own, as Spark writes to them.
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]
