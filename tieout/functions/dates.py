@@ -69,21 +69,3 @@ def business_day_on_or_after(day: Column) -> Column:
 def business_day_on_or_before(day: Column) -> Column:
     """The day itself, or the Friday before it if it falls on a weekend."""
     return F.date_sub(day, F.greatest(F.weekday(day) - 4, F.lit(0)))
-
-
-def day_set(day: Column, first: date, last: date) -> Column:
-    """Aggregates the days from ``first`` through ``last`` that occur in a group, as one bit per day.
-
-    Unlike ``collect_set`` the state has a fixed width, so the aggregation stays in generated code and
-    never falls back to sorting its input.
-    """
-    offset = F.datediff(day, F.lit(first))
-    word = F.shiftright(offset, 6)
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset % 64)
-    return F.array(*[F.bit_or(F.when(word == index, bit)) for index in range((last - first).days // 64 + 1)])
-
-
-def in_day_set(days: Column, day: Column, first: date) -> Column:
-    """Whether the day is in a :func:`day_set` that starts on ``first``. A null set is empty."""
-    offset = F.datediff(day, F.lit(first))
-    return F.getbit(F.get(days, F.shiftright(offset, 6)), F.pmod(offset, 64)).eqNullSafe(1)

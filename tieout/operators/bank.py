@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import posting_day
+from tieout.functions.day_sets import collect_days, contains_day
 from tieout.functions.text import has_label
 from tieout.operators.accounts import attach_account
 from tieout.rules import Rules
@@ -131,9 +132,36 @@ def bank_activity(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFram
 
 
 def stated_balances(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFrame:
-    """The non-null balances of the period, for work in which repeats do not matter."""
+    """The part of :func:`bank_activity` that states a non-null balance for a day of the period."""
     activity = bank_activity(lines, manual, rules).where(in_period(F.col("day"), rules))
-    return activity.where("is_balance AND bank_balance IS NOT NULL").drop("is_balance")
+    return activity.where("is_balance AND bank_balance IS NOT NULL")
+
+
+def fold_by_balance(activity: DataFrame, rules: Rules) -> DataFrame:
+    """Reduce :func:`bank_activity` to one row per id and ``bank_balance`` before anything is joined to it.
+
+    A balance is reported again every day until money moves, and a busy account's movements all fold into
+    one row, so little is left to shuffle. ``reported_days`` holds the days of the period that had the
+    balance, from ``first_reported`` to ``last_reported``. ``has_statement`` and ``last_statement_date``
+    describe the statement lines that went into the row.
+    """
+    day, on_statement = F.col("day"), F.col("feed") == STATEMENT_FEED
+    compared = activity.withColumn("reported_on", F.when(F.col("is_balance") & in_period(day, rules), day))
+    balance = F.when(F.isnotnull("reported_on"), F.col("bank_balance"))
+    return compared.groupBy("account_id", balance.alias("bank_balance")).agg(
+        collect_days("reported_on", rules).alias("reported_days"),
+        F.min("reported_on").alias("first_reported"),
+        F.max("reported_on").alias("last_reported"),
+        F.bool_or(on_statement).alias("has_statement"),
+        F.max(F.when(on_statement, day)).alias("last_statement_date"),
+    )
+
+
+def unfold_days(folded: DataFrame, rules: Rules, start: Column | str = "first_reported") -> DataFrame:
+    """Repeat folded rows for each reported ``day`` from ``start`` on. Rows without any get a null day."""
+    day = F.col("day")
+    candidates = folded.withColumn("day", F.explode_outer(F.sequence(start, "last_reported")))
+    return candidates.where(day.isNull() | contains_day("reported_days", day, rules))
 
 
 def last_statement_date(lines: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -6,13 +6,14 @@ The difference is always bank minus ledger, and a side that is missing counts as
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import day_set, in_day_set
+from tieout.functions.day_sets import collect_days, contains_day, union_days
 from tieout.functions.money import TOTAL, is_match, or_zero
 from tieout.operators.accounts import account_numbers, attach_number
-from tieout.operators.bank import in_period
-from tieout.operators.ledger import balance_on, timeline_days
+from tieout.operators.bank import available_balances, bank_balances, in_period, manual_bank_balances
+from tieout.operators.ledger import balance_on, ledger_timeline, timeline_days
 from tieout.operators.skew import join_summary
 from tieout.rules import Rules
+from tieout.sources.books import Books
 
 # The status texts that finance staff see.
 RECONCILED_STATUS = "Corretamente conciliada com o banco"
@@ -24,42 +25,46 @@ def difference() -> Column:
     return (or_zero("bank_balance") - or_zero("ledger_balance")).cast(TOTAL)
 
 
-def with_ledger_balance(rows: DataFrame, accounts: DataFrame, timeline: DataFrame) -> DataFrame:
-    """Give rows of an ``account_id`` and ``day`` their ``account_number`` and its ``ledger_balance``.
+def attach_timeline(rows: DataFrame, accounts: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Give rows of a known ``account_id`` their ``account_number`` and, if it has one, its timeline.
 
     The timelines are first spread over the account master, so that the rows are joined only once.
     """
     numbered = timeline.where("account_number IS NOT NULL")
-    per_id = join_summary(account_numbers(accounts), numbered, ["account_number"], "left")
-    joined = rows.join(per_id.hint("shuffle_hash"), "account_id")
-    return joined.withColumn("ledger_balance", balance_on(F.col("day"))).drop("first_day", "balances")
+    return rows.join(join_summary(account_numbers(accounts), numbered, ["account_number"], "left"), "account_id")
 
 
-def compare_balances(bank: DataFrame, accounts: DataFrame, timeline: DataFrame, rules: Rules) -> DataFrame:
+def compare_balances(books: Books, rules: Rules) -> DataFrame:
     """One row per bank balance of the period, and one per ledger day on which the bank reported none.
 
     This is a full outer join on number and day, written as its two halves: the first can be split where
-    a number is hot, and the second generates only the days that it keeps.
+    an account is hot, and the second generates its days in place, after the last shuffle.
     """
-    day = F.col("day")
-    bank = bank.where(in_period(day, rules))
+    lines, manual, day = books.statement_lines, books.manual_balances, F.col("day")
+    timeline = ledger_timeline(books.ledger_entries, books.accounts, rules)
+    ledger_side = ["account_number", "day", balance_on(day).alias("ledger_balance")]
+
+    bank = bank_balances(lines, manual, rules).where(in_period(day, rules))
+    with_bank = attach_timeline(bank, books.accounts, timeline).select(*ledger_side, "bank_balance")
+
+    # Fees change what a balance is, but not which days have one.
     reported = (
-        attach_number(bank, accounts)
+        available_balances(lines, rules)
+        .unionByName(manual_bank_balances(manual, rules))
+        .where(in_period(day, rules))
+        .groupBy("account_id")
+        .agg(collect_days(day, rules).alias("reported_days"))
+        .transform(attach_number, books.accounts)
         .groupBy("account_number")
-        .agg(day_set(day, rules.cutoff, rules.as_of).alias("reported_days"))
+        .agg(union_days("reported_days", rules).alias("reported_days"))
     )
-    ledger_only = (
+    without_bank = (
         timeline.join(reported, "account_number", "left")
         .withColumn("day", F.explode(timeline_days(rules)))
-        .where(~in_day_set(F.col("reported_days"), day, rules.cutoff))
-        .select("account_number", "day", balance_on(day).alias("ledger_balance"))
-    )
-    return (
-        with_ledger_balance(bank, accounts, timeline)
-        .select("account_number", "day", "ledger_balance", "bank_balance")
-        .unionByName(ledger_only, allowMissingColumns=True)
-        .withColumn("difference", difference())
+        .where(~contains_day("reported_days", day, rules))
+        .select(*ledger_side)
     )
+    return with_bank.unionByName(without_bank, allowMissingColumns=True).withColumn("difference", difference())
 
 
 def classify_status(compared: DataFrame, rules: Rules) -> DataFrame:

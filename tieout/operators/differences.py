@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, is_match, or_zero, total_or_zero
 from tieout.functions.windows import by_day, so_far
-from tieout.operators.bank import stated_balances
-from tieout.operators.comparison import difference, with_ledger_balance
-from tieout.operators.ledger import historical_timeline
+from tieout.operators.bank import fold_by_balance, stated_balances, unfold_days
+from tieout.operators.comparison import attach_timeline, difference
+from tieout.operators.ledger import balance_on, historical_timeline
 from tieout.rules import Rules
 from tieout.sources.books import Books
 
@@ -17,13 +17,14 @@ def daily_differences(books: Books, rules: Rules) -> DataFrame:
 
     Of several bank balances the day keeps one that matches, then the nearest, then the higher.
     """
-    stated = stated_balances(books.statement_lines, books.manual_balances, rules)
+    stated = fold_by_balance(stated_balances(books.statement_lines, books.manual_balances, rules), rules)
     timeline = historical_timeline(books.ledger_entries, books.accounts, rules)
     bank, ledger = F.col("bank_balance"), F.col("ledger_balance")
     # The match band includes zero, so the best balance is the nearest one on either side of the ledger.
     nearest = (
-        with_ledger_balance(stated, books.accounts.where("account_number IS NOT NULL"), timeline)
-        .withColumn("ledger_balance", or_zero(ledger))
+        attach_timeline(stated, books.accounts.where("account_number IS NOT NULL"), timeline)
+        .transform(unfold_days, rules)
+        .withColumn("ledger_balance", or_zero(balance_on(F.col("day"))))
         .groupBy("account_number", "day")
         .agg(
             F.any_value(ledger).alias("ledger_balance"),

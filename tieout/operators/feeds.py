@@ -11,12 +11,13 @@ from tieout.functions.dates import (
     days_between,
     posting_day,
 )
-from tieout.functions.money import TOTAL, or_zero, signed_amount, total
+from tieout.functions.money import TOTAL, or_zero, signed_amount, total_or_zero
 from tieout.functions.windows import by_day, holds_through, so_far
 from tieout.operators.accounts import account_numbers, attach_number
 from tieout.operators.bank import MANUAL_FEED, STATEMENT_FEED, is_balance_line, is_movement_line
 from tieout.operators.skew import join_summary
 from tieout.rules import Rules
+from tieout.sources.workspace import materialize
 
 
 def balance_readings(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFrame:
@@ -102,15 +103,15 @@ def stale_statement_feeds(
         .withColumn("silent_days", days_between(last_statement, F.lit(rules.as_of)))
         .where(last_statement.isNull() | (F.col("silent_days") > allowed_silence))
     )
-    booked_since = (
-        entries.where(day <= rules.as_of)
-        .join(join_summary(numbered, stale, ["account_number"]).hint("shuffle_hash"), "account_id")
-        .where(last_statement.isNull() | (day > last_statement))
-        .groupBy("account_number")
-        .agg(F.count("*").alias("entries_since"), total(signed_amount(rules)).alias("net_since"))
+    # Stale accounts are usually few. Once Spark knows how few, the ledger need not be shuffled to meet them.
+    stale_ids = materialize(join_summary(numbered, stale, ["account_number"]))
+    booked_since = entries.join(stale_ids, "account_id").where(
+        (day <= rules.as_of) & (last_statement.isNull() | (day > last_statement))
     )
-    return stale.join(booked_since, "account_number", "left").withColumns(
-        {name: or_zero(name) for name in ("entries_since", "net_since")}
+    return (
+        booked_since.unionByName(stale_ids, allowMissingColumns=True)
+        .groupBy(*stale.columns)
+        .agg(F.count("posted_at").alias("entries_since"), total_or_zero(signed_amount(rules)).alias("net_since"))
     )
 
 

@@ -110,13 +110,6 @@ def historical_balance(entries: DataFrame, accounts: DataFrame, rules: Rules) ->
     return spans.select("account_number", F.explode(days).alias("day"), "ledger_balance")
 
 
-def current_timeline(current: DataFrame, first_day: Column) -> DataFrame:
-    """Timelines that show each number's current balance on every day from the calendar's start."""
-    return current.select(
-        "account_number", first_day.alias("first_day"), F.array("ledger_balance").alias("balances")
-    )
-
-
 def historical_timeline(entries: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
     """Timelines that show each number's balance as it stood. No array is longer than the period."""
     days_held = F.coalesce(F.datediff(F.lead("day").over(by_day("account_number")), "day"), F.lit(1))
@@ -129,12 +122,22 @@ def historical_timeline(entries: DataFrame, accounts: DataFrame, rules: Rules) -
     )
 
 
-def ledger_timeline(entries: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
-    """The timelines that ``rules.ledger_mode`` asks for."""
+def ledger_timeline(entries: DataFrame, accounts: DataFrame, rules: Rules, start: Column | None = None) -> DataFrame:
+    """The timelines that ``rules.ledger_mode`` asks for.
+
+    In the current mode each shows one balance on every day of the shared calendar. Give the calendar's
+    ``start`` when the entries are only those of some numbers.
+    """
     if rules.ledger_mode == "historical":
         return historical_timeline(entries, accounts, rules)
     current = current_balance(account_totals(entries, rules), accounts)
-    return current_timeline(current, calendar_start(current, rules).scalar())
+    first_day = calendar_start(current, rules).scalar() if start is None else start
+    return current.select("account_number", first_day.alias("first_day"), F.array("ledger_balance").alias("balances"))
+
+
+def last_change() -> Column:
+    """The day from which a timeline's balance stays as it is."""
+    return F.date_add("first_day", F.array_size("balances") - 1)
 
 
 def balance_on(day: Column) -> Column:

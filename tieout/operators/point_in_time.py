@@ -23,20 +23,17 @@ from tieout.sources.workspace import materialize
 
 def indicator_by_day(books: Books, rules: Rules) -> DataFrame:
     """One indicator row per ``reference_date`` of the period. A row without an arrival time was always known."""
-    if rules.ledger_mode != "current":
-        raise ValueError("past indicators can only be rebuilt in the current ledger mode")
     spans = materialize(_knowledge_spans(books, rules))
-    each_day = F.explode(day_range(F.col("day"), F.col("last_day"))).alias("reference_date")
-    # One row per day of the period.
-    calendar_starts = F.broadcast(
-        spans.select(each_day, "last_movement")
-        .groupBy("reference_date")
-        .agg(F.min("last_movement").alias("calendar_start"))
-    )
-    reported = only_reportable(spans.where("has_statement"), books.accounts, rules).select(
-        "account_number", each_day, "balance", "last_movement", "last_statement"
+    reported = _each_reference_date(only_reportable(spans.where("has_statement"), books.accounts, rules))
+    oldest_useful = F.greatest(F.date_sub("last_statement", rules.grace_days), F.lit(rules.cutoff))
+    recent_days = reported.where("last_statement IS NOT NULL").withColumn(
+        "day", F.explode(day_range(oldest_useful, F.col("reference_date")))
     )
-    up_to_date = _up_to_date(reported.join(calendar_starts, "reference_date"), _bank_versions(books, rules), rules)
+    if rules.ledger_mode == "historical":
+        recent_days = _with_historical_balance(recent_days, books, rules)
+    else:
+        recent_days = _with_current_balance(recent_days, spans)
+    up_to_date = _up_to_date(recent_days, _bank_versions(books, rules), rules)
 
     period = day_range(F.lit(rules.cutoff), F.lit(rules.as_of))
     tallies = (
@@ -86,6 +83,50 @@ def _knowledge_spans(books: Books, rules: Rules) -> DataFrame:
     )
 
 
+def _each_reference_date(spans: DataFrame) -> DataFrame:
+    dates = day_range(F.col("day"), F.col("last_day"))
+    return spans.withColumn("reference_date", F.explode(dates)).drop("day", "last_day")
+
+
+def _join_in_force(days: DataFrame, versions: DataFrame, how: str) -> DataFrame:
+    """Join the versions of a number and day that stood on the reference date."""
+    in_force = F.expr(
+        "version_number = account_number AND version_day = day AND known_from <= reference_date"
+        " AND (known_until IS NULL OR reference_date < known_until)"
+    )
+    renamed = versions.withColumnsRenamed({"account_number": "version_number", "day": "version_day"})
+    return days.join(renamed, in_force, how).drop("version_number", "version_day", "known_from", "known_until")
+
+
+def _with_current_balance(days: DataFrame, spans: DataFrame) -> DataFrame:
+    """Add the ``ledger_balance`` known on the reference date, on the days of that date's shared calendar."""
+    starts = _each_reference_date(spans).groupBy("reference_date").agg(F.min("last_movement").alias("start"))
+    on_calendar = F.isnotnull("last_movement") & (F.col("day") >= F.col("start"))
+    # There is one start per day of the period.
+    dated = days.join(F.broadcast(starts), "reference_date")
+    return dated.withColumn("ledger_balance", F.when(on_calendar, or_zero("balance")))
+
+
+def _with_historical_balance(days: DataFrame, books: Books, rules: Rules) -> DataFrame:
+    """Add the day's ``ledger_balance`` from the entries known on the reference date."""
+    posted = F.greatest(posting_day(), F.lit(rules.cutoff)).alias("posted")
+    arrivals = (
+        attach_number(books.ledger_entries, books.accounts)
+        .groupBy("account_number", posted, _known_on("recorded_at", rules).alias("known"))
+        .agg(or_zero(F.sum(signed_amount(rules))).alias("net"))
+    )
+    as_known = Window.partitionBy("account_number", "day").orderBy("known_from")
+    versions = (
+        arrivals.repartition("account_number")
+        .withColumn("day", F.explode(day_range(F.col("posted"), F.lit(rules.as_of))))
+        .groupBy("account_number", "day", F.greatest("known", "day").alias("known_from"))
+        .agg(F.sum("net").alias("net"))
+        .withColumn("ledger_balance", F.sum("net").over(as_known))
+        .withColumn("known_until", F.lead("known_from").over(as_known))
+    )
+    return _join_in_force(days, versions, "left")
+
+
 def _bank_versions(books: Books, rules: Rules) -> DataFrame:
     """The period's bank balances, each in force from ``known_from`` until before any ``known_until``."""
     known_from = _known_on("loaded_at", rules).alias("known_from")
@@ -114,25 +155,14 @@ def _bank_versions(books: Books, rules: Rules) -> DataFrame:
     )
     return materialize(
         attach_number(versions, books.accounts)
-        .groupBy(F.col("account_number").alias("bank_number"), F.col("day").alias("bank_day"), "bank_balance", "known_until")
+        .groupBy("account_number", "day", "bank_balance", "known_until")
         .agg(F.min(known).alias("known_from"))
     )
 
 
-def _up_to_date(reported: DataFrame, bank: DataFrame, rules: Rules) -> DataFrame:
-    """Each number and reference date with a match recent enough not to be overdue."""
-    oldest_useful = F.greatest(F.date_sub("last_statement", rules.grace_days), F.lit(rules.cutoff))
-    on_calendar = F.isnotnull("last_movement") & (F.col("day") >= F.col("calendar_start"))
-    recent_days = (
-        reported.where("last_statement IS NOT NULL")
-        .withColumn("day", F.explode(day_range(oldest_useful, F.col("reference_date"))))
-        .withColumn("ledger_balance", F.when(on_calendar, or_zero("balance")))
-    )
-    in_force = F.expr(
-        "bank_number = account_number AND bank_day = day AND known_from <= reference_date"
-        " AND (known_until IS NULL OR reference_date < known_until)"
-    )
-    with_bank = recent_days.join(bank, in_force).where(is_match(difference(), rules))
-    without_bank = recent_days.where(is_match(-F.col("ledger_balance"), rules)).join(bank, in_force, "left_anti")
+def _up_to_date(days: DataFrame, bank: DataFrame, rules: Rules) -> DataFrame:
+    """Each number and reference date for which any of the days matches."""
+    with_bank = _join_in_force(days, bank, "inner").where(is_match(difference(), rules))
+    without_bank = _join_in_force(days.where(is_match(-F.col("ledger_balance"), rules)), bank, "left_anti")
     keys = ["account_number", "reference_date"]
     return with_bank.select(*keys).union(without_bank.select(*keys)).distinct()

@@ -9,13 +9,14 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.dates import day_set, days_between, in_day_set
+from tieout.functions.dates import days_between
+from tieout.functions.day_sets import contains_day, union_days
 from tieout.functions.money import is_match, or_zero
 from tieout.functions.text import mentions
 from tieout.operators.accounts import reportable_names
-from tieout.operators.bank import STATEMENT_FEED, bank_activity, in_period
-from tieout.operators.comparison import difference, with_ledger_balance
-from tieout.operators.ledger import balance_on, ledger_timeline, timeline_days
+from tieout.operators.bank import bank_activity, fold_by_balance, unfold_days
+from tieout.operators.comparison import attach_timeline, difference
+from tieout.operators.ledger import balance_on, last_change, ledger_timeline, timeline_days
 from tieout.operators.skew import join_summary
 from tieout.rules import Rules
 from tieout.sources.books import Books
@@ -31,21 +32,22 @@ def summarize_numbers(
 ) -> DataFrame:
     """One row per number with a statement: its timeline, ``last_statement_date`` and ``reported_days``.
 
-    ``measures`` are further aggregates over the number's bank rows. They can use ``day``, both balances
-    and ``difference``, which is null for a row that is not a balance of the period. Accounts without a
-    number form one row, in which nothing is compared.
+    ``measures`` are :func:`latest_day` aggregates. Their conditions can use ``bank_balance``,
+    ``ledger_balance`` and ``difference``. Accounts without a number form one row, which has no differences.
     """
-    day = F.col("day")
-    is_compared = F.col("is_balance") & in_period(day, rules) & F.isnotnull("account_number")
-    rows = activity.withColumn("on_statement", F.col("feed") == STATEMENT_FEED)
+    # While neither side changes, only the last day of a balance can be the latest to meet a condition.
+    first, last = F.col("first_reported"), F.col("last_reported")
+    first_of_interest = F.when(last_change() > first, first).otherwise(last)
     return (
-        with_ledger_balance(rows, accounts, timeline)
-        .withColumn("difference", F.when(is_compared, difference()))
+        attach_timeline(fold_by_balance(activity, rules), accounts, timeline)
+        .transform(unfold_days, rules, first_of_interest)
+        .withColumn("ledger_balance", balance_on(F.col("day")))
+        .withColumn("difference", F.when(F.isnotnull("account_number"), difference()))
         .groupBy("account_number")
         .agg(
-            F.bool_or("on_statement").alias("has_statement"),
-            latest_day(F.col("on_statement")).alias("last_statement_date"),
-            day_set(F.when(is_compared, day), rules.cutoff, rules.as_of).alias("reported_days"),
+            F.bool_or("has_statement").alias("has_statement"),
+            F.max("last_statement_date").alias("last_statement_date"),
+            union_days("reported_days", rules).alias("reported_days"),
             *measures,
         )
         .where("has_statement")
@@ -60,7 +62,7 @@ def last_unreported_match(low: Column | Decimal, high: Column | Decimal, rules:
         return (-or_zero(balance)).between(low, high)
 
     def qualifies(day: Column) -> Column:
-        return ~in_day_set(F.col("reported_days"), day, rules.cutoff) & matches_zero(balance_on(day))
+        return ~contains_day("reported_days", day, rules) & matches_zero(balance_on(day))
 
     return F.when(F.exists("balances", matches_zero), F.array_max(F.filter(timeline_days(rules), qualifies)))
 

@@ -21,8 +21,10 @@ def merge_entries(balances: VersionedTable, entries: DataFrame, accounts: DataFr
         return
     arrived = attach_account(daily_net_movement(entries, rules), accounts).withColumn("is_new", F.lit(True))
     stored = balances.read().join(entries.select("account_id").distinct(), "account_id", "left_semi")
+    # Both sides have at most one row per id and day, so one shuffle by id can serve the merge and the sums.
     merged = (
         arrived.unionByName(stored, allowMissingColumns=True)
+        .repartition("account_id")
         .groupBy("account_id", "account_number", "day")
         .agg(total("net_movement").alias("net_movement"), F.bool_or("is_new").alias("is_new"))
     )

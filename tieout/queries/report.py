@@ -5,8 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import comparison, indicator, report, sensitivity
-from tieout.operators.bank import bank_balances
-from tieout.operators.ledger import ledger_timeline
 from tieout.plans.publish import publish
 from tieout.queries.defaults import DEFAULT_RULES, scheduled_time
 from tieout.rules import Rules
@@ -23,10 +21,7 @@ def _published_report(spark: SparkSession, data_dir: str, rules: Rules, schema:
 
 def compare_balances(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every bank balance beside its number's ledger balance, and the days that only one side has."""
-    books = Books.from_folder(spark, data_dir)
-    bank = bank_balances(books.statement_lines, books.manual_balances, rules)
-    timeline = ledger_timeline(books.ledger_entries, books.accounts, rules)
-    return comparison.compare_balances(bank, books.accounts, timeline, rules)
+    return comparison.compare_balances(Books.from_folder(spark, data_dir), rules)
 
 
 def classify_status(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

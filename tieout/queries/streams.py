@@ -4,69 +4,51 @@ The history is delivered in three parts, by arrival: up to last month, last mont
 job is stopped after each part and resumed from its checkpoint for the next.
 """
 
-from collections.abc import Callable, Sequence
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tieout.functions.dates import last_month_end
 from tieout.queries.defaults import DEFAULT_RULES
 from tieout.rules import Rules
 from tieout.sources.books import Books
-from tieout.sources.schemas import LEDGER_ENTRIES, MANUAL_BALANCES, RUN_LOG, STATEMENT_LINES, TableSchema
 from tieout.sources.workspace import scratch_folder
-from tieout.streaming.balances import live_current_balance, live_daily_net_movement, live_latest_bank_balance
-from tieout.streaming.live import LiveTable
-from tieout.streaming.outages import live_job_outages
 from tieout.streaming.replay import replay
-from tieout.streaming.report import live_account_report
-from tieout.streaming.statements import live_statement_lines
-from tieout.streaming.uncleared import live_uncleared_entries
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, feeds: Sequence[TableSchema], job: Callable[..., LiveTable], as_of: date
-) -> DataFrame:
-    folder = scratch_folder(spark)
-    cuts = [last_month_end(as_of).replace(day=1), as_of.replace(day=1)]
-    return replay(spark, Books.from_folder(spark, data_dir), feeds, partial(job, folder=folder), cuts, f"{folder}/inbox")
+def _replay(spark: SparkSession, data_dir: str, job: str, rules: Rules) -> DataFrame:
+    cuts = [last_month_end(rules.as_of).replace(day=1), rules.as_of.replace(day=1)]
+    return replay(spark, Books.from_folder(spark, data_dir), job, cuts, scratch_folder(spark), rules)
 
 
 def stream_statement_ingest(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each statement line once, however often and however late it was delivered."""
-    return _replay(spark, data_dir, [STATEMENT_LINES], live_statement_lines, rules.as_of).drop("day")
+    return _replay(spark, data_dir, "statement_lines", rules).drop("day")
 
 
 def stream_daily_net_movement(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each account's daily net movement, with past days revised as back-dated entries arrive."""
-    return _replay(spark, data_dir, [LEDGER_ENTRIES], partial(live_daily_net_movement, rules=rules), rules.as_of)
+    return _replay(spark, data_dir, "daily_net_movement", rules)
 
 
 def stream_current_balance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The consolidated ledger balance of every number, kept current as entries arrive."""
-    job = partial(live_current_balance, accounts=Books.from_folder(spark, data_dir).accounts, rules=rules)
-    return _replay(spark, data_dir, [LEDGER_ENTRIES], job, rules.as_of)
+    return _replay(spark, data_dir, "current_balance", rules)
 
 
 def stream_latest_bank_balance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each account's newest bank balance, kept current from both feeds."""
-    job = partial(live_latest_bank_balance, rules=rules)
-    return _replay(spark, data_dir, [STATEMENT_LINES, MANUAL_BALANCES], job, rules.as_of)
+    return _replay(spark, data_dir, "latest_bank_balance", rules)
 
 
 def stream_account_report(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The account report, kept current as entries, statement lines and hand-typed balances arrive."""
-    job = partial(live_account_report, accounts=Books.from_folder(spark, data_dir).accounts, rules=rules)
-    return _replay(spark, data_dir, [LEDGER_ENTRIES, STATEMENT_LINES, MANUAL_BALANCES], job, rules.as_of)
+    return _replay(spark, data_dir, "account_report", rules)
 
 
 def stream_uncleared_entries(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The entries that no bank movement confirms within three days, kept current from both streams."""
-    job = partial(live_uncleared_entries, accounts=Books.from_folder(spark, data_dir).accounts, rules=rules)
-    return _replay(spark, data_dir, [LEDGER_ENTRIES, STATEMENT_LINES], job, rules.as_of)
+    return _replay(spark, data_dir, "uncleared_entries", rules)
 
 
 def stream_job_outages(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Every job's unbroken runs of failures and when each ended, kept current from the run log."""
-    return _replay(spark, data_dir, [RUN_LOG], live_job_outages, rules.as_of)
+    return _replay(spark, data_dir, "job_outages", rules)

@@ -12,20 +12,15 @@ from tieout.sources.schemas import TableSchema
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _TEXTUAL = (T.StringType, T.CharType, T.VarcharType)
 
-# What text formats need to keep padding, quotes and line breaks, and to stop at a malformed record.
-_FORMAT_OPTIONS = {
-    "csv": {
-        "header": "true",
-        "multiLine": "true",
-        "escape": '"',
-        "enforceSchema": "false",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "mode": "FAILFAST",
-    },
+# What the text formats need to keep padding, quotes, line breaks and microseconds, and to stop at a
+# malformed record. Naming a null text of its own makes the CSV reader tell "" from a missing value.
+_CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_WRITE_OPTIONS = {"csv": _CSV | _MICROSECONDS, "json": _MICROSECONDS}
+_READ_OPTIONS = {
+    "csv": _CSV | {"multiLine": "true", "nullValue": r"\N", "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
 }
-_MICROSECOND_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 class SchemaError(ValueError):
@@ -57,7 +52,7 @@ class ExternalTable:
         Raises:
             SchemaError: Names every column that is missing or has an unusable type.
         """
-        reader = spark.read.format(self.format).options(**self._options())
+        reader = spark.read.format(self.format).options(**self._options(_READ_OPTIONS))
         if self.format == "json":
             reader = reader.schema(self._stored_struct(schema))
         stored = reader.table(self.table) if self.table else reader.load(self.path)
@@ -65,7 +60,7 @@ class ExternalTable:
 
     def read_stream(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
         """The table as a stream of the rows added to it."""
-        reader = spark.readStream.format(self.format).options(**self._options())
+        reader = spark.readStream.format(self.format).options(**self._options(_READ_OPTIONS))
         if self.table:
             return self._conform(reader.table(self.table), schema)
         return self._conform(reader.schema(self._stored_struct(schema)).load(self.path), schema)
@@ -73,16 +68,14 @@ class ExternalTable:
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it does not exist."""
         writer = rows.withColumnsRenamed(dict(self.columns)).write.format(self.format).mode("append")
-        if self.format in _FORMAT_OPTIONS:
-            writer = writer.option("timestampNTZFormat", _MICROSECOND_FORMAT)
-        writer = writer.options(**self._options())
+        writer = writer.options(**self._options(_WRITE_OPTIONS))
         if self.table:
             writer.saveAsTable(self.table)
         else:
             writer.save(self.path)
 
-    def _options(self) -> dict[str, str]:
-        return {**_FORMAT_OPTIONS.get(self.format, {}), **self.options}
+    def _options(self, defaults: Mapping[str, Mapping[str, str]]) -> dict[str, str]:
+        return {**defaults.get(self.format, {}), **self.options}
 
     def _stored_name(self, column: T.StructField) -> str:
         return self.columns.get(column.name, column.name)

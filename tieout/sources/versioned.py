@@ -80,13 +80,23 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table as it stands now. Later loads do not change the result."""
         loads = _live(self._loads())
-        rows = self._scan(loads)
-        upserts = [load.version for load in loads[1:] if load.mode == _UPSERT]
-        if upserts:
-            version = F.col("version")
-            newest = F.max(F.when(version.isin(upserts), version)).over(Window.partitionBy(*self.schema.keys))
-            rows = rows.withColumn("_newest", newest).where("_newest IS NULL OR version >= _newest")
-        return self._visible(rows)
+        base, later = loads[:1], loads[1:]
+        upserts = [load for load in later if load.mode == _UPSERT]
+        if not upserts:
+            return self._visible(self._scan(loads))
+
+        keys, version = self.schema.keys, F.col("version")
+        # The base is usually by far the largest load. While the changes are small it is not shuffled.
+        changed_keys = self._scan(upserts).select(*[F.col(key).alias(f"_changed_{key}") for key in keys])
+        is_changed = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
+        unchanged = self._scan(base).join(changed_keys, is_changed, "left_anti")
+
+        changes = self._scan(later)
+        if len(later) > 1:
+            newest = F.max(F.when(version.isin([load.version for load in upserts]), version))
+            changes = changes.withColumn("_newest", newest.over(Window.partitionBy(*keys)))
+            changes = changes.where("_newest IS NULL OR version >= _newest").drop("_newest")
+        return self._visible(unchanged.union(changes))
 
     def read_batch(self, batch: str) -> DataFrame:
         """The rows that one batch wrote."""
@@ -105,7 +115,7 @@ class VersionedTable:
         return rows.select(*self.schema.struct.names).to(self.schema.struct).withColumn("_deleted", F.lit(deleted))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").drop("_deleted", "_newest", "version")
+        return rows.where("NOT _deleted").drop("_deleted", "version")
 
     def _folder(self, version: str) -> str:
         return f"{self.path}/version={version}"

@@ -1,5 +1,7 @@
 """Live balances. Their state is one row per account, or per account and day, in Spark's state store."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,11 +36,19 @@ LATEST_BANK_BALANCE = TableSchema(
 )
 
 
+def _store_updates(table: VersionedTable, changed: DataFrame, batch: str) -> None:
+    if table.holds(batch):
+        # The table needs nothing more, but the state store advances only if the repeated batch is run.
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.upsert(changed, batch)
+
+
 def live_daily_net_movement(entries: DataFrame, *, folder: str, rules: Rules) -> LiveTable:
     """Each id's net movement per day, with how many of its entries were recorded on a later day."""
     table = VersionedTable.inside(entries.sparkSession, folder, DAILY_NET_MOVEMENT)
     late = F.count_if(F.col("recorded_at").cast("date") > posting_day()).alias("late_entries")
-    return LiveTable(daily_net_movement(entries, rules, late), table, table.upsert, "update")
+    return LiveTable(daily_net_movement(entries, rules, late), table, partial(_store_updates, table), "update")
 
 
 def live_current_balance(entries: DataFrame, *, accounts: DataFrame, folder: str, rules: Rules) -> LiveTable:
@@ -47,7 +57,7 @@ def live_current_balance(entries: DataFrame, *, accounts: DataFrame, folder: str
     table = VersionedTable.inside(entries.sparkSession, folder, CURRENT_BALANCE)
 
     def apply_batch(changed: DataFrame, batch: str) -> None:
-        totals.upsert(changed, batch)
+        _store_updates(totals, changed, batch)
         affected = sharing_a_number(accounts, totals.read_batch(batch))
         table.upsert(current_balance(totals.read(), affected), batch)
 
@@ -57,4 +67,5 @@ def live_current_balance(entries: DataFrame, *, accounts: DataFrame, folder: str
 def live_latest_bank_balance(lines: DataFrame, manual: DataFrame, *, folder: str, rules: Rules) -> LiveTable:
     """Each id's newest bank balance. An older reading that arrives late does not displace it."""
     table = VersionedTable.inside(lines.sparkSession, folder, LATEST_BANK_BALANCE)
-    return LiveTable(latest_bank_balance(balance_readings(lines, manual, rules)), table, table.upsert, "update")
+    newest = latest_bank_balance(balance_readings(lines, manual, rules))
+    return LiveTable(newest, table, partial(_store_updates, table), "update")

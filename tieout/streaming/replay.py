@@ -1,6 +1,6 @@
 """Replaying stored history through a live job, to fill its table or to rehearse it before going live."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 from itertools import pairwise
@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.plans.concurrency import for_each
+from tieout.rules import Rules
 from tieout.sources.books import Books, folder_sources
 from tieout.sources.schemas import TableSchema
-from tieout.streaming.live import LiveTable
+from tieout.streaming.catalog import LIVE_JOBS, open_live_table
 
 _ARRIVAL_COLUMNS = {
     "ledger_entries": "recorded_at",
@@ -28,20 +29,13 @@ def arrived_between(schema: TableSchema, start: date | None, end: date | None) -
     return arrived_on.isNull() | before_end if start is None else (arrived_on >= start) & before_end
 
 
-def replay(
-    spark: SparkSession,
-    books: Books,
-    feeds: Sequence[TableSchema],
-    job: Callable[..., LiveTable],
-    cuts: Sequence[date],
-    inbox: str,
-) -> DataFrame:
-    """Deliver the feeds to an empty inbox in order of arrival, and return the job's table at the end.
+def replay(spark: SparkSession, books: Books, job: str, cuts: Sequence[date], folder: str, rules: Rules) -> DataFrame:
+    """Deliver the named job's feeds to an inbox in an empty folder, and return its table at the end.
 
-    ``job`` takes one stream per feed. A new delivery begins on each of the ``cuts``, and the job is
-    started from its checkpoint for every delivery, as a scheduler would do.
+    Rows are delivered in order of arrival, with a new delivery beginning on each of the ``cuts``. The job
+    is started from its checkpoint for every delivery, as a scheduler would do.
     """
-    inboxes = folder_sources(inbox)
+    feeds, inboxes = LIVE_JOBS[job].feeds, folder_sources(f"{folder}/inbox")
 
     def deliver(start: date | None, end: date | None, feed: TableSchema) -> None:
         inboxes[feed.name].append(books.table(feed).where(arrived_between(feed, start, end)))
@@ -49,6 +43,8 @@ def replay(
     live = None
     for start, end in pairwise([None, *sorted(cuts), None]):
         for_each(spark, partial(deliver, start, end), feeds)
-        live = live or job(*[inboxes[feed.name].read_stream(spark, feed) for feed in feeds])
+        if live is None:
+            streams = [inboxes[feed.name].read_stream(spark, feed) for feed in feeds]
+            live = open_live_table(job, streams, books, folder, rules)
         live.catch_up()
     return live.table.read()

@@ -1,6 +1,6 @@
 """Continuous reconciliation: the account report, revised as rows arrive on any of its three inputs."""
 
-from functools import partial
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,12 @@ from tieout.functions.dates import posting_day
 from tieout.functions.money import signed_amount, total
 from tieout.operators.accounts import sharing_a_number
 from tieout.operators.bank import MANUAL_FEED, STATEMENT_FEED, bank_activity, in_period, is_movement_line
-from tieout.operators.ledger import calendar_start, current_balance, current_timeline
+from tieout.operators.ledger import account_totals, calendar_start, current_balance, ledger_timeline
 from tieout.operators.report import name_accounts, reconcile_numbers
 from tieout.rules import Rules
 from tieout.sources.schemas import ACCOUNT_REPORT, AMOUNT, BIGINT, DATE, TEXT, TIME, TOTAL, TableSchema, columns
 from tieout.sources.versioned import VersionedTable
+from tieout.sources.workspace import materialize
 from tieout.streaming.live import LiveTable
 
 _LEDGER = "ledger"
@@ -30,28 +31,25 @@ def live_account_report(
 ) -> LiveTable:
     """The account report over everything that has arrived.
 
-    The inputs are condensed into the facts that the report depends on: each id's ledger total, its last
-    statement line, and the distinct balances and fees of the period. A batch recomputes the numbers it
-    touches, and all of them only when it moves the start of the shared calendar.
+    The inputs are condensed into the facts that the report depends on: each id's ledger total (per day in
+    the historical mode), its last statement line, and the distinct balances and fees of the period. A batch
+    recomputes the numbers it touches, and all of them only when it moves the start of the shared calendar.
     """
-    if rules.ledger_mode != "current":
-        raise ValueError("the live report is kept in the current ledger mode only")
-    in_folder = partial(VersionedTable.inside, entries.sparkSession, folder)
-    facts, calendar, report = in_folder(FACTS, on_compact=_condense), in_folder(CALENDAR_START), in_folder(ACCOUNT_REPORT)
+    spark = entries.sparkSession
+    facts = VersionedTable.inside(spark, folder, FACTS, on_compact=_condense)
+    calendar = VersionedTable.inside(spark, folder, CALENDAR_START)
+    report = VersionedTable.inside(spark, folder, ACCOUNT_REPORT)
 
     def apply_batch(arrived: DataFrame, batch: str) -> None:
         facts.append(_condense(arrived), batch)
         known = facts.read()
-        start = calendar_start(current_balance(_ledger_totals(known), accounts), rules).first()
-        first_day = F.lit(start.first_day).cast("date")
-        calendar_moved = start != calendar.read().first()
-
-        affected = accounts if calendar_moved else sharing_a_number(accounts, facts.read_batch(batch))
-        timeline = current_timeline(current_balance(_ledger_totals(known), affected), first_day)
-        lag = reconcile_numbers(_bank_activity(known, rules), affected, timeline, rules)
-        report.upsert(name_accounts(lag, affected, rules), batch)
-        if calendar_moved:
-            calendar.replace(known.sparkSession.range(1, numPartitions=1).select(first_day.alias("first_day")))
+        first_day = _calendar_start(known, accounts, rules)
+        if calendar.read().first() == (first_day,):
+            affected = materialize(sharing_a_number(accounts, facts.read_batch(batch)))
+            report.upsert(_report(known.join(affected, "account_id", "left_semi"), affected, first_day, rules), batch)
+        else:
+            report.upsert(_report(known, accounts, first_day, rules), batch)
+            calendar.replace(spark.range(1, numPartitions=1).withColumn("first_day", F.lit(first_day)))
 
     return LiveTable(_as_facts(entries, lines, manual, rules), report, apply_batch)
 
@@ -60,7 +58,14 @@ def _as_facts(entries: DataFrame, lines: DataFrame, manual: DataFrame, rules: Ru
     """All three inputs in one shape. Details that the report never looks at are null."""
     compared = in_period(posting_day(), rules)
     details = {"day": posting_day(), "line_type": F.col("line_type"), "amount": F.col("amount")}
-    booked = entries.select(F.lit(_LEDGER).alias("source"), "account_id", "posted_at", signed_amount(rules).alias("net"))
+    ledger_day = F.greatest(posting_day(), F.lit(rules.cutoff)) if rules.ledger_mode == "historical" else F.lit(None)
+    booked = entries.select(
+        F.lit(_LEDGER).alias("source"),
+        "account_id",
+        "posted_at",
+        ledger_day.alias("day"),
+        signed_amount(rules).alias("net"),
+    )
     stated = lines.withColumn("detailed", compared & ~is_movement_line(rules)).select(
         F.lit(STATEMENT_FEED).alias("source"),
         "account_id",
@@ -84,14 +89,22 @@ def _condense(facts: DataFrame) -> DataFrame:
     )
 
 
-def _ledger_totals(facts: DataFrame) -> DataFrame:
-    return (
-        facts.where(F.col("source") == _LEDGER)
-        .groupBy("account_id")
-        .agg(F.max(posting_day()).alias("last_movement_date"), total("net").alias("ledger_balance"))
-    )
+def _as_entries(facts: DataFrame, rules: Rules) -> DataFrame:
+    """The ledger facts as entries that lead to the same balances as the originals."""
+    booked = facts.where(F.col("source") == _LEDGER)
+    return booked.withColumns({"direction": F.lit(rules.credit_code), "amount": F.col("net")})
+
+
+def _calendar_start(facts: DataFrame, accounts: DataFrame, rules: Rules) -> date | None:
+    if rules.ledger_mode == "historical":
+        return rules.cutoff
+    current = current_balance(account_totals(_as_entries(facts, rules), rules), accounts)
+    return calendar_start(current, rules).first().first_day
 
 
-def _bank_activity(facts: DataFrame, rules: Rules) -> DataFrame:
+def _report(facts: DataFrame, accounts: DataFrame, first_day: date | None, rules: Rules) -> DataFrame:
+    lines = facts.where(F.col("source") == STATEMENT_FEED)
     manual = facts.where(F.col("source") == MANUAL_FEED).withColumnRenamed("amount", "balance")
-    return bank_activity(facts.where(F.col("source") == STATEMENT_FEED), manual, rules)
+    timeline = ledger_timeline(_as_entries(facts, rules), accounts, rules, F.lit(first_day).cast("date"))
+    lag = reconcile_numbers(bank_activity(lines, manual, rules), accounts, timeline, rules)
+    return name_accounts(lag, accounts, rules)
