@@ -1,14 +1,15 @@
 """Fixtures that all tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.support.awkward import awkward_tables
 from tests.support.rows import write_tables
-from tieout.session import build_session
+from tieout.session import build_session, settings_applied
 
 
 @pytest.fixture(scope="session")
@@ -28,21 +29,10 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def settings(spark: SparkSession) -> Iterator:
+def settings(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Changes session settings for the length of one test."""
-    before = {}
-
-    def change(values: dict[str, object]) -> None:
-        for key, value in values.items():
-            before.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in reversed(before.items()):
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(settings_applied(spark, values))
 
 
 @pytest.fixture(scope="session")

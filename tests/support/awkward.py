@@ -40,6 +40,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     def arrival(posted: datetime) -> datetime | None:
         return or_null(posted + rng.choice(_DELAYS))
 
+    def statement_line(account_id: int | None, posted: datetime, labels: list[str], amount: Decimal) -> tuple:
+        return line(account_id, or_null(posted), rng.choice(labels), or_null(amount), arrival(posted))
+
     def with_repeats(rows: list[tuple]) -> list[tuple]:
         return rng.sample(rows, len(rows)) + rng.sample(rows, len(rows) // 10)
 
@@ -59,7 +62,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
                 entries.append(entry(account_id, or_null(posted), direction, or_null(part), arrival(posted)))
             cleared = posted + timedelta(days=rng.choice([0, 0, 0, 1, 3, 4, 5, 6, -1]))
             for _ in range(rng.choice([0, 1, 1, 2])):
-                lines.append(line(account_id, or_null(cleared), rng.choice(_OTHER_LABELS), or_null(signed), arrival(cleared)))
+                lines.append(statement_line(account_id, cleared, _OTHER_LABELS, signed))
 
         for _ in range(rng.choice([0, 1, 4, 12, 30] if account_id != 178 else [30])):
             posted = moment()
@@ -69,7 +72,7 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
                 typed.append(manual(account_id, or_null(posted), or_null(stated), arrival(posted)))
                 monthly.append((account_id, or_null(posted.date()), or_null(Decimal(stated))))
                 continue
-            lines.append(line(account_id, or_null(posted), rng.choice(_BALANCE_LABELS), or_null(stated), arrival(posted)))
+            lines.append(statement_line(account_id, posted, _BALANCE_LABELS, stated))
             for _ in range(rng.choice([0, 0, 1, 2])):
                 charge = rng.choice(["-5", "-1.50", "-9", "3", None])
                 lines.append(line(account_id, posted, rng.choice(_FEE_LABELS), charge, arrival(posted)))

@@ -34,7 +34,9 @@ def money(amount: Money) -> Decimal | None:
     return None if amount is None else Decimal(amount)
 
 
-def entry(account_id: int | None, posted: Moment, direction: int | None, amount: Money, recorded: Moment = None) -> tuple:
+def entry(
+    account_id: int | None, posted: Moment, direction: int | None, amount: Money, recorded: Moment = None
+) -> tuple:
     return next(_entry_ids), account_id, at(posted), direction, money(amount), at(recorded)
 
 

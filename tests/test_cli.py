@@ -12,7 +12,7 @@ from tests.support.rows import jan, write_tables
 from tieout import Rules, VersionedTable
 from tieout.cli import main
 from tieout.config import JobConfig
-from tieout.sources.schemas import DAILY_BALANCES
+from tieout.sources.schemas import DAILY_BALANCES, RUN_LOG
 from tieout.streaming.balances import LATEST_BANK_BALANCE
 
 EXAMPLE_FILE = str(Path(__file__).parents[1] / "examples" / "job.toml")
@@ -31,12 +31,15 @@ def config_file(tmp_path):
     return str(path)
 
 
-def test_run_applies_the_configured_rules_and_can_replace_its_day(spark, config_file):
-    for flags in ([], ["--replace-day"]):
+def test_run_applies_the_configured_rules_and_can_be_repeated_from_an_extract(spark, config_file, tmp_path):
+    main(["extract", "--config", config_file])
+    for flags in ([], ["--replace-day", "--landed"]):
         main(["run", "--config", config_file, "--as-of", "2026-01-10", *flags])
+    main(["show", "indicator_history", "--config", config_file, "--output", f"{tmp_path}/history"])
+
+    assert [row[:3] for row in spark.read.parquet(f"{tmp_path}/history").collect()] == [(jan(10), 3, 14)]
     targets = JobConfig.load(config_file).targets(spark)
-    assert bag(targets.history.read().select("reference_date", "overdue_accounts")) == bag([(jan(10), 3)])
-    assert [row.job_name for row in targets.run_log.read().collect()] == ["nightly"] * 2
+    assert [row.job_name for row in targets.run_log.read(spark, RUN_LOG).collect()] == ["nightly"] * 2
     assert targets.report.read().count() == 14
 
 
@@ -48,8 +51,9 @@ def test_merge_and_live_keep_their_tables_in_the_warehouse(spark, config_file, t
 
 
 def test_query_writes_its_result(spark, config_file, tmp_path):
-    main(["query", "calendar_days", "--data", f"{tmp_path}/sources", "--as-of", "2026-01-06", "--output", f"{tmp_path}/out"])
-    assert bag(spark.read.parquet(f"{tmp_path}/out")) == bag([(jan(5),), (jan(6),)])
+    output = f"{tmp_path}/out"
+    main(["query", "calendar_days", "--data", f"{tmp_path}/sources", "--as-of", "2026-01-06", "--output", output])
+    assert bag(spark.read.parquet(output)) == bag([(jan(5),), (jan(6),)])
 
 
 def test_list_describes_every_query(capsys):

@@ -46,8 +46,9 @@ def difference_row(number: int, day: date, difference: Decimal | int) -> tuple:
 
 def test_active_accounts_are_within_five_percent(spark, data_dir):
     ids = defaultdict(list)
-    for day, account_id in sql_rows("SELECT posted_at::DATE, account_id FROM ledger_entries WHERE account_id NOTNULL", data_dir):
-        ids[day].append(account_id)
+    for day, account_id in sql_rows("SELECT posted_at::DATE, account_id FROM ledger_entries", data_dir):
+        if account_id is not None:
+            ids[day].append(account_id)
     rows = estimates.approx_active_accounts(spark, data_dir).collect()
     assert sorted(row.day for row in rows) == [date(2024, 1, 1) + timedelta(days=n) for n in range(802)]
     for day, entries, estimate in rows:
@@ -58,7 +59,8 @@ def test_active_accounts_are_within_five_percent(spark, data_dir):
 
 def test_arrival_delays_hold_their_ranks(spark, data_dir):
     delays = defaultdict(list)
-    for table, column in (("ledger_entries", "recorded_at"), ("statement_lines", "loaded_at"), ("manual_balances", "loaded_at")):
+    arrivals = {"ledger_entries": "recorded_at", "statement_lines": "loaded_at", "manual_balances": "loaded_at"}
+    for table, column in arrivals.items():
         for posted, arrived in sql_rows(f"SELECT posted_at, {column} FROM {table}", data_dir):
             if posted and arrived:
                 delays[table, posted.date().replace(day=1)].append(int((arrived - posted).total_seconds()))
@@ -69,7 +71,8 @@ def test_arrival_delays_hold_their_ranks(spark, data_dir):
 
 
 def test_difference_quantiles_hold_their_ranks(spark, data_dir):
-    sizes = dict(sql_rows(f"SELECT day, list(abs(difference)) FROM ({DAILY_DIFFERENCES_SQL}) WHERE NOT matched GROUP BY 1", data_dir))
+    unmatched = f"SELECT day, list(abs(difference)) FROM ({DAILY_DIFFERENCES_SQL}) WHERE NOT matched GROUP BY 1"
+    sizes = dict(sql_rows(unmatched, data_dir))
     rows = estimates.approx_difference_quantiles(spark, data_dir).collect()
     assert sorted(row.day for row in rows) == sorted(sizes)
     for row in rows:
@@ -101,7 +104,7 @@ def test_break_risk_beats_persistence_without_seeing_the_last_week(spark):
     result = backtest_breaks(frame(spark, DAILY_DIFFERENCES, rows), LAST_DAY)
     assert result.model_error < 0.7 * result.baseline_error
 
-    hidden_week = [row if (LAST_DAY - row[1]).days >= 7 else difference_row(row[0], row[1], 9) for row in reversed(rows)]
+    hidden_week = [row if (LAST_DAY - row[1]).days >= 7 else difference_row(*row[:2], 9) for row in reversed(rows)]
     again = backtest_breaks(frame(spark, DAILY_DIFFERENCES, hidden_week), LAST_DAY)
     assert bag(again.predictions.drop("unmatched")) == bag(result.predictions.drop("unmatched"))
 
@@ -122,7 +125,7 @@ def test_outflow_forecast_beats_repeating_last_month_without_seeing_its_own(spar
     rng = random.Random(7)
     months = [datetime(2025, month, 10) for month in range(1, 13)] + [datetime(2026, 1, 10), datetime(2026, 2, 10)]
     levels = {account_id: rng.uniform(3, 9) for account_id in range(300)}
-    rows = [entry(i, month, -1, round(math.exp(rng.gauss(level, 1)))) for i, level in levels.items() for month in months]
+    rows = [entry(i, month, -1, round(rng.lognormvariate(level, 1))) for i, level in levels.items() for month in months]
     result = backtest_outflows(frame(spark, LEDGER_ENTRIES, rows), date(2026, 2, 1), RULES)
     assert result.model_error < 0.7 * result.baseline_error
 
@@ -146,7 +149,8 @@ def test_outflow_forecast_covers_every_id_with_a_past(spark, awkward_dir):
 def test_segments_are_tight_and_stable(spark, sample_dir):
     segmented = estimates.account_segments(spark, sample_dir)
     profiles = sql_rows(
-        f"""SELECT account_number, count_if(NOT matched) / count(*), count(*) FILTER (flipped) / count(*), count(*) / 102
+        f"""SELECT account_number, count_if(NOT matched) / count(*), count(*) FILTER (flipped) / count(*),
+                   count(*) / 102
             FROM (SELECT *, matched <> lag(matched) OVER (PARTITION BY account_number ORDER BY day) AS flipped
                   FROM ({DAILY_DIFFERENCES_SQL})) GROUP BY 1""",
         sample_dir,
@@ -162,9 +166,6 @@ def test_segments_are_tight_and_stable(spark, sample_dir):
     assert ((points - means[labels]) ** 2).sum() <= 0.5 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-@pytest.mark.parametrize(
-    "query",
-    [estimates.break_risk_model, estimates.outflow_forecast, estimates.account_segments, estimates.match_suggestion_model],
-)
-def test_models_have_nothing_to_say_about_empty_tables(spark, empty_dir, query):
-    assert query(spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", ["break_risk_model", "outflow_forecast", "account_segments", "match_suggestion_model"])
+def test_models_have_nothing_to_say_about_empty_tables(spark, empty_dir, name):
+    assert getattr(estimates, name)(spark, empty_dir).collect() == []

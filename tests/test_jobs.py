@@ -36,15 +36,19 @@ def targets(spark, tmp_path):
     return Targets.inside(spark, str(tmp_path), contact="team@finance.invalid")
 
 
+def run(spark, sources, targets, rules, **options):
+    run_reconciliation(spark, Books.from_sources(spark, sources), targets, rules, **options)
+
+
 def test_failed_run_is_logged_and_stores_nothing_and_the_restart_completes(spark, sources, targets, tmp_path):
     broken = sources | {"ledger_entries": ExternalTable(str(tmp_path / "nowhere"))}
     with pytest.raises(AnalysisException, match="nowhere"):
-        run_reconciliation(spark, broken, targets, RULES, clock=lambda: EVENING)
+        run(spark, broken, targets, RULES, clock=lambda: EVENING)
     assert targets.history.read().isEmpty()
 
-    run_reconciliation(spark, sources, targets, RULES, clock=lambda: LATER)
+    run(spark, sources, targets, RULES, clock=lambda: LATER)
     assert bag(targets.history.read()) == bag([(jan(10), 5, 14, 5 / 14, LATER)])
-    failure, success = targets.run_log.read().orderBy("logged_at").collect()
+    failure, success = targets.run_log.read(spark, schemas.RUN_LOG).orderBy("logged_at").collect()
     assert (failure.run_key, failure.status) == ("2026-01-10 23:30:00 - daily_reconciliation", FAILURE)
     assert "nowhere" in failure.error_message
     assert success[1:] == ("daily_reconciliation", jan(10), LATER, SUCCESS, "team@finance.invalid", None, None)
@@ -53,14 +57,14 @@ def test_failed_run_is_logged_and_stores_nothing_and_the_restart_completes(spark
 def test_failure_while_loading_is_logged(spark, sources, targets):
     unusable = replace(targets, history=ExternalTable(format="no_such_connector"))
     with pytest.raises(Exception, match="no_such_connector"):
-        run_reconciliation(spark, sources, unusable, RULES)
-    assert [row.status for row in targets.run_log.read().collect()] == [FAILURE]
+        run(spark, sources, unusable, RULES)
+    assert [row.status for row in targets.run_log.read(spark, schemas.RUN_LOG).collect()] == [FAILURE]
 
 
 def test_broken_run_log_does_not_hide_the_first_error(spark, sources, targets, tmp_path):
     broken = sources | {"accounts": ExternalTable(str(tmp_path / "nowhere"))}
     with pytest.raises(AnalysisException, match="nowhere") as raised:
-        run_reconciliation(spark, broken, replace(targets, run_log=ExternalTable(format="no_such_connector")), RULES)
+        run(spark, broken, replace(targets, run_log=ExternalTable(format="no_such_connector")), RULES)
     assert "no_such_connector" in raised.value.__notes__[0]
 
 
@@ -68,7 +72,7 @@ def test_run_publishes_the_report_and_appends_to_an_outside_table(spark, sources
     outside = ExternalTable(str(tmp_path / "outside"), columns={"overdue_ratio": "share"})
     report = VersionedTable.inside(spark, str(tmp_path), schemas.ACCOUNT_REPORT)
     with caplog.at_level(logging.INFO, "tieout"):
-        run_reconciliation(
+        run(
             spark, sources, replace(targets, history=outside, report=report), replace(RULES, ledger_mode="historical")
         )
     assert spark.read.parquet(outside.path).first().share == 4 / 14
@@ -89,8 +93,9 @@ def test_second_extract_replaces_the_first_and_a_faulty_one_changes_nothing(spar
     landing, second = str(tmp_path), Books.from_folder(spark, awkward_dir)
     intake.extract_sources(spark, Books.from_sources(spark, sources), landing)
     intake.extract_sources(spark, second, landing)
+    faulty = Books.from_sources(spark, sources | {"monthly_balances": sources["accounts"]})
     with pytest.raises(SchemaError, match="monthly_balances: column period is missing"):
-        intake.extract_sources(spark, Books.from_sources(spark, sources | {"monthly_balances": sources["accounts"]}), landing)
+        intake.extract_sources(spark, faulty, landing)
     for schema in (schemas.ACCOUNTS, schemas.STATEMENT_LINES):
         assert bag(intake.landed_books(spark, landing).table(schema)) == bag(second.table(schema))
 
@@ -110,7 +115,8 @@ def test_merged_batches_equal_the_whole_ledger_wherever_they_are_cut(spark, awkw
     tables = Books.from_folder(spark, awkward_dir)
     balances = VersionedTable.inside(spark, str(tmp_path), schemas.DAILY_BALANCES)
     for part in (2, 0, 2, 1, 1):
-        merge_entries(balances, tables.ledger_entries.where(f"entry_id % 3 = {part}"), tables.accounts, RULES, f"part {part}")
+        entries = tables.ledger_entries.where(f"entry_id % 3 = {part}")
+        merge_entries(balances, entries, tables.accounts, RULES, f"part {part}")
     assert bag(balances.read()) == bag(running_balance(spark, awkward_dir))
 
 

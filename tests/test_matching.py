@@ -7,7 +7,7 @@ from decimal import Decimal
 
 from tests.support.compare import run_sql
 from tests.support.rows import RULES, books, entry, jan, movement
-from tieout.models.suggestions import suggest_matches
+from tieout.models.suggestions import MISTAKES, suggest_matches
 from tieout.operators.matching import items_of, leftovers, match_nearest_first
 from tieout.operators.splits import match_split_payments
 from tieout.queries import matching as queries
@@ -29,25 +29,34 @@ def test_split_payments_are_found_and_nothing_is_used_twice(spark):
     def booking(account_id: int, hour: int, *amounts: int) -> list[tuple]:
         return [entry(account_id, datetime(2026, 1, 3, hour), 1, amount) for amount in amounts]
 
-    plain, with_stray, over_the_day = booking(1, 9, 10, 20, 30), booking(2, 9, 11, 22, 500), booking(3, 9, 50) + booking(3, 15, -8)
-    first_twin, second_twin, very_many = booking(4, 9, 3, 4), booking(4, 10, 2, 5), booking(5, 9, *[1] * 300)
+    plain, very_many = booking(1, 9, 10, 20, 30), booking(5, 9, *[1] * 300)
+    stray, *beside_the_stray = booking(2, 9, 500, 11, 22)
+    over_the_day = [stray, *booking(2, 15, -8)]
+    first_twin, second_twin = booking(4, 9, 3, 4), booking(4, 10, 2, 5)
     too_late, already_paired = booking(6, 9, 1, 2), booking(7, 9, 5, 6) + booking(7, 11, 11)
     incomplete = [entry(1, None, 1, 60), entry(None, 3, 1, 60), entry(1, datetime(2026, 1, 3, 9), 1, None)]
+    expected = {
+        (jan(3), 60): plain,
+        (jan(3), 300): very_many,
+        (jan(8), 33): beside_the_stray,
+        (jan(4), 492): over_the_day,
+        (jan(3), 7): first_twin,
+    }
     tables = books(
         spark,
         accounts=ACCOUNTS,
-        ledger_entries=plain + with_stray + over_the_day + first_twin + second_twin + very_many + too_late + already_paired + incomplete,
+        ledger_entries=sum(expected.values(), second_twin + too_late + already_paired + incomplete),
         statement_lines=[
-            *[movement(1, 3, 60), movement(2, 8, 33), movement(3, 4, 42), movement(4, 3, 7), movement(4, 3, 7)],
+            *[movement(1, 3, 60), movement(2, 8, 33), movement(2, 4, 492), movement(4, 3, 7), movement(4, 3, 7)],
             *[movement(5, 3, 300), movement(6, 9, 3), movement(7, 3, 11)],
         ],
     )
+    parts = match_split_payments(*leftovers(*items_of(tables, RULES), RULES), RULES).collect()
     found = defaultdict(set)
-    for row in match_split_payments(*leftovers(*items_of(tables, RULES), RULES), RULES).collect():
-        found[row.bank_day, row.bank_amount].add(row.entry_id)
-
-    expected = {(jan(3), 60): plain, (jan(8), 33): with_stray[:2], (jan(4), 42): over_the_day, (jan(3), 7): first_twin, (jan(3), 300): very_many}
+    for part in parts:
+        found[part.bank_day, part.bank_amount].add(part.entry_id)
     assert found == {key: {row[0] for row in rows} for key, rows in expected.items()}
+    assert all(part.split_id in found[part.bank_day, part.bank_amount] for part in parts)
 
 
 def test_splits_of_awkward_tables_add_up_and_use_only_leftovers(spark, awkward_dir):
@@ -61,7 +70,8 @@ def test_splits_of_awkward_tables_add_up_and_use_only_leftovers(spark, awkward_d
         splits[row.split_id].append(row)
     assert splits
     for parts in splits.values():
-        ((number, bank_day, bank_amount, size),) = {(p.account_number, p.bank_day, p.bank_amount, p.parts) for p in parts}
+        shared = {(part.account_number, part.bank_day, part.bank_amount, part.parts) for part in parts}
+        ((number, bank_day, bank_amount, size),) = shared
         assert size == len(parts) > 1
         assert sum(unpaired.pop(part.entry_id) for part in parts) == bank_amount
         assert all(0 <= (bank_day - part.day).days <= 5 for part in parts)
@@ -77,7 +87,7 @@ def test_suggestions_recover_the_partners_of_spoilt_entries(spark):
         account_id, cents = rng.randint(1, 40), rng.randint(1000, 99_999)
         posted = datetime(2025, 12, 1) + timedelta(minutes=rng.randrange(80 * 1440))
         cleared = posted + timedelta(days=rng.choice([0, 0, 0, 0, 1, 3]))
-        fate = rng.choice(["wrong_sign", "wrong_digits", "wrong_account", "wrong_date", "unbooked", "uncleared"] + 20 * [None])
+        fate = rng.choice([*MISTAKES, "unbooked", "uncleared"] + 20 * [None])
         booked = int(str(cents)[1::-1] + str(cents)[2:]) if fate == "wrong_digits" else cents
         cleared += timedelta(days=8 if fate == "wrong_date" else 0)
         booked_to = account_id % 40 + 1 if fate == "wrong_account" else account_id
@@ -91,4 +101,5 @@ def test_suggestions_recover_the_partners_of_spoilt_entries(spark):
     suggested = suggest_matches(*items_of(tables, DEFAULT_RULES), DEFAULT_RULES).collect()
     right = sum(truth.get(s.entry_id) == (s.bank_number, s.bank_day, s.bank_amount, s.mistake) for s in suggested)
     assert right >= 0.98 * len(suggested) and right >= 0.95 * len(truth)
-    assert len({s.entry_id for s in suggested}) == len({(s.bank_number, s.bank_day, s.bank_amount) for s in suggested}) == len(suggested)
+    assert len({s.entry_id for s in suggested}) == len(suggested)
+    assert len({(s.bank_number, s.bank_day, s.bank_amount) for s in suggested}) == len(suggested)

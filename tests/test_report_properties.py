@@ -66,8 +66,11 @@ def model_bank(tables: Tables, numbers: dict, rules: Rules) -> dict[tuple, list]
     """The bank balances of every number and day."""
 
     def labelled(label: str) -> list[tuple]:
-        lines = tables["statement_lines"]
-        return [(i, t.date(), x) for i, t, text, x, _ in lines if t and (text or "").rstrip(" ").lower() == label.lower()]
+        return [
+            (account_id, posted.date(), amount)
+            for account_id, posted, text, amount, _ in tables["statement_lines"]
+            if posted and text and text.rstrip(" ").lower() == label.lower()
+        ]
 
     fees = defaultdict(list)
     for account_id, day, charge in labelled(rules.fee_label):

@@ -28,8 +28,9 @@ def test_every_file_format_keeps_padding_line_breaks_and_nulls(spark, tmp_path,
 
 
 def test_stored_names_and_types_are_conformed_and_optional_columns_filled_in(spark):
-    stored = spark.sql("SELECT 7 AS ACCT, DATE'2026-01-05' AS Posted_At, 1Y AS direction, 0.1D + 0.2D AS amount, 'x' AS more")
-    stored.createOrReplaceTempView("stored_ledger")
+    spark.sql(
+        "SELECT 7 AS ACCT, DATE'2026-01-05' AS Posted_At, 1Y AS direction, 0.1D + 0.2D AS amount, 'x' AS more"
+    ).createOrReplaceTempView("stored_ledger")
     entries = ExternalTable(table="stored_ledger", columns={"account_id": "acct"}).read(spark, LEDGER_ENTRIES)
     assert entries.dtypes == frame(spark, LEDGER_ENTRIES, []).dtypes
     assert bag(entries) == bag([(None, 7, datetime(2026, 1, 5), 1, Decimal("0.30"), None)])
@@ -91,20 +92,24 @@ class TestVersionedTable:
         table.replace(notes((2, "new")))
         assert (bag(earlier), bag(table.read())) == (bag([(1, "old")]), bag([(2, "new")]))
 
-    def test_loads_are_folded_together_and_their_batches_remembered(self, table, notes):
+    def test_loads_are_folded_together_and_their_batches_remembered(self, spark, table, notes, monkeypatch):
+        monkeypatch.setattr("tieout.sources.versioned._PAGE_SIZE", 2)
         table.compact_after = 2
         for index in range(4):
             table.upsert(notes((index % 3, f"v{index}")), batch=f"batch {index}")
         assert bag(table.read()) == bag([(0, "v3"), (1, "v1"), (2, "v2")])
-        assert table.holds("batch 0")
+        assert VersionedTable(spark, table.path, NOTES).holds("batch 0")
         assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 3
 
 
-def test_scratch_space_lies_in_the_configured_folder(spark, settings, tmp_path):
+def test_scratch_space_lies_in_the_configured_folder_and_a_scope_clears_only_its_own(spark, settings, tmp_path):
     settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, workspace.CHECKPOINT_SETTING: str(tmp_path)})
-    stored = workspace.materialize(spark.sql("SELECT DATE'2026-01-05' AS day"))
-    assert stored.first().day == date(2026, 1, 5)
-    assert all(str(tmp_path) in path for path in stored.inputFiles())
+    lasting = workspace.materialize(spark.sql("SELECT DATE'2026-01-05' AS day"))
+    with workspace.scratch_scope():
+        workspace.materialize(lasting)
+        assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.iterdir())) == 1
+    assert lasting.first().day == date(2026, 1, 5)
 
 
 def test_cluster_without_a_shared_folder_is_refused():

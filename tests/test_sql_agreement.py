@@ -68,6 +68,7 @@ def test_empty_tables(spark, empty_dir, name):
     ("name", "task_rows"),
     [
         ("match_lines_in_rounds", 1),
+        ("double_posted_entries", 1),
         ("reversal_pairs", 3),
         ("unusual_entries", 27),
         ("linked_account_groups", 12),

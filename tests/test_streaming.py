@@ -45,7 +45,8 @@ def test_report_follows_new_entries_late_fees_and_the_calendar(spark, tmp_path):
     first_lines = [balance(1, 9, 100), balance(178, 9, 0), balance(3, 6, 40)]
     first_entries = [entry(1, 8, 1, 100), entry(178, 8, -1, 5), entry(3, 8, 1, 40)]
     assert lags(ledger_entries=first_entries, statement_lines=first_lines) == {"1": 0, "3": None, "178": None}
-    assert lags(ledger_entries=[entry(2, 3, 1, 50)], statement_lines=[fee(178, 9, -5)]) == {"1": None, "3": None, "178": 0}
+    revised = lags(ledger_entries=[entry(2, 3, 1, 50)], statement_lines=[fee(178, 9, -5)])
+    assert revised == {"1": None, "3": None, "178": 0}
     assert bag(job.open().table.read_batch("stream-1").select("account_number")) == bag([("1",), ("178",)])
 
 
@@ -71,7 +72,8 @@ def test_undated_entry_waits_for_a_dated_one(spark, tmp_path):
 def test_late_older_reading_does_not_displace_a_newer_one(spark, tmp_path):
     job = Deployment(spark, tmp_path, "latest_bank_balance")
     newest = job.deliver(statement_lines=[balance(1, 8, 10)])
-    assert job.deliver(statement_lines=[balance(1, 7, 99)], manual_balances=[manual(1, datetime(2026, 1, 8, 17), 98)]) == newest
+    typed_that_day = manual(1, datetime(2026, 1, 8, 17), 98)
+    assert job.deliver(statement_lines=[balance(1, 7, 99)], manual_balances=[typed_that_day]) == newest
 
 
 def test_confirmation_counts_whether_it_comes_before_or_after_the_entry(spark, tmp_path):
@@ -102,7 +104,7 @@ def test_late_success_splits_an_outage_and_a_late_failure_moves_its_start(spark,
         ("account_report", [("1", "Main", jan(9), 0, False, "0")]),
     ],
 )
-def test_batch_that_fails_midway_counts_once_after_the_restart(spark, tmp_path, monkeypatch, name, expected, load_finishes):
+def test_failed_batch_counts_once_after_the_restart(spark, tmp_path, monkeypatch, name, expected, load_finishes):
     job, upsert = Deployment(spark, tmp_path, name), VersionedTable.upsert
 
     def delivery() -> dict[str, list[tuple]]:

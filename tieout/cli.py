@@ -6,22 +6,29 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tieout.config import JobConfig
+from tieout.operators.differences import daily_differences
 from tieout.plans.backfill import backfill_history
 from tieout.plans.balance_merge import merge_entries
 from tieout.plans.daily_run import run_reconciliation
-from tieout.plans.intake import extract_sources, validate_sources
+from tieout.plans.intake import extract_sources, landed_books, validate_sources
+from tieout.plans.publish import publish
 from tieout.queries.catalog import all_queries
 from tieout.rules import Rules
 from tieout.session import build_session
 from tieout.sources.books import Books
 from tieout.sources.external import ExternalTable
-from tieout.sources.schemas import DAILY_BALANCES, INDICATOR_HISTORY, LEDGER_ENTRIES
+from tieout.sources.schemas import ACCOUNT_REPORT, DAILY_BALANCES, DAILY_DIFFERENCES, INDICATOR_HISTORY, LEDGER_ENTRIES
 from tieout.sources.versioned import VersionedTable
 from tieout.streaming.catalog import LIVE_JOBS, open_live_table
 
+_WAREHOUSE_TABLES = {
+    **{schema.name: schema for schema in (ACCOUNT_REPORT, INDICATOR_HISTORY, DAILY_DIFFERENCES, DAILY_BALANCES)},
+    **{f"live/{name}": job.schema for name, job in LIVE_JOBS.items()},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand."""
@@ -32,26 +39,41 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _deployment(args: argparse.Namespace) -> tuple[SparkSession, Books, Rules]:
-    spark = build_session()
-    return spark, Books.from_sources(spark, args.config.sources), args.config.rules(args.as_of)
+    spark, config = build_session(), args.config
+    books = landed_books(spark, config.landing) if args.landed else Books.from_sources(spark, config.sources)
+    return spark, books, config.rules(args.as_of)
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=40)
 
 
 def _run(args: argparse.Namespace) -> None:
     """reconcile, publish the account report, store the indicator and log the run"""
-    spark, _, rules = _deployment(args)
-    run_reconciliation(spark, args.config.sources, args.config.targets(spark), rules, replace_day=args.replace_day)
+    spark, books, rules = _deployment(args)
+    run_reconciliation(spark, books, args.config.targets(spark), rules, replace_day=args.replace_day)
 
 
 def _backfill(args: argparse.Namespace) -> None:
     """rebuild the warehouse folder's indicator history from what was known on each day"""
     spark, books, rules = _deployment(args)
-    backfill_history(books, VersionedTable.inside(spark, args.config.warehouse, INDICATOR_HISTORY), rules, datetime.now())
+    history = VersionedTable.inside(spark, args.config.warehouse, INDICATOR_HISTORY)
+    backfill_history(books, history, rules, datetime.now())
+
+
+def _differences(args: argparse.Namespace) -> None:
+    """publish the daily differences behind the indicator, for dashboards"""
+    spark, books, rules = _deployment(args)
+    publish(daily_differences(books, rules), VersionedTable.inside(spark, args.config.warehouse, DAILY_DIFFERENCES))
 
 
 def _extract(args: argparse.Namespace) -> None:
     """land a copy of the source tables and show its control totals"""
-    spark, books, _ = _deployment(args)
-    extract_sources(spark, books, f"{args.config.warehouse}/landing").show(truncate=False)
+    spark = build_session()
+    extract_sources(spark, Books.from_sources(spark, args.config.sources), args.config.landing).show(truncate=False)
 
 
 def _validate(args: argparse.Namespace) -> None:
@@ -84,11 +106,13 @@ def _query(args: argparse.Namespace) -> None:
     query = all_queries()[args.name]
     rules = args.config.rules(args.as_of) if args.config else Rules(args.as_of)
     options = {"rules": rules} if "rules" in inspect.signature(query).parameters else {}
-    result = query(build_session(), args.data, **options)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=40)
+    _deliver(query(build_session(), args.data, **options), args)
+
+
+def _show(args: argparse.Namespace) -> None:
+    """show or export a table of the warehouse folder as it stands now"""
+    table = VersionedTable(build_session(), f"{args.config.warehouse}/{args.table}", _WAREHOUSE_TABLES[args.table])
+    _deliver(table.read(), args)
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -104,34 +128,54 @@ def _config_file(path: str) -> JobConfig:
         raise argparse.ArgumentTypeError(str(error)) from error
 
 
+def _option(*flags: str, **settings) -> argparse.ArgumentParser:
+    holder = argparse.ArgumentParser(add_help=False)
+    holder.add_argument(*flags, **settings)
+    return holder
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("tieout", description="Reconcile a ledger with its bank statements.")
     subcommands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, command: Callable[[argparse.Namespace], None], needs_config: bool = True):
-        sub = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
-        sub.add_argument("--config", type=_config_file, required=needs_config, help="a TOML file of sources, targets and rules")
-        sub.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the last day compared (default: today)")
+    def add(name: str, command: Callable, *options: argparse.ArgumentParser) -> None:
+        sub = subcommands.add_parser(name, parents=options, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
-        return sub
-
-    add("run", _run).add_argument("--replace-day", action="store_true", help="replace that day's earlier indicator rows")
-    add("backfill", _backfill)
-    add("extract", _extract)
-    add("validate", _validate)
-
-    merge = add("merge", _merge)
-    merge.add_argument("entries", help="path of the batch")
-    merge.add_argument("--batch", required=True, help="name of the batch; one that was merged before is skipped")
-
-    live = add("live", _live)
-    live.add_argument("table", choices=LIVE_JOBS)
-    live.add_argument("--every", help='keep running at an interval such as "1 minute" (default: catch up and stop)')
-
-    query = add("query", _query, needs_config=False)
-    query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
-    query.add_argument("--data", required=True, help="folder that holds each table as <name>.parquet")
-    query.add_argument("--output", help="a new folder for the result as Parquet (default: show its first rows)")
 
-    subcommands.add_parser("list", help=_list.__doc__).set_defaults(command=_list)
+    config = _option("--config", type=_config_file, required=True, help="a TOML file of sources, targets and rules")
+    as_of = _option("--as-of", type=date.fromisoformat, default=date.today(), help="last day compared (default: today)")
+    landed = _option("--landed", action="store_true", help="read the latest extract in place of the sources")
+    output = _option("--output", help="a new folder for the rows as Parquet (default: show the first rows)")
+    job = (config, as_of, landed)
+
+    add("run", _run, *job, _option("--replace-day", action="store_true", help="replace that day's indicator rows"))
+    add("backfill", _backfill, *job)
+    add("differences", _differences, *job)
+    add("extract", _extract, config)
+    add("validate", _validate, *job)
+    add(
+        "merge",
+        _merge,
+        *job,
+        _option("entries", help="path of the batch"),
+        _option("--batch", required=True, help="name of the batch; one that was merged before is skipped"),
+    )
+    add(
+        "live",
+        _live,
+        *job,
+        _option("table", choices=LIVE_JOBS),
+        _option("--every", help='keep running at an interval such as "1 minute" (default: catch up and stop)'),
+    )
+    add("show", _show, config, output, _option("table", choices=_WAREHOUSE_TABLES))
+    add(
+        "query",
+        _query,
+        as_of,
+        output,
+        _option("name", choices=all_queries(), metavar="name", help="see the list command"),
+        _option("--data", required=True, help="folder that holds each table as <name>.parquet"),
+        _option("--config", type=_config_file, help="a TOML file to take the rules from"),
+    )
+    add("list", _list)
     return parser

@@ -56,6 +56,11 @@ class JobConfig:
             target_settings={k: _external_table(v) if k in _EXTERNAL_TARGETS else v for k, v in targets.items()},
         )
 
+    @property
+    def landing(self) -> str:
+        """The folder that extracts of the sources go to."""
+        return f"{self.warehouse}/landing"
+
     def rules(self, as_of: date) -> Rules:
         """The configured rules, for a run as of the given day."""
         return Rules(as_of, **self.rule_settings)

@@ -7,21 +7,24 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.functions.money import or_zero
 from tieout.models.scoring import Backtest, backtest, linear_score
 from tieout.sources.workspace import materialize
 
 _LOOKBACK_DAYS = 28
+_TRAINING_DAYS = 28
 # Each of these is a small whole number; see `_describe`.
-_TRAITS = ["streak", "recent_share", "overall_share", "flips", "size"]
+_TRAITS = ["streak", "booked_since", "recent_share", "overall_share", "flips", "activity", "size"]
 
 
 def predict_breaks(differences: DataFrame, today: date, horizon_days: int = 7) -> DataFrame:
     """For each number with a daily difference ``today``, the ``risk`` that it is unmatched after the horizon.
 
-    A logistic regression learns from every earlier day whose outcome was known by today. Later rows are
+    A logistic regression learns from the last four weeks whose outcome was known by today. Later rows are
     never looked at. ``baseline`` is the guess that today's state persists.
     """
-    history = materialize(_describe(differences.where(F.col("day") <= today), horizon_days))
+    described = _describe(differences.where(F.col("day") <= today), horizon_days)
+    history = materialize(described.where(F.col("day") > today - timedelta(days=horizon_days + _TRAINING_DAYS)))
     off = F.col("off")
     # Staying off and falling off have different causes, so each state gets its own slopes.
     features = [off, *[state * F.col(trait) for state in (off, 1 - off) for trait in _TRAITS]]
@@ -30,8 +33,6 @@ def predict_breaks(differences: DataFrame, today: date, horizon_days: int = 7) -
         history.where("off_later IS NOT NULL")
         .groupBy("off", *_TRAITS)
         .agg(F.avg("off_later").alias("label"), F.count("*").alias("weight"))
-        .repartition(1)
-        .sortWithinPartitions("off", *_TRAITS)
     )
     risk = _fit(tallies, features) if not tallies.isEmpty() else off
     current = history.where(F.col("day") == today)
@@ -40,30 +41,39 @@ def predict_breaks(differences: DataFrame, today: date, horizon_days: int = 7) -
 
 def backtest_breaks(differences: DataFrame, outcome_day: date, horizon_days: int = 7) -> Backtest:
     """Predict ``outcome_day`` from one horizon earlier, beside whether each number was ``unmatched`` on it."""
-    differences = materialize(differences.select("account_number", "day", "difference", "matched"))
+    differences = materialize(differences.drop("bank_balance"))
     risks = predict_breaks(differences, outcome_day - timedelta(days=horizon_days), horizon_days)
     outcomes = differences.where(F.col("day") == outcome_day).selectExpr("account_number", "NOT matched AS unmatched")
     return backtest("break risk", risks.join(outcomes, "account_number"), F.col("risk"), F.col("unmatched").cast("int"))
 
 
 def _describe(differences: DataFrame, horizon_days: int) -> DataFrame:
-    """Each row's state, its traits from that day and earlier ones, and ``off_later`` where that is known."""
+    """Each row's state, its traits from that day and earlier ones, and ``off_later`` where that is known.
+
+    ``streak`` is how long the state has lasted, and ``booked_since`` whether the ledger has moved in that
+    time: a break on an account that nobody books to does not mend itself.
+    """
     order = Window.partitionBy("account_number").orderBy("day_number")
     recent = order.rangeBetween(1 - _LOOKBACK_DAYS, 0)
     off, day_number = F.col("off"), F.col("day_number")
-    flipped_on = F.when(off != F.lag(off).over(order), day_number)
-    days_unchanged = F.least(day_number - F.max("flipped_on").over(order), F.lit(63))
+
+    def changed_on(name: str) -> Column:
+        return F.when(F.col(name) != F.lag(name).over(order), day_number)
+
+    last_flip, last_booking = or_zero(F.max("flipped_on").over(order)), F.max("booked_on").over(order)
     return (
         differences.withColumns({"off": (~F.col("matched")).cast("int"), "day_number": F.unix_date("day")})
-        .withColumn("flipped_on", flipped_on)
+        .withColumns({"flipped_on": changed_on("off"), "booked_on": changed_on("ledger_balance")})
         .select(
             "account_number",
             "day",
             off,
-            F.floor(F.log2(days_unchanged + 1)).alias("streak"),
+            F.least(F.floor(F.log2(day_number - last_flip + 1)), F.lit(6)).alias("streak"),
+            or_zero((last_booking >= last_flip).cast("int")).alias("booked_since"),
             F.ceil(8 * F.avg(off).over(recent)).alias("recent_share"),
             F.ceil(8 * F.avg(off).over(order)).alias("overall_share"),
             F.least(F.count("flipped_on").over(recent), F.lit(5)).alias("flips"),
+            F.floor(F.log2(F.count("booked_on").over(recent) + 1)).alias("activity"),
             F.least(F.floor(F.log10(F.abs("difference") + 1)), F.lit(4)).alias("size"),
             F.max(off).over(order.rangeBetween(horizon_days, horizon_days)).alias("off_later"),
         )

@@ -45,7 +45,8 @@ def forecast_outflows(entries: DataFrame, month: date, rules: Rules) -> DataFram
 
 def backtest_outflows(entries: DataFrame, month: date, rules: Rules) -> Backtest:
     """Forecast a month that has ended. Errors are measured between logarithms, so large accounts do not dominate."""
-    return backtest("outflow forecast", forecast_outflows(entries, month, rules), F.log1p("forecast"), F.log1p("actual"))
+    forecasts = forecast_outflows(entries, month, rules)
+    return backtest("outflow forecast", forecasts, F.log1p("forecast"), F.log1p("actual"))
 
 
 def _histories(entries: DataFrame, month: date, rules: Rules) -> DataFrame:

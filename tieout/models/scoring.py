@@ -4,6 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.regression import GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tieout.sources.workspace import materialize
 logger = logging.getLogger(__name__)
 
 # The order in which tasks finish moves the last digits of a fit. Rounding keeps reruns identical.
-COEFFICIENT_DIGITS = 6
+_DIGITS = 6
 
 
 @dataclass(frozen=True)
@@ -24,10 +25,10 @@ class Backtest:
     baseline_error: float | None
 
 
-def linear_score(model, features: Sequence[Column]) -> Column:
+def linear_score(model: GeneralizedLinearRegressionModel, features: Sequence[Column]) -> Column:
     """The linear predictor of a fitted MLlib model, as a plain column expression."""
-    terms = (round(float(weight), COEFFICIENT_DIGITS) * x for weight, x in zip(model.coefficients, features, strict=True))
-    return sum(terms, F.lit(round(model.intercept, COEFFICIENT_DIGITS)))
+    terms = (round(float(weight), _DIGITS) * x for weight, x in zip(model.coefficients, features, strict=True))
+    return sum(terms, F.lit(round(model.intercept, _DIGITS)))
 
 
 def backtest(name: str, scored: DataFrame, predicted: Column, observed: Column) -> Backtest:

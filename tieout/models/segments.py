@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.windows import by_day
@@ -31,7 +31,7 @@ def segment_accounts(profiles: DataFrame, segments: int = 5) -> DataFrame:
     """Add each profile's k-means ``segment``, numbered from the steadiest kind to the most often unmatched."""
     profiles = materialize(profiles)
     # Features are ratios of day counts, so the period bounds the distinct profiles, not the accounts.
-    points = materialize(profiles.groupBy(*FEATURES).count().repartition(1).sortWithinPartitions(*FEATURES))
+    points = materialize(profiles.groupBy(*FEATURES).count().orderBy(*FEATURES))
     segments = min(segments, points.count())
     if segments < 2:
         return profiles.withColumn("segment", F.lit(0))
@@ -39,12 +39,16 @@ def segment_accounts(profiles: DataFrame, segments: int = 5) -> DataFrame:
     weighted = points.withColumn("features", array_to_vector(F.array(*FEATURES)))
     for seed in _SEEDS:
         model = KMeans(k=segments, weightCol="count", seed=seed, maxIter=100).fit(weighted)
-        centers = sorted(center.tolist() for center in model.clusterCenters())
-        distances = F.array(
-            *[sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, center, strict=True)) for center in centers]
-        )
-        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        nearest = _nearest(sorted(center.tolist() for center in model.clusterCenters()))
         # Now and then k-means leaves a cluster empty, which another start mends.
         if points.select(nearest).distinct().count() == segments:
             break
     return profiles.withColumn("segment", nearest)
+
+
+def _nearest(centers: list[list[float]]) -> Column:
+    def distance(center: list[float]) -> Column:
+        return sum((F.col(name) - value) ** 2 for name, value in zip(FEATURES, center, strict=True))
+
+    distances = F.array(*map(distance, centers))
+    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -7,6 +7,7 @@ times of chance candidates relate. The share of true candidates for each kind of
 by expectation-maximisation, and with it the probability of every candidate.
 """
 
+import json
 from itertools import product
 
 import numpy as np
@@ -30,7 +31,7 @@ _TIMINGS = (len(_GAP_LIMITS) + 1) * _CLOCK_RELATIONS
 
 
 def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probability: float = 0.5) -> DataFrame:
-    """Pairs of a leftover entry and a leftover movement that are each other's most probable partner.
+    """Each leftover entry's most probable leftover movement, unless another entry has a better claim to it.
 
     Each row has the entry, the movement as ``bank_number``, ``bank_day`` and ``bank_amount``, the
     ``mistake`` that would explain the difference, and the ``probability`` that they belong together.
@@ -38,19 +39,17 @@ def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probab
     ledger, bank = materialize(ledger), materialize(bank)
     unpaired, open_lots = leftovers(ledger, bank, rules)
     exact = materialize(_exact_pairs(ledger, bank))
-    decoys = exact.where(F.datediff("bank_at", "posted_at").between(0, rules.clearing_days)).select(*ledger.columns)
-    probes = unpaired.withColumn("is_decoy", F.lit(False)).unionByName(decoys.withColumn("is_decoy", F.lit(True)))
+    # Of entries that are alike in everything, only the first could win a movement.
+    seekers = unpaired.groupBy(*LOT, "posted_at").agg(F.min("entry_id").alias("entry_id"))
+    decoys = exact.where(F.datediff("bank_at", "posted_at").between(0, rules.clearing_days)).select(*seekers.columns)
+    probes = seekers.withColumn("is_decoy", F.lit(False)).union(decoys.withColumn("is_decoy", F.lit(True)))
     candidates = materialize(_candidates(materialize(probes), bank.join(open_lots, LOT, "left_semi")))
 
-    probabilities = _learn(exact, candidates)
-    table = F.from_json(F.lit(str(probabilities.round(6).tolist())), "array<array<double>>")
-    likely = (
-        candidates.where("NOT is_decoy")
-        .withColumn("probability", F.get(F.get(table, "class"), "timing"))
-        .where(F.col("probability") >= min_probability)
-    )
+    table = F.from_json(F.lit(json.dumps(_learn(exact, candidates).round(6).tolist())), "array<array<double>>")
+    probability = F.get(F.get(table, "class"), "timing").alias("probability")
     movement = ["bank_number", "bank_day", "bank_amount"]
-    likely = likely.select("entry_id", *LOT, *movement, "mistake", "probability")
+    scored = candidates.where("NOT is_decoy").select("entry_id", *LOT, *movement, "mistake", probability)
+    likely = scored.where(F.col("probability") >= min_probability)
     return _most_probable(_most_probable(likely, ["entry_id"]), movement)
 
 
@@ -61,10 +60,12 @@ def _most_probable(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 def _exact_pairs(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     """Entries whose number and amount occur once on each side, with the movement's time as ``bank_at``."""
-    sides = ledger.unionByName(bank.selectExpr("account_number", "amount", "posted_at AS bank_at"), allowMissingColumns=True)
+    movements = bank.selectExpr("account_number", "amount", "posted_at AS bank_at")
+    details = [F.max(name).alias(name) for name in ("entry_id", "day", "posted_at", "bank_at")]
     return (
-        sides.groupBy("account_number", "amount")
-        .agg(F.count("*").alias("items"), *[F.max(name).alias(name) for name in ("entry_id", "day", "posted_at", "bank_at")])
+        ledger.unionByName(movements, allowMissingColumns=True)
+        .groupBy("account_number", "amount")
+        .agg(F.count("*").alias("items"), *details)
         .where("items = 2 AND entry_id IS NOT NULL AND bank_at IS NOT NULL")
     )
 
@@ -73,13 +74,7 @@ def _in_blocks(items: DataFrame) -> DataFrame:
     """Each item once per ``block``: a hash of what one kind of mistake leaves unchanged."""
     number, amount, minute = F.col("account_number"), F.col("amount"), _minute_of_day("posted_at")
     # Swapping digits or moving the decimal point keeps an amount's remainder by nine.
-    unchanged = [
-        [number, F.abs(amount)],
-        [number, cents(amount) % 9, amount > 0],
-        [number, amount > 0],
-        [amount, minute],
-        [amount],
-    ]
+    unchanged = [[number, F.abs(amount)], [number, amount > 0, cents(amount) % 9], [number, amount > 0], [amount]]
     blocks = F.array(*[F.xxhash64(F.lit(index), *parts) for index, parts in enumerate(unchanged)])
     return items.withColumn("minute", F.unix_date("day") * 1440 + minute).withColumn("block", F.explode(blocks))
 
@@ -90,7 +85,9 @@ def _candidates(entries: DataFrame, movements: DataFrame) -> DataFrame:
     Blocks are reduced to one row per minute before they are put in order, so the period bounds them.
     """
     probes = _in_blocks(entries)
-    movement = F.expr("struct(minute, account_number AS bank_number, day AS bank_day, amount AS bank_amount, posted_at AS bank_at)")
+    movement = F.expr(
+        "struct(minute, account_number AS bank_number, day AS bank_day, amount AS bank_amount, posted_at AS bank_at)"
+    )
     minutes = (
         _in_blocks(movements)
         .select("block", "minute", movement.alias("movement"))
@@ -98,7 +95,8 @@ def _candidates(entries: DataFrame, movements: DataFrame) -> DataFrame:
         .groupBy("block", "minute")
         .agg(F.min("movement").alias("movement"))
     )
-    before, after = F.max("movement").over(so_far(["block"], "minute")), F.min("movement").over(so_far(["block"], F.desc("minute")))
+    before = F.max("movement").over(so_far(["block"], "minute"))
+    after = F.min("movement").over(so_far(["block"], F.desc("minute")))
     neighbours = minutes.select("block", "minute", F.array_compact(F.array(before, after)).alias("neighbours"))
     pairs = join_summary(probes, neighbours, ["block", "minute"]).select(*entries.columns, F.inline("neighbours"))
     class_index = (F.array_position(F.lit(MISTAKES), F.col("mistake")) - 1) * 2 + F.expr("int(amount % 1 = 0)")
@@ -124,7 +122,8 @@ def _mistake() -> Column:
         .when(amount == -bank_amount, "wrong_sign")
         .when(((amount > 0) == (bank_amount > 0)) & (one_digit_off | neighbours_swapped | point_moved), "wrong_digits")
     )
-    return F.when(F.col("account_number") == F.col("bank_number"), on_same_number).when(amount == bank_amount, "wrong_account")
+    same_number = F.col("account_number") == F.col("bank_number")
+    return F.when(same_number, on_same_number).when(amount == bank_amount, "wrong_account")
 
 
 def _minute_of_day(moment: str) -> Column:

@@ -21,16 +21,14 @@ def double_posted_entries(entries: DataFrame, rules: Rules) -> DataFrame:
     """Entries that repeat the account, side, exact time and amount of one with a lower ``entry_id``."""
     alike = [*_ACCOUNT_SIDE, "posted_at", "amount"]
     candidates = _with_side(entries, rules).where("posted_at IS NOT NULL AND amount != 0")
-    originals = (
-        candidates.groupBy(*alike)
-        .agg(F.min("entry_id").alias("original_entry_id"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    return (
-        join_summary(candidates, originals, alike)
-        .where("entry_id != original_entry_id")
-        .select("entry_id", "original_entry_id", "account_id", "posted_at", "amount")
-    )
+    ordinary, hot = split_hot_groups(candidates, alike)
+
+    traced = ordinary.withColumn("original_entry_id", F.min("entry_id").over(Window.partitionBy(*alike)))
+    if hot is not None:
+        originals = materialize(hot.groupBy(*alike).agg(F.min("entry_id").alias("original_entry_id")))
+        traced = traced.unionByName(join_summary(hot, originals, alike))
+    repeats = traced.where("entry_id != original_entry_id")
+    return repeats.select("entry_id", "original_entry_id", "account_id", "posted_at", "amount")
 
 
 def reversal_pairs(entries: DataFrame, rules: Rules) -> DataFrame:

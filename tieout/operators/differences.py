@@ -1,6 +1,6 @@
 """The drill-down behind the indicator: each day's difference, and what can be learned from its course."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, is_match, or_zero, total_or_zero
@@ -69,8 +69,8 @@ def top_differences_per_day(differences: DataFrame, places: int = 10) -> DataFra
     place = F.row_number().over(Window.partitionBy("day").orderBy(size.desc(), "account_number"))
     leaders = unmatched.withColumn("place", place).where(F.col("place") <= places)
     day_totals = unmatched.groupBy("day").agg(F.sum(size).cast("double").alias("day_total"))
-    share = size.cast("double") / F.col("day_total")
-    return leaders.join(day_totals, "day").select("day", "place", "account_number", "difference", share.alias("day_share"))
+    share = (size.cast("double") / F.col("day_total")).alias("day_share")
+    return leaders.join(day_totals, "day").select("day", "place", "account_number", "difference", share)
 
 
 def difference_jumps(differences: DataFrame, rules: Rules) -> DataFrame:
@@ -94,7 +94,7 @@ def difference_causes(jumps: DataFrame, ledger_items: DataFrame, bank_items: Dat
     item_causes = F.lit(["bank_line", "ledger_entry", "wrong_sign"])
     amount = F.col("amount").cast(TOTAL)
 
-    def effects(items: DataFrame, *by_cause) -> DataFrame:
+    def effects(items: DataFrame, *by_cause: Column) -> DataFrame:
         each = F.posexplode(F.array(*by_cause)).alias("cause_index", "effect")
         return items.select(F.col("account_number").alias("item_number"), F.col("day").alias("item_day"), each)
 

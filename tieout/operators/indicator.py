@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import local_time
@@ -12,9 +12,13 @@ from tieout.operators.report import reconcile_books
 from tieout.rules import Rules
 from tieout.sources.books import Books
 
-# The aging bands, each with the longest lag it takes in.
-_AGING_LIMITS = {"current": 1, "2-7": 7, "8-30": 30}
-_OLDEST_BAND, _NEVER_BAND = "over_30", "never"
+_AGING_BANDS = {
+    "current": "lag_days <= 1",
+    "2-7": "lag_days BETWEEN 2 AND 7",
+    "8-30": "lag_days BETWEEN 8 AND 30",
+    "over_30": "lag_days > 30",
+    "never": "lag_days IS NULL",
+}
 
 
 def is_overdue(grace_days: Column | int) -> Column:
@@ -49,20 +53,16 @@ def indicator_snapshot(indicator: DataFrame, rules: Rules, executed_at: datetime
 
 def overdue_aging(books: Books, rules: Rules) -> DataFrame:
     """The reported numbers and their latest ledger money, by band of lag. Empty bands are listed too."""
-    band = F.when(F.col("never_reconciled"), _NEVER_BAND)
-    for name, limit in _AGING_LIMITS.items():
-        band = band.when(F.col("lag_days") <= limit, name)
-    numbers = only_reportable(reconcile_books(books, rules), books.accounts, rules).select(
-        band.otherwise(_OLDEST_BAND).alias("band"),
-        "account_number",
-        F.try_element_at("balances", F.lit(-1)).alias("ledger_balance"),
-    )
-    names = F.lit([*_AGING_LIMITS, _OLDEST_BAND, _NEVER_BAND])
-    every_band = numbers.sparkSession.tvf.explode(names).toDF("band")
-    bands = (
-        numbers.unionByName(every_band, allowMissingColumns=True)
-        .groupBy("band")
-        .agg(F.count("account_number").alias("account_count"), total_or_zero("ledger_balance").alias("money"))
-    )
-    share = ratio("account_count", F.sum("account_count").over(Window.partitionBy()))
-    return bands.select("band", "account_count", share.alias("account_share"), F.col("money").alias("ledger_total"))
+    latest_balance = F.element_at("balances", -1)
+
+    def band(name: str, inside: Column) -> Column:
+        return F.struct(
+            F.lit(name).alias("band"),
+            F.count_if(inside).alias("account_count"),
+            ratio(F.count_if(inside), F.count("*")).alias("account_share"),
+            total_or_zero(F.when(inside, latest_balance)).alias("ledger_total"),
+        )
+
+    bands = F.array(*[band(name, F.expr(condition)) for name, condition in _AGING_BANDS.items()])
+    numbers = only_reportable(reconcile_books(books, rules), books.accounts, rules)
+    return numbers.agg(bands.alias("bands")).select(F.inline("bands"))

@@ -6,7 +6,7 @@ never pairs individual rows. A million equal receipts cost no more to match than
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import days_between, posting_day
@@ -73,7 +73,7 @@ def open_items(counts: DataFrame, rules: Rules) -> DataFrame:
     """What is left when equal amounts cancel one for one, oldest first, at any distance in time."""
     whole, oldest_first = Window.partitionBy(*_SAME_MONEY), so_far(_SAME_MONEY, "day")
 
-    def uncovered(own: str, other: str):
+    def uncovered(own: str, other: str) -> Column:
         return F.least(own, F.sum(own).over(oldest_first) - F.sum(other).over(whole))
 
     remaining = counts.select(
@@ -108,7 +108,7 @@ def allocate(counts: DataFrame, rules: Rules) -> DataFrame:
     )
     calendar = Window.partitionBy(*_SAME_MONEY).orderBy("day_number")
 
-    def left_after(own: str, other: str, offset: int):
+    def left_after(own: str, other: str, offset: int) -> Column:
         partners = F.max(other).over(calendar.rangeBetween(offset, offset))
         return F.greatest(F.col(own) - or_zero(partners), F.lit(0))
 
@@ -128,14 +128,14 @@ def assign_bank_days(ledger: DataFrame, allocation: DataFrame) -> DataFrame:
     size = F.col("ledger_items")
     # Order matters only in a lot whose entries do not all share the same fate.
     contested = F.exists("paired_within", lambda paired: (paired > 0) & (paired < size))
-    lots = allocation.select(*LOT, "paired_within", F.when(contested, size).alias("queue"))
+    lots = allocation.select(*LOT, "paired_within", size, contested.alias("contested"))
     items = ledger.join(lots, LOT, "left").withColumn("one", F.lit(1))
-    too_long = F.col("queue") > task_rows(ledger)
+    too_long = F.col("contested") & (size > task_rows(ledger))
 
     in_turn = F.row_number().over(Window.partitionBy(*LOT).orderBy("entry_id"))
     parts = [
-        items.where("queue IS NULL").withColumn("turn", F.lit(1)),
-        items.where(~too_long).withColumn("turn", in_turn),
+        items.where("contested IS NOT TRUE").withColumn("turn", F.lit(1)),
+        items.where(F.col("contested") & ~too_long).withColumn("turn", in_turn),
     ]
     if not lots.where(too_long).isEmpty():
         parts.append(running_in_blocks(materialize(items.where(too_long)), LOT, "entry_id", F.sum, "one", "turn"))

@@ -5,10 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.sources.workspace import materialize
-
 TASK_ROWS_SETTING = "spark.tieout.taskRows"
 _DEFAULT_TASK_ROWS = 500_000
+_BUCKETS = 2**15
 
 # A 64-bit position is cut into 20, 22 and 22 bits, so no window sees more than 2**22 rows of a group.
 _BLOCK_BITS = (20, 22)
@@ -35,15 +34,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit in a task, and those of larger groups if there are any.
+    """The rows of groups that are sure to fit in a task, and those of all other groups if there are any.
 
-    Runs one counting pass over the rows.
+    One pass counts the rows in a fixed number of hash buckets, which takes next to no shuffle however
+    many groups there are. A bucket is hot if it exceeds both a task's rows and four times its fair share.
     """
-    hot = rows.groupBy(*keys).count().where(F.col("count") > task_rows(rows)).drop("count")
-    if hot.isEmpty():
-        return rows, None
-    hot = materialize(hot)
-    return join_summary(rows, hot, keys, "left_anti"), join_summary(rows, hot, keys, "left_semi")
+    bucket = F.pmod(F.xxhash64(*keys), _BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().where(F.col("count") > task_rows(rows)).collect())
+    fair_share = sum(sizes.values()) / _BUCKETS
+    hot = [index for index, size in sizes.items() if size > 4 * fair_share]
+    return (rows.where(~bucket.isin(hot)), rows.where(bucket.isin(hot))) if hot else (rows, None)
 
 
 def running(

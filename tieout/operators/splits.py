@@ -29,14 +29,16 @@ _BUNDLES = {
 def match_split_payments(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
     """Match the two results of ``matching.leftovers``, using no entry and no movement twice.
 
-    Returns one row per entry used. Rows with the same ``split_id``, the lowest ``entry_id`` of their
-    bundle, add up to one movement of ``bank_amount`` on ``bank_day``. ``parts`` says how many they are
-    and ``basis`` what they share.
+    Returns one row per entry used. Rows with the same ``split_id``, which is the ``entry_id`` of one of
+    them, add up to one movement of ``bank_amount`` on ``bank_day``. ``parts`` says how many they are and
+    ``basis`` what they share.
     """
     entries = materialize(entries.withColumn("is_credit", F.col("amount") > 0))
     found = []
     for basis, keys in _BUNDLES.items():
         bundles = materialize(_propose(entries, movements, keys, rules))
+        if found and bundles.isEmpty():
+            continue
         # A bundle competes for movements just as a single entry does.
         allocation = materialize(allocate(count_items(bundles, movements, "bank_left"), rules))
         placed = assign_bank_days(bundles, allocation).where("bank_day IS NOT NULL")
@@ -54,18 +56,28 @@ def match_split_payments(entries: DataFrame, movements: DataFrame, rules: Rules)
 
 def _propose(entries: DataFrame, movements: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
     """At most one set per bundle whose sum the bank shows in time, in the shape of a ledger item."""
-    bundles = entries.groupBy(*keys).agg(
-        F.min("entry_id").alias("bundle_id"), F.sum("amount").alias("total"), F.count("*").alias("size")
+    # Leaving out one of several equal entries is the same as leaving out any other of them.
+    amounts = entries.groupBy(*keys, "amount").agg(
+        F.min("entry_id").alias("first_id"), F.max("entry_id").alias("stray_id"), F.count("*").alias("copies")
     )
-    whole = bundles.where("size > 1").select(*keys, "bundle_id", F.col("total").alias("amount"), "size")
-    all_but_one = join_summary(entries, bundles.where("size > 2"), keys).selectExpr(
-        *keys, "bundle_id", "total - amount AS amount", "size - 1 AS size", "entry_id AS stray_id"
+    bundles = amounts.groupBy(*keys).agg(
+        F.min("first_id").alias("lowest_id"),
+        F.max("stray_id").alias("highest_id"),
+        F.sum(F.col("amount") * F.col("copies")).alias("total"),
+        F.sum("copies").alias("size"),
+    )
+    whole = bundles.where("size > 1").selectExpr(*keys, "lowest_id AS entry_id", "total AS amount", "size AS parts")
+    all_but_one = join_summary(amounts, bundles.where("size > 2"), keys).selectExpr(
+        *keys,
+        "if(stray_id = lowest_id, highest_id, lowest_id) AS entry_id",
+        "total - amount AS amount",
+        "size - 1 AS parts",
+        "stray_id",
     )
     options = whole.unionByName(all_but_one, allowMissingColumns=True)
     fitting, _ = split_by_confirmation(
         options.withColumn("amount", F.col("amount").try_cast(AMOUNT)), movements, rules.clearing_days
     )
     # The whole bundle has no stray, and null sorts first.
-    best = F.min(F.struct("stray_id", "amount", F.col("size").alias("parts")))
-    chosen = fitting.groupBy(*keys, F.col("bundle_id").alias("entry_id")).agg(best.alias("best"))
-    return chosen.select(*keys, "entry_id", "best.*")
+    best = F.min(F.struct("stray_id", "entry_id", "amount", "parts"))
+    return fitting.groupBy(*keys).agg(best.alias("best")).select(*keys, "best.*")

@@ -1,9 +1,10 @@
 """The daily job: reconcile, store the indicator, and leave a trace in the run log."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ from tieout.operators.run_log import log_entry
 from tieout.plans.publish import publish
 from tieout.rules import Rules
 from tieout.sources import schemas
-from tieout.sources.books import Books
+from tieout.sources.books import Books, folder_sources
 from tieout.sources.external import ExternalTable
 from tieout.sources.versioned import VersionedTable
 
@@ -33,24 +34,24 @@ class Targets:
     """
 
     history: VersionedTable | ExternalTable
-    run_log: VersionedTable | ExternalTable
+    run_log: ExternalTable
     report: VersionedTable | None = None
     job_name: str = "daily_reconciliation"
     contact: str | None = None
 
     @classmethod
-    def inside(cls, spark: SparkSession, folder: str, contact: str | None = None) -> "Targets":
-        """The history and the run log as versioned tables in one folder."""
+    def inside(cls, spark: SparkSession, folder: str, contact: str | None = None) -> Self:
+        """Targets in one folder. The run log is plain Parquet, so that it can be monitored like any source."""
         return cls(
             history=VersionedTable.inside(spark, folder, schemas.INDICATOR_HISTORY),
-            run_log=VersionedTable.inside(spark, folder, schemas.RUN_LOG),
+            run_log=folder_sources(folder)[schemas.RUN_LOG.name],
             contact=contact,
         )
 
 
 def run_reconciliation(
     spark: SparkSession,
-    sources: Mapping[str, ExternalTable],
+    sources: Books,
     targets: Targets,
     rules: Rules,
     *,
@@ -60,12 +61,12 @@ def run_reconciliation(
     """Run the job once, as of ``rules.as_of``.
 
     The indicator is appended to the history, or with ``replace_day`` takes the place of that day's
-    earlier rows. An error at any stage is written to the run log and then raised again.
+    earlier rows. An error at any stage, from opening the sources on, is logged and then raised again.
     """
     try:
         if replace_day and not isinstance(targets.history, VersionedTable):
             raise ValueError("replace_day needs a versioned history table; external tables only take appends")
-        report = account_report(Books.from_sources(spark, sources), rules)
+        report = account_report(sources, rules)
         if targets.report is not None:
             report = publish(report, targets.report)
         snapshot = indicator_snapshot(overdue_indicator(report, rules), rules, clock())

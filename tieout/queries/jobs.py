@@ -1,7 +1,7 @@
 """Queries that run the batch jobs against scratch tables and return what they stored, and job monitoring."""
 
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +15,7 @@ from tieout.queries.report import indicator_snapshot
 from tieout.rules import Rules
 from tieout.sources.books import Books, folder_sources
 from tieout.sources.external import ExternalTable
-from tieout.sources.schemas import INDICATOR_HISTORY
+from tieout.sources.schemas import INDICATOR_HISTORY, RUN_LOG
 from tieout.sources.workspace import scratch_folder
 
 _RERUN_DELAY = timedelta(minutes=15)
@@ -25,27 +25,31 @@ def _scratch_targets(spark: SparkSession) -> Targets:
     return Targets.inside(spark, scratch_folder(spark), CONTACT)
 
 
-def _run(spark: SparkSession, data_dir: str, targets: Targets, rules: Rules, at: datetime, replace_day: bool = False) -> None:
-    run_job(spark, folder_sources(data_dir), targets, rules, replace_day=replace_day, clock=lambda: at)
+def _checked_books(spark: SparkSession, data_dir: str) -> Books:
+    return Books.from_sources(spark, folder_sources(data_dir))
 
 
-def _two_days_and_a_rerun(spark: SparkSession, data_dir: str, rules: Rules, rerun: Rules, replace_day: bool) -> DataFrame:
-    targets = _scratch_targets(spark)
-    eve = replace(rules, as_of=rules.as_of - timedelta(days=1))
-    _run(spark, data_dir, targets, eve, scheduled_time(eve), replace_day)
-    _run(spark, data_dir, targets, rules, scheduled_time(rules), replace_day)
-    _run(spark, data_dir, targets, rerun, scheduled_time(rules) + _RERUN_DELAY, replace_day)
+def _history_with_rerun(spark: SparkSession, data_dir: str, rules: Rules, rerun: Rules, replace_day: bool) -> DataFrame:
+    books, targets = _checked_books(spark, data_dir), _scratch_targets(spark)
+
+    def run(run_rules: Rules, delay: timedelta = timedelta(0)) -> None:
+        moment = scheduled_time(run_rules) + delay
+        run_job(spark, books, targets, run_rules, replace_day=replace_day, clock=lambda: moment)
+
+    run(replace(rules, as_of=rules.as_of - timedelta(days=1)))
+    run(rules)
+    run(rerun, _RERUN_DELAY)
     return targets.history.read()
 
 
 def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the five source tables against their declared schemas, and give their control totals."""
-    return intake.source_totals(Books.from_sources(spark, folder_sources(data_dir)))
+    return intake.source_totals(_checked_books(spark, data_dir))
 
 
 def source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a copy of the five source tables, and give the control totals of the copy."""
-    return intake.extract_sources(spark, Books.from_sources(spark, folder_sources(data_dir)), scratch_folder(spark))
+    return intake.extract_sources(spark, _checked_books(spark, data_dir), scratch_folder(spark))
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,26 +67,26 @@ def append_snapshot(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 def run_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the daily job with an empty run log, and return the trace that it leaves there."""
     targets = _scratch_targets(spark)
-    _run(spark, data_dir, targets, rules, scheduled_time(rules))
-    return targets.run_log.read()
+    run_job(spark, _checked_books(spark, data_dir), targets, rules, clock=lambda: scheduled_time(rules))
+    return targets.run_log.read(spark, RUN_LOG)
 
 
 def daily_reconciliation_run(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the daily job with an empty history and a copy of the run log, and return the stored indicator."""
     targets = _scratch_targets(spark)
     targets.run_log.append(Books.from_folder(spark, data_dir).run_log)
-    _run(spark, data_dir, targets, rules, scheduled_time(rules))
+    run_job(spark, _checked_books(spark, data_dir), targets, rules, clock=lambda: scheduled_time(rules))
     return targets.history.read()
 
 
 def indicator_history_append(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The history after two daily runs and a rerun, when every run appends its row."""
-    return _two_days_and_a_rerun(spark, data_dir, rules, rules, replace_day=False)
+    return _history_with_rerun(spark, data_dir, rules, rules, replace_day=False)
 
 
 def indicator_history_replace_day(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The history after two daily runs and a rerun with a symmetric match band that replaces its day's row."""
-    return _two_days_and_a_rerun(spark, data_dir, rules, replace(rules, match_low=-rules.match_high), replace_day=True)
+    return _history_with_rerun(spark, data_dir, rules, replace(rules, match_low=-rules.match_high), replace_day=True)
 
 
 def indicator_backfill(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

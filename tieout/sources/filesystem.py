@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -22,10 +24,16 @@ def create_marker(spark: SparkSession, path: str) -> None:
     filesystem.create(location, False).close()
 
 
-def create_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that goes away when the application ends, failing if it exists."""
-    filesystem, location = _locate(spark, path)
-    if filesystem.exists(location):
-        raise FileExistsError(path)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
+class TemporaryFolder:
+    """A new folder with a unique name, which goes away when it is discarded or the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/tieout-{uuid.uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)

@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from itertools import chain
 from typing import NamedTuple, Self
 from urllib.parse import quote, unquote
 
@@ -13,6 +14,8 @@ from tieout.sources.filesystem import create_marker, list_names
 from tieout.sources.schemas import FLAG, TEXT, TableSchema, columns
 
 _APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
+# Markers are filed in pages of this many, so that a long-lived stream only ever lists the last page again.
+_PAGE_SIZE = 100
 
 
 class _Load(NamedTuple):
@@ -46,6 +49,7 @@ class VersionedTable:
         self.schema = schema
         self.compact_after = compact_after
         self.on_compact = on_compact
+        self._full_pages: list[list[_Load]] = []
 
     @classmethod
     def inside(cls, spark: SparkSession, folder: str, schema: TableSchema, **options) -> Self:
@@ -120,14 +124,21 @@ class VersionedTable:
     def _folder(self, version: str) -> str:
         return f"{self.path}/version={version}"
 
+    def _open_page(self) -> str:
+        return f"{self.path}/_loads/{len(self._full_pages)}"
+
     def _loads(self) -> list[_Load]:
-        markers = (name.split(".", 2) for name in list_names(self.spark, f"{self.path}/_loads"))
-        return [_Load(version, mode, unquote(batch)) for version, mode, batch in markers if version]
+        while True:
+            markers = (name.split(".", 2) for name in list_names(self.spark, self._open_page()))
+            page = [_Load(version, mode, unquote(batch)) for version, mode, batch in markers if version]
+            if len(page) < _PAGE_SIZE:
+                return list(chain(*self._full_pages, page))
+            self._full_pages.append(page)
 
     def _scan(self, loads: list[_Load]) -> DataFrame:
         struct = StructType([*self.schema.struct, *columns(_deleted=FLAG, version=TEXT)])
         if not loads:
-            return self.spark.range(1).select(*[F.lit(None).cast(c.dataType).alias(c.name) for c in struct]).limit(0)
+            return self.spark.read.schema(struct).parquet().limit(0)
         folders = [self._folder(load.version) for load in loads]
         return self.spark.read.schema(struct).option("basePath", self.path).parquet(*folders)
 
@@ -138,7 +149,7 @@ class VersionedTable:
         # The random suffix keeps a retry clear of whatever a stopped attempt left behind.
         version = f"{len(loads):010d}-{uuid.uuid4().hex[:12]}"
         rows.write.parquet(self._folder(version))
-        create_marker(self.spark, f"{self.path}/_loads/{version}.{mode}.{quote(batch, safe='')}")
+        create_marker(self.spark, f"{self._open_page()}/{version}.{mode}.{quote(batch, safe='')}")
         if mode != _REPLACE and len(_live(loads)) >= self.compact_after:
             self.compact()
 

@@ -1,14 +1,18 @@
 """Scratch space that every executor can reach, so that intermediate results outlive any of them."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.sources.filesystem import create_temporary_folder
+from tieout.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -21,10 +25,19 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder under the shared root, which lasts until the application ends."""
-    folder = f"{shared_root(spark)}/tieout-{uuid.uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    """A new, empty folder under the shared root. It lasts as long as the application or :func:`scratch_scope`."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    if scope := _scope.get():
+        scope.callback(folder.discard)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch folders made inside the block when it ends, for applications that never do."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -7,35 +7,44 @@ from pyspark.sql import DataFrame
 
 from tieout.rules import Rules
 from tieout.sources.books import Books
-from tieout.sources.schemas import LEDGER_ENTRIES, MANUAL_BALANCES, RUN_LOG, STATEMENT_LINES, TableSchema
-from tieout.streaming.balances import live_current_balance, live_daily_net_movement, live_latest_bank_balance
+from tieout.sources.schemas import (
+    ACCOUNT_REPORT,
+    LEDGER_ENTRIES,
+    MANUAL_BALANCES,
+    RUN_LOG,
+    STATEMENT_LINES,
+    TableSchema,
+)
+from tieout.streaming import balances
 from tieout.streaming.live import LiveTable
-from tieout.streaming.outages import live_job_outages
+from tieout.streaming.outages import JOB_OUTAGES, live_job_outages
 from tieout.streaming.report import live_account_report
-from tieout.streaming.statements import live_statement_lines
-from tieout.streaming.uncleared import live_uncleared_entries
+from tieout.streaming.statements import DISTINCT_LINES, live_statement_lines
+from tieout.streaming.uncleared import UNCLEARED_ENTRIES, live_uncleared_entries
 
 
 class LiveJob(NamedTuple):
-    """A function that makes a live table, and the feeds that it takes as streams, in order."""
+    """A live table, the function that keeps it, and the feeds that the function takes as streams, in order."""
 
+    schema: TableSchema
     build: Callable[..., LiveTable]
     feeds: Sequence[TableSchema]
     takes_rules: bool = True
     takes_accounts: bool = False
 
 
-LIVE_JOBS = {
-    "statement_lines": LiveJob(live_statement_lines, [STATEMENT_LINES], takes_rules=False),
-    "daily_net_movement": LiveJob(live_daily_net_movement, [LEDGER_ENTRIES]),
-    "current_balance": LiveJob(live_current_balance, [LEDGER_ENTRIES], takes_accounts=True),
-    "latest_bank_balance": LiveJob(live_latest_bank_balance, [STATEMENT_LINES, MANUAL_BALANCES]),
-    "account_report": LiveJob(
-        live_account_report, [LEDGER_ENTRIES, STATEMENT_LINES, MANUAL_BALANCES], takes_accounts=True
+_JOBS = [
+    LiveJob(DISTINCT_LINES, live_statement_lines, [STATEMENT_LINES], takes_rules=False),
+    LiveJob(balances.DAILY_NET_MOVEMENT, balances.live_daily_net_movement, [LEDGER_ENTRIES]),
+    LiveJob(balances.CURRENT_BALANCE, balances.live_current_balance, [LEDGER_ENTRIES], takes_accounts=True),
+    LiveJob(balances.LATEST_BANK_BALANCE, balances.live_latest_bank_balance, [STATEMENT_LINES, MANUAL_BALANCES]),
+    LiveJob(
+        ACCOUNT_REPORT, live_account_report, [LEDGER_ENTRIES, STATEMENT_LINES, MANUAL_BALANCES], takes_accounts=True
     ),
-    "uncleared_entries": LiveJob(live_uncleared_entries, [LEDGER_ENTRIES, STATEMENT_LINES], takes_accounts=True),
-    "job_outages": LiveJob(live_job_outages, [RUN_LOG], takes_rules=False),
-}
+    LiveJob(UNCLEARED_ENTRIES, live_uncleared_entries, [LEDGER_ENTRIES, STATEMENT_LINES], takes_accounts=True),
+    LiveJob(JOB_OUTAGES, live_job_outages, [RUN_LOG], takes_rules=False),
+]
+LIVE_JOBS = {job.schema.name: job for job in _JOBS}
 
 
 def open_live_table(name: str, streams: Sequence[DataFrame], books: Books, folder: str, rules: Rules) -> LiveTable:

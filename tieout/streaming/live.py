@@ -3,9 +3,11 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tieout.session import SHUFFLE_PARTITIONS, settings_applied
 from tieout.sources.versioned import VersionedTable
+from tieout.sources.workspace import scratch_scope
 
 
 class LiveTable:
@@ -23,16 +25,30 @@ class LiveTable:
         output_mode: str = "append",
     ):
         self.table = table
+        self._apply_batch = apply_batch
         self._writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{table.path}/_checkpoint")
-            .foreachBatch(lambda rows, batch_id: apply_batch(rows, f"stream-{batch_id}"))
+            .foreachBatch(self._process)
         )
 
-    def start(self, interval: str = "1 minute") -> StreamingQuery:
-        """Follow the stream until the returned query is stopped."""
-        return self._writer.trigger(processingTime=interval).start()
+    def start(self, interval: str = "1 minute", partitions: int | None = None) -> StreamingQuery:
+        """Follow the stream until the returned query is stopped.
 
-    def catch_up(self) -> None:
+        ``partitions`` overrides the session's shuffle partitions for this stream. The number in force at
+        the very first start divides the state, and stays for the life of the checkpoint.
+        """
+        return self._launch(self._writer.trigger(processingTime=interval), partitions)
+
+    def catch_up(self, partitions: int | None = None) -> None:
         """Process everything that has arrived since the last run, then stop."""
-        self._writer.trigger(availableNow=True).start().awaitTermination()
+        self._launch(self._writer.trigger(availableNow=True), partitions).awaitTermination()
+
+    def _launch(self, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+        # A query takes a copy of the session's settings as it starts.
+        with settings_applied(self.table.spark, {SHUFFLE_PARTITIONS: partitions} if partitions else {}):
+            return writer.start()
+
+    def _process(self, rows: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            self._apply_batch(rows, f"stream-{batch_id}")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.plans.concurrency import for_each
 from tieout.rules import Rules
+from tieout.session import SHUFFLE_PARTITIONS
 from tieout.sources.books import Books, folder_sources
 from tieout.sources.schemas import TableSchema
 from tieout.streaming.catalog import LIVE_JOBS, open_live_table
@@ -40,11 +41,13 @@ def replay(spark: SparkSession, books: Books, job: str, cuts: Sequence[date], fo
     def deliver(start: date | None, end: date | None, feed: TableSchema) -> None:
         inboxes[feed.name].append(books.table(feed).where(arrived_between(feed, start, end)))
 
+    # Every state partition costs a commit per batch. Unless the session names a number, use one per core.
+    partitions = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
     live = None
     for start, end in pairwise([None, *sorted(cuts), None]):
         for_each(spark, partial(deliver, start, end), feeds)
         if live is None:
             streams = [inboxes[feed.name].read_stream(spark, feed) for feed in feeds]
             live = open_live_table(job, streams, books, folder, rules)
-        live.catch_up()
+        live.catch_up(partitions)
     return live.table.read()

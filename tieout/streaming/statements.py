@@ -9,7 +9,7 @@ from tieout.sources.versioned import VersionedTable
 from tieout.streaming.live import LiveTable
 
 DISTINCT_LINES = TableSchema(
-    "distinct_statement_lines",
+    "statement_lines",
     columns(
         day=DATE,
         account_id=BIGINT,
@@ -29,9 +29,7 @@ def live_statement_lines(lines: DataFrame, *, folder: str) -> LiveTable:
     Remembering every line in the state store would double the table. A batch is merged with the table
     instead, and reads only the posting days that it has lines for.
     """
-    table = VersionedTable.inside(
-        lines.sparkSession, folder, DISTINCT_LINES, on_compact=lambda rows: rows.repartitionByRange("day", "posted_at", "account_id")
-    )
+    table = VersionedTable.inside(lines.sparkSession, folder, DISTINCT_LINES, on_compact=_in_day_order)
 
     def apply_batch(arrived: DataFrame, batch: str) -> None:
         day = F.col("day")
@@ -52,3 +50,8 @@ def live_statement_lines(lines: DataFrame, *, folder: str) -> LiveTable:
         {"day": posting_day(), "deliveries": F.lit(1), "in_batch": F.lit(True)}
     )
     return LiveTable(deliveries, table, apply_batch)
+
+
+def _in_day_order(rows: DataFrame) -> DataFrame:
+    """Keeps each file to a few days, so that Parquet's statistics let a batch skip all others."""
+    return rows.orderBy("day", "account_id", "posted_at")
