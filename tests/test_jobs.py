@@ -104,8 +104,8 @@ def test_validation_puts_every_row_in_exactly_one_place(spark, awkward_dir, tmp_
     tables = Books.from_folder(spark, awkward_dir)
     intake.validate_sources(spark, tables, str(tmp_path))
     for schema, day, money in schemas.MONEY_TABLES:
-        accepted = intake.accepted_table(spark, str(tmp_path), schema).read().collect()
-        set_aside = intake.quarantine_table(spark, str(tmp_path), schema).read().collect()
+        accepted = intake.accepted_rows(spark, str(tmp_path), schema).collect()
+        set_aside = intake.quarantined_rows(spark, str(tmp_path), schema).collect()
         assert bag(accepted + [row[:-1] for row in set_aside]) == bag(tables.table(schema))
         assert all(None not in (row.account_id, row[day], row[money]) for row in accepted)
         assert "ok" not in {row.verdict for row in set_aside}

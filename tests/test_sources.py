@@ -31,7 +31,8 @@ def test_stored_names_and_types_are_conformed_and_optional_columns_filled_in(spa
     spark.sql(
         "SELECT 7 AS ACCT, DATE'2026-01-05' AS Posted_At, 1Y AS direction, 0.1D + 0.2D AS amount, 'x' AS more"
     ).createOrReplaceTempView("stored_ledger")
-    entries = ExternalTable(table="stored_ledger", columns={"account_id": "acct"}).read(spark, LEDGER_ENTRIES)
+    stored = ExternalTable(table="stored_ledger", columns={"account_id": "acct"}, without=LEDGER_ENTRIES.optional)
+    entries = stored.read(spark, LEDGER_ENTRIES)
     assert entries.dtypes == frame(spark, LEDGER_ENTRIES, []).dtypes
     assert bag(entries) == bag([(None, 7, datetime(2026, 1, 5), 1, Decimal("0.30"), None)])
 
@@ -39,10 +40,10 @@ def test_stored_names_and_types_are_conformed_and_optional_columns_filled_in(spa
 def test_every_missing_or_unusable_column_is_named(spark):
     spark.sql("SELECT 7.5 AS account_id, 1 AS direction, '1,50' AS amount").createOrReplaceTempView("faulty_ledger")
     with pytest.raises(SchemaError) as raised:
-        ExternalTable(table="faulty_ledger").read(spark, LEDGER_ENTRIES)
+        ExternalTable(table="faulty_ledger", without=["entry_id", "posted_at"]).read(spark, LEDGER_ENTRIES)
     assert str(raised.value) == (
         "ledger_entries: column account_id is decimal(2,1), not bigint; column posted_at is missing; "
-        "column amount is string, not decimal(18,2)"
+        "column amount is string, not decimal(18,2); column recorded_at is missing"
     )
 
 

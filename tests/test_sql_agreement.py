@@ -56,6 +56,7 @@ def test_realistic_tables(spark, sample_dir, name):
         "indicator_backfill",
         "cash_position",
         "source_extract",
+        "source_validation",
         "linked_account_groups",
         "stream_account_report",
     ],
@@ -69,6 +70,7 @@ def test_empty_tables(spark, empty_dir, name):
     [
         ("match_lines_in_rounds", 1),
         ("double_posted_entries", 1),
+        ("stale_statement_feeds", 1),
         ("reversal_pairs", 3),
         ("unusual_entries", 27),
         ("linked_account_groups", 12),

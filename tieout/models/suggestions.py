@@ -19,7 +19,7 @@ from tieout.functions.windows import so_far
 from tieout.operators.matching import LOT, leftovers
 from tieout.operators.skew import join_summary
 from tieout.rules import Rules
-from tieout.sources.workspace import materialize
+from tieout.sources.workspace import materialize, materialize_all
 
 MISTAKES = ["wrong_date", "wrong_sign", "wrong_digits", "wrong_account"]
 # Whole amounts coincide far more often than others, so they are a class of their own.
@@ -36,7 +36,7 @@ def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probab
     Each row has the entry, the movement as ``bank_number``, ``bank_day`` and ``bank_amount``, the
     ``mistake`` that would explain the difference, and the ``probability`` that they belong together.
     """
-    ledger, bank = materialize(ledger), materialize(bank)
+    ledger, bank = materialize_all(ledger, bank)
     unpaired, open_lots = leftovers(ledger, bank, rules)
     exact = materialize(_exact_pairs(ledger, bank))
     # Of entries that are alike in everything, only the first could win a movement.

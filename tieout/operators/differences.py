@@ -1,6 +1,6 @@
 """The drill-down behind the indicator: each day's difference, and what can be learned from its course."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.money import TOTAL, is_match, or_zero, total_or_zero
@@ -10,6 +10,7 @@ from tieout.operators.comparison import attach_timeline, difference
 from tieout.operators.ledger import balance_on, historical_timeline
 from tieout.rules import Rules
 from tieout.sources.books import Books
+from tieout.sources.workspace import materialize
 
 
 def daily_differences(books: Books, rules: Rules) -> DataFrame:
@@ -91,26 +92,35 @@ def difference_causes(jumps: DataFrame, ledger_items: DataFrame, bank_items: Dat
     In order: a bank movement that was not booked, an entry that the bank has not seen, an entry booked
     with the wrong sign, or swapped digits, which always change an amount by a multiple of nine cents.
     """
-    item_causes = F.lit(["bank_line", "ledger_entry", "wrong_sign"])
-    amount = F.col("amount").cast(TOTAL)
-
-    def effects(items: DataFrame, *by_cause: Column) -> DataFrame:
-        each = F.posexplode(F.array(*by_cause)).alias("cause_index", "effect")
-        return items.select(F.col("account_number").alias("item_number"), F.col("day").alias("item_day"), each)
-
-    # One clue per number, day and effect: a jump then meets at most one clue for each day of the period.
-    clues = (
-        effects(bank_items, amount)
-        .unionByName(effects(ledger_items, F.lit(None), -amount, -2 * amount))
-        .groupBy("item_number", "item_day", "effect")
-        .agg(F.min("cause_index").alias("cause_index"))
+    jumps = materialize(jumps)
+    jump = F.col("jump")
+    # For each cause: the side of the item that would show it, and twice that item's amount.
+    telltales = {
+        "bank_line": ("bank", 2 * jump),
+        "ledger_entry": ("ledger", -2 * jump),
+        "wrong_sign": ("ledger", -jump),
+    }
+    clues = [
+        F.struct(F.lit(rank).alias("rank"), F.lit(side).alias("side"), doubled.alias("doubled"))
+        for rank, (side, doubled) in enumerate(telltales.values())
+    ]
+
+    def on_side(items: DataFrame, side: str) -> DataFrame:
+        doubled = (2 * F.col("amount")).cast(TOTAL).alias("doubled")
+        return items.select("account_number", F.col("day").alias("item_day"), F.lit(side).alias("side"), doubled)
+
+    # A number's jumps cover separate stretches of days, so each item fits at most one of them.
+    found = (
+        on_side(bank_items, "bank")
+        .union(on_side(ledger_items, "ledger"))
+        .join(jumps.select("*", F.inline(F.array(*clues))), ["account_number", "side", "doubled"])
+        .where("item_day > previous_day AND item_day <= day")
     )
-    fits = F.expr("item_number = account_number AND effect = jump AND item_day > previous_day AND item_day <= day")
     without_item = F.when(F.expr("jump % 0.09 = 0"), "digit_slip").otherwise("unexplained")
     return (
-        jumps.join(clues, fits, "left")
+        jumps.unionByName(found, allowMissingColumns=True)
         .groupBy(*jumps.columns)
-        .agg(F.coalesce(F.get(item_causes, F.min("cause_index")), without_item).alias("cause"))
+        .agg(F.coalesce(F.get(F.lit(list(telltales)), F.min("rank")), without_item).alias("cause"))
     )
 
 

@@ -15,7 +15,7 @@ from tieout.functions.money import TOTAL, or_zero, signed_amount, total_or_zero
 from tieout.functions.windows import by_day, holds_through, so_far
 from tieout.operators.accounts import account_numbers, attach_number
 from tieout.operators.bank import MANUAL_FEED, STATEMENT_FEED, is_balance_line, is_movement_line
-from tieout.operators.skew import join_summary
+from tieout.operators.skew import join_summary, task_rows
 from tieout.rules import Rules
 from tieout.sources.workspace import materialize
 
@@ -103,15 +103,22 @@ def stale_statement_feeds(
         .withColumn("silent_days", days_between(last_statement, F.lit(rules.as_of)))
         .where(last_statement.isNull() | (F.col("silent_days") > allowed_silence))
     )
-    # Stale accounts are usually few. Once Spark knows how few, the ledger need not be shuffled to meet them.
     stale_ids = materialize(join_summary(numbered, stale, ["account_number"]))
-    booked_since = entries.join(stale_ids, "account_id").where(
-        (day <= rules.as_of) & (last_statement.isNull() | (day > last_statement))
+    count, earliest = stale_ids.agg(F.count("*"), F.coalesce(F.min(last_statement), F.lit(rules.as_of))).first()
+    if count <= task_rows(entries):
+        entries = entries.join(F.broadcast(stale_ids), "account_id", "left_semi")
+    # Days up to the earliest of these last statements need not be told apart, which folds most of the ledger.
+    booked_since = (
+        entries.where(day <= rules.as_of)
+        .groupBy("account_id", F.greatest(day, F.lit(earliest)).alias("day"))
+        .agg(F.count("*").alias("entries"), F.sum(signed_amount(rules)).alias("net"))
+        .join(stale_ids, "account_id")
+        .where(last_statement.isNull() | (F.col("day") > last_statement))
     )
     return (
         booked_since.unionByName(stale_ids, allowMissingColumns=True)
         .groupBy(*stale.columns)
-        .agg(F.count("posted_at").alias("entries_since"), total_or_zero(signed_amount(rules)).alias("net_since"))
+        .agg(or_zero(F.sum("entries")).alias("entries_since"), total_or_zero("net").alias("net_since"))
     )
 
 

@@ -31,6 +31,11 @@ def with_overdue_ratio(counts: DataFrame) -> DataFrame:
     return counts.withColumn("overdue_ratio", ratio("overdue_accounts", "total_accounts"))
 
 
+def with_blank_row(numbers: DataFrame) -> DataFrame:
+    """Add a row of nulls. Counts skip it, but it keeps every day or variant listed when nothing is reported."""
+    return numbers.unionByName(numbers.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True)
+
+
 def overdue_accounts(report: DataFrame, rules: Rules) -> DataFrame:
     """The rows of a report that are overdue."""
     return report.where(is_overdue(rules.grace_days))

@@ -4,8 +4,6 @@ Items with the same number, amount and day are interchangeable, so matching work
 never pairs individual rows. A million equal receipts cost no more to match than one.
 """
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -123,28 +121,30 @@ def allocate(counts: DataFrame, rules: Rules) -> DataFrame:
     return lots.drop("day_number")
 
 
-def assign_bank_days(ledger: DataFrame, allocation: DataFrame) -> DataFrame:
-    """Add each item's ``bank_day`` from a materialized :func:`allocate`; lower ``entry_id`` goes first."""
+def assign_bank_days(ledger: DataFrame, allocation: DataFrame, how: str = "left") -> DataFrame:
+    """Add each item's ``bank_day`` from a materialized :func:`allocate`; lower ``entry_id`` goes first.
+
+    Items of lots that the allocation lacks are paired on their own day, or left out if ``how`` is "inner".
+    """
     size = F.col("ledger_items")
     # Order matters only in a lot whose entries do not all share the same fate.
     contested = F.exists("paired_within", lambda paired: (paired > 0) & (paired < size))
     lots = allocation.select(*LOT, "paired_within", size, contested.alias("contested"))
-    items = ledger.join(lots, LOT, "left").withColumn("one", F.lit(1))
+    items = ledger.join(lots, LOT, how)
     too_long = F.col("contested") & (size > task_rows(ledger))
 
-    in_turn = F.row_number().over(Window.partitionBy(*LOT).orderBy("entry_id"))
-    parts = [
-        items.where("contested IS NOT TRUE").withColumn("turn", F.lit(1)),
-        items.where(F.col("contested") & ~too_long).withColumn("turn", in_turn),
-    ]
+    # Any other entry queues alone, which spreads even the largest uncontested lot over all tasks.
+    queue = Window.partitionBy(*LOT, F.expr("if(contested, NULL, entry_id)")).orderBy("entry_id")
+    in_turn = items.where(~too_long.eqNullSafe(True)).withColumn("turn", F.row_number().over(queue))
     if not lots.where(too_long).isEmpty():
-        parts.append(running_in_blocks(materialize(items.where(too_long)), LOT, "entry_id", F.sum, "one", "turn"))
+        crowd = materialize(items.where(too_long)).withColumn("one", F.lit(1))
+        in_turn = in_turn.unionByName(running_in_blocks(crowd, LOT, "entry_id", F.sum, "one", "turn").drop("one"))
 
     gap = F.array_size(F.filter("paired_within", lambda paired: paired < F.col("turn")))
     bank_day = F.when(F.isnull("paired_within"), F.col("day")).when(
         F.col("turn") <= F.element_at("paired_within", -1), F.date_add("day", gap)
     )
-    return reduce(DataFrame.unionByName, parts).select(*ledger.columns, bank_day.alias("bank_day"))
+    return in_turn.select(*ledger.columns, bank_day.alias("bank_day"))
 
 
 def match_nearest_first(ledger: DataFrame, bank: DataFrame, rules: Rules) -> DataFrame:
@@ -155,10 +155,8 @@ def match_nearest_first(ledger: DataFrame, bank: DataFrame, rules: Rules) -> Dat
 def leftovers(ledger: DataFrame, bank: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     """What :func:`match_nearest_first` leaves: ledger items, and bank lots with ``bank_left`` movements."""
     allocation = materialize(allocate(count_items(ledger, bank), rules))
-    short = allocation.where("ledger_left > 0")
-    at_risk = materialize(ledger.join(short, LOT, "left_semi"))
-    unpaired = assign_bank_days(at_risk, short).where("bank_day IS NULL").drop("bank_day")
-    return unpaired, allocation.where("bank_left > 0").select(*LOT, "bank_left")
+    unpaired = assign_bank_days(ledger, allocation.where("ledger_left > 0"), "inner").where("bank_day IS NULL")
+    return unpaired.drop("bank_day"), allocation.where("bank_left > 0").select(*LOT, "bank_left")
 
 
 def split_by_confirmation(ledger: DataFrame, bank: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:

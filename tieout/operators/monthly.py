@@ -34,6 +34,8 @@ def monthly_bank_totals(
     qualifying = join_summary(numbers, active.select("account_number").distinct(), ["account_number"])
     return (
         monthly.where(F.col("period") >= rules.active_since)
+        .groupBy("account_id", "period")
+        .agg(F.sum("bank_balance").alias("bank_balance"))
         .join(qualifying, "account_id")
         .groupBy("account_number", "period")
         .agg(total("bank_balance").alias("total"))

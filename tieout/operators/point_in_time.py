@@ -1,60 +1,103 @@
 """The indicator as it would have been computed on every past day, from only the rows known by then.
 
 Running the job once per day would read the tables once per day. Instead each fact is tagged with the
-day it became known, and all days are evaluated together. An account is up to date exactly when it has
-a match no more than the grace days before its last statement, so each evaluation has to look only at
-the few days since then.
+day it became known, and all reference dates are evaluated together. An account is up to date exactly
+when it has a match no more than the grace days before its last statement, so each evaluation has to
+look only at the few days since then.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import day_range, posting_day
+from tieout.functions.day_sets import collect_days, contains_day
 from tieout.functions.money import is_match, or_zero, signed_amount
 from tieout.functions.windows import holds_through, so_far
 from tieout.operators.accounts import attach_account, attach_number, only_reportable
 from tieout.operators.bank import in_period, manual_bank_balances, split_by_fee_rule
 from tieout.operators.comparison import difference
-from tieout.operators.indicator import with_overdue_ratio
+from tieout.operators.indicator import with_blank_row, with_overdue_ratio
 from tieout.rules import Rules
 from tieout.sources.books import Books
-from tieout.sources.workspace import materialize
+from tieout.sources.workspace import materialize, materialize_all
+
+# Adds `ledger_balance` to rows that have a number, a `day` and a `reference_date`.
+LedgerLookup = Callable[[DataFrame], DataFrame]
 
 
 def indicator_by_day(books: Books, rules: Rules) -> DataFrame:
-    """One indicator row per ``reference_date`` of the period. A row without an arrival time was always known."""
-    spans = materialize(_knowledge_spans(books, rules))
-    reported = _each_reference_date(only_reportable(spans.where("has_statement"), books.accounts, rules))
-    oldest_useful = F.greatest(F.date_sub("last_statement", rules.grace_days), F.lit(rules.cutoff))
-    recent_days = reported.where("last_statement IS NOT NULL").withColumn(
-        "day", F.explode(day_range(oldest_useful, F.col("reference_date")))
+    """One indicator row per ``reference_date`` of the period."""
+    reference_date = F.col("reference_date")
+    overdue = _was_overdue(reference_date, rules)
+    return with_overdue_ratio(
+        with_blank_row(_past_standing(books, rules))
+        .withColumn("reference_date", F.explode(day_range(F.lit(rules.cutoff), F.lit(rules.as_of))))
+        .groupBy(reference_date)
+        .agg(F.count_if(overdue).alias("overdue_accounts"), F.count(overdue).alias("total_accounts"))
     )
-    if rules.ledger_mode == "historical":
-        recent_days = _with_historical_balance(recent_days, books, rules)
-    else:
-        recent_days = _with_current_balance(recent_days, spans)
-    up_to_date = _up_to_date(recent_days, _bank_versions(books, rules), rules)
-
-    period = day_range(F.lit(rules.cutoff), F.lit(rules.as_of))
-    tallies = (
-        spans.sparkSession.tvf.explode(period)
-        .selectExpr("col AS reference_date", "0 AS overdue", "0 AS total")
-        .union(reported.selectExpr("reference_date", "1", "1"))
-        .union(up_to_date.selectExpr("reference_date", "-1", "0"))
+
+
+def overdue_changes(books: Books, rules: Rules) -> DataFrame:
+    """The accounts behind each day's move of :func:`indicator_by_day`.
+
+    ``change`` is ``fell_behind``, ``caught_up``, or ``entered_overdue`` on a number's first reported day.
+    """
+    reference_date = F.col("reference_date")
+    now, before = _was_overdue(reference_date, rules), _was_overdue(F.date_sub(reference_date, 1), rules)
+    change = (
+        F.when(now & before.isNull(), "entered_overdue")
+        .when(now & ~before, "fell_behind")
+        .when(before & ~now, "caught_up")
     )
-    return with_overdue_ratio(
-        tallies.groupBy("reference_date").agg(
-            F.sum("overdue").alias("overdue_accounts"), F.sum("total").alias("total_accounts")
-        )
+    return (
+        _past_standing(books, rules)
+        .withColumn("reference_date", F.explode(day_range(F.col("reported_from"), F.lit(rules.as_of))))
+        .select(reference_date, "account_number", change.alias("change"))
+        .where("change IS NOT NULL")
     )
 
 
+def _was_overdue(day: Column, rules: Rules) -> Column:
+    """Whether a number of :func:`_past_standing` was overdue on the day; null if it was not reported yet."""
+    return F.when(F.col("reported_from") <= day, ~contains_day("up_to_date", day, rules))
+
+
+def _past_standing(books: Books, rules: Rules) -> DataFrame:
+    """Per number: the day it was ``reported_from``, and the set of days on which it was ``up_to_date``."""
+    spans, bank = materialize_all(_knowledge_spans(books, rules), _bank_versions(books, rules))
+    is_historical = rules.ledger_mode == "historical"
+    with_ledger = _historical_ledger(books, rules) if is_historical else _current_ledger(spans, rules)
+
+    oldest_useful = F.greatest(F.date_sub("last_statement", rules.grace_days), F.lit(rules.cutoff))
+    dated = spans.where("last_statement IS NOT NULL").withColumn("oldest_useful", oldest_useful)
+    with_bank = with_ledger(_useful_bank_balances(dated, bank)).where(is_match(difference(), rules))
+    near_zero = with_ledger(_useful_days(dated)).where(is_match(-F.col("ledger_balance"), rules))
+    without_bank = _join_in_force(near_zero, bank, "left_anti")
+
+    keys = ["account_number", "reference_date"]
+    numbers = (
+        with_bank.select(*keys)
+        .union(without_bank.select(*keys))
+        .unionByName(spans.where("has_statement"), allowMissingColumns=True)
+        .groupBy("account_number")
+        .agg(F.min("first_run").alias("reported_from"), collect_days("reference_date", rules).alias("up_to_date"))
+    )
+    return only_reportable(numbers, books.accounts, rules)
+
+
 def _known_on(arrived_at: str, rules: Rules) -> Column:
+    """The first reference date that sees a row. One without an arrival time was always known."""
     return F.greatest(F.col(arrived_at).cast("date"), F.lit(rules.cutoff))
 
 
+def _each_run() -> Column:
+    return F.explode(F.sequence("first_run", "last_run"))
+
+
 def _knowledge_spans(books: Books, rules: Rules) -> DataFrame:
-    """What was known of each number's ledger and statement from ``day`` through ``last_day``."""
+    """What was known of each number's ledger and statement from ``first_run`` through ``last_run``."""
     # An id's undated entries wait until its first dated one is known.
     first_dated = F.min(F.when(F.isnotnull("last_movement"), F.col("day"))).over(Window.partitionBy("account_id"))
     booked = (
@@ -78,53 +121,13 @@ def _knowledge_spans(books: Books, rules: Rules) -> DataFrame:
         attach_account(news, books.accounts)
         .groupBy("account_number", "day")
         .agg(*[combine(name).alias(name) for name, combine in facts.items()])
-        .withColumns({name: combine(name).over(to_date) for name, combine in facts.items()})
-        .withColumn("last_day", holds_through("account_number", rules.as_of))
-    )
-
-
-def _each_reference_date(spans: DataFrame) -> DataFrame:
-    dates = day_range(F.col("day"), F.col("last_day"))
-    return spans.withColumn("reference_date", F.explode(dates)).drop("day", "last_day")
-
-
-def _join_in_force(days: DataFrame, versions: DataFrame, how: str) -> DataFrame:
-    """Join the versions of a number and day that stood on the reference date."""
-    in_force = F.expr(
-        "version_number = account_number AND version_day = day AND known_from <= reference_date"
-        " AND (known_until IS NULL OR reference_date < known_until)"
-    )
-    renamed = versions.withColumnsRenamed({"account_number": "version_number", "day": "version_day"})
-    return days.join(renamed, in_force, how).drop("version_number", "version_day", "known_from", "known_until")
-
-
-def _with_current_balance(days: DataFrame, spans: DataFrame) -> DataFrame:
-    """Add the ``ledger_balance`` known on the reference date, on the days of that date's shared calendar."""
-    starts = _each_reference_date(spans).groupBy("reference_date").agg(F.min("last_movement").alias("start"))
-    on_calendar = F.isnotnull("last_movement") & (F.col("day") >= F.col("start"))
-    # There is one start per day of the period.
-    dated = days.join(F.broadcast(starts), "reference_date")
-    return dated.withColumn("ledger_balance", F.when(on_calendar, or_zero("balance")))
-
-
-def _with_historical_balance(days: DataFrame, books: Books, rules: Rules) -> DataFrame:
-    """Add the day's ``ledger_balance`` from the entries known on the reference date."""
-    posted = F.greatest(posting_day(), F.lit(rules.cutoff)).alias("posted")
-    arrivals = (
-        attach_number(books.ledger_entries, books.accounts)
-        .groupBy("account_number", posted, _known_on("recorded_at", rules).alias("known"))
-        .agg(or_zero(F.sum(signed_amount(rules))).alias("net"))
-    )
-    as_known = Window.partitionBy("account_number", "day").orderBy("known_from")
-    versions = (
-        arrivals.repartition("account_number")
-        .withColumn("day", F.explode(day_range(F.col("posted"), F.lit(rules.as_of))))
-        .groupBy("account_number", "day", F.greatest("known", "day").alias("known_from"))
-        .agg(F.sum("net").alias("net"))
-        .withColumn("ledger_balance", F.sum("net").over(as_known))
-        .withColumn("known_until", F.lead("known_from").over(as_known))
+        .select(
+            "account_number",
+            F.col("day").alias("first_run"),
+            holds_through("account_number", rules.as_of).alias("last_run"),
+            *[combine(name).over(to_date).alias(name) for name, combine in facts.items()],
+        )
     )
-    return _join_in_force(days, versions, "left")
 
 
 def _bank_versions(books: Books, rules: Rules) -> DataFrame:
@@ -153,16 +156,76 @@ def _bank_versions(books: Books, rules: Rules) -> DataFrame:
         .unionByName(manual_bank_balances(books.manual_balances, rules, known_from), allowMissingColumns=True)
         .where(in_period(F.col("day"), rules) & (known <= rules.as_of))
     )
-    return materialize(
+    return (
         attach_number(versions, books.accounts)
         .groupBy("account_number", "day", "bank_balance", "known_until")
         .agg(F.min(known).alias("known_from"))
     )
 
 
-def _up_to_date(days: DataFrame, bank: DataFrame, rules: Rules) -> DataFrame:
-    """Each number and reference date for which any of the days matches."""
-    with_bank = _join_in_force(days, bank, "inner").where(is_match(difference(), rules))
-    without_bank = _join_in_force(days.where(is_match(-F.col("ledger_balance"), rules)), bank, "left_anti")
-    keys = ["account_number", "reference_date"]
-    return with_bank.select(*keys).union(without_bank.select(*keys)).distinct()
+def _useful_days(spans: DataFrame) -> DataFrame:
+    """Each span once per ``reference_date`` and ``day`` on which a match would keep the number up to date."""
+    days = day_range(F.col("oldest_useful"), F.col("reference_date"))
+    return spans.withColumn("reference_date", _each_run()).withColumn("day", F.explode(days))
+
+
+def _useful_bank_balances(spans: DataFrame, bank: DataFrame) -> DataFrame:
+    """:func:`_useful_days` joined to the bank balances in force, but multiplied only after the shuffle."""
+
+    def week(day: str) -> Column:
+        return F.floor(F.unix_date(day) / 7)
+
+    weeks = F.when(F.col("oldest_useful") <= F.col("last_run"), F.sequence(week("oldest_useful"), week("last_run")))
+    runs = day_range(F.greatest("first_run", "day", "known_from"), F.least("last_run", F.date_sub("known_until", 1)))
+    return (
+        spans.withColumn("week", F.explode(weeks))
+        .join(bank.withColumn("week", week("day")), ["account_number", "week"])
+        .where("day BETWEEN oldest_useful AND last_run")
+        .withColumn("reference_date", F.explode(runs))
+        .drop("known_from", "known_until")
+    )
+
+
+def _join_in_force(days: DataFrame, versions: DataFrame, how: str) -> DataFrame:
+    """Join the versions of a number and day that stood on the reference date."""
+    in_force = F.expr(
+        "version_number = account_number AND version_day = day AND known_from <= reference_date"
+        " AND (known_until IS NULL OR reference_date < known_until)"
+    )
+    renamed = versions.withColumnsRenamed({"account_number": "version_number", "day": "version_day"})
+    return days.join(renamed, in_force, how).drop("version_number", "version_day", "known_from", "known_until")
+
+
+def _current_ledger(spans: DataFrame, rules: Rules) -> LedgerLookup:
+    """The balance known on the reference date, shown on the days of that date's shared calendar."""
+
+    def offset(day: str) -> Column:
+        return F.datediff(day, F.lit(rules.cutoff))
+
+    # One row per day of the period.
+    runs = spans.withColumn("run", _each_run()).groupBy(offset("run")).agg(F.min(offset("last_movement")))
+    starts = dict(runs.collect())
+    by_run = ", ".join(str(starts.get(run) or 0) for run in range(rules.period_days))
+    start = F.get(F.expr(f"array({by_run})"), offset("reference_date"))
+    balance = F.when(F.isnotnull("last_movement") & (offset("day") >= start), or_zero("balance"))
+    return lambda days: days.withColumn("ledger_balance", balance)
+
+
+def _historical_ledger(books: Books, rules: Rules) -> LedgerLookup:
+    """Each day's own balance, from the entries known on the reference date."""
+    posted = F.greatest(posting_day(), F.lit(rules.cutoff)).alias("posted")
+    arrivals = (
+        attach_number(books.ledger_entries, books.accounts)
+        .groupBy("account_number", posted, _known_on("recorded_at", rules).alias("known"))
+        .agg(or_zero(F.sum(signed_amount(rules))).alias("net"))
+    )
+    as_known = Window.partitionBy("account_number", "day").orderBy("known_from")
+    versions = materialize(
+        arrivals.repartition("account_number")
+        .withColumn("day", F.explode(day_range(F.col("posted"), F.lit(rules.as_of))))
+        .groupBy("account_number", "day", F.greatest("known", "day").alias("known_from"))
+        .agg(F.sum("net").alias("net"))
+        .withColumn("ledger_balance", F.sum("net").over(as_known))
+        .withColumn("known_until", F.lead("known_from").over(as_known))
+    )
+    return lambda days: _join_in_force(days, versions, "left")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tieout.functions.money import AMOUNT, is_match
 from tieout.operators.accounts import only_reportable
 from tieout.operators.bank import bank_activity
-from tieout.operators.indicator import is_overdue, with_overdue_ratio
+from tieout.operators.indicator import is_overdue, with_blank_row, with_overdue_ratio
 from tieout.operators.ledger import balance_on, ledger_timeline
 from tieout.operators.report import (
     last_unreported_match,
@@ -46,10 +46,7 @@ def tolerance_sweep(
         rules,
         last_matches.alias("last_matches"),
     )
-    # A row without a number counts nowhere, but keeps every combination listed when nothing is reported.
-    numbers = only_reportable(summary, books.accounts, rules).unionByName(
-        summary.sparkSession.range(1, numPartitions=1).drop("id"), allowMissingColumns=True
-    )
+    numbers = with_blank_row(only_reportable(summary, books.accounts, rules))
     reconciled_on = F.greatest(
         F.get("last_matches", "band_index"),
         last_unreported_match(F.col("band.match_low"), F.col("band.match_high"), rules),

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.operators.validation import OK, control_totals, count_verdicts, with_verdict
-from tieout.plans.concurrency import for_each
+from tieout.session import for_each
 from tieout.sources.books import Books
 from tieout.sources.schemas import ACCOUNTS, MONEY_TABLES, TEXT, TableSchema, columns
 from tieout.sources.versioned import VersionedTable
 
 _EXTRACTED = ((ACCOUNTS, None, None), *MONEY_TABLES)
+_QUARANTINE = "quarantine"
 
 
 def source_totals(books: Books) -> DataFrame:
@@ -32,36 +33,36 @@ def extract_sources(spark: SparkSession, books: Books, landing: str) -> DataFram
     All sources are opened before anything is written, so one with a faulty schema spoils nothing.
     """
     copies = {VersionedTable.inside(spark, landing, schema): books.table(schema) for schema, _, _ in _EXTRACTED}
-    _replace_all(spark, copies)
+    for_each(spark, lambda table: table.replace(copies[table]), list(copies))
     return source_totals(landed_books(spark, landing))
 
 
-def accepted_table(spark: SparkSession, folder: str, schema: TableSchema) -> VersionedTable:
-    """Where :func:`validate_sources` puts a source's sound rows."""
-    return VersionedTable.inside(spark, f"{folder}/ok", schema)
+def validate_sources(spark: SparkSession, books: Books, folder: str) -> DataFrame:
+    """Store the sound and the faulty rows of each money table apart, and return what was stored, counted.
+
+    Each source is read once and written as one load, with an ``ok`` and a ``quarantine`` partition.
+    """
+    shelf = F.when(F.col("verdict") == OK, OK).otherwise(_QUARANTINE)
+    judged = {schema: with_verdict(books.table(schema), books.accounts, *checked) for schema, *checked in MONEY_TABLES}
 
+    def store(schema: TableSchema) -> DataFrame:
+        table = _validated_table(spark, folder, schema)
+        table.replace(judged[schema].withColumn("shelf", shelf))
+        return table.read().select(F.lit(schema.name).alias("source"), "verdict", "account_id")
 
-def quarantine_table(spark: SparkSession, folder: str, schema: TableSchema) -> VersionedTable:
-    """Where :func:`validate_sources` puts a source's faulty rows, each with its ``verdict``."""
-    struct = StructType([*schema.struct, *columns(verdict=TEXT)])
-    return VersionedTable.inside(spark, f"{folder}/quarantine", TableSchema(schema.name, struct))
+    return count_verdicts(reduce(DataFrame.unionByName, for_each(spark, store, list(judged))))
 
 
-def validate_sources(spark: SparkSession, books: Books, folder: str) -> DataFrame:
-    """Store the sound and the faulty rows of each money table apart, and return what was stored, counted."""
-    outputs = {}
-    for schema, day, money in MONEY_TABLES:
-        judged = with_verdict(books.table(schema), books.accounts, day, money)
-        outputs[accepted_table(spark, folder, schema)] = judged.where(F.col("verdict") == OK)
-        outputs[quarantine_table(spark, folder, schema)] = judged.where(F.col("verdict") != OK)
-    _replace_all(spark, outputs)
+def accepted_rows(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
+    """A source's sound rows, from the latest :func:`validate_sources` into a folder."""
+    return _validated_table(spark, folder, schema).read().where(F.col("shelf") == OK).drop("shelf", "verdict")
 
-    def verdicts(table: VersionedTable) -> DataFrame:
-        verdict = F.col("verdict") if "verdict" in table.schema.struct.names else F.lit(OK)
-        return table.read().select(F.lit(table.schema.name).alias("source"), verdict.alias("verdict"), "account_id")
 
-    return count_verdicts(reduce(DataFrame.unionByName, map(verdicts, outputs)))
+def quarantined_rows(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
+    """A source's faulty rows, each with its ``verdict``."""
+    return _validated_table(spark, folder, schema).read().where(F.col("shelf") == _QUARANTINE).drop("shelf")
 
 
-def _replace_all(spark: SparkSession, contents: dict[VersionedTable, DataFrame]) -> None:
-    for_each(spark, lambda table: table.replace(contents[table]), list(contents))
+def _validated_table(spark: SparkSession, folder: str, schema: TableSchema) -> VersionedTable:
+    struct = StructType([*schema.struct, *columns(verdict=TEXT, shelf=TEXT)])
+    return VersionedTable.inside(spark, folder, TableSchema(schema.name, struct, partitions=("shelf",)))

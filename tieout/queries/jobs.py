@@ -5,7 +5,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.operators import run_log
+from tieout.operators import point_in_time, run_log
 from tieout.plans import intake
 from tieout.plans.backfill import backfill_history
 from tieout.plans.daily_run import Targets
@@ -96,6 +96,11 @@ def indicator_backfill(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
     return history.read().drop("executed_at")
 
 
+def overdue_changes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Which accounts fell behind or caught up on each day, to explain why the indicator moved."""
+    return point_in_time.overdue_changes(Books.from_folder(spark, data_dir), rules)
+
+
 def run_log_health(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Failures, last success and missed days of every scheduled job."""
     return run_log.run_log_health(Books.from_folder(spark, data_dir).run_log, rules.as_of)

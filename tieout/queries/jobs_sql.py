@@ -71,7 +71,8 @@ SELECT DATE '2026-03-12', *, TIMESTAMP '2026-03-12 23:45:00'
 FROM ({indicator_sql(lag_sql(COMPARE_BALANCES_SQL, "difference BETWEEN -2 AND 2"))})
 """
 
-INDICATOR_BACKFILL_SQL = f"""
+# Every reported number on every day, from a full run on the rows known on that day.
+PAST_VERDICTS_SQL = f"""
 WITH runs AS (SELECT day AS run FROM ({PERIOD_SQL})),
 lines AS NOT MATERIALIZED (
     FROM ({NUMBERED_LINES_SQL}) JOIN runs ON coalesce(loaded_at::DATE, DATE '0001-01-01') <= run),
@@ -97,14 +98,24 @@ agreed AS (
     SELECT run, account_number, max(day) AS agreed_on FROM ledger FULL JOIN bank USING (run, account_number, day)
     WHERE day BETWEEN DATE '2025-12-01' AND run
       AND coalesce(bank_balance, 0) - coalesce(ledger_balance, 0) BETWEEN 0 AND 2
-    GROUP BY ALL),
-verdicts AS (
-    SELECT run, coalesce(stated_on - agreed_on > 1, true) AS overdue
-    FROM (SELECT run, account_number, max(day) AS stated_on FROM lines GROUP BY ALL)
-    SEMI JOIN ({REPORTABLE_NAMES_SQL}) USING (account_number) LEFT JOIN agreed USING (run, account_number))
-SELECT run AS reference_date, count(*) FILTER (overdue) AS overdue_accounts, count(overdue) AS total_accounts,
+    GROUP BY ALL)
+SELECT run AS reference_date, account_number, coalesce(stated_on - agreed_on > 1, true) AS overdue
+FROM (SELECT run, account_number, max(day) AS stated_on FROM lines GROUP BY ALL)
+SEMI JOIN ({REPORTABLE_NAMES_SQL}) USING (account_number) LEFT JOIN agreed USING (run, account_number)
+"""
+
+INDICATOR_BACKFILL_SQL = f"""
+SELECT day AS reference_date, count(*) FILTER (overdue) AS overdue_accounts, count(overdue) AS total_accounts,
        coalesce(avg(overdue::INT), 0) AS overdue_ratio
-FROM runs LEFT JOIN verdicts USING (run) GROUP BY run
+FROM ({PERIOD_SQL}) LEFT JOIN ({PAST_VERDICTS_SQL}) v ON v.reference_date = day GROUP BY day
+"""
+
+OVERDUE_CHANGES_SQL = f"""
+SELECT reference_date, account_number,
+       CASE WHEN earlier IS NULL THEN 'entered_overdue' WHEN overdue THEN 'fell_behind' ELSE 'caught_up' END AS change
+FROM (SELECT *, lag(overdue) OVER (PARTITION BY account_number ORDER BY reference_date) AS earlier
+      FROM ({PAST_VERDICTS_SQL}))
+WHERE overdue <> coalesce(earlier, false)
 """
 
 ATTEMPTS_SQL = "SELECT DISTINCT *, status <> 'Script bem sucedido' AS failed FROM run_log"

@@ -1,10 +1,17 @@
-"""A Spark session with the settings that suit these jobs. Any other session gives the same results."""
+"""Setting up and working with a Spark session. The settings here affect speed, never results."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 RECOMMENDED_SETTINGS = {
@@ -15,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join without sorting whenever every partition of one side has been measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Write a table with only a few partitions without sorting it first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Streaming state is never evicted, because entries can be back-dated by any distance.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,3 +56,11 @@ def settings_applied(spark: SparkSession, settings: Mapping[str, str | int | boo
             else:
                 restore.callback(spark.conf.set, key, before)
         yield
+
+
+def for_each(spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]) -> list[Result]:
+    """Submit an action's Spark jobs for all items at once, so that a small table does not wait for a large one."""
+    with ThreadPoolExecutor(len(items)) as pool:
+        # Every thread gets its own copy of the caller's job group and context.
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
+        return [future.result() for future in futures]

@@ -25,7 +25,13 @@ class Books:
     @classmethod
     def from_sources(cls, spark: SparkSession, sources: Mapping[str, ExternalTable]) -> Self:
         """Tables in any format, by name, each checked against its declared schema."""
-        return cls(lambda schema: sources[schema.name].read(spark, schema))
+
+        def open_table(schema: TableSchema) -> DataFrame:
+            if schema.name not in sources:
+                raise LookupError(f"no source is given for {schema.name}")
+            return sources[schema.name].read(spark, schema)
+
+        return cls(open_table)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:

@@ -1,10 +1,9 @@
 """Tables that other systems own: files, catalog tables and anything Spark has a connector for."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.sources.schemas import TableSchema
@@ -38,6 +37,7 @@ class ExternalTable:
         options: Passed to the data source. For ``jdbc`` give ``url`` and ``dbtable``, and for a large
             table also ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
         columns: The stored name of every declared column that is called something else.
+        without: Optional columns that the table does not have. They are read as null.
     """
 
     path: str | None = None
@@ -45,9 +45,10 @@ class ExternalTable:
     table: str | None = None
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     columns: Mapping[str, str] = field(default_factory=dict)
+    without: Collection[str] = ()
 
     def read(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
-        """The table under its declared names and types. Optional columns that it lacks are null.
+        """The table under its declared names and types.
 
         Raises:
             SchemaError: Names every column that is missing or has an unusable type.
@@ -80,26 +81,27 @@ class ExternalTable:
     def _stored_name(self, column: T.StructField) -> str:
         return self.columns.get(column.name, column.name)
 
+    def _expected(self, schema: TableSchema) -> list[T.StructField]:
+        return [c for c in schema.struct if not (c.name in self.without and c.name in schema.optional)]
+
     def _stored_struct(self, schema: TableSchema) -> T.StructType:
-        return T.StructType([T.StructField(self._stored_name(c), c.dataType) for c in schema.struct])
+        return T.StructType([T.StructField(self._stored_name(c), c.dataType) for c in self._expected(schema)])
 
     def _conform(self, stored: DataFrame, schema: TableSchema) -> DataFrame:
         found_types = {column.name.lower(): column.dataType for column in stored.schema}
-        selected, problems = [], []
-        for column in schema.struct:
+        values, problems = dict.fromkeys(schema.struct.names, "NULL"), []
+        for column in self._expected(schema):
             name = self._stored_name(column)
             found = found_types.get(name.lower())
-            if found is None and column.name not in schema.optional:
+            if found is None:
                 problems.append(f"column {name} is missing")
-            elif found is not None and self.format != "csv" and not _is_usable(found, column.dataType):
-                problems.append(
-                    f"column {name} is {found.simpleString()}, not {column.dataType.simpleString()}"
-                )
-            value = F.lit(None) if found is None else F.col(f"`{name}`")
-            selected.append(value.cast(column.dataType).alias(column.name))
+            elif self.format != "csv" and not _is_usable(found, column.dataType):
+                problems.append(f"column {name} is {found.simpleString()}, not {column.dataType.simpleString()}")
+            values[column.name] = f"`{name}`"
         if problems:
             raise SchemaError(f"{schema.name}: {'; '.join(problems)}")
-        return stored.select(*selected)
+        casts = [f"CAST({values[c.name]} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema.struct]
+        return stored.selectExpr(*casts)
 
 
 def _is_usable(found: T.DataType, declared: T.DataType) -> bool:

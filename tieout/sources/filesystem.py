@@ -11,11 +11,12 @@ def _locate(spark: SparkSession, path: str):
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; empty if it does not exist."""
+    """The sorted names in a folder, without hidden ones; empty if it does not exist."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
+    names = (status.getPath().getName() for status in filesystem.listStatus(location))
+    return sorted(name for name in names if not name.startswith("."))
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

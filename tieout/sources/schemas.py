@@ -33,13 +33,15 @@ class TableSchema:
         name: What errors and summaries call the table.
         struct: Its columns, all nullable.
         keys: The columns that identify a row, for tables that take upserts.
-        optional: Columns that the daily job does not need, and that a source may therefore lack.
+        optional: Columns that the daily job does not need, and that a source may declare itself without.
+        partitions: Columns whose values each get a folder of their own, in a versioned table.
     """
 
     name: str
     struct: StructType
     keys: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
+    partitions: tuple[str, ...] = ()
 
 
 def columns(**types: DataType) -> StructType:

@@ -23,6 +23,15 @@ class _Load(NamedTuple):
     mode: str
     batch: str
 
+    @property
+    def marker(self) -> str:
+        return f"{self.version},{self.mode},{quote(self.batch, safe='')}.done"
+
+    @classmethod
+    def from_marker(cls, name: str) -> Self:
+        version, mode, batch = name.removesuffix(".done").split(",")
+        return cls(version, mode, unquote(batch))
+
 
 class VersionedTable:
     """A table kept as a series of loads, for one writer and any number of readers.
@@ -119,7 +128,7 @@ class VersionedTable:
         return rows.select(*self.schema.struct.names).to(self.schema.struct).withColumn("_deleted", F.lit(deleted))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").drop("_deleted", "version")
+        return rows.where("NOT _deleted").select(*self.schema.struct.names)
 
     def _folder(self, version: str) -> str:
         return f"{self.path}/version={version}"
@@ -129,8 +138,7 @@ class VersionedTable:
 
     def _loads(self) -> list[_Load]:
         while True:
-            markers = (name.split(".", 2) for name in list_names(self.spark, self._open_page()))
-            page = [_Load(version, mode, unquote(batch)) for version, mode, batch in markers if version]
+            page = [_Load.from_marker(name) for name in list_names(self.spark, self._open_page())]
             if len(page) < _PAGE_SIZE:
                 return list(chain(*self._full_pages, page))
             self._full_pages.append(page)
@@ -148,8 +156,8 @@ class VersionedTable:
             return
         # The random suffix keeps a retry clear of whatever a stopped attempt left behind.
         version = f"{len(loads):010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder(version))
-        create_marker(self.spark, f"{self._open_page()}/{version}.{mode}.{quote(batch, safe='')}")
+        rows.write.parquet(self._folder(version), partitionBy=list(self.schema.partitions) or None)
+        create_marker(self.spark, f"{self._open_page()}/{_Load(version, mode, batch).marker}")
         if mode != _REPLACE and len(_live(loads)) >= self.compact_after:
             self.compact()
 

@@ -8,9 +8,8 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.plans.concurrency import for_each
 from tieout.rules import Rules
-from tieout.session import SHUFFLE_PARTITIONS
+from tieout.session import SHUFFLE_PARTITIONS, for_each
 from tieout.sources.books import Books, folder_sources
 from tieout.sources.schemas import TableSchema
 from tieout.streaming.catalog import LIVE_JOBS, open_live_table
