@@ -1,10 +1,10 @@
-"""Likely bank partners for leftover entries that were booked with a mistake.
+"""Likely bank partners for leftover entries that were booked with one mistake.
 
 This is probabilistic record linkage after Fellegi and Sunter (1969). Exactly matched pairs show how the
 posting times of true partners relate. The same search that finds candidates for leftover entries is
-also run for those matched entries; whatever it finds for them is known to be wrong, and shows how the
-times of chance candidates relate. The share of true candidates for each kind of mistake then follows
-by expectation-maximisation, and with it the probability of every candidate.
+also run for those matched entries; whatever it finds for these decoys is known to be wrong, and shows
+how the times of chance candidates relate. The share of true candidates for each kind of mistake then
+follows by expectation-maximisation, and with it the probability of every candidate.
 """
 
 import json
@@ -15,19 +15,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.money import cents
-from tieout.functions.windows import so_far
 from tieout.operators.matching import LOT, leftovers
-from tieout.operators.skew import join_summary
+from tieout.operators.splits import outside_split_bookings
 from tieout.rules import Rules
 from tieout.sources.workspace import materialize, materialize_all
 
 MISTAKES = ["wrong_date", "wrong_sign", "wrong_digits", "wrong_account"]
-# Whole amounts coincide far more often than others, so they are a class of their own.
-_CLASSES = list(product(MISTAKES, (False, True)))
-# Days from entry to movement fall into the classes that these limits separate.
-_GAP_LIMITS = (-6, -1, 0, 2, 5, 12)
-_CLOCK_RELATIONS = 4
-_TIMINGS = (len(_GAP_LIMITS) + 1) * _CLOCK_RELATIONS
+# Whole amounts coincide far more often than others, so each mistake has a separate class for them.
+_CLASSES = list(product(MISTAKES, ("with cents", "whole")))
+
+_GAPS = ["same day", "in time", "a week off", "further off"]
+# Midnight usually means that no time of day was given, so agreement on it says less.
+_CLOCKS = ["different", "one at midnight", "same minute", "both at midnight"]
+_TIMINGS = list(product(_GAPS, _CLOCKS))
 
 
 def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probability: float = 0.5) -> DataFrame:
@@ -38,14 +38,16 @@ def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probab
     """
     ledger, bank = materialize_all(ledger, bank)
     unpaired, open_lots = leftovers(ledger, bank, rules)
-    exact = materialize(_exact_pairs(ledger, bank))
+    unpaired, exact = materialize_all(unpaired, _exact_pairs(ledger, bank))
+
     # Of entries that are alike in everything, only the first could win a movement.
-    seekers = unpaired.groupBy(*LOT, "posted_at").agg(F.min("entry_id").alias("entry_id"))
-    decoys = exact.where(F.datediff("bank_at", "posted_at").between(0, rules.clearing_days)).select(*seekers.columns)
-    probes = seekers.withColumn("is_decoy", F.lit(False)).union(decoys.withColumn("is_decoy", F.lit(True)))
-    candidates = materialize(_candidates(materialize(probes), bank.join(open_lots, LOT, "left_semi")))
+    alike = outside_split_bookings(unpaired, open_lots, rules).groupBy(*LOT, "posted_at")
+    seekers = alike.agg(F.min("entry_id").alias("entry_id"), F.lit(False).alias("is_decoy"))
+    decoys = exact.where(_in_time("bank_at", rules)).withColumn("is_decoy", F.lit(True)).select(*seekers.columns)
+    candidates = materialize(_candidates(seekers.union(decoys), bank.join(open_lots, LOT, "left_semi"), rules))
 
-    table = F.from_json(F.lit(json.dumps(_learn(exact, candidates).round(6).tolist())), "array<array<double>>")
+    learned = _learn(exact, candidates, rules).round(6).tolist()
+    table = F.from_json(F.lit(json.dumps(learned)), "array<array<double>>")
     probability = F.get(F.get(table, "class"), "timing").alias("probability")
     movement = ["bank_number", "bank_day", "bank_amount"]
     scored = candidates.where("NOT is_decoy").select("entry_id", *LOT, *movement, "mistake", probability)
@@ -70,93 +72,109 @@ def _exact_pairs(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(items: DataFrame) -> DataFrame:
-    """Each item once per ``block``: a hash of what one kind of mistake leaves unchanged."""
-    number, amount, minute = F.col("account_number"), F.col("amount"), _minute_of_day("posted_at")
-    # Swapping digits or moving the decimal point keeps an amount's remainder by nine.
-    unchanged = [[number, F.abs(amount)], [number, amount > 0, cents(amount) % 9], [number, amount > 0], [amount]]
-    blocks = F.array(*[F.xxhash64(F.lit(index), *parts) for index, parts in enumerate(unchanged)])
-    return items.withColumn("minute", F.unix_date("day") * 1440 + minute).withColumn("block", F.explode(blocks))
+def _in_blocks(items: DataFrame, sign: int) -> DataFrame:
+    """Each item once per ``block``: a hash of what one ``kind`` of mistake leaves unchanged.
 
+    Kind 0 is a wrong date. The two sides must be given opposite values of ``sign``.
+    """
+    number, amount = F.col("account_number"), F.col("amount")
+    digits = cents(F.abs(amount)).cast("string")
+    blocks = F.array(
+        F.xxhash64(F.lit("date"), number, amount),
+        F.xxhash64(F.lit("sign"), number, sign * cents(amount)),
+        F.xxhash64(F.lit("account"), amount),
+        # Swapping digits or moving the decimal point keeps an amount's remainder by nine.
+        F.xxhash64(F.lit("nines"), number, amount > 0, cents(amount) % 9),
+    )
+    one_digit_masked = F.transform(
+        F.sequence(F.lit(1), F.length(digits)),
+        lambda position: F.xxhash64(number, amount > 0, F.overlay(digits, F.lit("?"), position)),
+    )
+    return items.select("*", F.posexplode(F.concat(blocks, one_digit_masked)).alias("kind", "block"))
 
-def _candidates(entries: DataFrame, movements: DataFrame) -> DataFrame:
-    """Each entry with the movements that directly precede and follow it in any of its blocks.
 
-    Blocks are reduced to one row per minute before they are put in order, so the period bounds them.
+def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
+    """Each entry with one movement per block, day and way in which their times of day can relate.
+
+    All other movements of the block would score the same as one of those. So no better partner is
+    missed, and yet the period bounds how many candidates an entry has, however crowded its blocks are.
     """
-    probes = _in_blocks(entries)
-    movement = F.expr(
-        "struct(minute, account_number AS bank_number, day AS bank_day, amount AS bank_amount, posted_at AS bank_at)"
-    )
-    minutes = (
-        _in_blocks(movements)
-        .select("block", "minute", movement.alias("movement"))
-        .unionByName(probes.select("block", "minute"), allowMissingColumns=True)
-        .groupBy("block", "minute")
-        .agg(F.min("movement").alias("movement"))
+    movement = F.expr("struct(posted_at AS bank_at, account_number AS bank_number, amount AS bank_amount)")
+    days = (
+        _in_blocks(movements, 1)
+        .groupBy("block", F.col("day").alias("bank_day"), _minute_of_day(F.col("posted_at")))
+        .agg(F.min(movement).alias("movement"))
+        .groupBy("block", "bank_day")
+        .agg(F.collect_list("movement").alias("movements"))
     )
-    before = F.max("movement").over(so_far(["block"], "minute"))
-    after = F.min("movement").over(so_far(["block"], F.desc("minute")))
-    neighbours = minutes.select("block", "minute", F.array_compact(F.array(before, after)).alias("neighbours"))
-    pairs = join_summary(probes, neighbours, ["block", "minute"]).select(*entries.columns, F.inline("neighbours"))
+
+    def first_with(clock: Column) -> Column:
+        return F.array_min(F.filter("movements", lambda movement: _clock(movement["bank_at"]) == clock))
+
+    representatives = F.array_compact(F.transform(F.lit(list(range(len(_CLOCKS)))), first_with))
     class_index = (F.array_position(F.lit(MISTAKES), F.col("mistake")) - 1) * 2 + F.expr("int(amount % 1 = 0)")
     return (
-        pairs.drop("minute")
-        .withColumn("mistake", _mistake())
-        .where("mistake IS NOT NULL")
+        _in_blocks(entries, -1)
+        .join(days, "block")
+        .where((F.col("kind") == 0) | _in_time("bank_day", rules))
+        .select(*entries.columns, "bank_day", F.inline(representatives))
         .distinct()
-        .withColumns({"class": class_index.cast("int"), "timing": _timing()})
+        .withColumn("mistake", _mistake())
+        .withColumns({"class": class_index.cast("int"), "timing": _timing(rules)})
     )
 
 
 def _mistake() -> Column:
-    """The single slip that turns the movement into the entry; null if there is none."""
+    """What differs between an entry and a movement that share a block."""
     amount, bank_amount = F.col("amount"), F.col("bank_amount")
-    booked, stated = (cents(F.abs(value)).cast("string") for value in (amount, bank_amount))
-    excess = cents(F.abs(F.abs(amount) - F.abs(bank_amount))).cast("string")
-    one_digit_off = F.levenshtein(booked, stated) == 1
-    neighbours_swapped = excess.rlike("^(9|18|27|36|45|54|63|72|81)0*$")
-    point_moved = F.rtrim(booked, F.lit("0")) == F.rtrim(stated, F.lit("0"))
-    on_same_number = (
-        F.when(amount == bank_amount, "wrong_date")
+    same_number = F.col("account_number") == F.col("bank_number")
+    return (
+        F.when(same_number & (amount == bank_amount), "wrong_date")
+        .when(~same_number, "wrong_account")
         .when(amount == -bank_amount, "wrong_sign")
-        .when(((amount > 0) == (bank_amount > 0)) & (one_digit_off | neighbours_swapped | point_moved), "wrong_digits")
+        .otherwise("wrong_digits")
     )
-    same_number = F.col("account_number") == F.col("bank_number")
-    return F.when(same_number, on_same_number).when(amount == bank_amount, "wrong_account")
 
 
-def _minute_of_day(moment: str) -> Column:
+def _in_time(bank_day: str, rules: Rules) -> Column:
+    return F.datediff(bank_day, "day").between(0, rules.clearing_days)
+
+
+def _minute_of_day(moment: Column) -> Column:
     return F.hour(moment) * 60 + F.minute(moment)
 
 
-def _timing() -> Column:
-    """How an entry's ``posted_at`` relates to a movement's ``bank_at``, as a number below ``_TIMINGS``."""
-    gap = F.datediff("bank_at", "posted_at")
-    booked, stated = _minute_of_day("posted_at"), _minute_of_day("bank_at")
-    # Midnight usually means that no time of day was given, so agreement on it says less.
-    clock = 2 * (booked == stated).cast("int") + (F.least(booked, stated) == 0).cast("int")
-    return sum((gap > limit).cast("int") for limit in _GAP_LIMITS) * _CLOCK_RELATIONS + clock
+def _clock(bank_at: Column) -> Column:
+    """The index into ``_CLOCKS`` of an entry's and a movement's times of day."""
+    booked, stated = _minute_of_day(F.col("posted_at")), _minute_of_day(bank_at)
+    return 2 * (booked == stated).cast("int") + (F.least(booked, stated) == 0).cast("int")
+
+
+def _timing(rules: Rules) -> Column:
+    """The index into ``_TIMINGS`` of an entry's ``posted_at`` and a movement's ``bank_at``."""
+    days = F.datediff("bank_at", "day")
+    gap = F.when(days == 0, 0).when(_in_time("bank_at", rules), 1).when(days.between(-7, rules.clearing_days + 7), 2)
+    return gap.otherwise(3) * len(_CLOCKS) + _clock(F.col("bank_at"))
 
 
-def _learn(exact: DataFrame, candidates: DataFrame) -> np.ndarray:
+def _learn(exact: DataFrame, candidates: DataFrame, rules: Rules) -> np.ndarray:
     """The probability of a true pair by class and timing, from three histograms of fixed size."""
-    true_counts = np.zeros(_TIMINGS)
-    for timing, count in exact.groupBy(_timing()).count().collect():
+    true_counts = np.zeros(len(_TIMINGS))
+    for timing, count in exact.groupBy(_timing(rules)).count().collect():
         true_counts[timing] = count
-    counts = np.zeros((2, len(_CLASSES), _TIMINGS))
+    counts = np.zeros((2, len(_CLASSES), len(_TIMINGS)))
     for is_decoy, class_index, timing, count in candidates.groupBy("is_decoy", "class", "timing").count().collect():
         counts[int(is_decoy), class_index, timing] = count
     found, decoys = counts
+    # A wrong date puts a pair outside the clearing days, and every other mistake leaves it inside.
+    possible = np.array([[(gap in _GAPS[2:]) == (kind == "wrong_date") for gap, _ in _TIMINGS] for kind, _ in _CLASSES])
 
     def shares(histogram: np.ndarray) -> np.ndarray:
-        return histogram / histogram.sum(axis=-1, keepdims=True)
+        return histogram * possible / (histogram * possible).sum(axis=1, keepdims=True)
 
-    if_true = shares(true_counts + 1 / _TIMINGS)
-    # A class with few decoys of its own leans on those of all classes.
-    if_chance = shares(decoys + _TIMINGS * shares(decoys.sum(axis=0) + 1))
+    if_true, if_chance = shares(true_counts + 0.1), shares(decoys + 1)
     true_share = np.full((len(_CLASSES), 1), 0.5)
     for _ in range(200):
-        probability = true_share * if_true / (true_share * if_true + (1 - true_share) * if_chance)
+        probability = true_share * if_true / np.where(possible, true_share * if_true + (1 - true_share) * if_chance, 1)
         true_share = ((found * probability).sum(axis=1, keepdims=True) + 1) / (found.sum(axis=1, keepdims=True) + 2)
     return probability

@@ -1,7 +1,7 @@
 """Line-by-line matching of ledger entries with statement movements.
 
 Items with the same number, amount and day are interchangeable, so matching works on their counts and
-never pairs individual rows. A million equal receipts cost no more to match than one.
+never joins individual entries to individual movements.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -162,7 +162,6 @@ def leftovers(ledger: DataFrame, bank: DataFrame, rules: Rules) -> tuple[DataFra
 def split_by_confirmation(ledger: DataFrame, bank: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
     """The ledger items with, and those without, any equal bank movement up to ``days`` later."""
     lots = bank.select(*LOT).distinct().toDF("bank_number", "bank_day", "bank_amount")
-    confirms = F.expr("bank_number = account_number AND bank_amount = amount") & F.datediff(
-        "bank_day", "day"
-    ).between(0, days)
+    in_time = F.datediff("bank_day", "day").between(0, days)
+    confirms = F.expr("bank_number = account_number AND bank_amount = amount") & in_time
     return ledger.join(lots, confirms, "left_semi"), ledger.join(lots, confirms, "left_anti")

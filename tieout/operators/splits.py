@@ -19,11 +19,9 @@ from tieout.operators.skew import join_summary
 from tieout.rules import Rules
 from tieout.sources.workspace import materialize
 
+_BOOKING = ["account_number", "day", "posted_at", "is_credit"]
 # What the entries of a bundle share, from the strongest evidence to the weakest.
-_BUNDLES = {
-    "same_booking": ["account_number", "day", "posted_at", "is_credit"],
-    "same_day": ["account_number", "day"],
-}
+_BUNDLES = {"same_booking": _BOOKING, "same_day": ["account_number", "day"]}
 
 
 def match_split_payments(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
@@ -54,6 +52,12 @@ def match_split_payments(entries: DataFrame, movements: DataFrame, rules: Rules)
     return reduce(DataFrame.unionByName, found)
 
 
+def outside_split_bookings(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
+    """The leftover entries whose booking does not look like a split of any leftover movement."""
+    entries = entries.withColumn("is_credit", F.col("amount") > 0)
+    return join_summary(entries, _propose(entries, movements, _BOOKING, rules), _BOOKING, "left_anti").drop("is_credit")
+
+
 def _propose(entries: DataFrame, movements: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
     """At most one set per bundle whose sum the bank shows in time, in the shape of a ledger item."""
     # Leaving out one of several equal entries is the same as leaving out any other of them.

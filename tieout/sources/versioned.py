@@ -67,7 +67,7 @@ class VersionedTable:
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add the rows and leave all others as they are."""
-        self._load(self._marked(rows, deleted=False), _APPEND, batch)
+        self._load(self._to_store(rows), _APPEND, batch)
 
     def upsert(self, rows: DataFrame, batch: str = "", delete: DataFrame | None = None) -> None:
         """Put the rows in place of those with the same keys, and withdraw the keys in ``delete``.
@@ -76,7 +76,7 @@ class VersionedTable:
         """
         if not self.schema.keys:
             raise ValueError(f"{self.schema.name} declares no keys to upsert by")
-        changes = self._marked(rows, deleted=False)
+        changes = self._to_store(rows)
         if delete is not None:
             withdrawn = delete.select(*self.schema.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(withdrawn, allowMissingColumns=True)
@@ -84,7 +84,7 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, batch: str = "") -> None:
         """Make the rows the whole content of the table."""
-        self._load(self._marked(rows, deleted=False), _REPLACE, batch)
+        self._load(self._to_store(rows), _REPLACE, batch)
 
     def holds(self, batch: str) -> bool:
         """Whether the batch has been loaded."""
@@ -124,8 +124,8 @@ class VersionedTable:
         loads = self._loads()
         return [self._folder(load.version) for load in loads[: len(loads) - len(_live(loads))]]
 
-    def _marked(self, rows: DataFrame, deleted: bool) -> DataFrame:
-        return rows.select(*self.schema.struct.names).to(self.schema.struct).withColumn("_deleted", F.lit(deleted))
+    def _to_store(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.struct.names).to(self.schema.struct).withColumn("_deleted", F.lit(False))
 
     def _visible(self, rows: DataFrame) -> DataFrame:
         return rows.where("NOT _deleted").select(*self.schema.struct.names)
