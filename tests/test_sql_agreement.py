@@ -1,5 +1,6 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -14,24 +15,14 @@ EXACT = [
     name for name, query in QUERIES.items() if query.__module__ != estimates.__name__ and name != "match_split_payments"
 ]
 
-
-def check(spark, name: str, data_dir: str) -> None:
-    query = QUERIES[name]
-    sql = getattr(import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL")
-    assert_same_as_sql(query(spark, data_dir), sql, data_dir)
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+# Which queries are compared on which tables, by the name of the tables' fixture.
+CASES = {
+    "awkward_dir": EXACT,
+    "sample_dir": [
         "account_report",
         "historical_account_report",
         "pending_fee_rule_impact",
+        "indicator_backfill",
         "difference_causes",
         "offsetting_differences",
         "reconciliation_bridge",
@@ -41,14 +32,7 @@ def test_awkward_tables(spark, awkward_dir, name):
         "unusual_entries",
         "linked_account_groups",
     ],
-)
-def test_realistic_tables(spark, sample_dir, name):
-    check(spark, name, sample_dir)
-
-
-@pytest.mark.parametrize(
-    "name",
-    [
+    "empty_dir": [
         "daily_reconciliation_run",
         "calendar_days",
         "overdue_aging",
@@ -60,9 +44,29 @@ def test_realistic_tables(spark, sample_dir, name):
         "linked_account_groups",
         "stream_account_report",
     ],
-)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+}
+
+
+def check(spark, name: str, data_dir: str) -> None:
+    query = QUERIES[name]
+    sql = getattr(import_module(f"{query.__module__}_sql"), f"{name.upper()}_SQL")
+    assert_same_as_sql(query(spark, data_dir), sql, data_dir)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> dict[tuple[str, str], Future]:
+    """Runs the selected cases several at a time, as a query on small tables keeps only one core busy."""
+    selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(params["tables"], params["name"]) for params in selected]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (tables, name): pool.submit(check, spark, name, request.getfixturevalue(tables)) for tables, name in cases
+        }
+
+
+@pytest.mark.parametrize(("tables", "name"), [(tables, name) for tables, names in CASES.items() for name in names])
+def test_query_equals_its_sql(outcomes, tables, name):
+    outcomes[tables, name].result()
 
 
 @pytest.mark.parametrize(
@@ -77,6 +81,6 @@ def test_empty_tables(spark, empty_dir, name):
         ("stream_job_outages", 8),
     ],
 )
-def test_groups_too_large_for_one_task(spark, settings, awkward_dir, name, task_rows):
+def test_result_is_the_same_when_groups_are_too_large_for_one_task(spark, settings, awkward_dir, name, task_rows):
     settings({TASK_ROWS_SETTING: task_rows})
     check(spark, name, awkward_dir)

@@ -118,7 +118,7 @@ def bank_activity(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFram
 
     Rows with ``is_balance`` hold the same values as :func:`bank_balances`, though not equally often.
     The others show only that the statement had a line on that ``day``. Fees are never paired with
-    balance lines here, so repeated deliveries cannot multiply each other.
+    balance lines here: a day's zero is weighed once against each distinct fee, however often they came.
     """
     plain, weighed = split_by_fee_rule(lines, rules)
     same_day = Window.partitionBy("account_id", "day")
