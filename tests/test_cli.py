@@ -73,6 +73,7 @@ def test_example_file_states_the_default_rules_and_takes_secrets_from_the_enviro
     assert (options["password"], options["numPartitions"]) == ("a$b\\1", "200")
     assert config.rules(date(2026, 3, 12)) == Rules(date(2026, 3, 12))
     assert isinstance(config.rule_settings["match_high"], Decimal)
+    assert config.spark_settings == {"spark.sql.shuffle.partitions": 2000}
 
 
 def test_misspelt_setting_is_refused(tmp_path, capsys):

@@ -32,6 +32,7 @@ def test_split_payments_are_found_and_nothing_is_used_twice(spark):
     plain, very_many = booking(1, 9, 10, 20, 30), booking(5, 9, *[1] * 300)
     stray, *beside_the_stray = booking(2, 9, 500, 11, 22)
     over_the_day = [stray, *booking(2, 15, -8)]
+    cheques = [entry(3, 2, 1, 15), entry(3, 4, 1, 25), entry(3, 7, 1, 35)]
     first_twin, second_twin = booking(4, 9, 3, 4), booking(4, 10, 2, 5)
     too_late, already_paired = booking(6, 9, 1, 2), booking(7, 9, 5, 6) + booking(7, 11, 11)
     incomplete = [entry(1, None, 1, 60), entry(None, 3, 1, 60), entry(1, datetime(2026, 1, 3, 9), 1, None)]
@@ -40,6 +41,7 @@ def test_split_payments_are_found_and_nothing_is_used_twice(spark):
         (jan(3), 300): very_many,
         (jan(8), 33): beside_the_stray,
         (jan(4), 492): over_the_day,
+        (jan(7), 75): cheques,
         (jan(3), 7): first_twin,
     }
     tables = books(
@@ -48,7 +50,7 @@ def test_split_payments_are_found_and_nothing_is_used_twice(spark):
         ledger_entries=sum(expected.values(), second_twin + too_late + already_paired + incomplete),
         statement_lines=[
             *[movement(1, 3, 60), movement(2, 8, 33), movement(2, 4, 492), movement(4, 3, 7), movement(4, 3, 7)],
-            *[movement(5, 3, 300), movement(6, 9, 3), movement(7, 3, 11)],
+            *[movement(3, 7, 75), movement(5, 3, 300), movement(6, 9, 3), movement(7, 3, 11)],
         ],
     )
     parts = match_split_payments(*leftovers(*items_of(tables, RULES), RULES), RULES).collect()

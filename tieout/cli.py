@@ -38,8 +38,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args.command(args)
 
 
+def _session(args: argparse.Namespace) -> SparkSession:
+    return build_session(settings=args.config.spark_settings if args.config else None)
+
+
 def _deployment(args: argparse.Namespace) -> tuple[SparkSession, Books, Rules]:
-    spark, config = build_session(), args.config
+    spark, config = _session(args), args.config
     books = landed_books(spark, config.landing) if args.landed else Books.from_sources(spark, config.sources)
     return spark, books, config.rules(args.as_of)
 
@@ -72,7 +76,7 @@ def _differences(args: argparse.Namespace) -> None:
 
 def _extract(args: argparse.Namespace) -> None:
     """land a copy of the source tables and show its control totals"""
-    spark = build_session()
+    spark = _session(args)
     extract_sources(spark, Books.from_sources(spark, args.config.sources), args.config.landing).show(truncate=False)
 
 
@@ -106,12 +110,12 @@ def _query(args: argparse.Namespace) -> None:
     query = all_queries()[args.name]
     rules = args.config.rules(args.as_of) if args.config else Rules(args.as_of)
     options = {"rules": rules} if "rules" in inspect.signature(query).parameters else {}
-    _deliver(query(build_session(), args.data, **options), args)
+    _deliver(query(_session(args), args.data, **options), args)
 
 
 def _show(args: argparse.Namespace) -> None:
     """show or export a table of the warehouse folder as it stands now"""
-    table = VersionedTable(build_session(), f"{args.config.warehouse}/{args.table}", _WAREHOUSE_TABLES[args.table])
+    table = VersionedTable(_session(args), f"{args.config.warehouse}/{args.table}", _WAREHOUSE_TABLES[args.table])
     _deliver(table.read(), args)
 
 

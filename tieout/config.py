@@ -29,12 +29,14 @@ class JobConfig:
         warehouse: The folder that holds every table the jobs maintain themselves.
         rule_settings: The ``Rules`` fields that differ from their defaults.
         target_settings: The ``Targets`` fields that differ from their defaults.
+        spark_settings: Session settings that add to or override the recommended ones.
     """
 
     sources: dict[str, ExternalTable]
     warehouse: str
     rule_settings: dict[str, Any]
     target_settings: dict[str, Any]
+    spark_settings: dict[str, Any]
 
     @classmethod
     def load(cls, path: str) -> Self:
@@ -42,7 +44,7 @@ class JobConfig:
         with open(path, "rb") as file:
             settings = tomllib.load(file, parse_float=Decimal)
         sources, targets = settings.get("sources", {}), settings.get("targets", {})
-        _allow_only(settings, "the file", "sources", "targets", "rules")
+        _allow_only(settings, "the file", "sources", "targets", "rules", "spark")
         _allow_only(sources, "[sources]", "folder", *[schema.name for schema in SOURCE_SCHEMAS])
         _allow_only(targets, "[targets]", "folder", "job_name", "contact", *_EXTERNAL_TARGETS)
         if "folder" not in targets:
@@ -54,6 +56,7 @@ class JobConfig:
             warehouse=targets.pop("folder"),
             rule_settings=_rule_settings(settings.get("rules", {})),
             target_settings={k: _external_table(v) if k in _EXTERNAL_TARGETS else v for k, v in targets.items()},
+            spark_settings=settings.get("spark", {}),
         )
 
     @property

@@ -94,30 +94,31 @@ def _in_blocks(items: DataFrame, sign: int) -> DataFrame:
 
 
 def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
-    """Each entry with one movement per block, day and way in which their times of day can relate.
+    """Each entry with a movement for every block, day and way in which their times of day can relate.
 
     All other movements of the block would score the same as one of those. So no better partner is
     missed, and yet the period bounds how many candidates an entry has, however crowded its blocks are.
     """
-    movement = F.expr("struct(posted_at AS bank_at, account_number AS bank_number, amount AS bank_amount)")
+    minute = _minute_of_day("posted_at")
+    movement = F.expr("struct(minute, posted_at AS bank_at, account_number AS bank_number, amount AS bank_amount)")
     days = (
-        _in_blocks(movements, 1)
-        .groupBy("block", F.col("day").alias("bank_day"), _minute_of_day(F.col("posted_at")))
+        _in_blocks(movements.withColumn("minute", minute), 1)
+        .groupBy("block", F.col("day").alias("bank_day"), "minute")
         .agg(F.min(movement).alias("movement"))
         .groupBy("block", "bank_day")
-        .agg(F.collect_list("movement").alias("movements"))
+        .agg(F.sort_array(F.collect_list("movement")).alias("movements"))
     )
-
-    def first_with(clock: Column) -> Column:
-        return F.array_min(F.filter("movements", lambda movement: _clock(movement["bank_at"]) == clock))
-
-    representatives = F.array_compact(F.transform(F.lit(list(range(len(_CLOCKS)))), first_with))
+    # Midnight can only be the first minute, and either the last or the one before it is some other minute.
+    size, same_minute = F.array_size("movements"), F.array_position("movements.minute", minute).cast("int")
+    positions = F.array_remove(F.array_distinct(F.array(F.lit(1), same_minute, size - 1, size)), 0)
     class_index = (F.array_position(F.lit(MISTAKES), F.col("mistake")) - 1) * 2 + F.expr("int(amount % 1 = 0)")
     return (
         _in_blocks(entries, -1)
         .join(days, "block")
         .where((F.col("kind") == 0) | _in_time("bank_day", rules))
-        .select(*entries.columns, "bank_day", F.inline(representatives))
+        .withColumn("position", F.explode(positions))
+        .withColumn("movement", F.element_at("movements", F.col("position")))
+        .select(*entries.columns, "bank_day", "movement.*")
         .distinct()
         .withColumn("mistake", _mistake())
         .withColumns({"class": class_index.cast("int"), "timing": _timing(rules)})
@@ -140,21 +141,17 @@ def _in_time(bank_day: str, rules: Rules) -> Column:
     return F.datediff(bank_day, "day").between(0, rules.clearing_days)
 
 
-def _minute_of_day(moment: Column) -> Column:
+def _minute_of_day(moment: str) -> Column:
     return F.hour(moment) * 60 + F.minute(moment)
 
 
-def _clock(bank_at: Column) -> Column:
-    """The index into ``_CLOCKS`` of an entry's and a movement's times of day."""
-    booked, stated = _minute_of_day(F.col("posted_at")), _minute_of_day(bank_at)
-    return 2 * (booked == stated).cast("int") + (F.least(booked, stated) == 0).cast("int")
-
-
 def _timing(rules: Rules) -> Column:
     """The index into ``_TIMINGS`` of an entry's ``posted_at`` and a movement's ``bank_at``."""
     days = F.datediff("bank_at", "day")
     gap = F.when(days == 0, 0).when(_in_time("bank_at", rules), 1).when(days.between(-7, rules.clearing_days + 7), 2)
-    return gap.otherwise(3) * len(_CLOCKS) + _clock(F.col("bank_at"))
+    booked, stated = _minute_of_day("posted_at"), _minute_of_day("bank_at")
+    clock = 2 * (booked == stated).cast("int") + (F.least(booked, stated) == 0).cast("int")
+    return gap.otherwise(3) * len(_CLOCKS) + clock
 
 
 def _learn(exact: DataFrame, candidates: DataFrame, rules: Rules) -> np.ndarray:

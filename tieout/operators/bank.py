@@ -91,9 +91,7 @@ def apply_pending_fees(available: DataFrame, fees: DataFrame, rules: Rules) -> D
 def bank_balances(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFrame:
     """Every balance of both feeds, repeats included, with its ``feed`` and ``fee_applied``."""
     stated = apply_pending_fees(available_balances(lines, rules), pending_fees(lines, rules), rules)
-    typed = manual_bank_balances(
-        manual, rules, F.lit(MANUAL_FEED).alias("feed"), F.lit(False).alias("fee_applied")
-    )
+    typed = manual_bank_balances(manual, rules, F.lit(MANUAL_FEED).alias("feed"), F.lit(False).alias("fee_applied"))
     both = stated.withColumn("feed", F.lit(STATEMENT_FEED)).unionByName(typed)
     return both.select("account_id", "day", "feed", "bank_balance", "fee_applied")
 
@@ -125,9 +123,7 @@ def bank_activity(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFram
     is_zero_line = F.col("is_balance")
     no_fees, any_zero = F.bool_and(is_zero_line).over(same_day), F.bool_or(is_zero_line).over(same_day)
     settled = weighed.distinct().withColumn("is_balance", F.when(is_zero_line, no_fees).otherwise(any_zero))
-    typed = manual_bank_balances(
-        manual, rules, F.lit(MANUAL_FEED).alias("feed"), F.lit(True).alias("is_balance")
-    )
+    typed = manual_bank_balances(manual, rules, F.lit(MANUAL_FEED).alias("feed"), F.lit(True).alias("is_balance"))
     return plain.unionByName(settled).withColumn("feed", F.lit(STATEMENT_FEED)).unionByName(typed)
 
 

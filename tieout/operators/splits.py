@@ -1,13 +1,19 @@
 """One bank movement against several ledger entries.
 
 Among enough leftover entries some subset adds up to almost any amount by chance, so a sum alone is no
-evidence. A set is proposed only if its entries also belong together: first the parts of one *booking*
-(one number, time and sign), then, among what remains, everything left of a number's day. A bundle is
-tried whole, and failing that without one stray entry. Bundles can be of any size, and the work stays
-linear in the number of entries.
+evidence. A set is proposed only if its entries also belong together. From the strongest tie to the
+weakest, each tried on what the earlier ones leave, a *bundle* is:
+
+- ``same_booking``: the entries of one number, exact time and sign;
+- ``same_day``: the entries of one number and day, of either sign;
+- ``banked_together``: the entries of one number and sign since its previous leftover movement.
+
+A bundle is tried whole, and failing that without one stray entry. Bundles can be of any size, and the
+work stays linear in the number of entries.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -20,8 +26,6 @@ from tieout.rules import Rules
 from tieout.sources.workspace import materialize
 
 _BOOKING = ["account_number", "day", "posted_at", "is_credit"]
-# What the entries of a bundle share, from the strongest evidence to the weakest.
-_BUNDLES = {"same_booking": _BOOKING, "same_day": ["account_number", "day"]}
 
 
 def match_split_payments(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
@@ -31,25 +35,18 @@ def match_split_payments(entries: DataFrame, movements: DataFrame, rules: Rules)
     them, add up to one movement of ``bank_amount`` on ``bank_day``. ``parts`` says how many they are and
     ``basis`` what they share.
     """
-    entries = materialize(entries.withColumn("is_credit", F.col("amount") > 0))
-    found = []
-    for basis, keys in _BUNDLES.items():
-        bundles = materialize(_propose(entries, movements, keys, rules))
-        if found and bundles.isEmpty():
-            continue
-        # A bundle competes for movements just as a single entry does.
-        allocation = materialize(allocate(count_items(bundles, movements, "bank_left"), rules))
-        placed = assign_bank_days(bundles, allocation).where("bank_day IS NOT NULL")
-        splits = placed.withColumnsRenamed({"entry_id": "split_id", "amount": "bank_amount"})
-        used = materialize(
-            join_summary(entries, splits, keys)
-            .where("entry_id IS DISTINCT FROM stray_id")
-            .select("entry_id", *LOT, "split_id", "bank_day", "bank_amount", "parts", F.lit(basis).alias("basis"))
-        )
-        found.append(used)
-        entries = entries.join(used, "entry_id", "left_anti")
-        movements = allocation.where("bank_left > 0").select(*LOT, "bank_left")
-    return reduce(DataFrame.unionByName, found)
+    entries = materialize(entries.withColumns({"is_credit": F.col("amount") > 0, "booked_on": F.col("day")}))
+    bookings, movements = _match_bundles(entries, movements, _BOOKING, rules)
+
+    entries = entries.join(bookings, "entry_id", "left_anti")
+    days, movements = _match_bundles(entries, movements, ["account_number", "day"], rules)
+
+    waiting = _on_next_movement_day(entries.join(days, "entry_id", "left_anti"), movements, rules)
+    that_day_only = replace(rules, clearing_days=0)
+    batches, _ = _match_bundles(waiting, movements, ["account_number", "day", "is_credit"], that_day_only)
+
+    found = {"same_booking": bookings, "same_day": days, "banked_together": batches}
+    return reduce(DataFrame.union, [parts.withColumn("basis", F.lit(basis)) for basis, parts in found.items()])
 
 
 def outside_split_bookings(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
@@ -58,6 +55,32 @@ def outside_split_bookings(entries: DataFrame, movements: DataFrame, rules: Rule
     return join_summary(entries, _propose(entries, movements, _BOOKING, rules), _BOOKING, "left_anti").drop("is_credit")
 
 
+def _on_next_movement_day(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
+    """Move each entry to the first day, within the clearing days, with a leftover movement of its number and sign."""
+    keys = ["account_number", "is_credit", "booked_on"]
+    reaches_back = F.explode(F.sequence(F.date_sub("day", rules.clearing_days), "day"))
+    reached = movements.withColumn("is_credit", F.col("amount") > 0).withColumn("booked_on", reaches_back)
+    return join_summary(entries.drop("day"), reached.groupBy(*keys).agg(F.min("day").alias("day")), keys)
+
+
+def _match_bundles(
+    entries: DataFrame, movements: DataFrame, keys: Sequence[str], rules: Rules
+) -> tuple[DataFrame, DataFrame]:
+    """The entries of the bundles that get a movement, and the movements that are then still left."""
+    bundles = materialize(_propose(entries, movements, keys, rules))
+    if bundles.isEmpty():
+        placed = bundles.withColumn("bank_day", F.col("day")).limit(0)
+    else:
+        # A bundle competes for movements just as a single entry does.
+        allocation = materialize(allocate(count_items(bundles, movements, "bank_left"), rules))
+        placed = materialize(assign_bank_days(bundles, allocation).where("bank_day IS NOT NULL"))
+        movements = allocation.where("bank_left > 0").select(*LOT, "bank_left")
+    splits = placed.withColumnsRenamed({"entry_id": "split_id", "amount": "bank_amount"})
+    parts = join_summary(entries, splits, keys).where("entry_id IS DISTINCT FROM stray_id")
+    columns = ["entry_id", *LOT, "split_id", "bank_day", "bank_amount", "parts"]
+    return parts.withColumn("day", F.col("booked_on")).select(*columns), movements
+
+
 def _propose(entries: DataFrame, movements: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
     """At most one set per bundle whose sum the bank shows in time, in the shape of a ledger item."""
     # Leaving out one of several equal entries is the same as leaving out any other of them.
