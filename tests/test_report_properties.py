@@ -115,6 +115,13 @@ def test_report_equals_the_model(spark, seed, rules, mode):
     assert bag(report.drop("never_reconciled", "lag_label")) == bag(model_report(tables, rules))
 
 
+def test_report_over_a_period_of_many_years(spark):
+    tables = awkward_tables(seed=3)
+    rules = Rules(as_of=date(2033, 1, 1), cutoff=date(2023, 12, 31), ledger_mode="historical")
+    report = account_report(books(spark, **tables), rules)
+    assert bag(report.drop("never_reconciled", "lag_label")) == bag(model_report(tables, rules))
+
+
 @examples(3)
 @given(seed=st.integers(2, 1000), rules=varied_rules, mode=st.sampled_from(["current", "historical"]))
 def test_backfill_equals_one_run_per_day_on_the_rows_known_by_then(spark, seed, rules, mode):

@@ -27,6 +27,13 @@ def test_every_file_format_keeps_padding_line_breaks_and_nulls(spark, tmp_path,
     assert bag(table.read(spark, STATEMENT_LINES)) == bag(lines)
 
 
+def test_catalog_table_is_created_and_then_appended_to(spark, tmp_path):
+    table = ExternalTable(table="catalog_notes", options={"path": str(tmp_path / "notes")})
+    for key in (1, 2):
+        table.append(frame(spark, NOTES, [(key, "a")]))
+    assert bag(ExternalTable(table="catalog_notes").read(spark, NOTES)) == bag([(1, "a"), (2, "a")])
+
+
 def test_stored_names_and_types_are_conformed_and_optional_columns_filled_in(spark):
     spark.sql(
         "SELECT 7 AS ACCT, DATE'2026-01-05' AS Posted_At, 1Y AS direction, 0.1D + 0.2D AS amount, 'x' AS more"

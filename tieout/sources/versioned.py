@@ -45,18 +45,18 @@ class VersionedTable:
     into one, and ``on_compact`` may then merge or reorder the rows.
     """
 
+    compact_after = 64
+
     def __init__(
         self,
         spark: SparkSession,
         path: str,
         schema: TableSchema,
-        compact_after: int = 64,
         on_compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
-        self.compact_after = compact_after
         self.on_compact = on_compact
         self._full_pages: list[list[_Load]] = []
 

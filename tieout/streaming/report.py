@@ -45,7 +45,7 @@ def live_account_report(
         known = facts.read()
         first_day = _calendar_start(known, accounts, rules)
         if calendar.read().first() == (first_day,):
-            affected = materialize(sharing_a_number(accounts, facts.read_batch(batch)))
+            affected = materialize(sharing_a_number(accounts, facts.read_batch(batch).select("account_id").distinct()))
             report.upsert(_report(known.join(affected, "account_id", "left_semi"), affected, first_day, rules), batch)
         else:
             report.upsert(_report(known, accounts, first_day, rules), batch)
