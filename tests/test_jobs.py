@@ -100,6 +100,12 @@ def test_second_extract_replaces_the_first_and_a_faulty_one_changes_nothing(spar
         assert bag(intake.landed_books(spark, landing).table(schema)) == bag(second.table(schema))
 
 
+def test_run_without_an_extract_fails_instead_of_reporting_no_accounts(spark, targets, tmp_path):
+    with pytest.raises(LookupError, match="has not been extracted"):
+        run_reconciliation(spark, intake.landed_books(spark, str(tmp_path / "landing")), targets, RULES)
+    assert not targets.history.exists()
+
+
 def test_validation_puts_every_row_in_exactly_one_place(spark, awkward_dir, tmp_path):
     tables = Books.from_folder(spark, awkward_dir)
     intake.validate_sources(spark, tables, str(tmp_path))

@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches. Tasks exchange summaries of fixed size instead of rows."""
+"""Profiles of the workload. Tasks exchange mergeable sketches or counts instead of rows."""
 
 from datetime import timedelta
 from functools import reduce

@@ -34,7 +34,7 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that are sure to fit in a task, and those of all other groups if there are any.
+    """The rows of groups small enough to leave to one task each, and those of all others if there are any.
 
     One pass counts the rows in a fixed number of hash buckets, which takes next to no shuffle however
     many groups there are. A bucket is hot if it exceeds both a task's rows and four times its fair share.

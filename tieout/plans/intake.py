@@ -24,7 +24,14 @@ def source_totals(books: Books) -> DataFrame:
 
 def landed_books(spark: SparkSession, landing: str) -> Books:
     """The tables of the latest extract into a landing folder."""
-    return Books(lambda schema: VersionedTable.inside(spark, landing, schema).read())
+
+    def open_table(schema: TableSchema) -> DataFrame:
+        table = VersionedTable.inside(spark, landing, schema)
+        if not table.exists():
+            raise LookupError(f"{schema.name} has not been extracted to {landing}")
+        return table.read()
+
+    return Books(open_table)
 
 
 def extract_sources(spark: SparkSession, books: Books, landing: str) -> DataFrame:

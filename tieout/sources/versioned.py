@@ -86,6 +86,10 @@ class VersionedTable:
         """Make the rows the whole content of the table."""
         self._load(self._to_store(rows), _REPLACE, batch)
 
+    def exists(self) -> bool:
+        """Whether anything has been loaded. Until then the table reads as empty."""
+        return bool(self._loads())
+
     def holds(self, batch: str) -> bool:
         """Whether the batch has been loaded."""
         return any(load.batch == batch for load in self._loads())
