@@ -11,14 +11,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import Batches, keep_only, map_batches, slices, texts_of
+from tieout.llm.frames import Batches, keep_only, map_batches, slices, text_hash, texts_of
 from tieout.llm.latent_space import BLOCK_WORDS, LatentSpace, Passages, fit_latent_space
 from tieout.operators.skew import join_summary
 from tieout.sources.workspace import materialize
 
 _COSINES_AT_ONCE = 2**18
-_MATCH = pa.schema({"cosine": pa.float64(), "overlap": pa.float64(), "answer_found": pa.bool_()})
-_LEAK_SCHEMA = "doc_id bigint, item_id bigint, cosine double, overlap double, answer_found boolean"
+_ROW = ["doc_id", "text_hash"]
+_LEAK_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, cosine double, overlap double, answer_found boolean"
 
 
 @dataclass(frozen=True)
@@ -77,9 +77,9 @@ class _Searcher:
             if verdict:
                 best[row, item] = max((*verdict, cosine), best.get((row, item), ()))
         rows, items = np.array(list(best), np.int64).reshape(-1, 2).T
-        matches = [dict(zip(("overlap", "answer_found", "cosine"), match)) for match in best.values()]
-        found = pa.RecordBatch.from_pylist(matches, _MATCH).add_column(0, "item_id", self.item_ids.take(items))
-        return found.add_column(0, "doc_id", batch["doc_id"].take(rows))
+        overlap, answered, cosine = np.array(list(best.values()), np.float64).reshape(-1, 3).T
+        ids = {name: batch[name].take(rows) for name in _ROW} | {"item_id": self.item_ids.take(items)}
+        return pa.record_batch(ids | {"cosine": cosine, "overlap": overlap, "answer_found": answered > 0})
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
         """Every passage with every item passage that is close to it, and their cosine."""
@@ -123,9 +123,9 @@ def find_leaks(
 ) -> DataFrame:
     """One row for every row of ``docs`` and item of ``benchmark`` (``item_id``, ``text``) that it leaks.
 
-    Returns ``doc_id``, ``item_id``, the latent ``cosine`` of the best match, its ``overlap`` by longest common
-    subsequence, and ``answer_found``. The benchmark may have an ``answer`` column. Case and punctuation are
-    ignored, and null or empty texts neither leak nor are leaked.
+    Returns ``doc_id``, ``text_hash``, ``item_id``, the latent ``cosine`` of the best match, its ``overlap`` by
+    longest common subsequence, and ``answer_found``. The benchmark may have an ``answer`` column. Case and
+    punctuation are ignored, and null or empty texts neither leak nor are leaked.
 
     The items are broadcast in blocks of about ``block_bytes``, and each block is held against every passage
     of the corpus where it lies: no text is shuffled and no candidate is left unexamined.
@@ -134,7 +134,7 @@ def find_leaks(
     items = benchmark.select(
         F.col("item_id").cast("bigint"), "text", F.coalesce(answer, F.lit("")).alias("answer")
     ).where("text != ''")
-    items, texts = materialize(items.distinct()), texts_of(docs)
+    items, texts = materialize(items.distinct()), texts_of(docs, text_hash())
     broadcast = docs.sparkSession.sparkContext.broadcast
     space = broadcast(fit_latent_space(texts.select("text"), items.select("text"), rank))
 
@@ -156,13 +156,13 @@ def find_leaks(
 def contamination(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``contaminated``, the number of ``leaked_items``, and the best match.
 
-    That match has the columns of :func:`find_leaks`, which are null for a clean document. Rows that share
-    an id, a null one included, share their findings.
+    That match has the columns of :func:`find_leaks`, which but for ``text_hash`` are null for a clean document.
+    Repeated rows, and rows without an id, are judged like any other.
     """
     best = F.max(F.struct("overlap", "answer_found", "cosine", "item_id")).alias("best")
-    found = find_leaks(docs, benchmark, criteria).groupBy("doc_id").agg(F.count_distinct("item_id").alias("n"), best)
-    return join_summary(texts_of(docs).select("doc_id"), found, ["doc_id"], "left").selectExpr(
-        "doc_id", "best IS NOT NULL AS contaminated", "coalesce(n, 0) AS leaked_items", "best.*"
+    found = find_leaks(docs, benchmark, criteria).groupBy(_ROW).agg(F.count_distinct("item_id").alias("items"), best)
+    return join_summary(texts_of(docs, text_hash()).select(_ROW), found, _ROW, "left").selectExpr(
+        "doc_id", "best IS NOT NULL AS contaminated", "coalesce(items, 0) AS leaked_items", "best.*", "text_hash"
     )
 
 

@@ -106,7 +106,7 @@ class HashIndex:
 
     def resolve(self, docs: DataFrame) -> DataFrame:
         """The entry of every row of the indexed ``docs``. A row with a shared key finds it by its bytes."""
-        found = ["keep_id", "group_size", "text_sha256", "bucket"]
+        found = ["keep_id", "group_size", "text_sha256", "bucket", "key"]
         chains = self.entries.where("text IS NOT NULL")
         shared_keys = chains.where("chain = 0").select("key")
         compared = (
@@ -122,14 +122,15 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, **index_options
     """Group the rows whose texts are identical byte for byte; the one with the largest ``doc_id`` stays.
 
     Returns one row per row of ``docs``: ``doc_id``, the ``keep_id`` of the row that stays, ``group_size``,
-    ``kept`` and ``text_sha256``. The index is left in ``folder``, or else in scratch space.
+    ``kept``, ``text_sha256`` and its key as ``text_hash``. The index is left in ``folder``, or else in scratch space.
 
     Null and empty texts form one group. Repeated rows each count towards the group and share a verdict.
     A row without an id is kept only if its whole group has none.
     """
     index = HashIndex.build(docs, folder or scratch_folder(docs.sparkSession), **index_options)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-    return index.resolve(docs).select("doc_id", "keep_id", "group_size", kept, "text_sha256")
+    resolved = index.resolve(docs).withColumnRenamed("key", "text_hash")
+    return resolved.select("doc_id", "keep_id", "group_size", kept, "text_sha256", "text_hash")
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

@@ -25,6 +25,11 @@ def texts_of(docs: DataFrame, *more: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"), *more)
 
 
+def text_hash() -> Column:
+    """A ``text_hash`` column, which tells apart rows that share an id or have none."""
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
+
+
 def constants(values: Iterable[int]) -> Column:
     """A non-empty ``array<bigint>`` literal. It crosses to the JVM as one string, however long it is."""
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
@@ -93,19 +98,19 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
 def keep_only(docs: DataFrame, verdicts: DataFrame, keep: Column) -> DataFrame:
     """The documents, with all their columns, for which ``keep`` holds in ``verdicts``.
 
-    Rows that share a ``doc_id``, a null one included, stay or go together: they go if any is rejected.
-    Rows that repeat both id and text come out once. Only the exceptions are joined, so the texts are
-    not shuffled while those are few.
+    A verdict finds its document by ``doc_id``, which may be null, and ``text_hash``. Rows that repeat both
+    come out once. Only the exceptions are joined, so the texts are not shuffled while those are few.
     """
-    per_id = verdicts.groupBy("doc_id").agg(F.bool_and(keep).alias("keep"), F.count("*").alias("rows"))
-    exceptions = materialize(per_id.where("NOT keep OR rows > 1"))
+    judged = verdicts.groupBy("doc_id", "text_hash").agg(F.bool_and(keep).alias("keep"), F.count("*").alias("rows"))
+    exceptions = materialize(judged.where("NOT keep OR rows > 1"))
     count, repeated = exceptions.agg(F.count("*"), F.count_if("keep")).first()
+    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).alias("row")
 
-    def against(ids: DataFrame, how: str) -> DataFrame:
-        ids = broadcast_if_few(ids.select("doc_id"), count)
-        return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), how)
+    def against(listed: DataFrame, how: str) -> DataFrame:
+        listed = broadcast_if_few(listed.select("doc_id", "text_hash"), count).alias("listed")
+        return rows.join(listed, F.expr("row.doc_id <=> listed.doc_id AND row.text_hash = listed.text_hash"), how)
 
     kept = against(exceptions, "left_anti")
     if repeated:
-        kept = kept.union(against(exceptions.where("keep"), "left_semi").dropDuplicates(["doc_id", "text"]))
-    return kept
+        kept = kept.union(against(exceptions.where("keep"), "left_semi").dropDuplicates(["doc_id", "text_hash"]))
+    return kept.select("document.*")

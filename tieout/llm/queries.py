@@ -78,17 +78,19 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its group of identical texts, of which the largest id stays."""
-    return exact_dedup.exact_duplicates(table(spark, data_dir, "documents"))
+    return exact_dedup.exact_duplicates(table(spark, data_dir, "documents")).drop("text_hash")
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document its SimHash fingerprint and its group of near duplicates."""
-    return simhash.near_duplicates(table(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    docs = table(spark, data_dir, "documents")
+    return simhash.near_duplicates(docs, SHINGLE_WORDS, MAX_BIT_DISTANCE).drop("text_hash")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document whether it holds a benchmark item, which training on it would give away."""
-    return decontamination.contamination(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+    docs = table(spark, data_dir, "documents")
+    return decontamination.contamination(docs, table(spark, data_dir, "benchmark")).drop("text_hash")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tieout.llm.frames import constants, texts_of
+from tieout.llm.frames import constants, text_hash, texts_of
 from tieout.operators.skew import join_summary, task_rows
 from tieout.sources.workspace import materialize
 
@@ -17,6 +17,7 @@ MAX_SHARDS = 2**18
 # A position along a dimension has three fields, from the highest bits down: the metadata value, a hash
 # of the text, and a hash that tells copies apart. The last two let a cut pass through tied values.
 _VALUE_BITS, _TEXT_BITS, _COPY_BITS = 18, 24, 20
+_TIE_BITS = _TEXT_BITS + _COPY_BITS
 _CELLS = 4096
 _MIN_LANES = 64
 
@@ -109,7 +110,7 @@ def _measure(docs: DataFrame, dimensions: Sequence[str | Column], names: list[st
         "doc_id",
         (F.octet_length("text").cast("bigint") + 1).alias("size"),
         F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
-        F.xxhash64("text").alias("text_hash"),
+        text_hash(),
         *[number(name).alias(name) for name in names],
     )
 
@@ -123,7 +124,7 @@ def _place(rows: DataFrame, names: list[str], extents: Row, group_bytes: float)
     def position(name: str) -> Column:
         low, high = (value or 0.0 for value in extents[name])
         step = 1 + F.floor((F.col(name) - low) / (high - low or 1.0) * (2**_VALUE_BITS - 2))
-        return F.shiftleft(F.coalesce(step, F.lit(0)), _TEXT_BITS + _COPY_BITS) + tie_break
+        return F.shiftleft(F.coalesce(step, F.lit(0)), _TIE_BITS) + tie_break
 
     return join_summary(rows.drop(*names), groups, ["text_hash"]).select(
         "doc_id", "size", "text_crc32", F.array(*map(position, names)).alias("position")
@@ -141,7 +142,8 @@ def _median_splits(points: DataFrame, nodes: dict[int, int], dimensions: int, le
     searches, splits = {}, {}
     for node, size, lows, highs in boxes.collect():
         if node in nodes:
-            widest = max(range(dimensions), key=lambda index: highs[index] - lows[index])
+            widths = [(high >> _TIE_BITS) - (low >> _TIE_BITS) for low, high in zip(lows, highs)]
+            widest = widths.index(max(widths))
             searches[node] = _Search(widest, lows[widest], highs[widest], size * (nodes[node] // 2) // nodes[node])
 
     while searches:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tieout.llm.frames import Batches, constants, keep_only, map_batches, slices, texts_of
+from tieout.llm.frames import Batches, constants, keep_only, map_batches, slices, text_hash, texts_of
 from tieout.llm.words import SPACE, offsets_of, owners, ranges, single_spaced
 from tieout.operators.graph import connected_components
 from tieout.operators.skew import join_summary
@@ -61,7 +61,7 @@ def plan_segments(fingerprint_count: int, max_distance: int) -> list[Segment]:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
-    """``doc_id`` and the 64 ``bits`` of each row's SimHash.
+    """``doc_id``, ``text_hash`` and the 64 ``bits`` of each row's SimHash.
 
     Words lie between ASCII white space and have A-Z lower-cased. A bit is set if it is in over half of the
     XXH64 hashes of the shingles, repeats included. A text of fewer words is one shingle; one without
@@ -70,9 +70,9 @@ def fingerprints(docs: DataFrame, shingle_words: int = 4) -> DataFrame:
 
     def compute(batches: Batches) -> Batches:
         for batch in slices(batches):
-            yield pa.record_batch({"doc_id": batch["doc_id"], "bits": _simhash(batch["text"], shingle_words)})
+            yield batch.drop_columns("text").append_column("bits", pa.array(_simhash(batch["text"], shingle_words)))
 
-    return map_batches(texts_of(docs), compute, "doc_id bigint, bits bigint")
+    return map_batches(texts_of(docs, text_hash()), compute, "doc_id bigint, text_hash bigint, bits bigint")
 
 
 def _simhash(texts: pa.Array, shingle_words: int) -> np.ndarray:
@@ -165,8 +165,8 @@ def _spanning_forest(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4, cell_size: int = 512) -> DataFrame:
     """Link fingerprints that differ in at most ``max_distance`` bits, and name each connected group.
 
-    Returns one row per row of ``docs``: ``doc_id``, the ``fingerprint`` in 16 hex digits, and ``component_id``,
-    the smallest id in its group. Equal fingerprints are searched once, however many rows have them.
+    Returns one row per row of ``docs``: ``doc_id``, the ``fingerprint`` in 16 hex digits, the smallest id in its
+    group as ``component_id``, and ``text_hash``. Equal fingerprints are searched once, however many rows have them.
 
     Texts without words have fingerprint zero and are linked like any other. Repeated rows each get their
     row. A null id never names a group, unless the group has no other.
@@ -180,7 +180,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
         "bits", F.coalesce("name", "first_id").alias("component_id")
     )
     fingerprint = F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint")
-    return join_summary(prints, components, ["bits"]).select("doc_id", fingerprint, "component_id")
+    return join_summary(prints, components, ["bits"]).select("doc_id", fingerprint, "component_id", "text_hash")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:

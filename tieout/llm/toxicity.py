@@ -5,11 +5,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.features import SampleBound, feature_mask, hashed_features, labelled_sample, style, vocabulary
-from tieout.llm.frames import Batches, keep_only, map_batches, slices, texts_of
+from tieout.llm.frames import Batches, keep_only, map_batches, slices, text_hash, texts_of
 from tieout.llm.linear import Screen, SparseRows, minimize, screen, sigmoid
 
 _FAMILIES = (vocabulary, style)
@@ -99,9 +100,9 @@ def classify_toxicity(
 ) -> DataFrame:
     """Run the chain on every row of ``docs``, repeated ones and those without an id included.
 
-    Returns ``doc_id``, the ``probabilities`` by category, the highest of those in ``reject`` (by default
-    all) as ``toxicity``, and ``toxic``: whether that reaches ``threshold``. An empty or null text says
-    nothing harmful, so its probabilities are 0.
+    Returns ``doc_id``, ``text_hash``, the ``probabilities`` by category, the highest of those in ``reject`` (by
+    default all) as ``toxicity``, and ``toxic``: whether that reaches ``threshold``. An empty or null text
+    says nothing harmful, so its probabilities are 0.
     """
     if unknown := set(reject or ()) - set(chain.categories):
         raise ValueError(f"the chain does not predict {sorted(unknown)}")
@@ -112,15 +113,16 @@ def classify_toxicity(
         wanted = feature_mask(np.concatenate([link.screen.columns for link in links]))
         for batch in slices(batches):
             found = shared.value.predict(hashed_features(batch["text"], _FAMILIES, wanted))
-            found[batch["empty"].to_numpy(zero_copy_only=False)] = 0
+            found[pc.binary_length(batch["text"]).to_numpy() == 0] = 0
             rows = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(links), found.ravel())
-            yield pa.record_batch({"doc_id": batch["doc_id"], "found": rows})
+            yield batch.drop_columns("text").append_column("found", rows)
 
-    texts = texts_of(docs).withColumn("empty", F.col("text") == "")
+    scored = map_batches(texts_of(docs, text_hash()), predict, "doc_id bigint, text_hash bigint, found array<double>")
     by_name = {name: F.col("found")[index].alias(name) for index, name in enumerate(chain.categories)}
     toxicity = F.array_max(F.array(*[by_name[name] for name in reject or chain.categories]))
-    return map_batches(texts, predict, "doc_id bigint, found array<double>").select(
+    return scored.select(
         "doc_id",
+        "text_hash",
         F.struct(*by_name.values()).alias("probabilities"),
         toxicity.alias("toxicity"),
         (toxicity >= threshold).alias("toxic"),
