@@ -13,7 +13,6 @@ from tieout.models.scoring import Backtest, backtest, linear_score
 from tieout.rules import Rules
 from tieout.sources.workspace import materialize
 
-_TRAINING_MONTHS = 12
 _LOOKBACK_MONTHS = 12
 
 
@@ -26,9 +25,9 @@ def forecast_outflows(entries: DataFrame, month: date, rules: Rules) -> DataFram
     """
     histories = materialize(_histories(entries, month, rules))
     features = _features()
-    # An account gives an example for each recent month that began after its first entry.
+    # An account gives an example for each month that began after its first entry.
     examples = (
-        histories.withColumn("months_ago", F.explode(F.sequence(F.lit(1), F.lit(_TRAINING_MONTHS))))
+        histories.withColumn("months_ago", F.explode(F.sequence(F.lit(1), "age")))
         .where("months_ago < age")
         .select(array_to_vector(F.array(*features)).alias("features"), F.get("logs", "months_ago").alias("label"))
     )
@@ -36,7 +35,7 @@ def forecast_outflows(entries: DataFrame, month: date, rules: Rules) -> DataFram
     if not examples.isEmpty():
         predicted = linear_score(GeneralizedLinearRegression(regParam=0.01).fit(examples), features)
     # No forecast exceeds the largest month that the account is known to have had.
-    ceiling = F.array_max(F.slice("logs", 2, _TRAINING_MONTHS + _LOOKBACK_MONTHS))
+    ceiling = F.array_max(F.slice("logs", 2, F.col("age")))
     forecast = F.round(F.expm1(F.greatest(F.least(predicted, ceiling), F.lit(0.0))), 2)
     return histories.withColumn("months_ago", F.lit(0)).select(
         "account_id", forecast.alias("forecast"), "actual", last_month.alias("baseline")
@@ -51,7 +50,6 @@ def backtest_outflows(entries: DataFrame, month: date, rules: Rules) -> Backtest
 
 def _histories(entries: DataFrame, month: date, rules: Rules) -> DataFrame:
     """Per id: its ``age`` in months, and ``logs``, whose element *k* is ln(1 + outflow *k* months earlier)."""
-    oldest = _TRAINING_MONTHS + _LOOKBACK_MONTHS
     months_ago = F.months_between(F.lit(month.replace(day=1)), "month").cast("int")
     payment = F.when(~is_credit(rules) & (F.col("amount") > 0), F.col("amount"))
     per_id = (
@@ -69,7 +67,7 @@ def _histories(entries: DataFrame, month: date, rules: Rules) -> DataFrame:
     def outflow(ago: Column) -> Column:
         return or_zero(F.try_element_at("outflows", ago))
 
-    logs = F.transform(F.sequence(F.lit(0), F.lit(oldest)), lambda ago: F.log1p(outflow(ago)))
+    logs = F.transform(F.sequence(F.lit(0), F.col("age") + _LOOKBACK_MONTHS), lambda ago: F.log1p(outflow(ago)))
     return per_id.where("age > 0").select("account_id", "age", logs.alias("logs"), outflow(F.lit(0)).alias("actual"))
 
 
