@@ -5,11 +5,17 @@ from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
+
 from tests.support.compare import run_sql
 from tests.support.rows import RULES, books, entry, jan, movement
 from tieout.models.suggestions import MISTAKES, suggest_matches
 from tieout.operators.matching import items_of, leftovers, match_nearest_first
+from tieout.operators.skew import TASK_ROWS_SETTING
 from tieout.operators.splits import match_split_payments
+from tieout.operators.subsets import subset_with_sum
 from tieout.queries import matching as queries
 from tieout.queries.defaults import DEFAULT_RULES
 from tieout.queries.matching_sql import BANK_ITEMS_SQL, MATCH_LINES_IN_ROUNDS_SQL
@@ -81,6 +87,74 @@ def test_splits_of_awkward_tables_add_up_and_use_only_leftovers(spark, awkward_d
     assert min(movements.values()) >= 0
 
 
+@given(st.lists(st.integers(-60, 60).filter(bool), max_size=40), st.integers(-900, 900), st.sampled_from([1, 10**14]))
+def test_subset_search_finds_a_set_whenever_there_is_one(amounts, target, unit):
+    sums = {0}
+    for amount in amounts:
+        sums |= {total + amount for total in sums}
+    chosen = subset_with_sum([unit * amount for amount in amounts], unit * target)
+    assert (chosen is not None) == (target in sums)
+    assert chosen is None or sum(amounts[index] for index in set(chosen)) == target
+
+
+@pytest.mark.parametrize("task_rows", [500_000, 10], ids=["one task per block", "blocks dealt out"])
+def test_no_movement_is_left_that_the_remaining_entries_could_make_up(spark, settings, task_rows):
+    rng = random.Random(8)
+    entries = [entry(1, 3, 1, amount) for amount in (10, 20, 700, 900)]
+    entries += [entry(2, 3, 1, amount) for amount in (11, 22, 100, 250)]
+    lines = [movement(1, 3, 30), movement(2, 3, 33), movement(2, 3, 350)]
+
+    def moment() -> datetime:
+        return datetime(2025, 12, 8) + timedelta(days=rng.randrange(30), hours=rng.choice([0, 0, 9]))
+
+    for account_id in range(3, 20):
+        entries += [entry(account_id, moment(), rng.choice([1, 1, -1]), rng.randint(1, 25)) for _ in range(40)]
+        lines += [movement(account_id, moment(), rng.choice([-40, 26, 26, 26, 50, 77, 300])) for _ in range(25)]
+    settings({TASK_ROWS_SETTING: task_rows})
+    tables = books(spark, accounts=ACCOUNTS, ledger_entries=entries, statement_lines=lines)
+    unpaired, open_lots = leftovers(*items_of(tables, RULES), RULES)
+    left = {row.entry_id: row for row in unpaired.collect()}
+    movements = {row[:3]: row.bank_left for row in open_lots.collect()}
+
+    splits = defaultdict(list)
+    for part in match_split_payments(unpaired, open_lots, RULES).collect():
+        splits[part.split_id, part.account_number, part.bank_day, part.bank_amount, part.parts].append(part.entry_id)
+    for (_, number, day, amount, size), ids in splits.items():
+        parts = [left.pop(entry_id) for entry_id in ids]
+        assert len(parts) == size and sum(part.amount for part in parts) == amount
+        assert all(part.account_number == number and 0 <= (day - part.day).days <= 5 for part in parts)
+        movements[number, day, amount] -= 1
+    assert min(movements.values()) == 0 < max(movements.values())
+    assert sorted(row.amount for row in left.values() if row.account_number in ("1", "2")) == [700, 900]
+    for number, day, amount in (lot for lot, count in movements.items() if count):
+        sums = {0}
+        for row in left.values():
+            if row.account_number == number and 0 <= (day - row.day).days <= 5:
+                sums |= {total + row.amount for total in sums}
+        assert amount not in sums
+
+
+def test_alike_entries_all_get_partners_a_loser_its_next_best_and_strangers_none(spark):
+    def at_ten(day: int, second: int = 0) -> datetime:
+        return datetime(2026, 1, day, 10, 15, second)
+
+    # Exact pairs to learn from: the bank keeps the minute, and takes a day for one in five.
+    entries = [entry(40, at_ten(2), 1, 1_000_000 + 1111 * n) for n in range(50)]
+    lines = [movement(40, at_ten(2 + (n % 5 == 0)), 1_000_000 + 1111 * n) for n in range(50)]
+    alike, rivals = ([entry(id_, at_ten(5), -1, "77.13") for _ in range(n)] for id_, n in ((1, 3), (2, 2)))
+    misplaced = [entry(4, at_ten(7), 1, "55.55") for _ in range(6)]
+    entries += [*alike, *rivals, *misplaced, entry(3, at_ten(5), -1, "1004.51")]
+    lines += [movement(1, at_ten(5, second), "77.13") for second in range(3)]
+    lines += [movement(2, at_ten(5), "77.13"), movement(2, at_ten(6), "77.13"), movement(3, at_ten(5), "-6050.00")]
+    lines += [movement(account_id, at_ten(7), "55.55") for account_id in range(10, 16)]
+
+    tables = books(spark, accounts=ACCOUNTS, ledger_entries=entries, statement_lines=lines)
+    suggested = suggest_matches(*items_of(tables, RULES), RULES).orderBy("entry_id").collect()
+    assert [row.entry_id for row in suggested] == [row[0] for row in alike + rivals + misplaced]
+    assert [(row.bank_number, row.bank_day.day) for row in suggested[:5]] == [("1", 5)] * 3 + [("2", 5), ("2", 6)]
+    assert sorted(row.bank_number for row in suggested[5:]) == [str(number) for number in range(10, 16)]
+
+
 def test_suggestions_recover_the_partners_of_spoilt_entries(spark):
     # Made-up payments, of which some are deliberately booked wrong and some have no partner at all.
     rng = random.Random(5)

@@ -3,61 +3,98 @@
 This is probabilistic record linkage after Fellegi and Sunter (1969). Exactly matched pairs show how the
 posting times of true partners relate. The same search that finds candidates for leftover entries is
 also run for those matched entries; whatever it finds for these decoys is known to be wrong, and shows
-how the times of chance candidates relate. The share of true candidates for each kind of mistake then
+how the times of chance candidates relate. The share of true candidates for each shape of difference then
 follows by expectation-maximisation, and with it the probability of every candidate.
 """
 
 import json
-from itertools import product
+from functools import reduce
+from itertools import count, product
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.functions.money import cents
+from tieout.functions.money import cents, or_zero
 from tieout.operators.matching import LOT, leftovers
 from tieout.operators.splits import outside_split_bookings
 from tieout.rules import Rules
 from tieout.sources.workspace import materialize, materialize_all
 
 MISTAKES = ["wrong_date", "wrong_sign", "wrong_digits", "wrong_account"]
-# Whole amounts coincide far more often than others, so each mistake has a separate class for them.
-_CLASSES = list(product(MISTAKES, ("with cents", "whole")))
+# How an entry can differ from its movement, and the mistake that each shape points to.
+SHAPES = {
+    "other_day": "wrong_date",
+    "opposite_sign": "wrong_sign",
+    "other_number": "wrong_account",
+    "digits_reordered": "wrong_digits",
+    "point_moved": "wrong_digits",
+    "one_digit_mistyped": "wrong_digits",
+}
+# Whole amounts coincide far more often than others, so each shape has a separate class for them.
+_CLASSES = list(product(SHAPES, ("with cents", "whole")))
 
 _GAPS = ["same day", "in time", "a week off", "further off"]
 # Midnight usually means that no time of day was given, so agreement on it says less.
 _CLOCKS = ["different", "one at midnight", "same minute", "both at midnight"]
 _TIMINGS = list(product(_GAPS, _CLOCKS))
 
+_ENTRY = ["entry_id", *LOT, "posted_at"]
+_BANK_LOT = ["bank_number", "bank_day", "bank_amount"]
+_QUEUE_PLACES = 1000
+
 
 def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probability: float = 0.5) -> DataFrame:
-    """Each leftover entry's most probable leftover movement, unless another entry has a better claim to it.
+    """Give each leftover entry its most probable leftover movement, and each movement at most one entry.
+
+    Where more entries claim a lot of equal movements than it has left, the most probable win. The others
+    search again among what remains, until no entry has a likely partner.
 
-    Each row has the entry, the movement as ``bank_number``, ``bank_day`` and ``bank_amount``, the
-    ``mistake`` that would explain the difference, and the ``probability`` that they belong together.
+    Each row has the entry, the movement as ``bank_number``, ``bank_day`` and ``bank_amount``, the ``shape`` of
+    their difference, the ``mistake`` that would explain it, and the ``probability`` that they belong together.
     """
     ledger, bank = materialize_all(ledger, bank)
     unpaired, open_lots = leftovers(ledger, bank, rules)
-    unpaired, exact = materialize_all(unpaired, _exact_pairs(ledger, bank))
-
-    # Of entries that are alike in everything, only the first could win a movement.
-    alike = outside_split_bookings(unpaired, open_lots, rules).groupBy(*LOT, "posted_at")
-    seekers = alike.agg(F.min("entry_id").alias("entry_id"), F.lit(False).alias("is_decoy"))
-    decoys = exact.where(_in_time("bank_at", rules)).withColumn("is_decoy", F.lit(True)).select(*seekers.columns)
-    candidates = materialize(_candidates(seekers.union(decoys), bank.join(open_lots, LOT, "left_semi"), rules))
-
-    learned = _learn(exact, candidates, rules).round(6).tolist()
-    table = F.from_json(F.lit(json.dumps(learned)), "array<array<double>>")
-    probability = F.get(F.get(table, "class"), "timing").alias("probability")
-    movement = ["bank_number", "bank_day", "bank_amount"]
-    scored = candidates.where("NOT is_decoy").select("entry_id", *LOT, *movement, "mistake", probability)
-    likely = scored.where(F.col("probability") >= min_probability)
-    return _most_probable(_most_probable(likely, ["entry_id"]), movement)
+    movements = bank.join(open_lots, LOT).distinct().toDF(*_BANK_LOT, "bank_at", "bank_left")
+    unpaired, exact, movements = materialize_all(unpaired, _exact_pairs(ledger, bank), movements)
+
+    seekers = outside_split_bookings(unpaired, open_lots, rules).select(*_ENTRY, F.lit(False).alias("is_decoy"))
+    decoys = exact.where(_in_time("bank_at", rules)).select(*_ENTRY, F.lit(True))
+    candidates = materialize(_candidates(seekers.union(decoys), movements, rules, 0))
+    table = F.from_json(F.lit(json.dumps(_learn(exact, candidates, rules).round(6).tolist())), "array<array<double>>")
+    probability = F.get(F.get(table, "class"), "timing")
+
+    granted, candidates = [], candidates.where("NOT is_decoy")
+    for attempt in count(1):
+        likely = candidates.withColumn("probability", probability).where(F.col("probability") >= min_probability)
+        claims = materialize(_most_probable(likely.select(*_ENTRY, *_BANK_LOT, "bank_left", "shape", "probability")))
+        if granted and claims.isEmpty():
+            break
+        granted.append(_grant(claims))
+        losers = claims.join(granted[-1].select("entry_id"), "entry_id", "left_anti").select(*_ENTRY)
+        used = granted[-1].groupBy(*_BANK_LOT).count()
+        rest = movements.join(used, _BANK_LOT, "left").withColumn("bank_left", F.col("bank_left") - or_zero("count"))
+        losers, movements = materialize_all(losers, rest.where("bank_left > 0").drop("count"))
+        candidates = _candidates(losers, movements, rules, attempt)
+
+    mistake = F.map_from_arrays(F.lit(list(SHAPES)), F.lit(list(SHAPES.values())))[F.col("shape")].alias("mistake")
+    return reduce(DataFrame.union, granted).select("entry_id", *LOT, *_BANK_LOT, mistake, "shape", "probability")
+
+
+def _most_probable(pairs: DataFrame) -> DataFrame:
+    best = F.min(F.struct((-F.col("probability")).alias("order"), *pairs.columns))
+    return pairs.groupBy("entry_id").agg(best.alias("best")).select("best.*").drop("order")
 
 
-def _most_probable(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    best = F.min(F.struct((-F.col("probability")).alias("order"), *pairs.columns))
-    return pairs.groupBy(*keys).agg(best.alias("best")).select("best.*").drop("order")
+def _grant(claims: DataFrame) -> DataFrame:
+    """The strongest claims to each lot, as many as it has movements. A very large lot has several queues."""
+    queues = F.ceil(F.col("bank_left") / _QUEUE_PLACES)
+    queue = F.pmod(F.xxhash64("entry_id"), queues)
+    places = F.least(F.lit(_QUEUE_PLACES), F.col("bank_left") - queue * _QUEUE_PLACES)
+    turn = F.row_number().over(Window.partitionBy(*_BANK_LOT, queue).orderBy(F.desc("probability"), "entry_id"))
+    # The constant bound lets every task drop its hopeless claims before the shuffle.
+    served = (F.col("turn") <= _QUEUE_PLACES) & (F.col("turn") <= places)
+    return claims.withColumn("turn", turn).where(served).drop("turn")
 
 
 def _exact_pairs(ledger: DataFrame, bank: DataFrame) -> DataFrame:
@@ -72,71 +109,65 @@ def _exact_pairs(ledger: DataFrame, bank: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(items: DataFrame, sign: int) -> DataFrame:
-    """Each item once per ``block``: a hash of what one ``kind`` of mistake leaves unchanged.
+def _blocks(number: str, amount: str, side: int) -> Column:
+    """For every ``shape``, the ``block`` of an item: a hash of what a difference of that shape leaves unchanged.
 
-    Kind 0 is a wrong date. The two sides must be given opposite values of ``sign``.
+    Entries and movements must be given opposite values of ``side``, 1 and -1.
     """
-    number, amount = F.col("account_number"), F.col("amount")
-    digits = cents(F.abs(amount)).cast("string")
-    blocks = F.array(
-        F.xxhash64(F.lit("date"), number, amount),
-        F.xxhash64(F.lit("sign"), number, sign * cents(amount)),
-        F.xxhash64(F.lit("account"), amount),
-        # Swapping digits or moving the decimal point keeps an amount's remainder by nine.
-        F.xxhash64(F.lit("nines"), number, amount > 0, cents(amount) % 9),
+    value = cents(F.col(amount))
+    digits, alike = F.abs(value).cast("string"), [number, value > 0]
+
+    def block(shape: str, *unchanged: Column | str) -> Column:
+        return F.struct(F.lit(shape).alias("shape"), F.xxhash64(F.lit(shape), *unchanged).alias("block"))
+
+    fixed = F.array(
+        block("other_day", number, value),
+        block("opposite_sign", number, side * value),
+        block("other_number", value),
+        block("digits_reordered", *alike, F.sort_array(F.split(digits, ""))),
+        block("point_moved", *alike, F.rtrim(digits, F.lit("0"))),
     )
-    one_digit_masked = F.transform(
+    masked = F.transform(
         F.sequence(F.lit(1), F.length(digits)),
-        lambda position: F.xxhash64(number, amount > 0, F.overlay(digits, F.lit("?"), position)),
+        lambda position: block("one_digit_mistyped", *alike, F.overlay(digits, F.lit("?"), position)),
     )
-    return items.select("*", F.posexplode(F.concat(blocks, one_digit_masked)).alias("kind", "block"))
+    return F.inline(F.concat(fixed, masked))
 
 
-def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
+def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules, attempt: int) -> DataFrame:
     """Each entry with a movement for every block, day and way in which their times of day can relate.
 
-    All other movements of the block would score the same as one of those. So no better partner is
-    missed, and yet the period bounds how many candidates an entry has, however crowded its blocks are.
+    The other movements of the block would score the same as one of those, so an entry's best score is
+    always among its candidates, however crowded its blocks are. Which of the equally good movements it gets
+    differs by entry and attempt, so rivals spread over all of them.
     """
-    minute = _minute_of_day("posted_at")
-    movement = F.expr("struct(minute, posted_at AS bank_at, account_number AS bank_number, amount AS bank_amount)")
-    days = (
-        _in_blocks(movements.withColumn("minute", minute), 1)
-        .groupBy("block", F.col("day").alias("bank_day"), "minute")
-        .agg(F.min(movement).alias("movement"))
-        .groupBy("block", "bank_day")
-        .agg(F.sort_array(F.collect_list("movement")).alias("movements"))
-    )
-    # Midnight can only be the first minute, and either the last or the one before it is some other minute.
-    size, same_minute = F.array_size("movements"), F.array_position("movements.minute", minute).cast("int")
-    positions = F.array_remove(F.array_distinct(F.array(F.lit(1), same_minute, size - 1, size)), 0)
-    class_index = (F.array_position(F.lit(MISTAKES), F.col("mistake")) - 1) * 2 + F.expr("int(amount % 1 = 0)")
+    day, minute = ["shape", "block", "bank_day"], ["shape", "block", "bank_day", "minute"]
+    placed = movements.select("*", _minute_of_day("bank_at").alias("minute"), _blocks("bank_number", "bank_amount", 1))
+    placed = placed.withColumn("place", F.row_number().over(Window.partitionBy(*minute).orderBy(*movements.columns)))
+    minutes = placed.groupBy(*minute).agg(F.max("place").alias("places"))
+    days = minutes.groupBy(*day).agg(F.sort_array(F.collect_list(F.struct("minute", "places"))).alias("minutes"))
+    # A wrong date can lie on any day. Every other shape is looked up by the entry's own day.
+    on_any_day, any_day = F.col("shape") == "other_day", F.lit(rules.cutoff)
+    in_time = F.sequence(F.date_sub("bank_day", rules.clearing_days), "bank_day")
+    reach = F.when(on_any_day, F.array(any_day)).otherwise(in_time)
+
+    # Midnight can only be the first minute. Of any two later ones, one differs from the entry's own.
+    draw, later = F.xxhash64("entry_id", F.lit(attempt)), F.array_size("minutes") - 1
+    others = [F.when(later > 0, 2 + F.pmod(F.pmod(draw, later) + step, later)) for step in range(2)]
+    positions = F.array(F.lit(1), F.nullif(F.array_position("minutes.minute", _minute_of_day("posted_at")), F.lit(0)))
+    class_index = (F.array_position(F.lit(list(SHAPES)), F.col("shape")) - 1) * 2 + F.expr("int(amount % 1 = 0)")
     return (
-        _in_blocks(entries, -1)
-        .join(days, "block")
-        .where((F.col("kind") == 0) | _in_time("bank_day", rules))
-        .withColumn("position", F.explode(positions))
-        .withColumn("movement", F.element_at("movements", F.col("position")))
-        .select(*entries.columns, "bank_day", "movement.*")
-        .distinct()
-        .withColumn("mistake", _mistake())
+        entries.select("*", _blocks("account_number", "amount", -1))
+        .withColumn("sought_on", F.when(on_any_day, any_day).otherwise(F.col("day")))
+        .join(days.withColumn("sought_on", F.explode(reach)), ["shape", "block", "sought_on"])
+        .withColumn("position", F.explode(F.array_compact(F.array_union(positions, F.array(*others)))))
+        .withColumn("chosen", F.element_at("minutes", F.col("position").cast("int")))
+        .select(*entries.columns, *day, "chosen.minute", (1 + F.pmod(draw, "chosen.places")).alias("place"))
+        .join(placed, [*minute, "place"])
         .withColumns({"class": class_index.cast("int"), "timing": _timing(rules)})
     )
 
 
-def _mistake() -> Column:
-    """What differs between an entry and a movement that share a block."""
-    amount, bank_amount = F.col("amount"), F.col("bank_amount")
-    same_number = F.col("account_number") == F.col("bank_number")
-    return (
-        F.when(same_number & (amount == bank_amount), "wrong_date")
-        .when(~same_number, "wrong_account")
-        .when(amount == -bank_amount, "wrong_sign")
-        .otherwise("wrong_digits")
-    )
-
-
 def _in_time(bank_day: str, rules: Rules) -> Column:
     return F.datediff(bank_day, "day").between(0, rules.clearing_days)
 
@@ -157,14 +188,14 @@ def _timing(rules: Rules) -> Column:
 def _learn(exact: DataFrame, candidates: DataFrame, rules: Rules) -> np.ndarray:
     """The probability of a true pair by class and timing, from three histograms of fixed size."""
     true_counts = np.zeros(len(_TIMINGS))
-    for timing, count in exact.groupBy(_timing(rules)).count().collect():
-        true_counts[timing] = count
+    for timing, pairs in exact.groupBy(_timing(rules)).count().collect():
+        true_counts[timing] = pairs
     counts = np.zeros((2, len(_CLASSES), len(_TIMINGS)))
-    for is_decoy, class_index, timing, count in candidates.groupBy("is_decoy", "class", "timing").count().collect():
-        counts[int(is_decoy), class_index, timing] = count
+    for is_decoy, class_index, timing, pairs in candidates.groupBy("is_decoy", "class", "timing").count().collect():
+        counts[int(is_decoy), class_index, timing] = pairs
     found, decoys = counts
     # A wrong date puts a pair outside the clearing days, and every other mistake leaves it inside.
-    possible = np.array([[(gap in _GAPS[2:]) == (kind == "wrong_date") for gap, _ in _TIMINGS] for kind, _ in _CLASSES])
+    possible = np.array([[(gap in _GAPS[2:]) == (kind == "other_day") for gap, _ in _TIMINGS] for kind, _ in _CLASSES])
 
     def shares(histogram: np.ndarray) -> np.ndarray:
         return histogram * possible / (histogram * possible).sum(axis=1, keepdims=True)

@@ -1,15 +1,14 @@
 """One bank movement against several ledger entries.
 
-Among enough leftover entries some subset adds up to almost any amount by chance, so a sum alone is no
-evidence. A set is proposed only if its entries also belong together. From the strongest tie to the
-weakest, each tried on what the earlier ones leave, a *bundle* is:
+Among enough leftover entries some subset adds up to almost any amount by chance, so sets whose entries
+also belong together go first. From the strongest tie to the weakest, a *bundle* is:
 
 - ``same_booking``: the entries of one number, exact time and sign;
 - ``same_day``: the entries of one number and day, of either sign;
 - ``banked_together``: the entries of one number and sign since its previous leftover movement.
 
-A bundle is tried whole, and failing that without one stray entry. Bundles can be of any size, and the
-work stays linear in the number of entries.
+Bundles are first tried whole or without one stray entry, which takes only sums and finds nearly all true
+splits. What is left then goes through the exact search of :mod:`tieout.operators.subsets`.
 """
 
 from collections.abc import Sequence
@@ -22,6 +21,7 @@ from pyspark.sql import functions as F
 from tieout.functions.money import AMOUNT
 from tieout.operators.matching import LOT, allocate, assign_bank_days, count_items, split_by_confirmation
 from tieout.operators.skew import join_summary
+from tieout.operators.subsets import match_subsets
 from tieout.rules import Rules
 from tieout.sources.workspace import materialize
 
@@ -32,8 +32,9 @@ def match_split_payments(entries: DataFrame, movements: DataFrame, rules: Rules)
     """Match the two results of ``matching.leftovers``, using no entry and no movement twice.
 
     Returns one row per entry used. Rows with the same ``split_id``, which is the ``entry_id`` of one of
-    them, add up to one movement of ``bank_amount`` on ``bank_day``. ``parts`` says how many they are and
-    ``basis`` what they share.
+    them, add up to one movement of ``bank_amount`` on ``bank_day``. ``parts`` says how many they are,
+    ``basis`` what they share, and ``chosen_from`` how many entries shared it: the more, the likelier it is that
+    the sum is chance. No movement stays unmatched that the remaining entries could make up in time.
     """
     entries = materialize(entries.withColumns({"is_credit": F.col("amount") > 0, "booked_on": F.col("day")}))
     bookings, movements = _match_bundles(entries, movements, _BOOKING, rules)
@@ -41,12 +42,15 @@ def match_split_payments(entries: DataFrame, movements: DataFrame, rules: Rules)
     entries = entries.join(bookings, "entry_id", "left_anti")
     days, movements = _match_bundles(entries, movements, ["account_number", "day"], rules)
 
-    waiting = _on_next_movement_day(entries.join(days, "entry_id", "left_anti"), movements, rules)
+    entries = entries.join(days, "entry_id", "left_anti")
+    waiting = _on_next_movement_day(entries, movements, rules)
     that_day_only = replace(rules, clearing_days=0)
-    batches, _ = _match_bundles(waiting, movements, ["account_number", "day", "is_credit"], that_day_only)
+    batches, movements = _match_bundles(waiting, movements, ["account_number", "day", "is_credit"], that_day_only)
 
     found = {"same_booking": bookings, "same_day": days, "banked_together": batches}
-    return reduce(DataFrame.union, [parts.withColumn("basis", F.lit(basis)) for basis, parts in found.items()])
+    whole = [parts.withColumn("basis", F.lit(basis)) for basis, parts in found.items()]
+    rest = materialize(entries.join(batches, "entry_id", "left_anti").drop("is_credit", "booked_on"))
+    return reduce(DataFrame.unionByName, whole, match_subsets(rest, movements, rules))
 
 
 def outside_split_bookings(entries: DataFrame, movements: DataFrame, rules: Rules) -> DataFrame:
@@ -77,7 +81,8 @@ def _match_bundles(
         movements = allocation.where("bank_left > 0").select(*LOT, "bank_left")
     splits = placed.withColumnsRenamed({"entry_id": "split_id", "amount": "bank_amount"})
     parts = join_summary(entries, splits, keys).where("entry_id IS DISTINCT FROM stray_id")
-    columns = ["entry_id", *LOT, "split_id", "bank_day", "bank_amount", "parts"]
+    chosen_from = F.col("parts") + F.isnotnull("stray_id").cast("int")
+    columns = ["entry_id", *LOT, "split_id", "bank_day", "bank_amount", "parts", chosen_from.alias("chosen_from")]
     return parts.withColumn("day", F.col("booked_on")).select(*columns), movements
 
 

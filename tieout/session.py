@@ -1,9 +1,11 @@
 """Setting up and working with a Spark session. The settings here affect speed, never results."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
 from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -46,6 +48,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def share_package(spark: SparkSession) -> None:
+    """Let Python workers that lack an installed copy of this package look where the application found it."""
+    environment = spark.sparkContext.environment
+    search_path = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, search_path)))
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: Mapping[str, str | int | bool]) -> Iterator[None]:
     """Change session settings for the length of a block."""
