@@ -25,6 +25,21 @@ def bag(rows: DataFrame | list[tuple]) -> Counter:
     return Counter(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows))
 
 
+def metric_total(collected: DataFrame, metric: str, node_name: str = "") -> int:
+    """The sum of a metric over the plan of a result that has been collected, or over its nodes of one name."""
+    total, nodes = 0, [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        elif node.nodeName().startswith(node_name) and node.metrics().contains(metric):
+            total += node.metrics().apply(metric).value()
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return total
+
+
 def assert_same_as_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     """Names, types and rows must all agree. Only floating-point columns may differ by rounding."""
     actual, expected = result.toArrow(), run_sql(sql, data_dir)

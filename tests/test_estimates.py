@@ -1,6 +1,7 @@
 """Sketches against exact answers, and models against data that they have not seen."""
 
 import math
+import os
 import random
 from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
@@ -9,15 +10,19 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
-from tests.support.compare import bag, run_sql
+from tests.support.compare import bag, metric_total, run_sql
 from tests.support.rows import RULES, entry, frame
+from tieout import Books
 from tieout.models.break_risk import backtest_breaks
 from tieout.models.outflow import backtest_outflows
 from tieout.models.segments import FEATURES
-from tieout.operators.sketches import approx_difference_quantiles
+from tieout.operators.differences import daily_differences
+from tieout.operators.sketches import approx_difference_quantiles, frequent_line_types
 from tieout.queries import estimates
+from tieout.queries.defaults import DEFAULT_RULES
 from tieout.queries.differences_sql import DAILY_DIFFERENCES_SQL
 from tieout.sources.schemas import DAILY_DIFFERENCES, LEDGER_ENTRIES
+from tieout.sources.workspace import materialize
 
 LAST_DAY = date(2026, 3, 12)
 
@@ -92,6 +97,22 @@ def test_frequent_labels_are_all_found(spark, data_dir):
     assert bag(estimates.approx_frequent_line_types(spark, data_dir)) == bag(frequent)
 
 
+def test_frequent_labels_are_found_without_shuffling_the_unique_ones(spark):
+    label = "CASE WHEN id < 40 THEN 'Just enough ' WHEN id < 79 THEN 'too few' WHEN id % 2 = 0 THEN 'COMMON' END"
+    lines = spark.range(200_000).selectExpr(f"coalesce({label}, concat('payment ', id)) AS line_type")
+    found = frequent_line_types(lines)
+    assert bag(found) == bag([("just enough", 40), ("common", 99_960)])
+    assert metric_total(found, "shuffleRecordsWritten") < 100
+
+
+def test_models_beat_their_baselines_on_realistic_tables_in_earlier_periods_too(spark):
+    tables = Books.from_folder(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    differences = materialize(daily_differences(tables, DEFAULT_RULES))
+    results = [backtest_breaks(differences, LAST_DAY - timedelta(weeks=back)) for back in (0, 2, 4)]
+    results += [backtest_outflows(tables.ledger_entries, date(2026, month, 1), DEFAULT_RULES) for month in (1, 2)]
+    assert all(result.model_error < result.baseline_error for result in results)
+
+
 def test_break_risk_beats_persistence_without_seeing_the_last_week(spark):
     # Made-up accounts that fall off and recover at rates of their own.
     rng, rows = random.Random(6), []

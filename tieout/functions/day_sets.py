@@ -4,7 +4,7 @@ Unlike ``collect_set``, their aggregation state has a fixed width, so it stays i
 never falls back to sorting its input. A null set, or a null word, is empty.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from tieout.rules import Rules
@@ -26,9 +26,33 @@ def collect_days(day: Column | str, rules: Rules) -> Column:
     return F.array(*[F.bit_or(F.when(word == index, flag)) for index in _words(rules)])
 
 
-def union_days(days: str, rules: Rules) -> Column:
-    """Aggregates sets into their union."""
-    return F.array(*[F.bit_or(F.get(days, index)) for index in _words(rules)])
+def union_days(days: Column | str, rules: Rules, over: WindowSpec | None = None) -> Column:
+    """Aggregates sets into their union, over a group or over a window."""
+    words = [F.bit_or(F.get(days, index)) for index in _words(rules)]
+    return F.array(*[word.over(over) if over else word for word in words])
+
+
+def days_from_to(first: Column | str, last: Column | str, rules: Rules) -> Column:
+    """The set of all days from ``first`` through ``last``, neither of which may be null."""
+
+    def word(index: int) -> Column:
+        low, high = (F.datediff(day, F.lit(rules.cutoff)) - 64 * index for day in (first, last))
+        low, high, ones = F.greatest(low, F.lit(0)), F.least(high, F.lit(63)), F.lit(-1).cast("bigint")
+        up_to_high = F.call_function("shiftrightunsigned", ones, 63 - high)
+        return F.when(low <= high, up_to_high.bitwiseAND(F.call_function("shiftleft", ones, low)))
+
+    return F.array(*map(word, _words(rules)))
+
+
+def days_except(days: Column | str, others: Column | str, rules: Rules) -> Column:
+    """The days of the first set that the second lacks."""
+    lacking = [F.bitwise_not(F.coalesce(F.get(others, index), F.lit(0))) for index in _words(rules)]
+    return F.array(*[F.get(days, index).bitwiseAND(word) for index, word in enumerate(lacking)])
+
+
+def any_day(days: Column | str) -> Column:
+    """Whether the set holds a day at all."""
+    return (F.array_max(days) != 0) | (F.array_min(days) != 0)
 
 
 def contains_day(days: str, day: Column, rules: Rules) -> Column:

@@ -40,7 +40,8 @@ def in_period(day: Column, rules: Rules) -> Column:
     return day.between(rules.cutoff, rules.as_of)
 
 
-def _fee_rule_covers(day: Column, rules: Rules) -> Column:
+def fee_rule_covers(day: Column, rules: Rules) -> Column:
+    """Whether the fee rule applies to an ``account_id`` on a day."""
     account_id = F.col("account_id")
     listed = account_id.isNotNull() if rules.fee_accounts is None else account_id.isin(*rules.fee_accounts)
     return listed & (day >= rules.cutoff)
@@ -73,7 +74,7 @@ def apply_pending_fees(available: DataFrame, fees: DataFrame, rules: Rules) -> D
     A fee account's balance line gives one row per fee line of its day. Only those accounts go through
     the join; all others pass without a shuffle.
     """
-    covered = _fee_rule_covers(F.col("day"), rules)
+    covered = fee_rule_covers(F.col("day"), rules)
     applies = F.expr("(bank_balance = 0 AND fee < 0) IS TRUE")
     adjusted = (
         available.where(covered)
@@ -103,7 +104,7 @@ def split_by_fee_rule(lines: DataFrame, rules: Rules, *extra: Column) -> tuple[D
     fee, ``bank_balance`` is what a zero balance would become.
     """
     day, amount, is_balance = posting_day(), F.col("amount"), is_balance_line(rules)
-    weighed = _fee_rule_covers(day, rules) & F.when(is_balance, amount == 0).otherwise(is_fee_line(rules))
+    weighed = fee_rule_covers(day, rules) & F.when(is_balance, amount == 0).otherwise(is_fee_line(rules))
     shared = ["account_id", day.alias("day"), is_balance.alias("is_balance"), *extra]
     return (
         lines.where(~weighed.eqNullSafe(True)).select(*shared, amount.alias("bank_balance")),
@@ -117,14 +118,17 @@ def bank_activity(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFram
     Rows with ``is_balance`` hold the same values as :func:`bank_balances`, though not equally often.
     The others show only that the statement had a line on that ``day``. Fees are never paired with
     balance lines here: a day's zero is weighed once against each distinct fee, however often they came.
+    Rows that were weighed say in ``was_balance`` what they were before.
     """
     plain, weighed = split_by_fee_rule(lines, rules)
     same_day = Window.partitionBy("account_id", "day")
     is_zero_line = F.col("is_balance")
     no_fees, any_zero = F.bool_and(is_zero_line).over(same_day), F.bool_or(is_zero_line).over(same_day)
-    settled = weighed.distinct().withColumn("is_balance", F.when(is_zero_line, no_fees).otherwise(any_zero))
+    verdicts = {"was_balance": is_zero_line, "is_balance": F.when(is_zero_line, no_fees).otherwise(any_zero)}
+    settled = weighed.distinct().withColumns(verdicts)
     typed = manual_bank_balances(manual, rules, F.lit(MANUAL_FEED).alias("feed"), F.lit(True).alias("is_balance"))
-    return plain.unionByName(settled).withColumn("feed", F.lit(STATEMENT_FEED)).unionByName(typed)
+    stated = plain.unionByName(settled, allowMissingColumns=True).withColumn("feed", F.lit(STATEMENT_FEED))
+    return stated.unionByName(typed, allowMissingColumns=True)
 
 
 def stated_balances(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFrame:
@@ -133,18 +137,18 @@ def stated_balances(lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFr
     return activity.where("is_balance AND bank_balance IS NOT NULL")
 
 
-def fold_by_balance(activity: DataFrame, rules: Rules) -> DataFrame:
+def fold_by_balance(activity: DataFrame, rules: Rules, *keys: Column) -> DataFrame:
     """Reduce :func:`bank_activity` to one row per id and ``bank_balance`` before anything is joined to it.
 
     A balance is reported again every day until money moves, and a busy account's movements all fold into
     one row, so little is left to shuffle. ``reported_days`` holds the days of the period that had the
     balance, from ``first_reported`` to ``last_reported``. ``has_statement`` and ``last_statement_date``
-    describe the statement lines that went into the row.
+    describe the statement lines that went into the row. Any further ``keys`` keep rows apart.
     """
     day, on_statement = F.col("day"), F.col("feed") == STATEMENT_FEED
     compared = activity.withColumn("reported_on", F.when(F.col("is_balance") & in_period(day, rules), day))
     balance = F.when(F.isnotnull("reported_on"), F.col("bank_balance"))
-    return compared.groupBy("account_id", balance.alias("bank_balance")).agg(
+    return compared.groupBy("account_id", balance.alias("bank_balance"), *keys).agg(
         collect_days("reported_on", rules).alias("reported_days"),
         F.min("reported_on").alias("first_reported"),
         F.max("reported_on").alias("last_reported"),

@@ -11,7 +11,7 @@ so the table of every number on every day is never built or shuffled.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import day_range, posting_day
@@ -112,13 +112,42 @@ def historical_balance(entries: DataFrame, accounts: DataFrame, rules: Rules) ->
 
 def historical_timeline(entries: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
     """Timelines that show each number's balance as it stood. No array is longer than the period."""
+    return _as_timeline(_period_steps(entries, accounts, rules))
+
+
+def _as_timeline(steps: DataFrame, *measures: Column) -> DataFrame:
+    """Pack each number's dated balance steps into one row."""
     days_held = F.coalesce(F.datediff(F.lead("day").over(by_day("account_number")), "day"), F.lit(1))
-    spans = _period_steps(entries, accounts, rules).withColumn(
-        "repeated", F.array_repeat("ledger_balance", days_held)
-    )
-    in_day_order = F.sort_array(F.collect_list(F.struct("day", "repeated")))
+    spans = steps.withColumn("repeated", F.array_repeat("ledger_balance", days_held))
+    in_day_order = F.sort_array(F.collect_list(F.when(F.isnotnull("day"), F.struct("day", "repeated"))))
     return spans.groupBy("account_number").agg(
-        F.min("day").alias("first_day"), F.flatten(in_day_order["repeated"]).alias("balances")
+        F.min("day").alias("first_day"), F.flatten(in_day_order["repeated"]).alias("balances"), *measures
+    )
+
+
+def timeline_of_both_modes(entries: DataFrame, accounts: DataFrame, rules: Rules) -> DataFrame:
+    """Historical timelines that also have the current mode's ``current_balance``, shown from ``current_from``.
+
+    Both come from the same sums per id and day, so the ledger is scanned once.
+    """
+    folded = F.greatest(posting_day(), F.lit(rules.cutoff))
+    # Entries after the as-of date count only toward the current balance, and get no day.
+    per_id = entries.groupBy("account_id", F.when(folded <= rules.as_of, folded).alias("day")).agg(
+        F.sum(signed_amount(rules)).alias("net"), F.max(posting_day()).alias("moved_on")
+    )
+    is_dated = F.max("moved_on").over(Window.partitionBy("account_id")).isNotNull()
+    steps = (
+        attach_account(per_id.withColumn("counted", F.when(is_dated, F.col("net"))), accounts)
+        .groupBy("account_number", "day")
+        .agg(total_or_zero("net").alias("net"), total("counted").alias("counted"), F.max("moved_on").alias("moved_on"))
+    )
+    balance = F.sum(F.when(F.isnotnull("day"), F.col("net"))).over(so_far(["account_number"], "day"))
+    current = [F.max("moved_on").alias("last_movement_date"), total("counted").alias("ledger_balance")]
+    dated = steps.groupBy("account_number").agg(*current).where("last_movement_date IS NOT NULL")
+    return (
+        _as_timeline(steps.withColumn("ledger_balance", balance), *current)
+        .withColumn("current_from", F.when(F.isnotnull("last_movement_date"), calendar_start(dated, rules).scalar()))
+        .withColumnRenamed("ledger_balance", "current_balance")
     )
 
 

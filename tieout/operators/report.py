@@ -28,18 +28,20 @@ def latest_day(condition: Column) -> Column:
 
 
 def summarize_numbers(
-    activity: DataFrame, accounts: DataFrame, timeline: DataFrame, rules: Rules, *measures: Column
+    folded: DataFrame, accounts: DataFrame, timeline: DataFrame, rules: Rules, *measures: Column
 ) -> DataFrame:
     """One row per number with a statement: its timeline, ``last_statement_date`` and ``reported_days``.
 
-    ``measures`` are :func:`latest_day` aggregates. Their conditions can use ``bank_balance``,
-    ``ledger_balance`` and ``difference``. Accounts without a number form one row, which has no differences.
+    ``folded`` comes from :func:`fold_by_balance`. ``measures`` are :func:`latest_day` aggregates, whose conditions
+    can use ``bank_balance``, ``ledger_balance`` and ``difference``. Accounts without a number form one row,
+    which has no differences.
     """
     # While neither side changes, only the last day of a balance can be the latest to meet a condition.
     first, last = F.col("first_reported"), F.col("last_reported")
-    first_of_interest = F.when(last_change() > first, first).otherwise(last)
+    changed_on = F.greatest(last_change(), "current_from") if "current_from" in timeline.columns else last_change()
+    first_of_interest = F.when(changed_on > first, first).otherwise(last)
     return (
-        attach_timeline(fold_by_balance(activity, rules), accounts, timeline)
+        attach_timeline(folded, accounts, timeline)
         .transform(unfold_days, rules, first_of_interest)
         .withColumn("ledger_balance", balance_on(F.col("day")))
         .withColumn("difference", F.when(F.isnotnull("account_number"), difference()))
@@ -82,7 +84,7 @@ def reconcile_numbers(
     """:func:`summarize_numbers` with each number's ``last_reconciled_date`` and lag."""
     reported = latest_day(is_match(F.col("difference"), rules)).alias("last_reported_match")
     unreported = last_unreported_match(rules.match_low, rules.match_high, rules)
-    summary = summarize_numbers(activity, accounts, timeline, rules, reported, *measures)
+    summary = summarize_numbers(fold_by_balance(activity, rules), accounts, timeline, rules, reported, *measures)
     return with_lag(summary.withColumn("last_reconciled_date", F.greatest("last_reported_match", unreported)))
 
 

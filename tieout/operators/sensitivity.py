@@ -8,15 +8,17 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.money import AMOUNT, is_match
+from tieout.functions.day_sets import union_days
+from tieout.functions.money import AMOUNT, is_match, or_zero
 from tieout.operators.accounts import only_reportable
-from tieout.operators.bank import bank_activity
+from tieout.operators.bank import bank_activity, fee_rule_covers, fold_by_balance
 from tieout.operators.indicator import is_overdue, with_blank_row, with_overdue_ratio
-from tieout.operators.ledger import balance_on, ledger_timeline
+from tieout.operators.ledger import balance_on, ledger_timeline, timeline_of_both_modes
 from tieout.operators.report import (
     last_unreported_match,
     latest_day,
     reconcile_books,
+    reconcile_numbers,
     summarize_numbers,
     with_lag,
 )
@@ -40,7 +42,7 @@ def tolerance_sweep(
     last_matches = F.array(*[latest_day(difference.between(low, high)) for low, high in bands])
 
     summary = summarize_numbers(
-        bank_activity(books.statement_lines, books.manual_balances, rules),
+        fold_by_balance(bank_activity(books.statement_lines, books.manual_balances, rules), rules),
         books.accounts,
         ledger_timeline(books.ledger_entries, books.accounts, rules),
         rules,
@@ -64,18 +66,31 @@ def _amounts(values: Sequence[Decimal | int]) -> list[Column]:
     return [F.lit(value).cast(AMOUNT) for value in sorted(set(values))]
 
 
-def ledger_mode_disagreement(books: Books, rules: Rules) -> DataFrame:
-    """Reported numbers whose last reconciled date differs between the two ledger modes."""
+def _with_other_lag(summary: DataFrame, last_reported_match: str, rules: Rules) -> DataFrame:
+    """The summary's dates and lag if the named column held its last match with a bank balance."""
+    unreported = last_unreported_match(rules.match_low, rules.match_high, rules)
+    return with_lag(summary.withColumn("last_reconciled_date", F.greatest(last_reported_match, unreported)))
 
-    def outcome(mode: str) -> DataFrame:
-        return reconcile_books(books, replace(rules, ledger_mode=mode)).select(
-            "account_number",
-            F.col("last_reconciled_date").alias(f"{mode}_mode_date"),
-            is_overdue(rules.grace_days).alias(f"{mode}_mode_overdue"),
-        )
 
-    both = outcome("current").join(outcome("historical"), "account_number")
-    differing = both.where("current_mode_date IS DISTINCT FROM historical_mode_date")
+def ledger_mode_disagreement(books: Books, rules: Rules) -> DataFrame:
+    """Reported numbers whose last reconciled date differs between the two ledger modes, from one pass."""
+
+    def outcome(mode: str) -> dict[str, Column]:
+        overdue = is_overdue(rules.grace_days)
+        return {f"{mode}_mode_date": F.col("last_reconciled_date"), f"{mode}_mode_overdue": overdue}
+
+    shown = F.when(F.col("day") >= F.col("current_from"), F.col("current_balance"))
+    current_match = latest_day(is_match(or_zero("bank_balance") - or_zero(shown), rules)).alias("current_match")
+    activity = bank_activity(books.statement_lines, books.manual_balances, rules)
+    timeline = timeline_of_both_modes(books.ledger_entries, books.accounts, rules)
+    differing = (
+        reconcile_numbers(activity, books.accounts, timeline, rules, current_match)
+        .withColumns(outcome("historical"))
+        .withColumns({"first_day": F.col("current_from"), "balances": F.array("current_balance")})
+        .transform(_with_other_lag, "current_match", rules)
+        .withColumns(outcome("current"))
+        .where("current_mode_date IS DISTINCT FROM historical_mode_date")
+    )
     return only_reportable(differing, books.accounts, rules).select(
         "account_number",
         "current_mode_date",
@@ -86,13 +101,33 @@ def ledger_mode_disagreement(books: Books, rules: Rules) -> DataFrame:
 
 
 def pending_fee_rule_impact(books: Books, rules: Rules) -> DataFrame:
-    """Reported numbers whose last reconciled date would change if the fee rule covered every account."""
-    columns = ["account_number", "last_reconciled_date", "lag_days"]
-    as_is = reconcile_books(books, rules).select(*columns)
-    extended = reconcile_books(books, replace(rules, fee_accounts=None)).select(*columns)
-    both = as_is.join(extended.toDF("account_number", "new_reconciled_date", "new_lag_days"), "account_number")
-    differing = both.where("last_reconciled_date IS DISTINCT FROM new_reconciled_date")
-    return only_reportable(differing, books.accounts, rules)
+    """Reported numbers whose last reconciled date would change if the fee rule covered every account.
+
+    Each bank row is marked with the variants in which it is a balance, and one aggregation measures both.
+    """
+    activity = bank_activity(books.statement_lines, books.manual_balances, replace(rules, fee_accounts=None))
+    unweighed = F.when(~fee_rule_covers(F.col("day"), rules), F.col("was_balance"))
+    variants = {"as_is": F.coalesce(unweighed, "is_balance"), "extended": F.col("is_balance")}
+    marked = activity.withColumns(variants).withColumn("is_balance", F.expr("as_is OR extended"))
+    matches = is_match(F.col("difference"), rules)
+    summary = summarize_numbers(
+        fold_by_balance(marked, rules, *map(F.col, variants)),
+        books.accounts,
+        ledger_timeline(books.ledger_entries, books.accounts, rules),
+        rules,
+        *[latest_day(F.col(name) & matches).alias(f"{name}_match") for name in variants],
+        *[union_days(F.when(F.col(name), F.col("reported_days")), rules).alias(f"{name}_days") for name in variants],
+    )
+    differing = (
+        _with_other_lag(summary.withColumn("reported_days", F.col("extended_days")), "extended_match", rules)
+        .withColumnsRenamed({"last_reconciled_date": "new_reconciled_date", "lag_days": "new_lag_days"})
+        .withColumn("reported_days", F.col("as_is_days"))
+        .transform(_with_other_lag, "as_is_match", rules)
+        .where("last_reconciled_date IS DISTINCT FROM new_reconciled_date")
+    )
+    return only_reportable(differing, books.accounts, rules).select(
+        "account_number", "last_reconciled_date", "lag_days", "new_reconciled_date", "new_lag_days"
+    )
 
 
 def matches_without_evidence(books: Books, rules: Rules) -> DataFrame:

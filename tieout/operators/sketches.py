@@ -12,12 +12,14 @@ from tieout.functions.windows import so_far
 from tieout.rules import Rules
 from tieout.sources import schemas
 from tieout.sources.books import Books
+from tieout.sources.workspace import materialize
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # An estimated quantile is off by at most one position in this many.
 _QUANTILE_ACCURACY = 2000
 # 2**14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
+_BUCKETS_PER_LABEL = 16
 
 
 def _quantiles(value: Column | str) -> Column:
@@ -102,8 +104,14 @@ def approx_arrival_delays(books: Books) -> DataFrame:
 def frequent_line_types(lines: DataFrame, one_in: int = 5000) -> DataFrame:
     """The labels, in lower case and without padding, that at least one line in ``one_in`` carries.
 
-    Partial aggregation already leaves one row per spelling and task, so these counts are exact.
+    Free text is nearly unique, so counting every label would shuffle the whole column. A first pass counts
+    a fixed number of hash buckets instead. A frequent label can only lie in a frequent bucket, of which
+    there are at most ``one_in``, and a second pass counts the labels of those exactly.
     """
-    spellings = lines.where("line_type IS NOT NULL").groupBy("line_type").count()
-    labels = spellings.groupBy(F.lower(F.rtrim("line_type")).alias("label")).agg(F.sum("count").alias("line_count"))
-    return labels.where(F.col("line_count") * one_in >= spellings.agg(F.sum("count")).scalar())
+    labels = lines.where("line_type IS NOT NULL").select(F.lower(F.rtrim("line_type")).alias("label"))
+    labels = labels.withColumn("bucket", F.pmod(F.xxhash64("label"), _BUCKETS_PER_LABEL * one_in))
+    buckets = materialize(labels.groupBy("bucket").count())
+    total = buckets.agg(or_zero(F.sum("count"))).first()[0]
+    candidates = labels.join(F.broadcast(buckets.where(F.col("count") * one_in >= total)), "bucket", "left_semi")
+    counted = candidates.groupBy("label").agg(F.count("*").alias("line_count"))
+    return counted.where(F.col("line_count") * one_in >= total)

@@ -56,9 +56,9 @@ def cash_position(entries: DataFrame, accounts: DataFrame, rules: Rules) -> Data
     classes = accounts.select("account_id", is_investment(rules).alias("is_investment"))
     moved = (
         posted_by(entries, rules.as_of)
-        .join(classes, "account_id")
-        .groupBy(F.greatest(posting_day(), F.lit(eve)).alias("day"), "is_investment")
+        .groupBy("account_id", F.greatest(posting_day(), F.lit(eve)).alias("day"))
         .agg(*credits_and_debits(rules))
+        .join(classes, "account_id")
     )
     calendar = (
         entries.sparkSession.tvf.explode(F.sequence(F.lit(eve), F.lit(rules.as_of)))
