@@ -9,9 +9,11 @@ import pytest
 from tests.support import worked_example
 from tests.support.compare import bag
 from tests.support.rows import jan, write_tables
-from tieout import Rules, VersionedTable
+from tieout import Books, Rules, VersionedTable
 from tieout.cli import main
 from tieout.config import JobConfig
+from tieout.operators.differences import daily_differences
+from tieout.operators.report import account_report
 from tieout.sources.schemas import DAILY_BALANCES, RUN_LOG
 from tieout.streaming.balances import LATEST_BANK_BALANCE
 
@@ -43,6 +45,25 @@ def test_run_applies_the_configured_rules_and_can_be_repeated_from_an_extract(sp
     assert targets.report.read().count() == 14
 
 
+def test_after_two_runs_an_ordinary_reader_sees_only_current_rows_and_declared_columns(spark, config_file, tmp_path):
+    for day in ("2026-01-08", "2026-01-10", "2026-01-10"):
+        main(["extract", "--config", config_file])
+        main(["dashboard", "--config", config_file, "--as-of", day])
+        assert spark.table("tieout.account_report").count() == 14
+    config = JobConfig.load(config_file)
+    sources, rules = Books.from_sources(spark, config.sources), config.rules(jan(10))
+    expected = {
+        "landed_ledger_entries": sources.ledger_entries,
+        "account_report": account_report(sources, rules),
+        "daily_differences": daily_differences(sources, rules),
+    }
+    for name, rows in expected.items():
+        published = spark.newSession().table(f"tieout.{name}")
+        assert published.dtypes == spark.read.parquet(*published.inputFiles()).dtypes == rows.dtypes
+        assert bag(published) == bag(spark.table(f"tieout.{name}")) == bag(rows)
+    assert bag(spark.table("tieout.indicator_history").select("reference_date")) == bag([(jan(8),), (jan(10),)])
+
+
 def test_merge_and_live_keep_their_tables_in_the_warehouse(spark, config_file, tmp_path):
     main(["merge", f"{tmp_path}/sources/ledger_entries.parquet", "--batch", "first", "--config", config_file])
     main(["live", "latest_bank_balance", "--config", config_file])

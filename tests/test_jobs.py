@@ -12,11 +12,15 @@ from tests.support import worked_example
 from tests.support.compare import bag
 from tests.support.rows import RULES, books, entry, frame, jan, write_tables
 from tieout import Books, ExternalTable, VersionedTable
+from tieout.operators.differences import daily_differences
+from tieout.operators.report import account_report
 from tieout.operators.run_log import FAILURE, SUCCESS
 from tieout.plans import intake
 from tieout.plans.backfill import backfill_history
 from tieout.plans.balance_merge import merge_entries
 from tieout.plans.daily_run import Targets, run_reconciliation
+from tieout.plans.ledger_close import LEDGER_ARCHIVE, ArchiveMismatchError, ClosableLedger
+from tieout.queries.defaults import DEFAULT_RULES
 from tieout.queries.ledger import running_balance
 from tieout.sources import schemas
 from tieout.sources.books import folder_sources
@@ -126,10 +130,77 @@ def test_merged_batches_equal_the_whole_ledger_wherever_they_are_cut(spark, awkw
     assert bag(balances.read()) == bag(running_balance(spark, awkward_dir))
 
 
-def test_back_dated_entry_rewrites_only_its_own_day_and_later_ones(spark, tmp_path):
-    accounts = books(spark, accounts=[(1, "1", "Main"), (2, "2", "Other")]).accounts
-    balances = VersionedTable.inside(spark, str(tmp_path), schemas.DAILY_BALANCES)
-    batches = {"history": [entry(1, 2, 1, 10), entry(1, 8, 1, 5), entry(2, 9, 1, 7)], "late": [entry(1, 4, -1, 3)]}
+def test_back_dated_entry_revises_later_balances_and_leaves_other_buckets_alone(spark, tmp_path):
+    accounts = books(spark, accounts=[(1, "1", "Main"), (3, "3", "Other")]).accounts
+    balances, folders = VersionedTable.inside(spark, str(tmp_path), schemas.DAILY_BALANCES), []
+    batches = {"history": [entry(1, 2, 1, 10), entry(1, 8, 1, 5), entry(3, 9, 1, 7)], "late": [entry(1, 4, -1, 3)]}
     for name, entries in batches.items():
         merge_entries(balances, frame(spark, schemas.LEDGER_ENTRIES, entries), accounts, RULES, name)
-    assert bag(balances.read_batch("late")) == bag([(1, "1", jan(4), Decimal(-3), 7), (1, "1", jan(8), 5, 12)])
+        folders.append(set(balances.folders().values()))
+    (rewritten,) = folders[1] - folders[0]
+    assert len(folders[0] & folders[1]) == 1
+    assert bag(spark.read.parquet(rewritten)) == bag(
+        [(1, "1", jan(2), 10, 10), (1, "1", jan(4), Decimal(-3), 7), (1, "1", jan(8), 5, 12)]
+    )
+
+
+@pytest.mark.parametrize("outside", [False, True], ids=["own history", "outside history"])
+def test_restart_after_a_failed_log_write_leaves_one_indicator_row(spark, sources, targets, tmp_path, outside):
+    if outside:
+        targets = replace(targets, history=ExternalTable(str(tmp_path / "outside")))
+
+    def run_times() -> list[datetime]:
+        stored = spark.read.parquet(targets.history.path) if outside else targets.history.read()
+        return sorted(row.executed_at for row in stored.collect())
+
+    unlogged = replace(targets, run_log=ExternalTable(format="no_such_connector"))
+    with pytest.raises(Exception, match="no_such_connector"):
+        run(spark, sources, unlogged, RULES, clock=lambda: EVENING)
+    run(spark, sources, targets, RULES, clock=lambda: LATER)
+    assert run_times() == [EVENING if outside else LATER]
+    run(spark, sources, targets, RULES, clock=lambda: LATER.replace(minute=50))
+    assert len(run_times()) == 2
+
+
+def test_backfill_adds_only_the_missing_days_to_an_outside_history(spark, sources, tmp_path):
+    history = ExternalTable(str(tmp_path / "outside"))
+    history.append(frame(spark, schemas.INDICATOR_HISTORY, [(jan(9), 1, 2, 0.5, EVENING)]))
+    backfill_history(Books.from_sources(spark, sources), history, replace(RULES, cutoff=jan(8)), LATER)
+    stored = spark.read.parquet(history.path).select("reference_date", "executed_at")
+    assert bag(stored) == bag([(jan(8), LATER), (jan(9), EVENING), (jan(10), LATER)])
+
+
+def test_closed_ledger_gives_the_same_results_and_loses_nothing_to_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    source, rules, load = Books.from_folder(spark, awkward_dir), DEFAULT_RULES, VersionedTable.replace
+    ledger = ClosableLedger(spark, str(tmp_path))
+    ledger.add(source.ledger_entries, "all")
+    ledger.close(rules.active_since, rules)
+
+    def stop_after_the_archive(table, *args, **options):
+        load(table, *args, **options)
+        raise RuntimeError("power cut")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="power cut"):
+        patch.setattr(VersionedTable, "replace", stop_after_the_archive)
+        ledger.close(rules.as_of, rules)
+    for _ in range(2):
+        ledger = ClosableLedger(spark, str(tmp_path))
+        ledger.add(source.ledger_entries, "all")
+        ledger.close(rules.cutoff, rules)
+
+    staying = ledger.live().where("archived_entries = 0").drop("archived_entries")
+    assert bag(ledger.archived()) and bag(staying) + bag(ledger.archived()) == bag(source.ledger_entries)
+    closed = Books(lambda schema: ledger.live() if schema == schemas.LEDGER_ENTRIES else source.table(schema))
+    for result in (account_report, daily_differences):
+        assert bag(result(closed, rules)) == bag(result(source, rules))
+
+
+def test_close_fails_on_a_damaged_archive_and_leaves_the_ledger_alone(spark, tmp_path):
+    ledger = ClosableLedger(spark, str(tmp_path))
+    ledger.add(frame(spark, schemas.LEDGER_ENTRIES, [entry(1, 2, 1, 10), entry(1, 6, -1, 3)]), "all")
+    ledger.close(jan(5), RULES)
+    before, archive = bag(ledger.live()), VersionedTable.inside(spark, str(tmp_path), LEDGER_ARCHIVE)
+    archive.append(archive.read())
+    with pytest.raises(ArchiveMismatchError, match="account 1 "):
+        ledger.close(jan(9), RULES)
+    assert bag(ledger.live()) == before

@@ -5,6 +5,7 @@ from dataclasses import replace
 from datetime import date, timedelta
 from decimal import Decimal
 
+import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
@@ -122,8 +123,9 @@ def test_report_over_a_period_of_many_years(spark):
     assert bag(report.drop("never_reconciled", "lag_label")) == bag(model_report(tables, rules))
 
 
+@pytest.mark.parametrize("mode", ["current", "historical"])
 @examples(3)
-@given(seed=st.integers(2, 1000), rules=varied_rules, mode=st.sampled_from(["current", "historical"]))
+@given(seed=st.integers(2, 1000), rules=varied_rules)
 def test_backfill_equals_one_run_per_day_on_the_rows_known_by_then(spark, seed, rules, mode):
     tables, rules = awkward_tables(seed), replace(rules, cutoff=date(2026, 2, 27), ledger_mode=mode)
     expected = []

@@ -2,17 +2,19 @@
 
 import random
 import re
+from datetime import datetime, timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support.compare import bag
-from tests.support.rows import frame
-from tieout import Books
+from tests.support.compare import bag, metric_total
+from tests.support.rows import balance, books, entry, frame
+from tieout import Books, Rules
 from tieout.operators.differences import daily_differences, top_differences_per_day
 from tieout.operators.graph import connected_components
+from tieout.operators.point_in_time import indicator_by_day
 from tieout.operators.report import account_report
 from tieout.operators.skew import TASK_ROWS_SETTING, join_summary, running
 from tieout.queries import ledger, report
@@ -56,6 +58,30 @@ def test_calendars_and_grids_need_no_cross_join_and_no_second_ledger_scan(spark,
     assert not re.search("Cartesian|NestedLoop|Broadcast|FullOuter", plan)
 
 
+@pytest.mark.parametrize("query", [report.ledger_mode_disagreement, report.pending_fee_rule_impact])
+def test_both_variants_of_a_rule_come_from_one_pass(spark, sample_dir, nothing_is_small, query):
+    plan = final_plan(query(spark, sample_dir))
+    assert len(scans(plan, "ledger_entries")) == 1
+    assert len(scans(plan, "statement_lines")) <= 2
+
+
+def test_backfill_of_stopped_feeds_grows_in_step_with_the_period(spark):
+    start = datetime(2025, 12, 1)
+    tables = books(
+        spark,
+        accounts=[(1, "1", "Emptied"), (2, "2", "Dormant")],
+        ledger_entries=[entry(1, start, 1, 0), entry(2, start, 1, 50)],
+        statement_lines=[balance(1, start, 0), balance(2, start, 50)],
+    )
+
+    def rows_generated(days: int) -> int:
+        history = indicator_by_day(tables, Rules(as_of=start.date() + timedelta(days=days - 1)))
+        assert {row[1:3] for row in history.collect()} == {(0, 2)}
+        return metric_total(history, "numOutputRows", "Generate")
+
+    assert 0 < rows_generated(204) <= 2.1 * rows_generated(102)
+
+
 def test_daily_top_list_is_cut_before_its_shuffle(spark, sample_dir, nothing_is_small):
     plan = final_plan(top_differences_per_day(daily_differences(Books.from_folder(spark, sample_dir), DEFAULT_RULES)))
     assert re.search("WindowGroupLimit .*Partial", plan)

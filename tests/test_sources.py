@@ -1,8 +1,8 @@
 """External tables, versioned tables and the shared scratch space."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,11 +10,20 @@ from pyspark.sql import functions as F
 
 from tests.support.awkward import awkward_tables
 from tests.support.compare import bag
-from tests.support.rows import frame
-from tieout import ExternalTable, VersionedTable
+from tests.support.rows import entry, frame
+from tieout import Books, ExternalTable, VersionedTable
 from tieout.sources import workspace
 from tieout.sources.external import SchemaError
-from tieout.sources.schemas import BIGINT, LEDGER_ENTRIES, STATEMENT_LINES, TEXT, TableSchema, columns
+from tieout.sources.schemas import (
+    BIGINT,
+    BUCKETS_SETTING,
+    LEDGER_ENTRIES,
+    STATEMENT_LINES,
+    TEXT,
+    TableSchema,
+    by_bucket,
+    columns,
+)
 
 NOTES = TableSchema("notes", columns(key=BIGINT, text=TEXT), keys=("key",))
 
@@ -54,6 +63,44 @@ def test_every_missing_or_unusable_column_is_named(spark):
     )
 
 
+@pytest.fixture
+def ledger(spark):
+    return frame(spark, LEDGER_ENTRIES, [entry(1, 5, 1, None, recorded=6), entry(1, 5, 1, "1.50", recorded=6)])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv", "json"])
+def test_missing_column_is_named_on_every_read_path(spark, tmp_path, ledger, file_format):
+    table = ExternalTable(str(tmp_path / "ledger_entries.parquet"), file_format)
+    table.append(ledger.withColumnRenamed("amount", "value"))
+    for read in (table.read, table.read_stream):
+        with pytest.raises(SchemaError, match="^ledger_entries: column amount is missing$"):
+            read(spark, LEDGER_ENTRIES)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_unusable_text_is_named_instead_of_read_as_null(spark, tmp_path, ledger, file_format):
+    table = ExternalTable(str(tmp_path / "ledger"), file_format)
+    table.append(ledger.withColumn("amount", F.lit("1,50")))
+    with pytest.raises(Exception, match="ledger_entries: column amount holds 1,50"):
+        table.read(spark, LEDGER_ENTRIES).collect()
+    stream = table.read_stream(spark, LEDGER_ENTRIES).writeStream.format("noop").trigger(availableNow=True)
+    with pytest.raises(Exception, match="ledger_entries: column amount holds 1,50"):
+        stream.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+
+
+def test_folder_of_tables_is_checked_too(spark, tmp_path, ledger):
+    faulty = ledger.drop("amount").withColumn("direction", F.lit("in"))
+    faulty.write.parquet(str(tmp_path / "ledger_entries.parquet"))
+    with pytest.raises(SchemaError, match="column direction is string, not int; column amount is missing"):
+        Books.from_folder(spark, str(tmp_path)).table(LEDGER_ENTRIES)
+
+
+def test_database_ledger_without_partitioning_is_refused_before_connecting(spark):
+    table = ExternalTable(format="jdbc", options={"url": "jdbc:none", "dbtable": "t", "numpartitions": "9"})
+    with pytest.raises(ValueError, match="without partitionColumn, lowerBound, upperBound$"):
+        table.read(spark, LEDGER_ENTRIES)
+
+
 def test_options_stay_out_of_the_printed_form():
     # A made-up password.
     assert "hunter2" not in repr(ExternalTable(format="jdbc", options={"password": "hunter2"}))
@@ -77,21 +124,18 @@ class TestVersionedTable:
         table.append(notes((1, "g"), (2, "h")))
         assert bag(table.read()) == bag([(1, "e"), (1, "g"), (2, "c"), (2, "h"), (None, "f")])
 
-    def test_deleted_key_stays_if_the_same_load_writes_it(self, table, notes):
-        table.upsert(notes((1, "a"), (2, "b"), (3, "c")))
-        table.upsert(notes((2, "new")), delete=notes((1, None), (2, None)))
-        assert bag(table.read()) == bag([(2, "new"), (3, "c")])
-
-    def test_batch_is_loaded_once_even_by_another_process(self, spark, table, notes):
-        table.append(notes((1, "a")), batch="in/2026-01-05 12:00.parquet")
-        VersionedTable(spark, table.path, NOTES).append(notes((1, "a")), batch="in/2026-01-05 12:00.parquet")
-        assert table.read().count() == 1
+    def test_batch_is_loaded_once_even_by_another_process_and_after_others(self, spark, table, notes):
+        for index in range(3):
+            table.upsert(notes((1, f"v{index}")), batch=f"in/2026-01-05 12:0{index}.parquet")
+        for index in (0, 2):
+            VersionedTable(spark, table.path, NOTES).replace(notes(), batch=f"in/2026-01-05 12:0{index}.parquet")
+        assert bag(table.read()) == bag([(1, "v2")])
 
     def test_stopped_load_is_invisible_and_can_be_repeated(self, table, notes):
         with pytest.raises(Exception, match="stopped"):
-            table.append(notes((1, "a")).withColumn("text", F.raise_error("stopped").cast("string")), batch="first")
+            table.replace(notes((1, "a")).withColumn("text", F.raise_error("stopped").cast("string")), batch="first")
         assert not table.holds("first")
-        table.append(notes((1, "a")), batch="first")
+        table.replace(notes((1, "a")), batch="first")
         assert bag(table.read()) == bag([(1, "a")])
 
     def test_replacement_leaves_earlier_readers_undisturbed(self, table, notes):
@@ -100,14 +144,15 @@ class TestVersionedTable:
         table.replace(notes((2, "new")))
         assert (bag(earlier), bag(table.read())) == (bag([(1, "old")]), bag([(2, "new")]))
 
-    def test_loads_are_folded_together_and_their_batches_remembered(self, spark, table, notes, monkeypatch):
-        monkeypatch.setattr("tieout.sources.versioned._PAGE_SIZE", 2)
-        table.compact_after = 2
-        for index in range(4):
-            table.upsert(notes((index % 3, f"v{index}")), batch=f"batch {index}")
-        assert bag(table.read()) == bag([(0, "v3"), (1, "v1"), (2, "v2")])
-        assert VersionedTable(spark, table.path, NOTES).holds("batch 0")
-        assert [Path(folder).is_dir() for folder in table.superseded_folders()] == [True] * 3
+    def test_table_keeps_the_buckets_that_it_was_created_with(self, spark, settings, tmp_path, notes):
+        schema = replace(NOTES, partition=by_bucket("key"))
+        VersionedTable(spark, str(tmp_path), schema).replace(notes(*[(key, "old") for key in range(40)]))
+        settings({BUCKETS_SETTING: 3})
+        table = VersionedTable(spark, str(tmp_path), schema)
+        before = table.folders()
+        table.upsert(notes((7, "new")))
+        assert len(table.folders().items() - before.items()) == 1 < len(before)
+        assert bag(table.read()) == bag([(key, "new" if key == 7 else "old") for key in range(40)])
 
 
 def test_scratch_space_lies_in_the_configured_folder_and_a_scope_clears_only_its_own(spark, settings, tmp_path):

@@ -6,7 +6,6 @@ from importlib import import_module
 import pytest
 
 from tests.support.compare import assert_same_as_sql
-from tieout import VersionedTable
 from tieout.operators.skew import TASK_ROWS_SETTING
 from tieout.queries import estimates
 from tieout.queries.catalog import all_queries
@@ -23,6 +22,8 @@ CASES = {
         "account_report",
         "historical_account_report",
         "pending_fee_rule_impact",
+        "ledger_mode_disagreement",
+        "dashboard_publish",
         "indicator_backfill",
         "difference_causes",
         "offsetting_differences",
@@ -42,6 +43,8 @@ CASES = {
         "cash_position",
         "source_extract",
         "source_validation",
+        "dashboard_publish",
+        "ledger_archive",
         "linked_account_groups",
         "stream_account_report",
     ],
@@ -85,11 +88,3 @@ def test_query_equals_its_sql(outcomes, tables, name):
 def test_result_is_the_same_when_groups_are_too_large_for_one_task(spark, settings, awkward_dir, name, task_rows):
     settings({TASK_ROWS_SETTING: task_rows})
     check(spark, name, awkward_dir)
-
-
-@pytest.mark.parametrize(
-    "name", ["stream_statement_ingest", "stream_account_report", "stream_uncleared_entries", "stream_job_outages"]
-)
-def test_live_table_is_the_same_when_every_batch_is_followed_by_compaction(spark, monkeypatch, awkward_dir, name):
-    monkeypatch.setattr(VersionedTable, "compact_after", 1)
-    check(spark, name, awkward_dir)

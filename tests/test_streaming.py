@@ -3,6 +3,7 @@
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,9 +12,11 @@ from pyspark.sql import SparkSession
 from tests.support.compare import bag
 from tests.support.rows import RULES, at, attempt, balance, books, entry, fee, jan, line, manual, movement, write_tables
 from tieout import Rules, VersionedTable
+from tieout.operators.report import account_report
 from tieout.sources.books import folder_sources
 from tieout.streaming.catalog import LIVE_JOBS, open_live_table
 from tieout.streaming.live import LiveTable
+from tieout.streaming.report import LAST_MOVEMENTS
 
 ACCOUNTS = [(1, "1", "Main"), (2, "1", "APL Sub"), (3, "3", "Other"), (178, "178", "Fees")]
 
@@ -31,6 +34,9 @@ class Deployment:
 
     def deliver(self, **tables: list[tuple]) -> list[tuple]:
         write_tables(self.folder / "inbox", **tables)
+        return self.resume()
+
+    def resume(self) -> list[tuple]:
         live = self.open()
         live.catch_up()
         return sorted(map(tuple, live.table.read().collect()), key=str)
@@ -47,7 +53,6 @@ def test_report_follows_new_entries_late_fees_and_the_calendar(spark, tmp_path):
     assert lags(ledger_entries=first_entries, statement_lines=first_lines) == {"1": 0, "3": None, "178": None}
     revised = lags(ledger_entries=[entry(2, 3, 1, 50)], statement_lines=[fee(178, 9, -5)])
     assert revised == {"1": None, "3": None, "178": 0}
-    assert bag(job.open().table.read_batch("stream-1").select("account_number")) == bag([("1",), ("178",)])
 
 
 def test_entry_on_one_account_can_move_the_calendar_for_another(spark, tmp_path):
@@ -105,23 +110,89 @@ def test_late_success_splits_an_outage_and_a_late_failure_moves_its_start(spark,
     ],
 )
 def test_failed_batch_counts_once_after_the_restart(spark, tmp_path, monkeypatch, name, expected, load_finishes):
-    job, upsert = Deployment(spark, tmp_path, name), VersionedTable.upsert
+    job, load = Deployment(spark, tmp_path, name), VersionedTable.replace
 
     def delivery() -> dict[str, list[tuple]]:
         lines = [balance(1, 9, 20, loaded=10), line(None, None, None, None)]
         return {"ledger_entries": [entry(1, 5, 1, 10, recorded=6)], "statement_lines": lines}
 
-    def failing_upsert(*args, **options):
-        if load_finishes:
-            upsert(*args, **options)
-        raise RuntimeError("power cut")
+    def failing_load(table, *args, **options):
+        if load_finishes or table.schema.name != name:
+            load(table, *args, **options)
+        if table.schema.name == name:
+            raise RuntimeError("power cut")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-        patch.setattr(VersionedTable, "upsert", failing_upsert)
+        patch.setattr(VersionedTable, "replace", failing_load)
         job.deliver(**delivery())
     assert job.deliver(**delivery()) == expected
 
 
+def test_entries_that_arrive_on_time_are_listed_once_the_date_has_moved(spark, tmp_path):
+    def listed(day: int, **tables) -> list[int]:
+        job = Deployment(spark, tmp_path, "uncleared_entries", replace(RULES, as_of=jan(day)))
+        return [row[0] for row in (job.deliver(**tables) if tables else job.resume())]
+
+    waiting, confirmed, scheduled = entry(1, 5, 1, 10), entry(1, 5, 1, 20), entry(1, 9, 1, 30)
+    assert listed(5, ledger_entries=[waiting, confirmed, scheduled], statement_lines=[movement(1, 7, 20)]) == []
+    assert listed(10) == [waiting[0]]
+    assert listed(12, statement_lines=[movement(1, 6, 10)]) == [scheduled[0]]
+    assert listed(11) == []
+
+
+@pytest.mark.parametrize("mode", ["current", "historical"])
+def test_report_equals_a_fresh_run_as_the_date_moves_over_one_checkpoint(spark, tmp_path, mode):
+    tables = {
+        "ledger_entries": [entry(1, 2, 1, 100), entry(3, 8, 1, 40), entry(178, 2, 1, 0)],
+        "statement_lines": [balance(1, 5, 100), balance(1, 9, 100), balance(3, 6, 7), balance(178, 3, 9)],
+        "manual_balances": [manual(3, 9, 40)],
+    }
+    for day in (5, 10):
+        rules = replace(RULES, as_of=jan(day), ledger_mode=mode)
+        job = Deployment(spark, tmp_path, "account_report", rules)
+        found = job.deliver(**tables) if day == 5 else job.resume()
+        assert bag(found) == bag(account_report(books(spark, accounts=ACCOUNTS, **tables), rules))
+        assert found[0][3] == (4 if day == 5 else 0)
+
+
+def test_any_other_change_of_rules_is_refused(spark, tmp_path):
+    Deployment(spark, tmp_path, "latest_bank_balance").deliver()
+    changed = replace(RULES, as_of=jan(20), fee_accounts=None, balance_label="Balance")
+    with pytest.raises(ValueError, match="another balance_label, fee_accounts;"):
+        Deployment(spark, tmp_path, "latest_bank_balance", changed).resume()
+
+
+@pytest.mark.parametrize(
+    "name", ["statement_lines", "daily_net_movement", "account_report", "uncleared_entries", "job_outages"]
+)
+def test_batch_neither_reads_nor_rewrites_the_partitions_of_other_rows(spark, tmp_path, monkeypatch, name):
+    def delivery(account_id: int, day: int, job_name: str) -> dict[str, list[tuple]]:
+        return {
+            "ledger_entries": [entry(account_id, day, 1, 10)],
+            "statement_lines": [movement(account_id, day, 5)],
+            "run_log": [attempt(job_name, day, False)],
+        }
+
+    job = Deployment(spark, tmp_path, name, replace(RULES, as_of=jan(31)))
+    job.deliver(**delivery(1, 2, "sync"))
+    earlier = {file.as_uri() for file in tmp_path.glob("*/load-*/*/*.parquet")}
+    result_before, read, opened = set(job.open().table.read().inputFiles()), VersionedTable.read, set()
+
+    def recording_read(table, *args):
+        rows = read(table, *args)
+        # The start of the shared calendar depends on every number, so one date of each is read.
+        opened.update(rows.inputFiles() if table.schema != LAST_MOVEMENTS else [])
+        return rows
+
+    write_tables(tmp_path / "inbox", **delivery(3, 25, "export"))
+    with monkeypatch.context() as patch:
+        patch.setattr(VersionedTable, "read", recording_read)
+        job.open().catch_up()
+    assert result_before and set(map(unquote, result_before)) <= set(map(unquote, earlier))
+    assert not set(map(unquote, earlier)) & set(map(unquote, opened))
+    assert result_before < set(job.open().table.read().inputFiles())
+
+
 def test_running_query_picks_up_new_files(spark, tmp_path):
     write_tables(tmp_path / "inbox", ledger_entries=[entry(1, 5, 1, 10)])
     live = Deployment(spark, tmp_path, "daily_net_movement").open()

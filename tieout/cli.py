@@ -14,7 +14,7 @@ from tieout.plans.backfill import backfill_history
 from tieout.plans.balance_merge import merge_entries
 from tieout.plans.daily_run import run_reconciliation
 from tieout.plans.intake import extract_sources, landed_books, validate_sources
-from tieout.plans.publish import publish
+from tieout.plans.publish import publish, publish_dashboard
 from tieout.queries.catalog import all_queries
 from tieout.rules import Rules
 from tieout.session import build_session
@@ -62,22 +62,29 @@ def _run(args: argparse.Namespace) -> None:
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    """rebuild the warehouse folder's indicator history from what was known on each day"""
+    """rebuild the indicator history from what was known on each day"""
     spark, books, rules = _deployment(args)
-    history = VersionedTable.inside(spark, args.config.warehouse, INDICATOR_HISTORY)
-    backfill_history(books, history, rules, datetime.now())
+    backfill_history(books, args.config.targets(spark).history, rules, datetime.now())
 
 
 def _differences(args: argparse.Namespace) -> None:
     """publish the daily differences behind the indicator, for dashboards"""
     spark, books, rules = _deployment(args)
-    publish(daily_differences(books, rules), VersionedTable.inside(spark, args.config.warehouse, DAILY_DIFFERENCES))
+    table = VersionedTable.inside(spark, args.config.warehouse, DAILY_DIFFERENCES, args.config.database)
+    publish(daily_differences(books, rules), table)
+
+
+def _dashboard(args: argparse.Namespace) -> None:
+    """publish the account report, the daily differences and that day's indicator together"""
+    spark, books, rules = _deployment(args)
+    publish_dashboard(spark, books, args.config.warehouse, args.config.database, rules, datetime.now())
 
 
 def _extract(args: argparse.Namespace) -> None:
     """land a copy of the source tables and show its control totals"""
     spark = _session(args)
-    extract_sources(spark, Books.from_sources(spark, args.config.sources), args.config.landing).show(truncate=False)
+    books = Books.from_sources(spark, args.config.sources)
+    extract_sources(spark, books, args.config.landing, args.config.database).show(truncate=False)
 
 
 def _validate(args: argparse.Namespace) -> None:
@@ -155,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, *job, _option("--replace-day", action="store_true", help="replace that day's indicator rows"))
     add("backfill", _backfill, *job)
     add("differences", _differences, *job)
+    add("dashboard", _dashboard, *job)
     add("extract", _extract, config)
     add("validate", _validate, *job)
     add(

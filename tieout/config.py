@@ -27,6 +27,7 @@ class JobConfig:
     Attributes:
         sources: Where each source table is, by name.
         warehouse: The folder that holds every table the jobs maintain themselves.
+        database: The catalog database in which other readers find the published tables.
         rule_settings: The ``Rules`` fields that differ from their defaults.
         target_settings: The ``Targets`` fields that differ from their defaults.
         spark_settings: Session settings that add to or override the recommended ones.
@@ -34,6 +35,7 @@ class JobConfig:
 
     sources: dict[str, ExternalTable]
     warehouse: str
+    database: str
     rule_settings: dict[str, Any]
     target_settings: dict[str, Any]
     spark_settings: dict[str, Any]
@@ -46,7 +48,7 @@ class JobConfig:
         sources, targets = settings.get("sources", {}), settings.get("targets", {})
         _allow_only(settings, "the file", "sources", "targets", "rules", "spark")
         _allow_only(sources, "[sources]", "folder", *[schema.name for schema in SOURCE_SCHEMAS])
-        _allow_only(targets, "[targets]", "folder", "job_name", "contact", *_EXTERNAL_TARGETS)
+        _allow_only(targets, "[targets]", "folder", "database", "job_name", "contact", *_EXTERNAL_TARGETS)
         if "folder" not in targets:
             raise ValueError("[targets] needs a folder")
 
@@ -54,6 +56,7 @@ class JobConfig:
         return cls(
             sources=in_folder | {name: _external_table(table) for name, table in sources.items()},
             warehouse=targets.pop("folder"),
+            database=targets.pop("database", "tieout"),
             rule_settings=_rule_settings(settings.get("rules", {})),
             target_settings={k: _external_table(v) if k in _EXTERNAL_TARGETS else v for k, v in targets.items()},
             spark_settings=settings.get("spark", {}),
@@ -70,8 +73,9 @@ class JobConfig:
 
     def targets(self, spark: SparkSession) -> Targets:
         """The daily job's targets. Those not configured otherwise are tables in the warehouse folder."""
-        report = VersionedTable.inside(spark, self.warehouse, ACCOUNT_REPORT)
-        return replace(Targets.inside(spark, self.warehouse), report=report, **self.target_settings)
+        report = VersionedTable.inside(spark, self.warehouse, ACCOUNT_REPORT, self.database)
+        in_warehouse = Targets.inside(spark, self.warehouse, database=self.database)
+        return replace(in_warehouse, report=report, **self.target_settings)
 
 
 def _allow_only(section: dict[str, Any], where: str, *known: str) -> None:

@@ -2,17 +2,19 @@
 
 Running the job once per day would read the tables once per day. Instead each fact is tagged with the
 day it became known, and all reference dates are evaluated together. An account is up to date exactly
-when it has a match no more than the grace days before its last statement, so each evaluation has to
-look only at the few days since then.
+when it has a match no more than the grace days before its last statement. A match does so for an unbroken
+run of reference dates, which is carried as a set of days and never listed date by date.
 """
 
-from collections.abc import Callable
+import json
+from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import day_range, posting_day
-from tieout.functions.day_sets import collect_days, contains_day
+from tieout.functions.day_sets import any_day, collect_days, contains_day, days_except, days_from_to, union_days
 from tieout.functions.money import is_match, or_zero, signed_amount
 from tieout.functions.windows import holds_through, so_far
 from tieout.operators.accounts import attach_account, attach_number, only_reportable
@@ -21,10 +23,18 @@ from tieout.operators.comparison import difference
 from tieout.operators.indicator import with_blank_row, with_overdue_ratio
 from tieout.rules import Rules
 from tieout.sources.books import Books
+from tieout.sources.schemas import ARRIVAL_COLUMNS, TableSchema
 from tieout.sources.workspace import materialize, materialize_all
 
-# Adds `ledger_balance` to rows that have a number, a `day` and a `reference_date`.
-LedgerLookup = Callable[[DataFrame], DataFrame]
+
+def known_on(books: Books, day: date) -> Books:
+    """The books with only the rows that had arrived by the end of a day. Rows without an arrival time always had."""
+
+    def open_table(schema: TableSchema) -> DataFrame:
+        rows, arrived_at = books.table(schema), ARRIVAL_COLUMNS.get(schema.name)
+        return rows.where(F.isnull(arrived_at) | (F.col(arrived_at).cast("date") <= day)) if arrived_at else rows
+
+    return Books(open_table)
 
 
 def indicator_by_day(books: Books, rules: Rules) -> DataFrame:
@@ -67,22 +77,17 @@ def _was_overdue(day: Column, rules: Rules) -> Column:
 def _past_standing(books: Books, rules: Rules) -> DataFrame:
     """Per number: the day it was ``reported_from``, and the set of days on which it was ``up_to_date``."""
     spans, bank = materialize_all(_knowledge_spans(books, rules), _bank_versions(books, rules))
-    is_historical = rules.ledger_mode == "historical"
-    with_ledger = _historical_ledger(books, rules) if is_historical else _current_ledger(spans, rules)
-
     oldest_useful = F.greatest(F.date_sub("last_statement", rules.grace_days), F.lit(rules.cutoff))
     dated = spans.where("last_statement IS NOT NULL").withColumn("oldest_useful", oldest_useful)
-    with_bank = with_ledger(_useful_bank_balances(dated, bank)).where(is_match(difference(), rules))
-    near_zero = with_ledger(_useful_days(dated)).where(is_match(-F.col("ledger_balance"), rules))
-    without_bank = _join_in_force(near_zero, bank, "left_anti")
-
-    keys = ["account_number", "reference_date"]
+    if rules.ledger_mode == "historical":
+        matches = _while_useful(dated, _historical_matches(books, bank, rules), rules)
+    else:
+        matches = _current_matches(dated, bank, _calendar_starts(spans, rules), rules)
     numbers = (
-        with_bank.select(*keys)
-        .union(without_bank.select(*keys))
+        matches.select("account_number", "runs")
         .unionByName(spans.where("has_statement"), allowMissingColumns=True)
         .groupBy("account_number")
-        .agg(F.min("first_run").alias("reported_from"), collect_days("reference_date", rules).alias("up_to_date"))
+        .agg(F.min("first_run").alias("reported_from"), union_days("runs", rules).alias("up_to_date"))
     )
     return only_reportable(numbers, books.accounts, rules)
 
@@ -107,11 +112,8 @@ def _knowledge_spans(books: Books, rules: Rules) -> DataFrame:
         .where("first_dated IS NOT NULL")
         .withColumn("day", F.greatest("day", "first_dated"))
     )
-    stated = books.statement_lines.select(
-        "account_id",
-        _known_on("loaded_at", rules).alias("day"),
-        posting_day().alias("last_statement"),
-        F.lit(True).alias("has_statement"),
+    stated = books.statement_lines.groupBy("account_id", _known_on("loaded_at", rules).alias("day")).agg(
+        F.max(posting_day()).alias("last_statement"), F.lit(True).alias("has_statement")
     )
     news = booked.unionByName(stated, allowMissingColumns=True).where(F.col("day") <= rules.as_of)
 
@@ -163,69 +165,101 @@ def _bank_versions(books: Books, rules: Rules) -> DataFrame:
     )
 
 
-def _useful_days(spans: DataFrame) -> DataFrame:
-    """Each span once per ``reference_date`` and ``day`` on which a match would keep the number up to date."""
-    days = day_range(F.col("oldest_useful"), F.col("reference_date"))
-    return spans.withColumn("reference_date", _each_run()).withColumn("day", F.explode(days))
-
-
-def _useful_bank_balances(spans: DataFrame, bank: DataFrame) -> DataFrame:
-    """:func:`_useful_days` joined to the bank balances in force, but multiplied only after the shuffle."""
+def _while_useful(spans: DataFrame, versions: DataFrame, rules: Rules) -> DataFrame:
+    """Each span with each version of a day recent enough to count, and the set of ``runs`` on which both stand."""
 
     def week(day: str) -> Column:
         return F.floor(F.unix_date(day) / 7)
 
     weeks = F.when(F.col("oldest_useful") <= F.col("last_run"), F.sequence(week("oldest_useful"), week("last_run")))
-    runs = day_range(F.greatest("first_run", "day", "known_from"), F.least("last_run", F.date_sub("known_until", 1)))
+    first, last = F.greatest("first_run", "day", "known_from"), F.least("last_run", F.date_sub("known_until", 1))
+    # A span asks only for the weeks that have versions, so a feed that has stopped costs nothing.
+    filled = versions.groupBy("account_number").agg(F.collect_set(week("day")).alias("filled"))
     return (
-        spans.withColumn("week", F.explode(weeks))
-        .join(bank.withColumn("week", week("day")), ["account_number", "week"])
-        .where("day BETWEEN oldest_useful AND last_run")
-        .withColumn("reference_date", F.explode(runs))
-        .drop("known_from", "known_until")
+        spans.join(filled, "account_number")
+        .withColumn("week", F.explode(F.array_intersect(weeks, "filled")))
+        .join(versions.withColumn("week", week("day")), ["account_number", "week"])
+        .where((F.col("day") >= F.col("oldest_useful")) & (first <= last))
+        .withColumn("runs", days_from_to(first, last, rules))
     )
 
 
-def _join_in_force(days: DataFrame, versions: DataFrame, how: str) -> DataFrame:
-    """Join the versions of a number and day that stood on the reference date."""
-    in_force = F.expr(
-        "version_number = account_number AND version_day = day AND known_from <= reference_date"
-        " AND (known_until IS NULL OR reference_date < known_until)"
-    )
-    renamed = versions.withColumnsRenamed({"account_number": "version_number", "day": "version_day"})
-    return days.join(renamed, in_force, how).drop("version_number", "version_day", "known_from", "known_until")
+def _offset(day: str, rules: Rules) -> Column:
+    return F.datediff(day, F.lit(rules.cutoff))
 
 
-def _current_ledger(spans: DataFrame, rules: Rules) -> LedgerLookup:
-    """The balance known on the reference date, shown on the days of that date's shared calendar."""
+def _calendar_starts(spans: DataFrame, rules: Rules) -> list[int]:
+    """For every reference date, where its shared calendar starts, in days from the cutoff."""
+    runs = spans.withColumn("run", _each_run()).groupBy(_offset("run", rules))
+    starts = dict(runs.agg(F.min(_offset("last_movement", rules))).collect())
+    return [starts.get(run) or 0 for run in range(rules.period_days)]
 
-    def offset(day: str) -> Column:
-        return F.datediff(day, F.lit(rules.cutoff))
 
-    # One row per day of the period.
-    runs = spans.withColumn("run", _each_run()).groupBy(offset("run")).agg(F.min(offset("last_movement")))
-    starts = dict(runs.collect())
-    by_run = ", ".join(str(starts.get(run) or 0) for run in range(rules.period_days))
-    start = F.get(F.expr(f"array({by_run})"), offset("reference_date"))
-    balance = F.when(F.isnotnull("last_movement") & (offset("day") >= start), or_zero("balance"))
-    return lambda days: days.withColumn("ledger_balance", balance)
+def _current_matches(spans: DataFrame, bank: DataFrame, starts: list[int], rules: Rules) -> DataFrame:
+    """Sets of ``runs`` on which a number has a recent match with the balance known on that date."""
+    spans = spans.withColumn("ledger_balance", F.when(F.isnotnull("last_movement"), or_zero("balance")))
 
+    # For each day, the runs whose calendar has not begun by then. On those, its bank balance stands alone.
+    too_early = np.pad(np.arange(len(starts))[:, None] < starts, ((0, 0), (0, -len(starts) % 64)))
+    sets = json.dumps(np.packbits(too_early, axis=1, bitorder="little").view("<i8").tolist())
+    alone = F.get(F.from_json(F.lit(sets), "array<array<bigint>>"), _offset("day", rules))
+    with_ledger = days_except("runs", "alone", rules)
+    fits_ledger, fits_alone = is_match(difference(), rules), is_match(or_zero("bank_balance"), rules)
+    runs = F.when(~fits_alone, with_ledger).when(~fits_ledger, days_except("runs", with_ledger, rules))
+    reported = _while_useful(spans, bank, rules).where(fits_ledger | fits_alone).withColumn("alone", alone)
 
-def _historical_ledger(books: Books, rules: Rules) -> LedgerLookup:
-    """Each day's own balance, from the entries known on the reference date."""
-    posted = F.greatest(posting_day(), F.lit(rules.cutoff)).alias("posted")
-    arrivals = (
-        attach_number(books.ledger_entries, books.accounts)
-        .groupBy("account_number", posted, _known_on("recorded_at", rules).alias("known"))
-        .agg(or_zero(F.sum(signed_amount(rules))).alias("net"))
+    unreported = _unreported_matches(spans.where(is_match(-F.col("ledger_balance"), rules)), bank, starts, rules)
+    return reported.select("account_number", runs.otherwise(F.col("runs")).alias("runs")).union(unreported)
+
+
+def _unreported_matches(near_zero: DataFrame, bank: DataFrame, starts: list[int], rules: Rules) -> DataFrame:
+    """The ``runs`` of spans with a balance near zero on which some recent day had no bank balance yet."""
+    start = F.date_add(F.lit(rules.cutoff), F.get(F.lit(starts), _offset("run", rules)))
+    asked = near_zero.withColumn("run", _each_run()).withColumn("since", F.greatest("oldest_useful", start))
+    arrived = bank.join(near_zero, "account_number", "left_semi").withColumnRenamed("known_from", "run")
+    return (
+        asked.unionByName(arrived, allowMissingColumns=True)
+        .groupBy("account_number", "run")
+        .agg(F.max("since").alias("since"), collect_days("day", rules).alias("arrived"))
+        .withColumn("reported", union_days("arrived", rules, so_far(["account_number"], "run")))
+        .where(F.isnotnull("since") & any_day(days_except(days_from_to("since", "run", rules), "reported", rules)))
+        .select("account_number", days_from_to("run", "run", rules).alias("runs"))
     )
-    as_known = Window.partitionBy("account_number", "day").orderBy("known_from")
-    versions = materialize(
-        arrivals.repartition("account_number")
-        .withColumn("day", F.explode(day_range(F.col("posted"), F.lit(rules.as_of))))
-        .groupBy("account_number", "day", F.greatest("known", "day").alias("known_from"))
+
+
+def _historical_matches(books: Books, bank: DataFrame, rules: Rules) -> DataFrame:
+    """Each number's matching days, each from ``known_from`` until before any ``known_until``."""
+    posted = F.greatest(posting_day(), F.lit(rules.cutoff)).alias("posted")
+    per_id = books.ledger_entries.groupBy("account_id", posted, _known_on("recorded_at", rules).alias("known"))
+    arrivals = attach_number(per_id.agg(or_zero(F.sum(signed_amount(rules))).alias("net")), books.accounts)
+    arrivals = materialize(arrivals.where(F.greatest("posted", "known") <= rules.as_of))
+
+    # A day opens with all that was both posted and known by then. Only a late entry revises it afterwards.
+    opening = (
+        arrivals.groupBy("account_number", F.greatest("posted", "known").alias("day"))
         .agg(F.sum("net").alias("net"))
-        .withColumn("ledger_balance", F.sum("net").over(as_known))
-        .withColumn("known_until", F.lead("known_from").over(as_known))
+        .withColumn("net", F.sum("net").over(so_far(["account_number"], "day")))
+        .withColumn("through", holds_through("account_number", rules.as_of))
+        .select("account_number", F.explode(F.sequence("day", "through")).alias("day"), "net")
+        .withColumn("known", F.col("day"))
+    )
+    revisions = arrivals.withColumn("day", F.explode(day_range(F.col("posted"), F.date_sub("known", 1))))
+    # A day with a bank balance also gets a version without any ledger, which stands until there is one.
+    blank = bank.groupBy("account_number", "day").agg(F.min("known_from").alias("reported_from"))
+    same_day = Window.partitionBy("account_number", "day")
+    ledger = materialize(
+        opening.unionByName(revisions.select(*opening.columns))
+        .unionByName(blank.withColumn("known", F.col("day")), allowMissingColumns=True)
+        .groupBy("account_number", "day", "known")
+        .agg(F.sum("net").alias("net"), F.min("reported_from").alias("reported_from"))
+        .withColumn("ledger_balance", F.sum("net").over(same_day.orderBy("known")))
+        .withColumn("revised", F.lead("known").over(same_day.orderBy("known")))
+        .withColumn("reported_from", F.min("reported_from").over(same_day))
+    )
+    both = ledger.join(bank, ["account_number", "day"]).where(is_match(difference(), rules))
+    near_zero = ledger.where(is_match(-F.col("ledger_balance"), rules))
+    return (
+        both.selectExpr("account_number", "day", "greatest(known, known_from)", "least(revised, known_until)")
+        .union(near_zero.selectExpr("account_number", "day", "known", "least(revised, reported_from)"))
+        .toDF("account_number", "day", "known_from", "known_until")
     )
-    return lambda days: _join_in_force(days, versions, "left")

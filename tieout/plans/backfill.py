@@ -6,13 +6,23 @@ from tieout.functions.dates import local_time
 from tieout.operators.point_in_time import indicator_by_day
 from tieout.rules import Rules
 from tieout.sources.books import Books
+from tieout.sources.external import ExternalTable
+from tieout.sources.schemas import INDICATOR_HISTORY
 from tieout.sources.versioned import VersionedTable
+from tieout.sources.workspace import materialize
 
 
-def backfill_history(books: Books, history: VersionedTable, rules: Rules, executed_at: datetime) -> None:
+def backfill_history(
+    books: Books, history: VersionedTable | ExternalTable, rules: Rules, executed_at: datetime
+) -> None:
     """Store, for every day of the period, the indicator that the rows known on that day give.
 
-    All days are upserted in one load. A stopped backfill stores nothing, a repeated one leaves each day
-    once, and days outside the period are untouched.
+    All days go into one load. A stopped backfill stores nothing, a repeated one leaves each day once, and
+    days outside the period are untouched. An outside table only takes appends, so it gets the days that it lacks.
     """
-    history.upsert(indicator_by_day(books, rules).withColumn("executed_at", local_time(executed_at)))
+    days = indicator_by_day(books, rules).withColumn("executed_at", local_time(executed_at))
+    if isinstance(history, VersionedTable):
+        history.upsert(days)
+    else:
+        stored = history.read_or_empty(days.sparkSession, INDICATOR_HISTORY)
+        history.append(materialize(days.join(stored, "reference_date", "left_anti")))

@@ -1,32 +1,30 @@
 """Keeping a table of daily balances current without reading the ledger's history again."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tieout.functions.money import total
-from tieout.functions.windows import so_far
 from tieout.operators.accounts import attach_account
 from tieout.operators.ledger import daily_net_movement, running_balance
 from tieout.rules import Rules
 from tieout.sources.versioned import VersionedTable
+from tieout.sources.workspace import materialize
 
 
 def merge_entries(balances: VersionedTable, entries: DataFrame, accounts: DataFrame, rules: Rules, batch: str) -> None:
     """Merge newly recorded entries into a table of ``schemas.DAILY_BALANCES``.
 
-    Only the ids in the batch are recomputed, and only their rows from the earliest affected day on are
-    written. ``batch`` names the delivery: one that the table already holds changes nothing.
+    Only the buckets of the ids in the batch are read and written again. ``batch`` names the delivery: one
+    that the table already holds changes nothing.
     """
     if balances.holds(batch):
         return
-    arrived = attach_account(daily_net_movement(entries, rules), accounts).withColumn("is_new", F.lit(True))
-    stored = balances.read().join(entries.select("account_id").distinct(), "account_id", "left_semi")
+    arrived = materialize(attach_account(daily_net_movement(entries, rules), accounts))
+    touched = balances.partitions_of(arrived)
     # Both sides have at most one row per id and day, so one shuffle by id can serve the merge and the sums.
     merged = (
-        arrived.unionByName(stored, allowMissingColumns=True)
+        arrived.unionByName(balances.read(touched), allowMissingColumns=True)
         .repartition("account_id")
         .groupBy("account_id", "account_number", "day")
-        .agg(total("net_movement").alias("net_movement"), F.bool_or("is_new").alias("is_new"))
+        .agg(total("net_movement").alias("net_movement"))
     )
-    affected = F.bool_or("is_new").over(so_far(["account_id"], "day"))
-    balances.upsert(running_balance(merged).withColumn("affected", affected).where("affected"), batch)
+    balances.replace(running_balance(merged), batch, touched)

@@ -3,14 +3,16 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.functions.dates import local_time
 from tieout.operators.indicator import indicator_snapshot, overdue_indicator
 from tieout.operators.report import account_report
-from tieout.operators.run_log import log_entry
+from tieout.operators.run_log import SUCCESS, log_entry
 from tieout.plans.publish import publish
 from tieout.rules import Rules
 from tieout.sources import schemas
@@ -40,10 +42,10 @@ class Targets:
     contact: str | None = None
 
     @classmethod
-    def inside(cls, spark: SparkSession, folder: str, contact: str | None = None) -> Self:
+    def inside(cls, spark: SparkSession, folder: str, contact: str | None = None, database: str | None = None) -> Self:
         """Targets in one folder. The run log is plain Parquet, so that it can be monitored like any source."""
         return cls(
-            history=VersionedTable.inside(spark, folder, schemas.INDICATOR_HISTORY),
+            history=VersionedTable.inside(spark, folder, schemas.INDICATOR_HISTORY, database),
             run_log=folder_sources(folder)[schemas.RUN_LOG.name],
             contact=contact,
         )
@@ -62,6 +64,7 @@ def run_reconciliation(
 
     The indicator is appended to the history, or with ``replace_day`` takes the place of that day's
     earlier rows. An error at any stage, from opening the sources on, is logged and then raised again.
+    If an attempt stored its indicator but could not log its success, the restart does not add a second one.
     """
     try:
         if replace_day and not isinstance(targets.history, VersionedTable):
@@ -73,7 +76,7 @@ def run_reconciliation(
         if replace_day:
             targets.history.upsert(snapshot)
         else:
-            targets.history.append(snapshot)
+            _append_once(spark, targets, snapshot, rules.as_of)
         targets.run_log.append(log_entry(spark, targets.job_name, clock(), targets.contact))
     except Exception as error:
         _log_failure(spark, targets, clock(), error)
@@ -81,6 +84,26 @@ def run_reconciliation(
     logger.info("stored the indicator for %s", rules.as_of)
 
 
+def _append_once(spark: SparkSession, targets: Targets, snapshot: DataFrame, day: date) -> None:
+    """Append the snapshot, unless the day's latest row is from an attempt that no logged success follows.
+
+    That row gives way to the snapshot. In an outside table, which only takes appends, it stands for it.
+    """
+    history, is_own = targets.history, isinstance(targets.history, VersionedTable)
+    stored = history.read() if is_own else history.read_or_empty(spark, schemas.INDICATOR_HISTORY)
+    of_the_day = F.col("reference_date") == day
+    latest = stored.where(of_the_day).agg(F.max("executed_at")).first()[0]
+    if latest is None or _succeeded_since(spark, targets, latest):
+        history.append(snapshot)
+    elif is_own:
+        history.replace(stored.where(~(of_the_day & (F.col("executed_at") == local_time(latest)))).union(snapshot))
+
+
+def _succeeded_since(spark: SparkSession, targets: Targets, moment: datetime) -> bool:
+    attempts = targets.run_log.read_or_empty(spark, schemas.RUN_LOG).where(F.col("job_name") == targets.job_name)
+    return not attempts.where((F.col("status") == SUCCESS) & (F.col("logged_at") >= local_time(moment))).isEmpty()
+
+
 def _log_failure(spark: SparkSession, targets: Targets, moment: datetime, error: Exception) -> None:
     """Record a failure, without letting trouble with the log hide the error that caused it."""
     text = str(error) or type(error).__name__

@@ -1,5 +1,6 @@
 """Taking the source tables in: landing a copy of them, and setting their faulty rows aside."""
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,7 @@ from tieout.sources.schemas import ACCOUNTS, MONEY_TABLES, TEXT, TableSchema, co
 from tieout.sources.versioned import VersionedTable
 
 _EXTRACTED = ((ACCOUNTS, None, None), *MONEY_TABLES)
-_QUARANTINE = "quarantine"
+_ACCEPTED, _QUARANTINE = 0, 1
 
 
 def source_totals(books: Books) -> DataFrame:
@@ -26,7 +27,7 @@ def landed_books(spark: SparkSession, landing: str) -> Books:
     """The tables of the latest extract into a landing folder."""
 
     def open_table(schema: TableSchema) -> DataFrame:
-        table = VersionedTable.inside(spark, landing, schema)
+        table = _landed_table(spark, landing, schema)
         if not table.exists():
             raise LookupError(f"{schema.name} has not been extracted to {landing}")
         return table.read()
@@ -34,12 +35,13 @@ def landed_books(spark: SparkSession, landing: str) -> Books:
     return Books(open_table)
 
 
-def extract_sources(spark: SparkSession, books: Books, landing: str) -> DataFrame:
+def extract_sources(spark: SparkSession, books: Books, landing: str, database: str | None = None) -> DataFrame:
     """Copy the five source tables unchanged over any earlier copy, and return the copy's control totals.
 
-    All sources are opened before anything is written, so one with a faulty schema spoils nothing.
+    All sources are opened before anything is written, so one with a faulty schema spoils nothing. With a
+    ``database``, other readers find the current copies there as ``landed_<name>``.
     """
-    copies = {VersionedTable.inside(spark, landing, schema): books.table(schema) for schema, _, _ in _EXTRACTED}
+    copies = {_landed_table(spark, landing, schema, database): books.table(schema) for schema, _, _ in _EXTRACTED}
     for_each(spark, lambda table: table.replace(copies[table]), list(copies))
     return source_totals(landed_books(spark, landing))
 
@@ -47,14 +49,13 @@ def extract_sources(spark: SparkSession, books: Books, landing: str) -> DataFram
 def validate_sources(spark: SparkSession, books: Books, folder: str) -> DataFrame:
     """Store the sound and the faulty rows of each money table apart, and return what was stored, counted.
 
-    Each source is read once and written as one load, with an ``ok`` and a ``quarantine`` partition.
+    Each source is read once and written as one load, with a partition for each kind.
     """
-    shelf = F.when(F.col("verdict") == OK, OK).otherwise(_QUARANTINE)
     judged = {schema: with_verdict(books.table(schema), books.accounts, *checked) for schema, *checked in MONEY_TABLES}
 
     def store(schema: TableSchema) -> DataFrame:
         table = _validated_table(spark, folder, schema)
-        table.replace(judged[schema].withColumn("shelf", shelf))
+        table.replace(judged[schema])
         return table.read().select(F.lit(schema.name).alias("source"), "verdict", "account_id")
 
     return count_verdicts(reduce(DataFrame.unionByName, for_each(spark, store, list(judged))))
@@ -62,14 +63,19 @@ def validate_sources(spark: SparkSession, books: Books, folder: str) -> DataFram
 
 def accepted_rows(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
     """A source's sound rows, from the latest :func:`validate_sources` into a folder."""
-    return _validated_table(spark, folder, schema).read().where(F.col("shelf") == OK).drop("shelf", "verdict")
+    return _validated_table(spark, folder, schema).read([_ACCEPTED]).drop("verdict")
 
 
 def quarantined_rows(spark: SparkSession, folder: str, schema: TableSchema) -> DataFrame:
     """A source's faulty rows, each with its ``verdict``."""
-    return _validated_table(spark, folder, schema).read().where(F.col("shelf") == _QUARANTINE).drop("shelf")
+    return _validated_table(spark, folder, schema).read([_QUARANTINE])
+
+
+def _landed_table(spark: SparkSession, folder: str, schema: TableSchema, database: str | None = None) -> VersionedTable:
+    return VersionedTable(spark, f"{folder}/{schema.name}", replace(schema, name=f"landed_{schema.name}"), database)
 
 
 def _validated_table(spark: SparkSession, folder: str, schema: TableSchema) -> VersionedTable:
-    struct = StructType([*schema.struct, *columns(verdict=TEXT, shelf=TEXT)])
-    return VersionedTable.inside(spark, folder, TableSchema(schema.name, struct, partitions=("shelf",)))
+    struct = StructType([*schema.struct, *columns(verdict=TEXT)])
+    shelf = f"if(verdict = '{OK}', {_ACCEPTED}, {_QUARANTINE})"
+    return VersionedTable.inside(spark, folder, TableSchema(schema.name, struct, partition=shelf))

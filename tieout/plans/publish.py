@@ -1,9 +1,17 @@
-"""Publishing a result for dashboards and other readers."""
+"""Publishing results for dashboards and other readers."""
 
 import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from tieout.operators.differences import daily_differences
+from tieout.operators.indicator import indicator_snapshot, overdue_indicator
+from tieout.operators.report import account_report
+from tieout.rules import Rules
+from tieout.session import for_each
+from tieout.sources.books import Books
+from tieout.sources.schemas import ACCOUNT_REPORT, DAILY_DIFFERENCES, INDICATOR_HISTORY
 from tieout.sources.versioned import VersionedTable
 
 logger = logging.getLogger(__name__)
@@ -13,5 +21,23 @@ def publish(rows: DataFrame, table: VersionedTable) -> DataFrame:
     """Replace the table with the rows in one step, log how many there are, and return them as stored."""
     table.replace(rows)
     stored = table.read()
-    logger.info("%s: %d rows", table.schema.name, stored.count())
+    if logger.isEnabledFor(logging.INFO):
+        logger.info("%s: %d rows", table.schema.name, stored.count())
     return stored
+
+
+def publish_dashboard(
+    spark: SparkSession, books: Books, folder: str, database: str, rules: Rules, executed_at: datetime
+) -> None:
+    """Bring a dashboard's three tables, stored in ``folder`` and named in ``database``, up to the as-of date.
+
+    ``account_report`` and ``daily_differences`` are replaced. ``indicator_history`` gains that day's row, in
+    place of any that it had. Publishing again changes nothing.
+    """
+    report, differences, history = (
+        VersionedTable.inside(spark, folder, schema, database)
+        for schema in (ACCOUNT_REPORT, DAILY_DIFFERENCES, INDICATOR_HISTORY)
+    )
+    results = [(account_report(books, rules), report), (daily_differences(books, rules), differences)]
+    stored_report, _ = for_each(spark, lambda result: publish(*result), results)
+    history.upsert(indicator_snapshot(overdue_indicator(stored_report, rules), rules, executed_at))

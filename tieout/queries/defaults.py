@@ -1,13 +1,23 @@
 """What the ready-made queries assume unless they are given rules."""
 
+import uuid
 from datetime import date, datetime, time
 
+from pyspark.sql import SparkSession
+
 from tieout.rules import Rules
 
 DEFAULT_RULES = Rules(as_of=date(2026, 3, 12))
 CONTACT = "reconciliation@finance.invalid"
 
 
+def scratch_database(spark: SparkSession, folder: str) -> str:
+    """A new catalog database for tables in a scratch folder, so that a query never touches a deployment's own."""
+    name = f"tieout_scratch_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=folder)
+    return name
+
+
 def scheduled_time(rules: Rules) -> datetime:
     """When the daily job runs for an as-of date: late that evening, after the bank's feed has come in."""
     return datetime.combine(rules.as_of, time(23, 30))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tieout.operators import differences, matching
 from tieout.plans.publish import publish
-from tieout.queries.defaults import DEFAULT_RULES
+from tieout.queries.defaults import DEFAULT_RULES, scratch_database
 from tieout.rules import Rules
 from tieout.sources.books import Books
 from tieout.sources.schemas import DAILY_DIFFERENCES
@@ -14,7 +14,8 @@ from tieout.sources.workspace import scratch_folder
 
 def daily_differences(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Publish one verdict per account and day on which the bank reported, for dashboards."""
-    table = VersionedTable.inside(spark, scratch_folder(spark), DAILY_DIFFERENCES)
+    folder = scratch_folder(spark)
+    table = VersionedTable.inside(spark, folder, DAILY_DIFFERENCES, scratch_database(spark, folder))
     return publish(differences.daily_differences(Books.from_folder(spark, data_dir), rules), table)
 
 

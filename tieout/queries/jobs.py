@@ -2,21 +2,27 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tieout.functions.money import or_zero
 from tieout.operators import point_in_time, run_log
+from tieout.operators.indicator import is_overdue
 from tieout.plans import intake
 from tieout.plans.backfill import backfill_history
 from tieout.plans.daily_run import Targets
 from tieout.plans.daily_run import run_reconciliation as run_job
-from tieout.queries.defaults import CONTACT, DEFAULT_RULES, scheduled_time
+from tieout.plans.ledger_close import ClosableLedger
+from tieout.plans.publish import publish_dashboard
+from tieout.queries.defaults import CONTACT, DEFAULT_RULES, scheduled_time, scratch_database
 from tieout.queries.report import indicator_snapshot
 from tieout.rules import Rules
-from tieout.sources.books import Books, folder_sources
+from tieout.sources.books import Books
 from tieout.sources.external import ExternalTable
-from tieout.sources.schemas import INDICATOR_HISTORY, RUN_LOG
-from tieout.sources.workspace import scratch_folder
+from tieout.sources.schemas import ACCOUNT_REPORT, DAILY_DIFFERENCES, INDICATOR_HISTORY, RUN_LOG
+from tieout.sources.workspace import materialize, scratch_folder
 
 _RERUN_DELAY = timedelta(minutes=15)
 
@@ -25,12 +31,8 @@ def _scratch_targets(spark: SparkSession) -> Targets:
     return Targets.inside(spark, scratch_folder(spark), CONTACT)
 
 
-def _checked_books(spark: SparkSession, data_dir: str) -> Books:
-    return Books.from_sources(spark, folder_sources(data_dir))
-
-
 def _history_with_rerun(spark: SparkSession, data_dir: str, rules: Rules, rerun: Rules, replace_day: bool) -> DataFrame:
-    books, targets = _checked_books(spark, data_dir), _scratch_targets(spark)
+    books, targets = Books.from_folder(spark, data_dir), _scratch_targets(spark)
 
     def run(run_rules: Rules, delay: timedelta = timedelta(0)) -> None:
         moment = scheduled_time(run_rules) + delay
@@ -44,12 +46,13 @@ def _history_with_rerun(spark: SparkSession, data_dir: str, rules: Rules, rerun:
 
 def read_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the five source tables against their declared schemas, and give their control totals."""
-    return intake.source_totals(_checked_books(spark, data_dir))
+    return intake.source_totals(Books.from_folder(spark, data_dir))
 
 
 def source_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land a copy of the five source tables, and give the control totals of the copy."""
-    return intake.extract_sources(spark, _checked_books(spark, data_dir), scratch_folder(spark))
+    folder = scratch_folder(spark)
+    return intake.extract_sources(spark, Books.from_folder(spark, data_dir), folder, scratch_database(spark, folder))
 
 
 def source_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +70,7 @@ def append_snapshot(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_R
 def run_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the daily job with an empty run log, and return the trace that it leaves there."""
     targets = _scratch_targets(spark)
-    run_job(spark, _checked_books(spark, data_dir), targets, rules, clock=lambda: scheduled_time(rules))
+    run_job(spark, Books.from_folder(spark, data_dir), targets, rules, clock=lambda: scheduled_time(rules))
     return targets.run_log.read(spark, RUN_LOG)
 
 
@@ -75,7 +78,7 @@ def daily_reconciliation_run(spark: SparkSession, data_dir: str, rules: Rules =
     """Run the daily job with an empty history and a copy of the run log, and return the stored indicator."""
     targets = _scratch_targets(spark)
     targets.run_log.append(Books.from_folder(spark, data_dir).run_log)
-    run_job(spark, _checked_books(spark, data_dir), targets, rules, clock=lambda: scheduled_time(rules))
+    run_job(spark, Books.from_folder(spark, data_dir), targets, rules, clock=lambda: scheduled_time(rules))
     return targets.history.read()
 
 
@@ -96,6 +99,45 @@ def indicator_backfill(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
     return history.read().drop("executed_at")
 
 
+def dashboard_publish(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Publish the dashboard's tables as of a week ago and as of today, and say what a plain reader then sees."""
+    books, folder = Books.from_folder(spark, data_dir), scratch_folder(spark)
+    database, earlier = scratch_database(spark, folder), max(rules.as_of - timedelta(days=7), rules.cutoff)
+    measures = {
+        "report": (ACCOUNT_REPORT, F.count_if(is_overdue(rules.grace_days)), "last_reconciled_date"),
+        "differences": (DAILY_DIFFERENCES, F.count_if(~F.col("matched")), "day"),
+        "history": (INDICATOR_HISTORY, or_zero(F.sum("overdue_accounts")), "reference_date"),
+    }
+
+    def seen(name: str) -> DataFrame:
+        schema, flagged, day = measures[name]
+        table = spark.table(f"{database}.{schema.name}")
+        return table.agg(
+            F.lit(name).alias("table_name"),
+            F.lit(sorted(table.columns)).alias("column_names"),
+            F.count("*").alias("row_count"),
+            flagged.alias("flagged"),
+            F.max(day).alias("last_day"),
+        )
+
+    def publication(known: Books, on: Rules) -> DataFrame:
+        publish_dashboard(spark, known, folder, database, on, scheduled_time(on))
+        summary = reduce(DataFrame.union, map(seen, measures))
+        return materialize(summary.select(F.lit(on.as_of).alias("reference_date"), "*"))
+
+    first = publication(point_in_time.known_on(books, earlier), replace(rules, as_of=earlier))
+    return first.union(publication(books, rules))
+
+
+def ledger_archive(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Close a copy of the ledger twice, up to the cutoff, and return what stays live with the balances forward."""
+    ledger = ClosableLedger(spark, scratch_folder(spark))
+    ledger.add(Books.from_folder(spark, data_dir).ledger_entries, batch="all")
+    for day in (rules.active_since, rules.cutoff):
+        ledger.close(day, rules)
+    return ledger.live()
+
+
 def overdue_changes(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Which accounts fell behind or caught up on each day, to explain why the indicator moved."""
     return point_in_time.overdue_changes(Books.from_folder(spark, data_dir), rules)

@@ -1,8 +1,10 @@
 """What the batch jobs store under the default rules, and the monitoring queries, in plain SQL."""
 
 from tieout.queries.bank_sql import NUMBERED_LINES_SQL
+from tieout.queries.differences_sql import DAILY_DIFFERENCES_SQL
 from tieout.queries.ledger_sql import NUMBERED_ENTRIES_SQL, NUMBERS_SQL, PERIOD_SQL
 from tieout.queries.report_sql import (
+    ACCOUNT_REPORT_SQL,
     COMPARE_BALANCES_SQL,
     INDICATOR_SNAPSHOT_SQL,
     OVERDUE_INDICATOR_SQL,
@@ -41,6 +43,48 @@ SELECT source,
 FROM ({MONEY_ROWS_SQL}) r LEFT JOIN ({NUMBERS_SQL}) n ON n.account_id = r.account_id GROUP BY 1, 2
 """
 
+PUBLICATION_SQL = f"""
+SELECT DATE '2026-03-12' AS reference_date,
+       (SELECT (count(*), count(*) FILTER (overdue), max(last_reconciled_date),
+                count(DISTINCT account_number) FILTER (overdue))
+        FROM (SELECT *, never_reconciled OR lag_days > 1 AS overdue FROM ({ACCOUNT_REPORT_SQL}))) AS report,
+       (SELECT (count(*), count(*) FILTER (NOT matched), max(day)) FROM ({DAILY_DIFFERENCES_SQL})) AS differences
+"""
+
+DASHBOARD_PUBLISH_SQL = f"""
+WITH all_entries AS (FROM ledger_entries), all_lines AS (FROM statement_lines), all_typed AS (FROM manual_balances),
+publications AS (
+    (WITH ledger_entries AS (FROM all_entries WHERE coalesce(recorded_at < '2026-03-06', true)),
+          statement_lines AS (FROM all_lines WHERE coalesce(loaded_at < '2026-03-06', true)),
+          manual_balances AS (FROM all_typed WHERE coalesce(loaded_at < '2026-03-06', true))
+     {PUBLICATION_SQL.replace("2026-03-12", "2026-03-05")})
+    UNION ALL {PUBLICATION_SQL})
+SELECT reference_date, 'report' AS table_name,
+       ['account_name', 'account_number', 'lag_days', 'lag_label', 'last_reconciled_date', 'never_reconciled']
+           AS column_names,
+       report[1] AS row_count, report[2] AS flagged, report[3] AS last_day
+FROM publications
+UNION ALL
+SELECT reference_date, 'differences',
+       ['account_number', 'bank_balance', 'day', 'difference', 'ledger_balance', 'matched'],
+       differences[1], differences[2], differences[3]
+FROM publications
+UNION ALL
+SELECT reference_date, 'history',
+       ['executed_at', 'overdue_accounts', 'overdue_ratio', 'reference_date', 'total_accounts'],
+       count(*) OVER so_far, (sum(report[4]) OVER so_far)::BIGINT, reference_date
+FROM publications WINDOW so_far AS (ORDER BY reference_date)
+"""
+
+LEDGER_ARCHIVE_SQL = """
+SELECT entry_id, account_id, posted_at, direction, amount::DECIMAL(38, 2) AS amount, recorded_at,
+       0::BIGINT AS archived_entries
+FROM ledger_entries WHERE posted_at IS NULL OR posted_at >= '2025-12-01'
+UNION ALL
+SELECT NULL, account_id, max(posted_at), 1, sum(if(direction = 1, amount, -amount)), NULL, count(*)
+FROM ledger_entries WHERE posted_at < '2025-12-01' GROUP BY account_id
+"""
+
 APPEND_SNAPSHOT_SQL = INDICATOR_SNAPSHOT_SQL
 
 DAILY_RECONCILIATION_RUN_SQL = INDICATOR_SNAPSHOT_SQL

@@ -35,9 +35,8 @@ class Books:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> Self:
-        """Parquet tables known to have the declared schemas, which saves inspecting their files."""
-        sources = folder_sources(folder)
-        return cls(lambda schema: spark.read.schema(schema.struct).parquet(sources[schema.name].path))
+        """The Parquet tables of :func:`folder_sources`, each checked against its declared schema."""
+        return cls.from_sources(spark, folder_sources(folder))
 
     @classmethod
     def from_frames(cls, **frames: DataFrame) -> Self:

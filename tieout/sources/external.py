@@ -3,13 +3,17 @@
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tieout.sources.schemas import TableSchema
+from tieout.sources.schemas import MONEY_TABLES, TableSchema
 
 _TEMPORAL = (T.DateType, T.TimestampType, T.TimestampNTZType)
 _TEXTUAL = (T.StringType, T.CharType, T.VarcharType)
+_JDBC_PARTITIONING = ("partitionColumn", "lowerBound", "upperBound", "numPartitions")
+_NOTHING_THERE = ("PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 # What the text formats need to keep padding, quotes, line breaks and microseconds, and to stop at a
 # malformed record. Naming a null text of its own makes the CSV reader tell "" from a missing value.
@@ -34,8 +38,9 @@ class ExternalTable:
         path: The file or folder, for file formats.
         format: Any Spark data source, such as ``parquet``, ``orc``, ``csv``, ``json`` or ``jdbc``.
         table: A catalog table to use in place of ``path``.
-        options: Passed to the data source. For ``jdbc`` give ``url`` and ``dbtable``, and for a large
-            table also ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``.
+        options: Passed to the data source. For ``jdbc`` give ``url`` and ``dbtable``, and for a table of
+            dated money also ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``. For
+            ``csv`` without line breaks inside values, ``multiLine = false`` lets several tasks share a file.
         columns: The stored name of every declared column that is called something else.
         without: Optional columns that the table does not have. They are read as null.
     """
@@ -50,21 +55,45 @@ class ExternalTable:
     def read(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
         """The table under its declared names and types.
 
+        Text formats have no types to check beforehand. There, a value that does not fit its column fails the
+        job that reads it, with the column's name.
+
         Raises:
             SchemaError: Names every column that is missing or has an unusable type.
+            ValueError: A database table of dated money would be read by a single task.
         """
-        reader = spark.read.format(self.format).options(**self._options(_READ_OPTIONS))
-        if self.format == "json":
-            reader = reader.schema(self._stored_struct(schema))
-        stored = reader.table(self.table) if self.table else reader.load(self.path)
-        return self._conform(stored, schema)
+        if self.format == "jdbc" and any(schema == money_table for money_table, _, _ in MONEY_TABLES):
+            given = {name.lower() for name in self.options}
+            if lacking := [name for name in _JDBC_PARTITIONING if name.lower() not in given]:
+                raise ValueError(f"{schema.name}: one task would read the whole table without {', '.join(lacking)}")
+        return self._conform(self._open(spark, schema), schema)
+
+    def read_or_empty(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
+        """Like :meth:`read`, but a table that its first append has yet to create has no rows."""
+        try:
+            return self.read(spark, schema)
+        except AnalysisException as error:
+            if error.getCondition() not in _NOTHING_THERE:
+                raise
+        except Py4JJavaError as error:
+            # Databases report an unknown table in class 42 of the standard SQL states, or in the older class S0.
+            state = self.format == "jdbc" and "getSQLState" in dir(error.java_exception)
+            if not (state and (error.java_exception.getSQLState() or "").startswith(("42", "S0"))):
+                raise
+        return spark.read.schema(schema.struct).parquet()
 
     def read_stream(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
-        """The table as a stream of the rows added to it."""
+        """The table as a stream of the rows added to it. The files already there are checked as by :meth:`read`."""
         reader = spark.readStream.format(self.format).options(**self._options(_READ_OPTIONS))
         if self.table:
             return self._conform(reader.table(self.table), schema)
-        return self._conform(reader.schema(self._stored_struct(schema)).load(self.path), schema)
+        try:
+            stored = self._open(spark, schema).schema
+        except AnalysisException as error:
+            if error.getCondition() not in _NOTHING_THERE:
+                raise
+            stored = self._stored_struct(schema)
+        return self._conform(reader.schema(stored).load(self.path), schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if it does not exist."""
@@ -85,19 +114,37 @@ class ExternalTable:
         return [c for c in schema.struct if not (c.name in self.without and c.name in schema.optional)]
 
     def _stored_struct(self, schema: TableSchema) -> T.StructType:
-        return T.StructType([T.StructField(self._stored_name(c), c.dataType) for c in self._expected(schema)])
+        text = T.StringType() if self.format in _READ_OPTIONS else None
+        return T.StructType([T.StructField(self._stored_name(c), text or c.dataType) for c in self._expected(schema)])
+
+    def _open(self, spark: SparkSession, schema: TableSchema) -> DataFrame:
+        """The table with the columns that it really has."""
+        reader = spark.read.format(self.format).options(**self._options(_READ_OPTIONS))
+        if self.table:
+            return reader.table(self.table)
+        if self.format != "json":
+            return reader.load(self.path)
+        # The first record usually shows every column. Only one that is null throughout takes a full pass to look for.
+        stored = spark.read.options(**self._options(_READ_OPTIONS)).json(self.path, self._stored_struct(schema))
+        first = stored.first()
+        unseen = [name for name in stored.columns if first and first[name] is None]
+        unseen = [name for name in unseen if stored.where(f"`{name}` IS NOT NULL").isEmpty()]
+        return stored.drop(*set(unseen) - set(reader.load(self.path).columns)) if unseen else stored
 
     def _conform(self, stored: DataFrame, schema: TableSchema) -> DataFrame:
         found_types = {column.name.lower(): column.dataType for column in stored.schema}
         values, problems = dict.fromkeys(schema.struct.names, "NULL"), []
         for column in self._expected(schema):
-            name = self._stored_name(column)
-            found = found_types.get(name.lower())
+            name, declared = self._stored_name(column), column.dataType.simpleString()
+            found, value = found_types.get(name.lower()), f"`{name}`"
             if found is None:
                 problems.append(f"column {name} is missing")
-            elif self.format != "csv" and not _is_usable(found, column.dataType):
-                problems.append(f"column {name} is {found.simpleString()}, not {column.dataType.simpleString()}")
-            values[column.name] = f"`{name}`"
+            elif self.format in _READ_OPTIONS and isinstance(found, _TEXTUAL):
+                fault = f"concat('{schema.name}: column {column.name} holds ', {value}, ', not {declared}')"
+                value = f"if({value} IS NULL, NULL, coalesce(try_cast({value} AS {declared}), raise_error({fault})))"
+            elif not _is_usable(found, column.dataType):
+                problems.append(f"column {name} is {found.simpleString()}, not {declared}")
+            values[column.name] = value
         if problems:
             raise SchemaError(f"{schema.name}: {'; '.join(problems)}")
         casts = [f"CAST({values[c.name]} AS {c.dataType.simpleString()}) AS `{c.name}`" for c in schema.struct]

@@ -1,28 +1,52 @@
 """The few file operations that DataFrames lack, on whichever file system Spark is configured for."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its file system."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.makeQualified(location).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones; empty if it does not exist."""
+    """The sorted names in a folder, without those that Spark's readers ignore; empty if it does not exist."""
     filesystem, location = _locate(spark, folder)
     if not filesystem.exists(location):
         return []
     names = (status.getPath().getName() for status in filesystem.listStatus(location))
-    return sorted(name for name in names if not name.startswith("."))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    filesystem, location = _locate(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, failing if it exists."""
+def write_new(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file that appears whole or not at all, failing if it exists."""
     filesystem, location = _locate(spark, path)
-    filesystem.create(location, False).close()
+    draft = location.getParent().suffix(f"/.draft-{uuid.uuid4().hex}")
+    with closing(filesystem.create(draft, False)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(location) or not filesystem.rename(draft, location):
+        raise FileExistsError(path)
 
 
 class TemporaryFolder:

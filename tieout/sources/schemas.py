@@ -1,7 +1,9 @@
 """Declared schemas of the source tables and of the tables the jobs maintain."""
 
 from dataclasses import dataclass
+from datetime import date
 
+from pyspark.sql import SparkSession
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -24,6 +26,9 @@ FLAG = BooleanType()
 TEXT = StringType()
 TIME = TimestampNTZType()
 
+BUCKETS_SETTING = "spark.tieout.buckets"
+_DEFAULT_BUCKETS = 16
+
 
 @dataclass(frozen=True)
 class TableSchema:
@@ -34,14 +39,33 @@ class TableSchema:
         struct: Its columns, all nullable.
         keys: The columns that identify a row, for tables that take upserts.
         optional: Columns that the daily job does not need, and that a source may declare itself without.
-        partitions: Columns whose values each get a folder of their own, in a versioned table.
+        partition: SQL for the whole number that names a row's partition, in a versioned table.
     """
 
     name: str
     struct: StructType
     keys: tuple[str, ...] = ()
     optional: tuple[str, ...] = ()
-    partitions: tuple[str, ...] = ()
+    partition: str = ""
+
+    def partition_sql(self, spark: SparkSession) -> str:
+        """``partition`` with the session's number of buckets. A table keeps the one that it was created with."""
+        return self.partition.format(buckets=int(spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS))))
+
+
+def by_days(column: str, days: int = 1) -> str:
+    """Partitions of so many days, counted as by :func:`day_number`. Undated rows lie before all others."""
+    return f"coalesce(floor(unix_date(date({column})) / {days}), {-(2**31)})"
+
+
+def by_bucket(column: str) -> str:
+    """Partitions by a hash of the column."""
+    return f"pmod(xxhash64({column}), {{buckets}})"
+
+
+def day_number(day: date) -> int:
+    """The days since the start of 1970."""
+    return (day - date(1970, 1, 1)).days
 
 
 def columns(**types: DataType) -> StructType:
@@ -96,6 +120,14 @@ RUN_LOG = TableSchema(
 
 SOURCE_SCHEMAS = (ACCOUNTS, LEDGER_ENTRIES, STATEMENT_LINES, MANUAL_BALANCES, MONTHLY_BALANCES, RUN_LOG)
 
+# When each feed's rows came in.
+ARRIVAL_COLUMNS = {
+    LEDGER_ENTRIES.name: "recorded_at",
+    STATEMENT_LINES.name: "loaded_at",
+    MANUAL_BALANCES.name: "loaded_at",
+    RUN_LOG.name: "logged_at",
+}
+
 # The tables of dated money, each with its date column and its money column.
 MONEY_TABLES = (
     (LEDGER_ENTRIES, "posted_at", "amount"),
@@ -151,4 +183,5 @@ DAILY_BALANCES = TableSchema(
     "daily_balances",
     columns(account_id=BIGINT, account_number=TEXT, day=DATE, net_movement=TOTAL, balance=TOTAL),
     keys=("account_id", "day"),
+    partition=by_bucket("account_id"),
 )

@@ -1,172 +1,111 @@
-"""Parquet tables with all-or-nothing appends, upserts and replacements."""
+"""Parquet tables whose partitions are replaced all together or not at all, without deleting a file."""
 
+import json
 import uuid
-from collections.abc import Callable
-from itertools import chain
-from typing import NamedTuple, Self
-from urllib.parse import quote, unquote
+from collections.abc import Collection
+from typing import Self
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tieout.sources.filesystem import create_marker, list_names
-from tieout.sources.schemas import FLAG, TEXT, TableSchema, columns
-
-_APPEND, _UPSERT, _REPLACE = "append", "upsert", "replace"
-# Markers are filed in pages of this many, so that a long-lived stream only ever lists the last page again.
-_PAGE_SIZE = 100
-
-
-class _Load(NamedTuple):
-    version: str
-    mode: str
-    batch: str
-
-    @property
-    def marker(self) -> str:
-        return f"{self.version},{self.mode},{quote(self.batch, safe='')}.done"
-
-    @classmethod
-    def from_marker(cls, name: str) -> Self:
-        version, mode, batch = name.removesuffix(".done").split(",")
-        return cls(version, mode, unquote(batch))
+from tieout.sources import filesystem
+from tieout.sources.catalog import point_table_at
+from tieout.sources.schemas import TableSchema
+from tieout.sources.workspace import materialize
 
 
 class VersionedTable:
-    """A table kept as a series of loads, for one writer and any number of readers.
+    """A table for one writer and any number of readers.
 
-    Each load goes to a new folder and counts only once its marker file exists, so a stopped job leaves
-    nothing half done. A load costs only the rows it changes; reading picks the newest row of each key.
-    Nothing is ever deleted, which keeps earlier figures available for audit.
-
-    A load may name the ``batch`` it comes from. A batch that the table already holds is skipped, which
-    makes restarts and redeliveries harmless. Once ``compact_after`` loads have piled up they are folded
-    into one, and ``on_compact`` may then merge or reorder the rows.
+    A load writes the partitions that it changes to a new folder, as plain Parquet with the declared columns,
+    and then a manifest of the folders that count. It may name its ``batch``: one that the table already
+    holds is skipped, which makes restarts harmless. With a ``database``, a table without partitions is
+    also published there under its name, for readers that know nothing of this class.
     """
 
-    compact_after = 64
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: TableSchema,
-        on_compact: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.schema = schema
-        self.on_compact = on_compact
-        self._full_pages: list[list[_Load]] = []
+    def __init__(self, spark: SparkSession, path: str, schema: TableSchema, database: str | None = None):
+        if database and schema.partition:
+            raise ValueError(f"{schema.name} is partitioned, so no single folder can be published for it")
+        self.spark, self.path, self.schema, self.database = spark, path.rstrip("/"), schema, database
+        self._version = max(map(int, filesystem.list_names(spark, f"{self.path}/_manifests")), default=0) - 1
+        self._latest = {"folders": {}, "batch": "", "note": "", "partition": schema.partition_sql(spark)}
 
     @classmethod
-    def inside(cls, spark: SparkSession, folder: str, schema: TableSchema, **options) -> Self:
+    def inside(cls, spark: SparkSession, folder: str, schema: TableSchema, database: str | None = None) -> Self:
         """The table that goes by the schema's name in a folder of tables."""
-        return cls(spark, f"{folder}/{schema.name}", schema, **options)
-
-    def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add the rows and leave all others as they are."""
-        self._load(self._to_store(rows), _APPEND, batch)
-
-    def upsert(self, rows: DataFrame, batch: str = "", delete: DataFrame | None = None) -> None:
-        """Put the rows in place of those with the same keys, and withdraw the keys in ``delete``.
-
-        A key that is in both is kept. Null keys equal each other.
-        """
-        if not self.schema.keys:
-            raise ValueError(f"{self.schema.name} declares no keys to upsert by")
-        changes = self._to_store(rows)
-        if delete is not None:
-            withdrawn = delete.select(*self.schema.keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(withdrawn, allowMissingColumns=True)
-        self._load(changes, _UPSERT, batch)
-
-    def replace(self, rows: DataFrame, batch: str = "") -> None:
-        """Make the rows the whole content of the table."""
-        self._load(self._to_store(rows), _REPLACE, batch)
+        return cls(spark, f"{folder}/{schema.name}", schema, database)
 
     def exists(self) -> bool:
         """Whether anything has been loaded. Until then the table reads as empty."""
-        return bool(self._loads())
+        return filesystem.exists(self.spark, f"{self.path}/_manifests/0")
 
     def holds(self, batch: str) -> bool:
-        """Whether the batch has been loaded."""
-        return any(load.batch == batch for load in self._loads())
-
-    def read(self) -> DataFrame:
-        """The table as it stands now. Later loads do not change the result."""
-        loads = _live(self._loads())
-        base, later = loads[:1], loads[1:]
-        upserts = [load for load in later if load.mode == _UPSERT]
-        if not upserts:
-            return self._visible(self._scan(loads))
-
-        keys, version = self.schema.keys, F.col("version")
-        # The base is usually by far the largest load. While the changes are small it is not shuffled.
-        changed_keys = self._scan(upserts).select(*[F.col(key).alias(f"_changed_{key}") for key in keys])
-        is_changed = [F.col(key).eqNullSafe(F.col(f"_changed_{key}")) for key in keys]
-        unchanged = self._scan(base).join(changed_keys, is_changed, "left_anti")
-
-        changes = self._scan(later)
-        if len(later) > 1:
-            newest = F.max(F.when(version.isin([load.version for load in upserts]), version))
-            changes = changes.withColumn("_newest", newest.over(Window.partitionBy(*keys)))
-            changes = changes.where("_newest IS NULL OR version >= _newest").drop("_newest")
-        return self._visible(unchanged.union(changes))
-
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._visible(self._scan([load for load in self._loads() if load.batch == batch]))
-
-    def compact(self) -> None:
-        """Fold all loads into one, so that reading is a plain scan again."""
-        self.replace(self.on_compact(self.read()))
-
-    def superseded_folders(self) -> list[str]:
-        """The folders that no longer contribute to the table, for a retention policy to dispose of."""
-        loads = self._loads()
-        return [self._folder(load.version) for load in loads[: len(loads) - len(_live(loads))]]
-
-    def _to_store(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.struct.names).to(self.schema.struct).withColumn("_deleted", F.lit(False))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.where("NOT _deleted").select(*self.schema.struct.names)
-
-    def _folder(self, version: str) -> str:
-        return f"{self.path}/version={version}"
-
-    def _open_page(self) -> str:
-        return f"{self.path}/_loads/{len(self._full_pages)}"
-
-    def _loads(self) -> list[_Load]:
-        while True:
-            page = [_Load.from_marker(name) for name in list_names(self.spark, self._open_page())]
-            if len(page) < _PAGE_SIZE:
-                return list(chain(*self._full_pages, page))
-            self._full_pages.append(page)
-
-    def _scan(self, loads: list[_Load]) -> DataFrame:
-        struct = StructType([*self.schema.struct, *columns(_deleted=FLAG, version=TEXT)])
-        if not loads:
-            return self.spark.read.schema(struct).parquet().limit(0)
-        folders = [self._folder(load.version) for load in loads]
-        return self.spark.read.schema(struct).option("basePath", self.path).parquet(*folders)
-
-    def _load(self, rows: DataFrame, mode: str, batch: str) -> None:
-        loads = self._loads()
-        if batch and any(load.batch == batch for load in loads):
-            return
-        # The random suffix keeps a retry clear of whatever a stopped attempt left behind.
-        version = f"{len(loads):010d}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(self._folder(version), partitionBy=list(self.schema.partitions) or None)
-        create_marker(self.spark, f"{self._open_page()}/{_Load(version, mode, batch).marker}")
-        if mode != _REPLACE and len(_live(loads)) >= self.compact_after:
-            self.compact()
-
-
-def _live(loads: list[_Load]) -> list[_Load]:
-    """The latest replacement and everything after it."""
-    start = max((index for index, load in enumerate(loads) if load.mode == _REPLACE), default=0)
-    return loads[start:]
+        """Whether the named batch has been loaded."""
+        return bool(batch) and (self._manifest()["batch"] == batch or filesystem.exists(self.spark, self._mark(batch)))
+
+    def note(self) -> str:
+        """The latest ``note`` that a load has left."""
+        return self._manifest()["note"]
+
+    def folders(self) -> dict[int, str]:
+        """The current folder of every partition. A retention policy may dispose of all others."""
+        return {int(partition): f"{self.path}/{name}" for partition, name in self._manifest()["folders"].items()}
+
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that the rows belong in."""
+        sql = self._manifest()["partition"]
+        return {row[0] for row in rows.selectExpr(sql).distinct().collect()} if sql else {0}
+
+    def read(self, partitions: Collection[int] | None = None) -> DataFrame:
+        """The table, or some of its partitions, as it stands now. Later loads do not change the result."""
+        folders = [path for part, path in self.folders().items() if partitions is None or part in partitions]
+        return self.spark.read.schema(self.schema.struct).parquet(*folders)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Their partitions are written anew, so this suits small tables such as a daily history."""
+        touched = self.partitions_of(rows)
+        self.replace(self.read(touched).union(self._declared(rows)), partitions=touched)
+
+    def upsert(self, rows: DataFrame, batch: str = "") -> DataFrame:
+        """Put the rows in place of those with the same keys, null ones included, and return them as computed."""
+        rows = materialize(self._declared(rows))
+        touched = self.partitions_of(rows)
+        stored = self.read(touched)
+        kept = stored.join(rows, [stored[key].eqNullSafe(rows[key]) for key in self.schema.keys], "left_anti")
+        self.replace(kept.union(rows), batch, touched)
+        return rows
+
+    def replace(
+        self, rows: DataFrame, batch: str = "", partitions: Collection[int] | None = None, note: str = ""
+    ) -> None:
+        """Make the rows the whole content of the table, or of the ``partitions`` that they lie in."""
+        if not self.holds(batch):
+            before, load, rows = self._manifest(), f"load-{uuid.uuid4().hex}", self._declared(rows)
+            kept = before["folders"] if partitions is not None else {}
+            folders = {part: name for part, name in kept.items() if int(part) not in partitions}
+            if before["partition"]:
+                rows = rows.withColumn("part", F.expr(before["partition"])).hint("rebalance", "part")
+                rows.write.parquet(f"{self.path}/{load}", partitionBy="part")
+                written = filesystem.list_names(self.spark, f"{self.path}/{load}")
+                folders |= {name.removeprefix("part="): f"{load}/{name}" for name in written}
+            else:
+                rows.write.parquet(f"{self.path}/{load}")
+                folders = {"0": load}
+            if before["batch"] and not filesystem.exists(self.spark, self._mark(before["batch"])):
+                filesystem.write_new(self.spark, self._mark(before["batch"]), "")
+            manifest = json.dumps(before | {"folders": folders, "batch": batch, "note": note or before["note"]})
+            filesystem.write_new(self.spark, f"{self.path}/_manifests/{self._version + 1}", manifest)
+        if self.database:
+            point_table_at(self.spark, self.database, self.schema, self.folders()[0])
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.schema.struct.names).to(self.schema.struct)
+
+    def _mark(self, batch: str) -> str:
+        return f"{self.path}/_batches/batch-{quote(batch, safe='')}"
+
+    def _manifest(self) -> dict:
+        while filesystem.exists(self.spark, following := f"{self.path}/_manifests/{self._version + 1}"):
+            self._version, self._latest = self._version + 1, json.loads(filesystem.read_text(self.spark, following))
+        return self._latest

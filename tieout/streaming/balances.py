@@ -1,7 +1,5 @@
 """Live balances. Their state is one row per account, or per account and day, in Spark's state store."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +8,7 @@ from tieout.operators.accounts import sharing_a_number
 from tieout.operators.feeds import balance_readings, latest_bank_balance
 from tieout.operators.ledger import account_totals, current_balance, daily_net_movement
 from tieout.rules import Rules
-from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TIME, TOTAL, TableSchema, columns
+from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TIME, TOTAL, TableSchema, by_bucket, by_days, columns
 from tieout.sources.versioned import VersionedTable
 from tieout.streaming.live import LiveTable
 
@@ -18,54 +16,49 @@ DAILY_NET_MOVEMENT = TableSchema(
     "daily_net_movement",
     columns(account_id=BIGINT, day=DATE, net_movement=TOTAL, entries=BIGINT, late_entries=BIGINT),
     keys=("account_id", "day"),
+    partition=by_days("day", 14),
 )
 ACCOUNT_TOTALS = TableSchema(
     "account_totals",
     columns(account_id=BIGINT, last_movement_date=DATE, ledger_balance=TOTAL),
     keys=("account_id",),
+    partition=by_bucket("account_id"),
 )
 CURRENT_BALANCE = TableSchema(
     "current_balance",
     columns(account_number=TEXT, last_movement_date=DATE, ledger_balance=TOTAL),
     keys=("account_number",),
+    partition=by_bucket("account_number"),
 )
 LATEST_BANK_BALANCE = TableSchema(
     "latest_bank_balance",
     columns(account_id=BIGINT, posted_at=TIME, bank_balance=AMOUNT, feed=TEXT),
     keys=("account_id",),
+    partition=by_bucket("account_id"),
 )
 
 
-def _store_updates(table: VersionedTable, changed: DataFrame, batch: str) -> None:
-    if table.holds(batch):
-        # The table needs nothing more, but the state store advances only if the repeated batch is run.
-        changed.write.format("noop").mode("append").save()
-    else:
-        table.upsert(changed, batch)
-
-
 def live_daily_net_movement(entries: DataFrame, *, folder: str, rules: Rules) -> LiveTable:
     """Each id's net movement per day, with how many of its entries were recorded on a later day."""
     table = VersionedTable.inside(entries.sparkSession, folder, DAILY_NET_MOVEMENT)
     late = F.count_if(F.col("recorded_at").cast("date") > posting_day()).alias("late_entries")
-    return LiveTable(daily_net_movement(entries, rules, late), table, partial(_store_updates, table), "update")
+    return LiveTable(daily_net_movement(entries, rules, late), table, table.upsert, "update", rules)
 
 
 def live_current_balance(entries: DataFrame, *, accounts: DataFrame, folder: str, rules: Rules) -> LiveTable:
-    """The consolidated ledger balance of every number. A batch rewrites only the numbers it touches."""
+    """The consolidated ledger balance of every number. A batch recomputes only the numbers it touches."""
     totals = VersionedTable.inside(entries.sparkSession, folder, ACCOUNT_TOTALS)
     table = VersionedTable.inside(entries.sparkSession, folder, CURRENT_BALANCE)
 
     def apply_batch(changed: DataFrame, batch: str) -> None:
-        _store_updates(totals, changed, batch)
-        affected = sharing_a_number(accounts, totals.read_batch(batch))
+        affected = sharing_a_number(accounts, totals.upsert(changed, batch))
         table.upsert(current_balance(totals.read(), affected), batch)
 
-    return LiveTable(account_totals(entries, rules), table, apply_batch, "update")
+    return LiveTable(account_totals(entries, rules), table, apply_batch, "update", rules)
 
 
 def live_latest_bank_balance(lines: DataFrame, manual: DataFrame, *, folder: str, rules: Rules) -> LiveTable:
     """Each id's newest bank balance. An older reading that arrives late does not displace it."""
     table = VersionedTable.inside(lines.sparkSession, folder, LATEST_BANK_BALANCE)
     newest = latest_bank_balance(balance_readings(lines, manual, rules))
-    return LiveTable(newest, table, partial(_store_updates, table), "update")
+    return LiveTable(newest, table, table.upsert, "update", rules)

@@ -7,18 +7,11 @@ from pyspark.sql import DataFrame
 
 from tieout.rules import Rules
 from tieout.sources.books import Books
-from tieout.sources.schemas import (
-    ACCOUNT_REPORT,
-    LEDGER_ENTRIES,
-    MANUAL_BALANCES,
-    RUN_LOG,
-    STATEMENT_LINES,
-    TableSchema,
-)
+from tieout.sources.schemas import LEDGER_ENTRIES, MANUAL_BALANCES, RUN_LOG, STATEMENT_LINES, TableSchema
 from tieout.streaming import balances
 from tieout.streaming.live import LiveTable
 from tieout.streaming.outages import JOB_OUTAGES, live_job_outages
-from tieout.streaming.report import live_account_report
+from tieout.streaming.report import LIVE_REPORT, live_account_report
 from tieout.streaming.statements import DISTINCT_LINES, live_statement_lines
 from tieout.streaming.uncleared import UNCLEARED_ENTRIES, live_uncleared_entries
 
@@ -38,9 +31,7 @@ _JOBS = [
     LiveJob(balances.DAILY_NET_MOVEMENT, balances.live_daily_net_movement, [LEDGER_ENTRIES]),
     LiveJob(balances.CURRENT_BALANCE, balances.live_current_balance, [LEDGER_ENTRIES], takes_accounts=True),
     LiveJob(balances.LATEST_BANK_BALANCE, balances.live_latest_bank_balance, [STATEMENT_LINES, MANUAL_BALANCES]),
-    LiveJob(
-        ACCOUNT_REPORT, live_account_report, [LEDGER_ENTRIES, STATEMENT_LINES, MANUAL_BALANCES], takes_accounts=True
-    ),
+    LiveJob(LIVE_REPORT, live_account_report, [LEDGER_ENTRIES, STATEMENT_LINES, MANUAL_BALANCES], takes_accounts=True),
     LiveJob(UNCLEARED_ENTRIES, live_uncleared_entries, [LEDGER_ENTRIES, STATEMENT_LINES], takes_accounts=True),
     LiveJob(JOB_OUTAGES, live_job_outages, [RUN_LOG], takes_rules=False),
 ]

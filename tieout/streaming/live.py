@@ -1,11 +1,15 @@
 """A stream bound to the table that it keeps current."""
 
+import json
 from collections.abc import Callable
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tieout.rules import Rules
 from tieout.session import SHUFFLE_PARTITIONS, settings_applied
+from tieout.sources import filesystem
 from tieout.sources.versioned import VersionedTable
 from tieout.sources.workspace import scratch_scope
 
@@ -15,17 +19,23 @@ class LiveTable:
 
     After a failure Spark repeats the unfinished batch under the same name. ``apply_batch`` passes the
     name to each table it loads, so loads that had finished are skipped and the others are made up.
+
+    What a job has stored depends on its ``rules``, so they are saved beside the checkpoint and other rules
+    are refused. Only the as-of date may change: ``on_start`` brings the table in line with it, whether or
+    not anything new has arrived.
     """
 
     def __init__(
         self,
         stream: DataFrame,
         table: VersionedTable,
-        apply_batch: Callable[[DataFrame, str], None],
+        apply_batch: Callable[[DataFrame, str], object],
         output_mode: str = "append",
+        rules: Rules | None = None,
+        on_start: Callable[[], None] = lambda: None,
     ):
         self.table = table
-        self._apply_batch = apply_batch
+        self._apply_batch, self._rules, self._on_start = apply_batch, rules, on_start
         self._writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", f"{table.path}/_checkpoint")
@@ -45,10 +55,24 @@ class LiveTable:
         self._launch(self._writer.trigger(availableNow=True), partitions).awaitTermination()
 
     def _launch(self, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+        if self._rules:
+            self._insist_on_saved_rules()
+        with scratch_scope():
+            self._on_start()
         # A query takes a copy of the session's settings as it starts.
         with settings_applied(self.table.spark, {SHUFFLE_PARTITIONS: partitions} if partitions else {}):
             return writer.start()
 
+    def _insist_on_saved_rules(self) -> None:
+        spark, path = self.table.spark, f"{self.table.path}/_rules.json"
+        fixed = {name: value for name, value in asdict(self._rules).items() if name != "as_of"}
+        text = json.dumps(fixed, default=lambda value: sorted(value) if isinstance(value, frozenset) else str(value))
+        if not filesystem.exists(spark, path):
+            filesystem.write_new(spark, path, text)
+        saved = json.loads(filesystem.read_text(spark, path))
+        if changed := [name for name, value in json.loads(text).items() if saved.get(name, value) != value]:
+            raise ValueError(f"{self.table.path} was started with another {', '.join(changed)}; use a new folder")
+
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             self._apply_batch(rows, f"stream-{batch_id}")

@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from tieout.operators.run_log import job_outages
 from tieout.operators.skew import join_summary
-from tieout.sources.schemas import BIGINT, RUN_LOG, TEXT, TIME, TableSchema, columns
+from tieout.sources.schemas import BIGINT, RUN_LOG, TEXT, TIME, TableSchema, by_bucket, by_days, columns
 from tieout.sources.versioned import VersionedTable
+from tieout.sources.workspace import materialize
 from tieout.streaming.live import LiveTable
 
-ATTEMPTS = TableSchema("job_attempts", RUN_LOG.struct)
+ATTEMPTS = TableSchema("job_attempts", RUN_LOG.struct, partition=by_days("logged_at", 7))
 JOB_OUTAGES = TableSchema(
     "job_outages",
     columns(job_name=TEXT, started_at=TIME, failures=BIGINT, recovered_at=TIME),
-    keys=("job_name", "started_at"),
+    partition=by_bucket("job_name"),
 )
 
 
@@ -21,23 +22,27 @@ def live_job_outages(log: DataFrame, *, folder: str) -> LiveTable:
     """Every unbroken run of failures of every job. A late success can split an outage in two.
 
     Outages that had ended before a job's earliest new attempt cannot change, so a batch works out only
-    what follows them.
+    what follows them, and reads the attempts of no earlier week.
     """
-    attempts = VersionedTable.inside(log.sparkSession, folder, ATTEMPTS, on_compact=lambda rows: rows.distinct())
+    attempts = VersionedTable.inside(log.sparkSession, folder, ATTEMPTS)
     table = VersionedTable.inside(log.sparkSession, folder, JOB_OUTAGES)
 
+    def earliest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("job_name").agg(F.min("logged_at").alias("since"))
+
     def apply_batch(arrived: DataFrame, batch: str) -> None:
-        attempts.append(arrived, batch)
-        earliest = attempts.read_batch(batch).groupBy("job_name").agg(F.min("logged_at").alias("since"))
-        unsettled = join_summary(table.read(), earliest, ["job_name"]).where(
-            "recovered_at IS NULL OR recovered_at >= since"
-        )
-        horizons = (
-            earliest.union(unsettled.select("job_name", "started_at"))
-            .groupBy("job_name")
-            .agg(F.min("since").alias("since"))
-        )
-        recent = join_summary(attempts.read(), horizons, ["job_name"]).where("logged_at >= since").drop("since")
-        table.upsert(job_outages(recent), batch, delete=unsettled)
+        weeks, buckets = attempts.partitions_of(arrived), table.partitions_of(arrived)
+        if not weeks:
+            return
+        attempts.replace(attempts.read(weeks).unionByName(arrived).distinct(), batch, weeks)
+
+        stored = join_summary(table.read(buckets), earliest(arrived), ["job_name"], "left")
+        settled = F.expr("since IS NULL OR (recovered_at < since) IS TRUE")
+        reopened = stored.where(~settled).selectExpr("job_name", "started_at AS logged_at")
+        horizons = materialize(earliest(reopened.union(arrived.select("job_name", "logged_at"))))
+        first_week = min(attempts.partitions_of(horizons.withColumnRenamed("since", "logged_at")))
+        recent = attempts.read({week for week in attempts.folders() if week >= first_week})
+        revised = job_outages(join_summary(recent, horizons, ["job_name"]).where("logged_at >= since").drop("since"))
+        table.replace(stored.where(settled).drop("since").unionByName(revised), batch, buckets)
 
     return LiveTable(log, table, apply_batch)

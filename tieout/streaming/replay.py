@@ -11,20 +11,13 @@ from pyspark.sql import functions as F
 from tieout.rules import Rules
 from tieout.session import SHUFFLE_PARTITIONS, for_each
 from tieout.sources.books import Books, folder_sources
-from tieout.sources.schemas import TableSchema
+from tieout.sources.schemas import ARRIVAL_COLUMNS, TableSchema
 from tieout.streaming.catalog import LIVE_JOBS, open_live_table
 
-_ARRIVAL_COLUMNS = {
-    "ledger_entries": "recorded_at",
-    "statement_lines": "loaded_at",
-    "manual_balances": "loaded_at",
-    "run_log": "logged_at",
-}
-
 
 def arrived_between(schema: TableSchema, start: date | None, end: date | None) -> Column:
     """Whether a row arrived from ``start`` until before ``end``. Rows without a time came first of all."""
-    arrived_on = F.col(_ARRIVAL_COLUMNS[schema.name]).cast("date")
+    arrived_on = F.col(ARRIVAL_COLUMNS[schema.name]).cast("date")
     before_end = F.lit(True) if end is None else arrived_on < end
     return arrived_on.isNull() | before_end if start is None else (arrived_on >= start) & before_end
 

@@ -1,5 +1,6 @@
 """Continuous reconciliation: the account report, revised as rows arrive on any of its three inputs."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,11 +9,12 @@ from pyspark.sql import functions as F
 from tieout.functions.dates import posting_day
 from tieout.functions.money import signed_amount, total
 from tieout.operators.accounts import sharing_a_number
-from tieout.operators.bank import MANUAL_FEED, STATEMENT_FEED, bank_activity, in_period, is_movement_line
-from tieout.operators.ledger import account_totals, calendar_start, current_balance, ledger_timeline
+from tieout.operators.bank import MANUAL_FEED, STATEMENT_FEED, bank_activity, is_movement_line
+from tieout.operators.ledger import account_totals, current_balance, ledger_timeline
 from tieout.operators.report import name_accounts, reconcile_numbers
 from tieout.rules import Rules
-from tieout.sources.schemas import ACCOUNT_REPORT, AMOUNT, BIGINT, DATE, TEXT, TIME, TOTAL, TableSchema, columns
+from tieout.sources import schemas
+from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TIME, TOTAL, TableSchema, by_bucket, columns
 from tieout.sources.versioned import VersionedTable
 from tieout.sources.workspace import materialize
 from tieout.streaming.live import LiveTable
@@ -22,8 +24,15 @@ _LEDGER = "ledger"
 FACTS = TableSchema(
     "report_facts",
     columns(source=TEXT, account_id=BIGINT, day=DATE, line_type=TEXT, amount=AMOUNT, posted_at=TIME, net=TOTAL),
+    partition=by_bucket("account_id"),
 )
-CALENDAR_START = TableSchema("report_calendar_start", columns(first_day=DATE))
+LAST_MOVEMENTS = TableSchema(
+    "report_last_movements",
+    columns(account_number=TEXT, last_movement_date=DATE),
+    keys=("account_number",),
+    partition=by_bucket("account_number"),
+)
+LIVE_REPORT = replace(schemas.ACCOUNT_REPORT, partition=by_bucket("account_number"))
 
 
 def live_account_report(
@@ -32,31 +41,44 @@ def live_account_report(
     """The account report over everything that has arrived.
 
     The inputs are condensed into the facts that the report depends on: each id's ledger total (per day in
-    the historical mode), its last statement line, and the distinct balances and fees of the period. A batch
-    recomputes the numbers it touches, and all of them only when it moves the start of the shared calendar.
+    the historical mode), its last statement line, and its distinct balances and fees from the cutoff on,
+    those after the as-of date included. A batch recomputes the numbers it touches from their own buckets
+    of facts. All numbers are recomputed only when the as-of date or the start of the shared calendar moves.
     """
-    spark = entries.sparkSession
-    facts = VersionedTable.inside(spark, folder, FACTS, on_compact=_condense)
-    calendar = VersionedTable.inside(spark, folder, CALENDAR_START)
-    report = VersionedTable.inside(spark, folder, ACCOUNT_REPORT)
+    facts, movements, report = (
+        VersionedTable.inside(entries.sparkSession, folder, schema) for schema in (FACTS, LAST_MOVEMENTS, LIVE_REPORT)
+    )
+
+    def period(first_day: date | None) -> str:
+        return f"{first_day} to {rules.as_of}"
+
+    def rebuild(first_day: date | None) -> None:
+        report.replace(_report(facts.read(), accounts, first_day, rules), note=period(first_day))
+
+    def follow_the_date() -> None:
+        if report.exists() and not report.note().endswith(str(rules.as_of)):
+            rebuild(_calendar_start(movements.read(), rules))
 
     def apply_batch(arrived: DataFrame, batch: str) -> None:
-        facts.append(_condense(arrived), batch)
-        known = facts.read()
-        first_day = _calendar_start(known, accounts, rules)
-        if calendar.read().first() == (first_day,):
-            affected = materialize(sharing_a_number(accounts, facts.read_batch(batch).select("account_id").distinct()))
-            report.upsert(_report(known.join(affected, "account_id", "left_semi"), affected, first_day, rules), batch)
+        touched = facts.partitions_of(arrived)
+        facts.replace(_condense(facts.read(touched).unionByName(arrived)), batch, touched)
+        affected = materialize(sharing_a_number(accounts, arrived.select("account_id").distinct()))
+        known = facts.read(facts.partitions_of(affected))
+        if rules.ledger_mode == "current":
+            movements.upsert(current_balance(account_totals(_as_entries(known, rules), rules), affected), batch)
+        first_day = _calendar_start(movements.read(), rules)
+        if report.note() == period(first_day):
+            report.upsert(_report(known, affected, first_day, rules), batch)
         else:
-            report.upsert(_report(known, accounts, first_day, rules), batch)
-            calendar.replace(spark.range(1, numPartitions=1).withColumn("first_day", F.lit(first_day)))
+            rebuild(first_day)
 
-    return LiveTable(_as_facts(entries, lines, manual, rules), report, apply_batch)
+    stream = _as_facts(entries, lines, manual, rules)
+    return LiveTable(stream, report, apply_batch, rules=rules, on_start=follow_the_date)
 
 
 def _as_facts(entries: DataFrame, lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFrame:
     """All three inputs in one shape. Details that the report never looks at are null."""
-    compared = in_period(posting_day(), rules)
+    compared = posting_day() >= rules.cutoff
     details = {"day": posting_day(), "line_type": F.col("line_type"), "amount": F.col("amount")}
     ledger_day = F.greatest(posting_day(), F.lit(rules.cutoff)) if rules.ledger_mode == "historical" else F.lit(None)
     booked = entries.select(
@@ -95,11 +117,9 @@ def _as_entries(facts: DataFrame, rules: Rules) -> DataFrame:
     return booked.withColumns({"direction": F.lit(rules.credit_code), "amount": F.col("net")})
 
 
-def _calendar_start(facts: DataFrame, accounts: DataFrame, rules: Rules) -> date | None:
-    if rules.ledger_mode == "historical":
-        return rules.cutoff
-    current = current_balance(account_totals(_as_entries(facts, rules), rules), accounts)
-    return calendar_start(current, rules).first().first_day
+def _calendar_start(movements: DataFrame, rules: Rules) -> date | None:
+    earliest = movements.agg(F.min("last_movement_date")).first()[0]
+    return earliest and max(earliest, rules.cutoff)
 
 
 def _report(facts: DataFrame, accounts: DataFrame, first_day: date | None, rules: Rules) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import posting_day
-from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TIME, TableSchema, columns
+from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TIME, TableSchema, by_days, columns
 from tieout.sources.versioned import VersionedTable
 from tieout.streaming.live import LiveTable
 
@@ -20,6 +20,7 @@ DISTINCT_LINES = TableSchema(
         first_loaded_at=TIME,
     ),
     keys=("day", "account_id", "posted_at", "line_type", "amount"),
+    partition=by_days("day"),
 )
 
 
@@ -27,31 +28,19 @@ def live_statement_lines(lines: DataFrame, *, folder: str) -> LiveTable:
     """Each statement line once, with how often it was delivered and when it first arrived.
 
     Remembering every line in the state store would double the table. A batch is merged with the table
-    instead, and reads only the posting days that it has lines for.
+    instead, and reads and rewrites only the posting days that it has lines for.
     """
-    table = VersionedTable.inside(lines.sparkSession, folder, DISTINCT_LINES, on_compact=_in_day_order)
+    table = VersionedTable.inside(lines.sparkSession, folder, DISTINCT_LINES)
 
     def apply_batch(arrived: DataFrame, batch: str) -> None:
-        day = F.col("day")
-        days = arrived.agg(F.collect_set(day)).first()[0]
-        stored = table.read().where(day.isNull() | day.isin(days))
+        days = table.partitions_of(arrived)
         merged = (
-            arrived.unionByName(stored, allowMissingColumns=True)
+            table.read(days)
+            .unionByName(arrived)
             .groupBy(*DISTINCT_LINES.keys)
-            .agg(
-                F.sum("deliveries").alias("deliveries"),
-                F.min("first_loaded_at").alias("first_loaded_at"),
-                F.bool_or("in_batch").alias("in_batch"),
-            )
+            .agg(F.sum("deliveries").alias("deliveries"), F.min("first_loaded_at").alias("first_loaded_at"))
         )
-        table.upsert(merged.where("in_batch"), batch)
+        table.replace(merged, batch, days)
 
-    deliveries = lines.withColumnRenamed("loaded_at", "first_loaded_at").withColumns(
-        {"day": posting_day(), "deliveries": F.lit(1), "in_batch": F.lit(True)}
-    )
-    return LiveTable(deliveries, table, apply_batch)
-
-
-def _in_day_order(rows: DataFrame) -> DataFrame:
-    """Keeps each file to a few days, so that Parquet's statistics let a batch skip all others."""
-    return rows.orderBy("day", "account_id", "posted_at")
+    deliveries = lines.withColumnRenamed("loaded_at", "first_loaded_at")
+    return LiveTable(deliveries.withColumns({"day": posting_day(), "deliveries": F.lit(1)}), table, apply_batch)

@@ -1,22 +1,24 @@
 """A live worklist of ledger entries that the bank has not confirmed."""
 
-from datetime import timedelta
+from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tieout.operators.matching import LOT, bank_movements, ledger_items, split_by_confirmation
 from tieout.rules import Rules
-from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TableSchema, columns
+from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TableSchema, by_days, columns, day_number
 from tieout.sources.versioned import VersionedTable
+from tieout.sources.workspace import materialize
 from tieout.streaming.live import LiveTable
 
-BANK_LOTS = TableSchema("bank_lots", columns(account_number=TEXT, day=DATE, amount=AMOUNT))
+BANK_LOTS = TableSchema("bank_lots", columns(account_number=TEXT, day=DATE, amount=AMOUNT), partition=by_days("day"))
 UNCLEARED_ENTRIES = TableSchema(
     "uncleared_entries",
     columns(entry_id=BIGINT, account_number=TEXT, day=DATE, amount=AMOUNT),
-    keys=("entry_id",),
+    partition=by_days("day"),
 )
+UNCONFIRMED_ENTRIES = replace(UNCLEARED_ENTRIES, name="unconfirmed_entries")
 
 
 def live_uncleared_entries(
@@ -26,16 +28,38 @@ def live_uncleared_entries(
 
     A stream-stream outer join would need a watermark, and could not take an entry back once it had
     listed it. Here a confirmation withdraws the entry from the table, however late it arrives.
+
+    Unconfirmed entries of every date are stored, and the list is the part of them that is old enough on
+    the as-of date. A batch reads and rewrites only the posting days within ``wait_days`` of its own.
     """
-    lots = VersionedTable.inside(entries.sparkSession, folder, BANK_LOTS, on_compact=lambda rows: rows.distinct())
-    table = VersionedTable.inside(entries.sparkSession, folder, UNCLEARED_ENTRIES)
+    lots, waiting, table = (
+        VersionedTable.inside(entries.sparkSession, folder, schema)
+        for schema in (BANK_LOTS, UNCONFIRMED_ENTRIES, UNCLEARED_ENTRIES)
+    )
+    last_due = day_number(rules.as_of) - wait_days
+
+    def relist(days: set[int]) -> None:
+        table.replace(waiting.read({day for day in days if day <= last_due}), partitions=days, note=str(last_due))
+
+    def follow_the_date() -> None:
+        if table.exists() and (listed := int(table.note())) != last_due:
+            relist(set(range(min(listed, last_due) + 1, max(listed, last_due) + 1)))
 
     def apply_batch(arrived: DataFrame, batch: str) -> None:
-        lots.append(arrived.where("entry_id IS NULL").select(*LOT).distinct(), batch)
-        _, unconfirmed = split_by_confirmation(arrived.where("entry_id IS NOT NULL"), lots.read(), wait_days)
-        cleared, _ = split_by_confirmation(table.read(), lots.read_batch(batch), wait_days)
-        table.upsert(unconfirmed, batch, delete=cleared)
-
-    due = ledger_items(entries, accounts, rules).where(F.col("day") <= rules.as_of - timedelta(days=wait_days))
-    movements = bank_movements(lines, accounts, rules).select(*LOT)
-    return LiveTable(due.select("entry_id", *LOT).unionByName(movements, allowMissingColumns=True), table, apply_batch)
+        arrived = materialize(arrived)
+        booked, stated = arrived.where("entry_id IS NOT NULL"), arrived.where("entry_id IS NULL").select(*LOT)
+        bank_days = lots.partitions_of(stated)
+        lots.replace(lots.read(bank_days).union(stated).distinct(), batch, bank_days)
+
+        gaps = range(wait_days + 1)
+        days = waiting.partitions_of(booked) | {day - gap for day in bank_days for gap in gaps}
+        confirming = lots.read({day + gap for day in days for gap in gaps})
+        _, unconfirmed = split_by_confirmation(waiting.read(days).union(booked), confirming, wait_days)
+        waiting.replace(unconfirmed, batch, days)
+        relist(days)
+
+    open_ended = replace(rules, as_of=date.max)
+    items = ledger_items(entries, accounts, open_ended).select("entry_id", *LOT)
+    movements = bank_movements(lines, accounts, open_ended).select(*LOT)
+    both = items.unionByName(movements, allowMissingColumns=True)
+    return LiveTable(both, table, apply_batch, rules=rules, on_start=follow_the_date)
