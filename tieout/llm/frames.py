@@ -1,8 +1,6 @@
 """DataFrame plumbing that the corpus operators share."""
 
-import os
 from collections.abc import Callable, Iterable, Iterator
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -10,10 +8,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.session import share_package
 from tieout.sources.workspace import materialize
 
 BROADCAST_KEYS_SETTING = "spark.tieout.broadcastKeys"
-_DEFAULT_BROADCAST_KEYS = 2_000_000
+_DEFAULT_BROADCAST_KEYS = 1_000_000
 _SUMMARY_TASK_BYTES = 256 * 2**20
 _STRIPE_VALUES = 2**14
 
@@ -36,10 +35,8 @@ def constants(values: Iterable[int]) -> Column:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions of this package, which workers also look for where the application found it."""
-    environment = rows.sparkSession.sparkContext.environment
-    search_path = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).resolve().parents[2])]
-    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, search_path)))
+    """``mapInArrow`` for functions that need this package on the workers."""
+    share_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
