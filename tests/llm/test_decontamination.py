@@ -64,6 +64,7 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, block_bytes):
 
     copies = {(n, n): embedded([word.upper() + ",\n" for word in items[n]]) for n in range(150)}
     copies[150, 150] = embedded(items[150][200:270])
+    copies[152, 150] = embedded(items[150][400:424])
     copies[151, 7] = prose(chance, 60_000) + " " + " ".join(items[7])
     paraphrases = {(200 + n, n): embedded(paraphrased(items[n])) for n in range(150)}
     clean = [prose(chance, 300) for _ in range(200)] + [embedded(item[:5]) for item in items]

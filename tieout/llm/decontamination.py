@@ -29,7 +29,8 @@ class LeakCriteria:
         latent_cosine: A passage is a candidate if its cosine with a passage of an item reaches this ...
         shared_weight: ... and it holds this share of that passage's TF-IDF weight.
         overlap: It leaks the item if this share of the item's words recur in order, with others between them ...
-        overlap_with_answer: ... or this share, and the answer is there word for word.
+        overlap_with_answer: ... or this share, and the answer is there word for word ...
+        verbatim_words: ... or so many of them in an unbroken run.
         excerpt_words: A longer item is judged by excerpts of this length, so that a part of it is a leak too.
         min_words: A shorter item is not looked for, since it would match by chance.
         closing_words: So many last words stand in for the answer of an item that has none.
@@ -39,6 +40,7 @@ class LeakCriteria:
     shared_weight: float = 0.3
     overlap: float = 0.7
     overlap_with_answer: float = 0.5
+    verbatim_words: int = 13
     excerpt_words: int = 48
     min_words: int = 8
     closing_words: int = 4
@@ -56,6 +58,10 @@ def common_subsequence(first: Sequence[int], second: Sequence[int]) -> int:
     return len(first) - row.bit_count()
 
 
+def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
+    return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
+
+
 class _Searcher:
     """A block of benchmark items, ready to be looked for in one batch of texts after another."""
 
@@ -106,12 +112,15 @@ class _Searcher:
         expected_at, slack = text_at - (item_at - begin), 2 * BLOCK_WORDS
         low, high = max(0, expected_at - slack), expected_at + len(excerpt) + slack
 
-        overlap = common_subsequence(excerpt, text[low:high].tolist()) / len(excerpt)
-        if overlap < min(criteria.overlap, criteria.overlap_with_answer):
+        region, run = text[low:high].tolist(), criteria.verbatim_words
+        common = common_subsequence(excerpt, region)
+        overlap = common / len(excerpt)
+        evident = overlap >= criteria.overlap or (common >= run and _runs(excerpt, run) & _runs(region, run))
+        if not evident and overlap < criteria.overlap_with_answer:
             return None
         nearby = text[low : high + slack + len(answer)].tolist()
         answered = any(nearby[at : at + len(answer)] == answer for at, word in enumerate(nearby) if word == answer[0])
-        return (overlap, answered) if answered or overlap >= criteria.overlap else None
+        return (overlap, answered) if answered or evident else None
 
 
 def find_leaks(
