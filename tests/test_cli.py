@@ -35,7 +35,8 @@ def config_file(tmp_path):
 
 def test_run_applies_the_configured_rules_and_can_be_repeated_from_an_extract(spark, config_file, tmp_path):
     main(["extract", "--config", config_file])
-    for flags in ([], ["--replace-day", "--landed"]):
+    main(["close", f"{tmp_path}/sources/ledger_entries.parquet", "--batch", "all", "--config", config_file])
+    for flags in ([], ["--replace-day", "--landed", "--closed-ledger"]):
         main(["run", "--config", config_file, "--as-of", "2026-01-10", *flags])
     main(["show", "indicator_history", "--config", config_file, "--output", f"{tmp_path}/history"])
 

@@ -14,6 +14,7 @@ from tieout.plans.backfill import backfill_history
 from tieout.plans.balance_merge import merge_entries
 from tieout.plans.daily_run import run_reconciliation
 from tieout.plans.intake import extract_sources, landed_books, validate_sources
+from tieout.plans.ledger_close import ClosableLedger
 from tieout.plans.publish import publish, publish_dashboard
 from tieout.queries.catalog import all_queries
 from tieout.rules import Rules
@@ -45,6 +46,8 @@ def _session(args: argparse.Namespace) -> SparkSession:
 def _deployment(args: argparse.Namespace) -> tuple[SparkSession, Books, Rules]:
     spark, config = _session(args), args.config
     books = landed_books(spark, config.landing) if args.landed else Books.from_sources(spark, config.sources)
+    if args.closed_ledger:
+        books = ClosableLedger(spark, config.warehouse).in_place_of_ledger(books)
     return spark, books, config.rules(args.as_of)
 
 
@@ -101,6 +104,14 @@ def _merge(args: argparse.Namespace) -> None:
     merge_entries(balances, ExternalTable(args.entries).read(spark, LEDGER_ENTRIES), books.accounts, rules, args.batch)
 
 
+def _close(args: argparse.Namespace) -> None:
+    """add a Parquet batch of entries to the warehouse's own ledger, and archive what precedes the cutoff"""
+    spark, rules = _session(args), args.config.rules(args.as_of)
+    ledger = ClosableLedger(spark, args.config.warehouse)
+    ledger.add(ExternalTable(args.entries).read(spark, LEDGER_ENTRIES), args.batch)
+    ledger.close(rules.cutoff, rules)
+
+
 def _live(args: argparse.Namespace) -> None:
     """keep a table current from the sources, read as streams"""
     spark, books, rules = _deployment(args)
@@ -157,7 +168,12 @@ def _parser() -> argparse.ArgumentParser:
     as_of = _option("--as-of", type=date.fromisoformat, default=date.today(), help="last day compared (default: today)")
     landed = _option("--landed", action="store_true", help="read the latest extract in place of the sources")
     output = _option("--output", help="a new folder for the rows as Parquet (default: show the first rows)")
-    job = (config, as_of, landed)
+    closed = _option("--closed-ledger", action="store_true", help="read the ledger that the close command keeps")
+    job = (config, as_of, landed, closed)
+    batch = (
+        _option("entries", help="path of the batch"),
+        _option("--batch", required=True, help="name of the batch; one that was loaded before is skipped"),
+    )
 
     add("run", _run, *job, _option("--replace-day", action="store_true", help="replace that day's indicator rows"))
     add("backfill", _backfill, *job)
@@ -165,13 +181,8 @@ def _parser() -> argparse.ArgumentParser:
     add("dashboard", _dashboard, *job)
     add("extract", _extract, config)
     add("validate", _validate, *job)
-    add(
-        "merge",
-        _merge,
-        *job,
-        _option("entries", help="path of the batch"),
-        _option("--batch", required=True, help="name of the batch; one that was merged before is skipped"),
-    )
+    add("merge", _merge, *job, *batch)
+    add("close", _close, config, as_of, *batch)
     add(
         "live",
         _live,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tieout.functions.day_sets import collect_days, contains_day, union_days
 from tieout.functions.money import TOTAL, is_match, or_zero
 from tieout.operators.accounts import account_numbers, attach_number
-from tieout.operators.bank import available_balances, bank_balances, in_period, manual_bank_balances
+from tieout.operators.bank import available_balances, bank_activity, bank_balances, in_period, manual_bank_balances
 from tieout.operators.ledger import balance_on, ledger_timeline, timeline_days
 from tieout.operators.skew import join_summary
 from tieout.rules import Rules
@@ -34,17 +34,21 @@ def attach_timeline(rows: DataFrame, accounts: DataFrame, timeline: DataFrame) -
     return rows.join(join_summary(account_numbers(accounts), numbered, ["account_number"], "left"), "account_id")
 
 
-def compare_balances(books: Books, rules: Rules) -> DataFrame:
+def compare_balances(books: Books, rules: Rules, count_repeats: bool = True) -> DataFrame:
     """One row per bank balance of the period, and one per ledger day on which the bank reported none.
 
     This is a full outer join on number and day, written as its two halves: the first can be split where
-    an account is hot, and the second generates its days in place, after the last shuffle.
+    an account is hot, and the second generates its days in place, after the last shuffle. Without
+    ``count_repeats`` the same rows come out, but not equally often, which spares pairing balances with fees.
     """
     lines, manual, day = books.statement_lines, books.manual_balances, F.col("day")
     timeline = ledger_timeline(books.ledger_entries, books.accounts, rules)
     ledger_side = ["account_number", "day", balance_on(day).alias("ledger_balance")]
 
-    bank = bank_balances(lines, manual, rules).where(in_period(day, rules))
+    if count_repeats:
+        bank = bank_balances(lines, manual, rules).where(in_period(day, rules))
+    else:
+        bank = bank_activity(lines, manual, rules).where(F.col("is_balance") & in_period(day, rules))
     with_bank = attach_timeline(bank, books.accounts, timeline).select(*ledger_side, "bank_balance")
 
     # Fees change what a balance is, but not which days have one.

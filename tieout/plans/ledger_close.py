@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from tieout.functions.dates import posting_day
 from tieout.functions.money import signed_amount, total
 from tieout.rules import Rules
+from tieout.sources.books import Books
 from tieout.sources.schemas import BIGINT, LEDGER_ENTRIES, TOTAL, TableSchema, columns
 from tieout.sources.versioned import VersionedTable
 from tieout.sources.workspace import materialize
@@ -48,6 +49,12 @@ class ClosableLedger:
         """The entries not yet archived, and one row per id that stands for its ``archived_entries``."""
         return self._live.read()
 
+    def in_place_of_ledger(self, books: Books) -> Books:
+        """The books with the live ledger for their ledger entries."""
+        if not self._live.exists():
+            raise LookupError(f"no entries have been added to {self._live.path}")
+        return Books(lambda schema: self.live() if schema == LEDGER_ENTRIES else books.table(schema))
+
     def archived(self) -> DataFrame:
         """The archived entries, as they were."""
         return self._archive.read(range(self._closings())).drop("closing")
@@ -63,6 +70,8 @@ class ClosableLedger:
         live, closing = self.live(), self._closings()
         is_forward, is_old = F.col("archived_entries") > 0, (posting_day() < before).eqNullSafe(True)
         moved = live.where(is_old & ~is_forward).withColumn("closing", F.lit(closing))
+        if moved.isEmpty():
+            return
         self._archive.replace(moved, partitions=[closing])
 
         forward = materialize(_bring_forward(live.where(is_old | is_forward), rules))

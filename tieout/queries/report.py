@@ -37,7 +37,8 @@ def matched_days(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULE
 
 def last_reconciled_date(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The latest day of agreement of every number that has one, with or without a statement."""
-    return comparison.last_reconciled_date(matched_days(spark, data_dir, rules))
+    compared = comparison.compare_balances(Books.from_folder(spark, data_dir), rules, count_repeats=False)
+    return comparison.last_reconciled_date(comparison.matched_days(compared, rules))
 
 
 def reconciliation_lag(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

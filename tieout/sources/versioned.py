@@ -28,7 +28,7 @@ class VersionedTable:
         if database and schema.partition:
             raise ValueError(f"{schema.name} is partitioned, so no single folder can be published for it")
         self.spark, self.path, self.schema, self.database = spark, path.rstrip("/"), schema, database
-        self._version = max(map(int, filesystem.list_names(spark, f"{self.path}/_manifests")), default=0) - 1
+        self._version = -1
         self._latest = {"folders": {}, "batch": "", "note": "", "partition": schema.partition_sql(spark)}
 
     @classmethod
@@ -106,6 +106,12 @@ class VersionedTable:
         return f"{self.path}/_batches/batch-{quote(batch, safe='')}"
 
     def _manifest(self) -> dict:
-        while filesystem.exists(self.spark, following := f"{self.path}/_manifests/{self._version + 1}"):
-            self._version, self._latest = self._version + 1, json.loads(filesystem.read_text(self.spark, following))
+        """The latest manifest. They are numbered without gaps, so it is found in strides and without a listing."""
+        version, stride = self._version, 1
+        while stride:
+            found = filesystem.exists(self.spark, f"{self.path}/_manifests/{version + stride}")
+            version, stride = (version + stride, 2 * stride) if found else (version, stride // 2)
+        if version != self._version:
+            text = filesystem.read_text(self.spark, f"{self.path}/_manifests/{version}")
+            self._version, self._latest = version, json.loads(text)
         return self._latest
