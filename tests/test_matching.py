@@ -143,16 +143,20 @@ def test_alike_entries_all_get_partners_a_loser_its_next_best_and_strangers_none
     lines = [movement(40, at_ten(2 + (n % 5 == 0)), 1_000_000 + 1111 * n) for n in range(50)]
     alike, rivals = ([entry(id_, at_ten(5), -1, "77.13") for _ in range(n)] for id_, n in ((1, 3), (2, 2)))
     misplaced = [entry(4, at_ten(7), 1, "55.55") for _ in range(6)]
-    entries += [*alike, *rivals, *misplaced, entry(3, at_ten(5), -1, "1004.51")]
+    # Totals with two neighbouring digits swapped in one of their parts.
+    slips = {"350.61": "170.61", "10.80": "640.80", "16.19": "17.00", "17.00": "16.19", "5.00": "5.09"}
+    slipped = [entry(20 + n, at_ten(8), 1, booked) for n, booked in enumerate(slips)]
+    lines += [movement(20 + n, at_ten(8), paid) for n, paid in enumerate(slips.values())]
+    entries += [*alike, *rivals, *misplaced, *slipped, entry(3, at_ten(5), -1, "1004.51")]
     lines += [movement(1, at_ten(5, second), "77.13") for second in range(3)]
     lines += [movement(2, at_ten(5), "77.13"), movement(2, at_ten(6), "77.13"), movement(3, at_ten(5), "-6050.00")]
     lines += [movement(account_id, at_ten(7), "55.55") for account_id in range(10, 16)]
 
     tables = books(spark, accounts=ACCOUNTS, ledger_entries=entries, statement_lines=lines)
     suggested = suggest_matches(*items_of(tables, RULES), RULES).orderBy("entry_id").collect()
-    assert [row.entry_id for row in suggested] == [row[0] for row in alike + rivals + misplaced]
+    assert [row.entry_id for row in suggested] == [row[0] for row in alike + rivals + misplaced + slipped]
     assert [(row.bank_number, row.bank_day.day) for row in suggested[:5]] == [("1", 5)] * 3 + [("2", 5), ("2", 6)]
-    assert sorted(row.bank_number for row in suggested[5:]) == [str(number) for number in range(10, 16)]
+    assert sorted(row.bank_number for row in suggested[5:11]) == [str(number) for number in range(10, 16)]
 
 
 def test_suggestions_recover_the_partners_of_spoilt_entries(spark):

@@ -27,6 +27,7 @@ SHAPES = {
     "other_day": "wrong_date",
     "opposite_sign": "wrong_sign",
     "other_number": "wrong_account",
+    "neighbours_swapped": "wrong_digits",
     "digits_reordered": "wrong_digits",
     "point_moved": "wrong_digits",
     "one_digit_mistyped": "wrong_digits",
@@ -68,13 +69,13 @@ def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probab
     for attempt in count(1):
         likely = candidates.withColumn("probability", probability).where(F.col("probability") >= min_probability)
         claims = materialize(_most_probable(likely.select(*_ENTRY, *_BANK_LOT, "bank_left", "shape", "probability")))
-        if granted and claims.isEmpty():
-            break
         granted.append(_grant(claims))
-        losers = claims.join(granted[-1].select("entry_id"), "entry_id", "left_anti").select(*_ENTRY)
+        losers = materialize(claims.join(granted[-1].select("entry_id"), "entry_id", "left_anti").select(*_ENTRY))
+        if losers.isEmpty():
+            break
         used = granted[-1].groupBy(*_BANK_LOT).count()
         rest = movements.join(used, _BANK_LOT, "left").withColumn("bank_left", F.col("bank_left") - or_zero("count"))
-        losers, movements = materialize_all(losers, rest.where("bank_left > 0").drop("count"))
+        movements = materialize(rest.where("bank_left > 0").drop("count"))
         candidates = _candidates(losers, movements, rules, attempt)
 
     mistake = F.map_from_arrays(F.lit(list(SHAPES)), F.lit(list(SHAPES.values())))[F.col("shape")].alias("mistake")
@@ -82,8 +83,10 @@ def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probab
 
 
 def _most_probable(pairs: DataFrame) -> DataFrame:
-    best = F.min(F.struct((-F.col("probability")).alias("order"), *pairs.columns))
-    return pairs.groupBy("entry_id").agg(best.alias("best")).select("best.*").drop("order")
+    """Each entry's best pair. Entries break ties each in their own way, or they would all claim the same lot."""
+    order = F.struct(-F.col("probability"), F.xxhash64("entry_id", *_BANK_LOT)).alias("order")
+    best = F.min(F.struct(order, *pairs.columns)).alias("best")
+    return pairs.groupBy("entry_id").agg(best).select("best.*").drop("order")
 
 
 def _grant(claims: DataFrame) -> DataFrame:
@@ -112,13 +115,22 @@ def _exact_pairs(ledger: DataFrame, bank: DataFrame) -> DataFrame:
 def _blocks(number: str, amount: str, side: int) -> Column:
     """For every ``shape``, the ``block`` of an item: a hash of what a difference of that shape leaves unchanged.
 
-    Entries and movements must be given opposite values of ``side``, 1 and -1.
+    ``side`` is 1 for movements and -1 for entries. Swapping two neighbouring digits, of an amount or of a
+    part of it, changes it by one to nine times a ``step`` of 9, 90, 900, ... Those blocks also hold amounts
+    that lie a few steps further apart, but never more than 36 different ones.
     """
     value = cents(F.col(amount))
     digits, alike = F.abs(value).cast("string"), [number, value > 0]
 
-    def block(shape: str, *unchanged: Column | str) -> Column:
-        return F.struct(F.lit(shape).alias("shape"), F.xxhash64(F.lit(shape), *unchanged).alias("block"))
+    def block(shape: str, *unchanged: Column | str, step: Column | None = None) -> Column:
+        key = F.xxhash64(F.lit(shape), *unchanged).alias("block")
+        return F.struct(F.lit(shape).alias("shape"), key, F.lit(step).cast("bigint").alias("step"))
+
+    def within_nine_steps(position: Column) -> Column:
+        step = F.rpad(F.lit("9"), position, F.lit("0")).cast("bigint")
+        steps = F.call_function("div", F.abs(value), step) + 18
+        stretches = [F.call_function("div", steps + reach, F.lit(18)) for reach in ((-9, 9) if side > 0 else (0,))]
+        return F.array(*[block("neighbours_swapped", *alike, step, value % step, at, step=step) for at in stretches])
 
     fixed = F.array(
         block("other_day", number, value),
@@ -127,11 +139,9 @@ def _blocks(number: str, amount: str, side: int) -> Column:
         block("digits_reordered", *alike, F.sort_array(F.split(digits, ""))),
         block("point_moved", *alike, F.rtrim(digits, F.lit("0"))),
     )
-    masked = F.transform(
-        F.sequence(F.lit(1), F.length(digits)),
-        lambda position: block("one_digit_mistyped", *alike, F.overlay(digits, F.lit("?"), position)),
-    )
-    return F.inline(F.concat(fixed, masked))
+    positions = F.sequence(F.lit(1), F.length(digits))
+    masked = F.transform(positions, lambda at: block("one_digit_mistyped", *alike, F.overlay(digits, F.lit("?"), at)))
+    return F.inline(F.concat(fixed, masked, F.flatten(F.transform(positions, within_nine_steps))))
 
 
 def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules, attempt: int) -> DataFrame:
@@ -141,8 +151,10 @@ def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules, attempt:
     always among its candidates, however crowded its blocks are. Which of the equally good movements it gets
     differs by entry and attempt, so rivals spread over all of them.
     """
-    day, minute = ["shape", "block", "bank_day"], ["shape", "block", "bank_day", "minute"]
+    day = ["shape", "block", "stepped_amount", "bank_day"]
+    minute = [*day, "minute"]
     placed = movements.select("*", _minute_of_day("bank_at").alias("minute"), _blocks("bank_number", "bank_amount", 1))
+    placed = placed.withColumn("stepped_amount", F.expr("if(step IS NULL, 0, bank_amount)")).drop("step")
     placed = placed.withColumn("place", F.row_number().over(Window.partitionBy(*minute).orderBy(*movements.columns)))
     minutes = placed.groupBy(*minute).agg(F.max("place").alias("places"))
     days = minutes.groupBy(*day).agg(F.sort_array(F.collect_list(F.struct("minute", "places"))).alias("minutes"))
@@ -160,6 +172,7 @@ def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules, attempt:
         entries.select("*", _blocks("account_number", "amount", -1))
         .withColumn("sought_on", F.when(on_any_day, any_day).otherwise(F.col("day")))
         .join(days.withColumn("sought_on", F.explode(reach)), ["shape", "block", "sought_on"])
+        .where("step IS NULL OR abs(amount - stepped_amount) * 100 div step <= 9")
         .withColumn("position", F.explode(F.array_compact(F.array_union(positions, F.array(*others)))))
         .withColumn("chosen", F.element_at("minutes", F.col("position").cast("int")))
         .select(*entries.columns, *day, "chosen.minute", (1 + F.pmod(draw, "chosen.places")).alias("place"))
