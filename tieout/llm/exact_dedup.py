@@ -13,6 +13,7 @@ from tieout.sources.workspace import materialize, scratch_folder
 
 _MAX_DEPTH = 20
 _ENTRY_BYTES = 96
+_SMALL_BUCKET_BYTES = 2**18
 _COPY_SALTS = 16
 
 
@@ -60,8 +61,12 @@ class HashIndex:
     entries: DataFrame
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str, bucket_bytes: int = 8 * 2**20, key_bits: int = 64) -> Self:
-        """Index ``docs`` in a new ``folder``. Keys of fewer bits collide more often but give the same groups."""
+    def build(cls, docs: DataFrame, folder: str, bucket_bytes: int = 128 * 2**20, key_bits: int = 64) -> Self:
+        """Index ``docs`` in a new ``folder``.
+
+        A bucket is overfull above ``bucket_bytes``, or sooner if cores would otherwise have no bucket to own.
+        Keys of fewer bits collide more often but give the same groups.
+        """
         spark, texts = docs.sparkSession, _keyed(docs, key_bits)
         keys = materialize(
             texts.select("key", "doc_id", F.octet_length("text").alias("bytes"), F.sha2("text", 256).alias("digest"))
@@ -70,9 +75,10 @@ class HashIndex:
         )
         load = _ENTRY_BYTES + F.when(F.col("rows") > 1, F.col("bytes").cast("bigint")).otherwise(0)
         total, shared_count = keys.agg(F.sum(load), F.count_if(F.col("rows") > 1)).first()
-        deepest = min(_MAX_DEPTH, math.ceil((total or 0) / bucket_bytes).bit_length() + 3)
+        capacity = min(bucket_bytes, max((total or 0) // spark.sparkContext.defaultParallelism, _SMALL_BUCKET_BYTES))
+        deepest = min(_MAX_DEPTH, math.ceil((total or 0) / capacity).bit_length() + 3)
         loads = dict(keys.groupBy(_prefix(F.col("key"), deepest)).agg(F.sum(load)).collect())
-        directory = Directory.grow([loads.get(prefix, 0) for prefix in range(2**deepest)], bucket_bytes)
+        directory = Directory.grow([loads.get(prefix, 0) for prefix in range(2**deepest)], capacity)
 
         # Copies are folded in several salted groups first, so that an owner gets a few rows of even the largest group.
         shared = (
