@@ -4,6 +4,7 @@ import logging
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -130,20 +131,36 @@ def test_merged_batches_equal_the_whole_ledger_wherever_they_are_cut(spark, awkw
     assert bag(balances.read()) == bag(running_balance(spark, awkward_dir))
 
 
-def test_back_dated_entry_revises_later_balances_and_leaves_other_buckets_alone(spark, tmp_path):
+def test_back_dated_entry_leaves_other_buckets_and_earlier_quarters_alone(spark, tmp_path):
     accounts = books(spark, accounts=[(1, "1", "Main"), (3, "3", "Other")]).accounts
     balances, folders = VersionedTable.inside(spark, str(tmp_path), schemas.DAILY_BALANCES), []
-    batches = {"history": [entry(1, 2, 1, 10), entry(1, 8, 1, 5), entry(3, 9, 1, 7)], "late": [entry(1, 4, -1, 3)]}
-    for name, entries in batches.items():
+    history = [entry(1, datetime(2024, 5, 1), 1, 100), entry(1, 2, 1, 10), entry(1, 8, 1, 5), entry(3, 9, 1, 7)]
+    for name, entries in {"history": history, "late": [entry(1, 4, -1, 3)]}.items():
         merge_entries(balances, frame(spark, schemas.LEDGER_ENTRIES, entries), accounts, RULES, name)
         folders.append(set(balances.folders().values()))
     (rewritten,) = folders[1] - folders[0]
-    assert len(folders[0] & folders[1]) == 1
+    assert len(folders[0] & folders[1]) == 2
     assert bag(spark.read.parquet(rewritten)) == bag(
-        [(1, "1", jan(2), 10, 10), (1, "1", jan(4), Decimal(-3), 7), (1, "1", jan(8), 5, 12)]
+        [(1, "1", jan(2), 10, 110), (1, "1", jan(4), Decimal(-3), 107), (1, "1", jan(8), 5, 112)]
     )
 
 
+def test_merge_that_stopped_half_way_must_be_repeated_and_then_counts_once(spark, tmp_path, monkeypatch):
+    tables = books(spark, accounts=[(1, "1", "Main")], ledger_entries=[entry(1, 2, 1, 10)])
+    balances = VersionedTable.inside(spark, str(tmp_path), schemas.DAILY_BALANCES)
+
+    def merge(batch: str) -> None:
+        merge_entries(balances, tables.ledger_entries, tables.accounts, RULES, batch)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="power cut"):
+        patch.setattr(balances, "replace", Mock(side_effect=OSError("power cut")))
+        merge("first")
+    with pytest.raises(RuntimeError, match="batch first did not finish"):
+        merge("second")
+    merge("first")
+    assert bag(balances.read()) == bag([(1, "1", jan(2), 10, 10)])
+
+
 @pytest.mark.parametrize("outside", [False, True], ids=["own history", "outside history"])
 def test_restart_after_a_failed_log_write_leaves_one_indicator_row(spark, sources, targets, tmp_path, outside):
     if outside:

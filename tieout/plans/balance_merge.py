@@ -1,30 +1,67 @@
 """Keeping a table of daily balances current without reading the ledger's history again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tieout.functions.money import total
+from tieout.functions.money import or_zero, total
+from tieout.functions.windows import by_day
 from tieout.operators.accounts import attach_account
-from tieout.operators.ledger import daily_net_movement, running_balance
+from tieout.operators.ledger import daily_net_movement
 from tieout.rules import Rules
+from tieout.sources.schemas import BIGINT, MAX_BUCKETS, TOTAL, TableSchema, by_bucket, by_days, columns
 from tieout.sources.versioned import VersionedTable
 from tieout.sources.workspace import materialize
 
+# Each id's latest balance, and the number of its first day with an amount. Before that day it has no balance.
+_CLOSINGS = TableSchema(
+    "closings", columns(account_id=BIGINT, closing=TOTAL, valued_from=BIGINT), partition=by_bucket("account_id")
+)
+
 
 def merge_entries(balances: VersionedTable, entries: DataFrame, accounts: DataFrame, rules: Rules, batch: str) -> None:
     """Merge newly recorded entries into a table of ``schemas.DAILY_BALANCES``.
 
-    Only the buckets of the ids in the batch are read and written again. ``batch`` names the delivery: one
-    that the table already holds changes nothing.
+    Balances are worked out backwards from each id's closing balance. So only the buckets of the batch's ids
+    are read and written again, and of each only the quarters from its earliest new entry on.
+    ``batch`` names the delivery: one that the table already holds changes nothing.
+
+    Raises:
+        RuntimeError: An earlier merge stopped half way and must be repeated first.
     """
     if balances.holds(batch):
         return
     arrived = materialize(attach_account(daily_net_movement(entries, rules), accounts))
-    touched = balances.partitions_of(arrived)
+    closings = _advance_closings(balances, arrived, batch)
+
+    own = balances.partitions_of(arrived)
+    earliest = {part % MAX_BUCKETS: part for part in sorted(own, reverse=True)}
+    touched = own | {part for part in balances.folders() if part >= earliest.get(part % MAX_BUCKETS, part + 1)}
     # Both sides have at most one row per id and day, so one shuffle by id can serve the merge and the sums.
     merged = (
         arrived.unionByName(balances.read(touched), allowMissingColumns=True)
         .repartition("account_id")
         .groupBy("account_id", "account_number", "day")
         .agg(total("net_movement").alias("net_movement"))
+        .join(closings, "account_id")
+    )
+    net = F.sum("net_movement")
+    later = or_zero(net.over(Window.partitionBy("account_id"))) - or_zero(net.over(by_day("account_id")))
+    balance = F.when(F.expr(by_days("day")) >= F.col("valued_from"), F.col("closing") - later)
+    balances.replace(merged.withColumn("balance", balance), batch, touched)
+
+
+def _advance_closings(balances: VersionedTable, arrived: DataFrame, batch: str) -> DataFrame:
+    """The closings of the batch's buckets, with the batch counted once."""
+    closings = VersionedTable(balances.spark, f"{balances.path}_{_CLOSINGS.name}", _CLOSINGS)
+    if (last := closings.note()) not in ("", batch) and not balances.holds(last):
+        raise RuntimeError(f"the merge of batch {last} did not finish; repeat it first")
+    valued_from = F.when(F.isnotnull("net_movement"), F.expr(by_days("day")))
+    buckets = closings.partitions_of(arrived)
+    advanced = (
+        closings.read(buckets)
+        .union(arrived.select("account_id", "net_movement", valued_from))
+        .groupBy("account_id")
+        .agg(total("closing").alias("closing"), F.min("valued_from").alias("valued_from"))
     )
-    balances.replace(running_balance(merged), batch, touched)
+    closings.replace(advanced, batch, buckets, note=batch)
+    return closings.read(buckets)

@@ -27,7 +27,7 @@ TEXT = StringType()
 TIME = TimestampNTZType()
 
 BUCKETS_SETTING = "spark.tieout.buckets"
-_DEFAULT_BUCKETS = 16
+_DEFAULT_BUCKETS, MAX_BUCKETS = 16, 2**20
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,8 @@ class TableSchema:
 
     def partition_sql(self, spark: SparkSession) -> str:
         """``partition`` with the session's number of buckets. A table keeps the one that it was created with."""
-        return self.partition.format(buckets=int(spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS))))
+        buckets = int(spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+        return self.partition.format(buckets=min(buckets, MAX_BUCKETS))
 
 
 def by_days(column: str, days: int = 1) -> str:
@@ -183,5 +184,5 @@ DAILY_BALANCES = TableSchema(
     "daily_balances",
     columns(account_id=BIGINT, account_number=TEXT, day=DATE, net_movement=TOTAL, balance=TOTAL),
     keys=("account_id", "day"),
-    partition=by_bucket("account_id"),
+    partition=f"{by_days('day', 91)} * {MAX_BUCKETS} + {by_bucket('account_id')}",
 )
