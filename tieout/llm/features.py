@@ -119,5 +119,9 @@ def labelled_sample(
     found = map_batches(examples, describe, "draw bigint, columns array<int>, values array<float>").toArrow()
     place = np.searchsorted(drawn["draw"].to_numpy(), found["draw"].to_numpy()).astype(np.int32)
     rows = np.repeat(place, pc.list_value_length(found["columns"]).to_numpy())
-    columns, values = (pc.list_flatten(found[name]).to_numpy() for name in ("columns", "values"))
+    # Joined by NumPy, whose memory goes back to the system once the model has been fitted.
+    columns, values = (
+        np.concatenate([np.empty(0, kind), *(chunk.flatten().to_numpy() for chunk in found[name].chunks)])
+        for name, kind in (("columns", np.int32), ("values", np.float32))
+    )
     return SparseRows(rows, columns, values, len(drawn)), np.column_stack([drawn[name].to_numpy() for name in names])

@@ -13,6 +13,8 @@ from tieout.sources.workspace import materialize
 
 BROADCAST_KEYS_SETTING = "spark.tieout.broadcastKeys"
 _DEFAULT_BROADCAST_KEYS = 1_000_000
+BATCH_BYTES = 8 * 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SUMMARY_TASK_BYTES = 256 * 2**20
 _STRIPE_VALUES = 2**14
 
@@ -35,8 +37,15 @@ def constants(values: Iterable[int]) -> Column:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions that need this package on the workers."""
-    share_package(rows.sparkSession)
+    """``mapInArrow`` for functions that need this package on the workers.
+
+    Batches are limited in bytes unless the session has a limit of its own. Spark's default would have both
+    sides of every task hold several copies of ten thousand documents.
+    """
+    spark = rows.sparkSession
+    share_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
     return rows.mapInArrow(function, schema)
 
 
@@ -47,6 +56,8 @@ def slices(batches: Batches, text_bytes: int = 2**20) -> Batches:
         _, starts, counts = np.unique((sizes.cumsum() - sizes) // text_bytes, return_index=True, return_counts=True)
         for start, count in zip(starts, counts):
             yield batch.slice(start, count)
+        # Workers outlive their tasks, and Arrow would keep what it has freed where NumPy cannot reuse it.
+        pa.default_memory_pool().release_unused()
 
 
 def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray], shape: tuple[int, ...]) -> np.ndarray:

@@ -7,11 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.context_mixing import mixing_scores, train_mixing_model
-from tieout.llm.frames import Batches, map_batches, slices, texts_of
+from tieout.llm.frames import BATCH_BYTES, Batches, map_batches, slices, texts_of
 from tieout.llm.words import offsets_of, owners, split_words
 from tieout.sources.workspace import materialize
 
-_SLICE_BYTES = 6 * 2**20
 _POSTINGS_PER_ROW = 4096
 
 
@@ -66,7 +65,7 @@ def word_counts(docs: DataFrame) -> DataFrame:
     """The exact ``count`` of every ``word``."""
 
     def count(batches: Batches) -> Batches:
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in slices(batches, BATCH_BYTES):
             words, _ = split_words(pc.ascii_lower(batch["text"]))
             yield pa.record_batch({"word": words.dictionary, "count": np.bincount(words.indices.to_numpy())})
 
@@ -82,7 +81,7 @@ def _postings(texts: DataFrame) -> DataFrame:
     """
 
     def invert(batches: Batches) -> Batches:
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in slices(batches, BATCH_BYTES):
             words, offsets = split_words(pc.ascii_lower(batch["text"]))
             codes = words.indices.to_numpy()
             uses = np.sort(codes.astype(np.int64) << 32 | owners(offsets))

@@ -106,6 +106,16 @@ class LatentSpace:
         return vectors / np.sqrt(np.maximum(np.einsum("pk,pk->p", vectors, vectors), 1e-20))[:, None]
 
 
+def _orthonormalize(columns: np.ndarray) -> np.ndarray:
+    """Turn a tall matrix, in place, into an orthonormal basis of its columns. Columns beyond its rank become zero."""
+    slabs = np.array_split(columns, 32)
+    axes, squares, _ = np.linalg.svd(sum(slab.T.astype(np.float64) @ slab for slab in slabs))
+    scales = np.divide(1, np.sqrt(squares), out=np.zeros_like(squares), where=squares > 1e-12 * squares[0])
+    for slab in slabs:
+        slab[:] = slab @ (axes * scales)
+    return columns
+
+
 def fit_latent_space(corpus: DataFrame, focus: DataFrame, rank: int = 64, focus_weight: float = 4.0) -> LatentSpace:
     """The truncated SVD of the TF-IDF passages of two tables of non-null ``text``, in three passes over all of them.
 
@@ -142,7 +152,8 @@ def fit_latent_space(corpus: DataFrame, focus: DataFrame, rank: int = 64, focus_
         return np.multiply(total, idf[:, None], out=total)
 
     in_corpus, in_focus = over_both(sketch, TERMS, width)
-    basis = broadcast(np.linalg.qr(in_corpus + emphasis * in_focus).Q * idf[:, None])
+    in_corpus += np.multiply(in_focus, emphasis, out=in_focus)
+    basis = broadcast(np.multiply(_orthonormalize(in_corpus), idf[:, None], out=in_corpus))
 
     def project(batches: Batches) -> np.ndarray:
         products = np.zeros((width, width))

@@ -36,7 +36,8 @@ class Screen(NamedTuple):
 
     def apply(self, features: SparseRows) -> SparseRows:
         """The scaled features, renumbered from zero."""
-        kept = np.isin(features.columns, self.columns, kind="table")
+        slabs = np.split(features.columns, range(_SLAB, len(features.columns), _SLAB))
+        kept = np.concatenate([np.isin(slab, self.columns, kind="table") for slab in slabs])
         columns = np.searchsorted(self.columns, features.columns[kept])
         return SparseRows(features.rows[kept], columns, features.values[kept] * self.scales[columns], features.height)
 

@@ -15,9 +15,9 @@ from tieout.llm.words import offsets_of, owners, ranges, split_words
 
 PIECE_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 3 * 2**20
 _WORDS_AT_ONCE = 2**10
-_REMEMBERED_BYTES = 48 * 2**20
+_REMEMBERED_BYTES = 32 * 2**20
 # A tokenizer that gives these the ids of their separate words takes no notice of white space.
 _SPACING_PROBES = ("Two words, it 's 1 2 - -", " a\tb\n\nc\r\nd \x0b\x0c e ", "e ́ . .")
 
