@@ -167,6 +167,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria
 
     That match has the columns of :func:`find_leaks`, which but for ``text_hash`` are null for a clean document.
     Repeated rows, and rows without an id, are judged like any other.
+    Tied matches go to the largest item id. Long texts are searched whole, and other columns are ignored.
+    Without items every document is clean, and no documents give no rows.
     """
     best = F.max(F.struct("overlap", "answer_found", "cosine", "item_id")).alias("best")
     found = find_leaks(docs, benchmark, criteria).groupBy(_ROW).agg(F.count_distinct("item_id").alias("items"), best)

@@ -132,6 +132,7 @@ def exact_duplicates(docs: DataFrame, folder: str | None = None, **index_options
 
     Null and empty texts form one group. Repeated rows each count towards the group and share a verdict.
     A row without an id is kept only if its whole group has none.
+    Long texts are compared whole, other columns are ignored, and no documents give no rows.
     """
     index = HashIndex.build(docs, folder or scratch_folder(docs.sparkSession), **index_options)
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")

@@ -27,6 +27,7 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1, t
     An empty or null text is the end token alone. A row for which ``held_out`` is null is held out. Rows that
     share an id, a null one included, are parts of one document: their figures add up, and it counts as held
     out if all of them are.
+    Long texts are scored whole, other columns are ignored, and no documents give no rows.
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     training = texts.where("NOT held_out")

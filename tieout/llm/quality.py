@@ -70,6 +70,7 @@ def grade_documents(docs: DataFrame, model: OrdinalModel, min_grade: float, min_
     Returns ``doc_id``, the latent ``score``, the ``expected_grade``, the ``tail_probability`` of at least
     ``min_grade``, and ``keep``: whether that reaches ``min_probability``. An empty or null text is graded
     as a very short one.
+    Long texts are read whole, other columns are ignored, and no documents give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

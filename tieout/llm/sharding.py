@@ -59,6 +59,7 @@ def shard_documents(
     ``group_share`` of the target may be cut apart, since balance comes first. Null, NaN and infinite
     metadata sort first. Repeated rows share a shard and get separate slots. With very few or very
     long texts, some shards stay empty.
+    A null text has size 1, a null id is passed on, other columns are ignored, and no documents give no rows.
     """
     if (target_bytes is None) == (shards is None) or not dimensions:
         raise ValueError("give at least one dimension, and either target_bytes or shards")

@@ -170,6 +170,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 
     Texts without words have fingerprint zero and are linked like any other. Repeated rows each get their
     row. A null id never names a group, unless the group has no other.
+    Long texts are fingerprinted whole, other columns are ignored, and no documents give no rows.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("bits").agg(F.min("doc_id").alias("first_id")))

@@ -81,6 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     Returns the columns of :data:`PIECE_SCHEMA`: the ``piece`` number from 0, its ``start`` among the document's
     ids, its ``length``, and the CRC-32 of its ids as little-endian 32-bit words. ``with_ids`` adds the ``ids``.
     An empty or null text is one piece of the end id alone. Repeated rows each give their pieces.
+    A null id is passed on, other columns are ignored, and no documents give no pieces.
     """
     with open(tokenizer_path, encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())

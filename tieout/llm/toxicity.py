@@ -103,6 +103,7 @@ def classify_toxicity(
     Returns ``doc_id``, ``text_hash``, the ``probabilities`` by category, the highest of those in ``reject`` (by
     default all) as ``toxicity``, and ``toxic``: whether that reaches ``threshold``. An empty or null text
     says nothing harmful, so its probabilities are 0.
+    Long texts are read whole, other columns are ignored, and no documents give no rows.
     """
     if unknown := set(reject or ()) - set(chain.categories):
         raise ValueError(f"the chain does not predict {sorted(unknown)}")

@@ -27,6 +27,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
     A url that is null or lacks ``://`` has an empty host and path. Repeated pages are judged each time. A
     rule with a null path covers its whole host; one without host or verdict is ignored.
+    Urls may be of any length, other columns are ignored, and no pages give no rows.
 
     Raises:
         ValueError: A rule has another verdict, a slash in its host, or a path that does not start with one.

@@ -48,6 +48,7 @@ def write_archives(
     Null html is an empty payload, and a null url is written as ``about:blank``. Characters that a URI
     cannot hold are percent-encoded. A page without an id is always a response. Repeated rows are
     written each time, under the same record id.
+    A very long page makes a larger archive, other columns are ignored, and no pages give no records.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     pages = pages.select(F.col("page_id").cast("bigint"), "url", F.coalesce("html", F.lit("")).alias("text"))
