@@ -10,7 +10,6 @@ learn from its earlier bytes as they go, so a score is a true log probability th
 scored text, nor on how the rows are partitioned.
 """
 
-import heapq
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,6 +26,8 @@ from tieout.llm.words import SPACE, offsets_of, owners, ranges, scramble, single
 # No line feed is left in a single-spaced text, so it can mark the end.
 _END = ord("\n")
 _HISTORY = 4
+_TREE_BITS = 11
+_PAIR_BITS = _TREE_BITS + 8
 _SLICE_BYTES = 2**19
 _FIRST_BLOCK, _LARGEST_BLOCK = 32, 2048
 
@@ -45,11 +46,11 @@ _MAP_CELLS = 16
 
 
 class DecisionTrees(NamedTuple):
-    """For each preceding byte, a Huffman tree of the next one: a byte takes about three decisions, not eight.
+    """Huffman trees of the next byte, chosen by a hash of the last two. A byte takes under three decisions, not eight.
 
-    The path of a pair of bytes is ``depths[pair]`` consecutive ``steps`` from ``starts[pair]``. A step is
-    twice the node's number plus the branch taken. Heavier nodes have smaller numbers, so the table entries
-    that one context uses lie side by side.
+    The path of a pair of a tree and a byte is ``depths[pair]`` consecutive ``steps`` from ``starts[pair]``. A step
+    is twice the node's number plus the branch taken. Heavier nodes have smaller numbers, so the table
+    entries that one context uses lie side by side.
     """
 
     starts: np.ndarray
@@ -58,11 +59,14 @@ class DecisionTrees(NamedTuple):
 
     @classmethod
     def from_counts(cls, pair_counts: np.ndarray) -> Self:
-        """Trees in which every byte has a path, seen or not."""
-        unseen = _huffman_paths([0.0] * 256)
-        paths = [path for row in pair_counts.tolist() for path in (_huffman_paths(row) if any(row) else unseen)]
-        depths = np.array([len(path) for path in paths])
-        return cls(offsets_of(depths)[:-1], depths, np.array([step for path in paths for step in path], np.int16))
+        """Trees in which every byte has a path, seen or not. Those with equal counts share their steps."""
+        distinct = {row.tobytes(): row for row in pair_counts}
+        number = {key: index for index, key in enumerate(distinct)}
+        tree = np.array([number[row.tobytes()] for row in pair_counts])
+        groups = np.array_split(np.array(list(distinct.values()), np.float64), -(-len(distinct) // 128))
+        depths, steps = map(np.concatenate, zip(*map(_huffman_paths, groups)))
+        starts = offsets_of(depths.ravel())[:-1].reshape(depths.shape)
+        return cls(starts[tree].ravel(), depths[tree].ravel(), steps)
 
     def walk(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every decision on the paths of the pairs: the index of its pair, and its step."""
@@ -72,17 +76,24 @@ class DecisionTrees(NamedTuple):
         return owner, self.steps.take((self.starts.take(pairs) - offsets[:-1]).take(owner) + np.arange(offsets[-1]))
 
 
-def _huffman_paths(counts: list[float]) -> list[list[int]]:
-    heap = [(count + 0.01, byte, [byte]) for byte, count in enumerate(counts)]
-    heapq.heapify(heap)
-    paths = [[] for _ in counts]
-    for node in reversed(range(len(counts) - 1)):
-        light, heavy = heapq.heappop(heap), heapq.heappop(heap)
-        for branch, (_, _, leaves) in enumerate((light, heavy)):
-            for byte in leaves:
-                paths[byte].append(2 * node + branch)
-        heapq.heappush(heap, (light[0] + heavy[0], light[1], light[2] + heavy[2]))
-    return [path[::-1] for path in paths]
+def _huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The depth of every byte in each of several trees, which grow side by side, and all their steps in order."""
+    trees, weights = np.arange(len(counts)), counts + 0.01
+    # Bytes have the places 0 to 255 and node n has place 256 + n. The step into the root, node 0, is -1.
+    tops, step_into = np.tile(np.arange(256), (len(counts), 1)), np.full((len(counts), 511), -1, np.int16)
+    for node in reversed(range(255)):
+        joined = 0
+        for branch in range(2):
+            lightest = weights.argmin(axis=1)
+            step_into[trees, tops[trees, lightest]] = 2 * node + branch
+            joined, weights[trees, lightest] = joined + weights[trees, lightest], np.inf
+        weights[trees, lightest], tops[trees, lightest] = joined, 256 + node
+
+    upwards = [step_into[:, :256]]
+    while (upwards[-1] > 1).any():
+        upwards.append(np.take_along_axis(step_into, 256 + (upwards[-1].clip(0) >> 1), axis=1))
+    paths = np.stack(upwards[::-1], axis=2)
+    return (paths >= 0).sum(axis=2), paths[paths >= 0]
 
 
 @dataclass(frozen=True)
@@ -107,21 +118,30 @@ class _Stream(NamedTuple):
         starts = offsets[:-1] + _HISTORY * np.arange(1, len(offsets))
         return cls(np.insert(data, np.repeat(offsets, _HISTORY), _END), starts, np.diff(offsets) + 1)
 
+    def coded(self) -> np.ndarray:
+        """Which bytes belong to a text."""
+        coded = self.data != _END
+        coded[self.starts + self.lengths - 1] = True
+        return coded
+
     def pairs(self) -> np.ndarray:
-        """Every byte together with the one before it."""
-        return np.roll(self.data, 1).astype(np.uint16) << 8 | self.data
+        """Every byte together with the tree that it is coded in."""
+        return ((self._last_four() & 0xFFFF) * _SPREAD) >> (32 - _TREE_BITS) << 8 | self.data
+
+    def _last_four(self) -> np.ndarray:
+        last_four = np.zeros(len(self.data), np.uint32)
+        last_four[_HISTORY:] = np.ndarray(len(self.data) - _HISTORY, ">u4", self.data, strides=(1,))
+        return last_four
 
     def slots(self, table_bits: int) -> list[np.ndarray]:
         """For each predictor, where its table keeps the context of every byte. No context reaches into another text."""
-        data = self.data
-        last_four = np.zeros(len(data), np.uint32)
-        last_four[_HISTORY:] = np.ndarray(len(data) - _HISTORY, ">u4", data, strides=(1,))
+        data, last_four = self.data, self._last_four()
         opens = np.flatnonzero(np.roll((data == SPACE) | (data == _END), 1))
         sizes = np.diff(opens, append=len(data))
         place = np.arange(len(data), dtype=np.uint32) - np.repeat(opens.astype(np.uint32), sizes)
         codes = _BYTE_CODES.take((place & 31) << 8 | data)
         before = codes.cumsum(dtype=np.uint32) - codes
-        in_word = before - np.repeat(before[opens], sizes) + (last_four & 0xFF)
+        in_word = before - np.repeat(before[opens], sizes) + (last_four & 0xFFFF)
         last_word = np.repeat(np.diff(before[opens], prepend=np.uint32(0)) * _SPREAD, sizes)
         contexts = (last_four ^ (last_four >> 15), in_word, in_word + last_word)
         return [(context * _SPREAD) >> (32 - table_bits + fewer) for context, fewer in zip(contexts, _FEWER_BITS)]
@@ -130,32 +150,32 @@ class _Stream(NamedTuple):
 def train_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
     """Count every decision of every text in ``docs`` under each predictor's context.
 
-    The largest table has ``2**table_bits`` entries and the model about twice as many bytes, whatever the size
+    The largest table has ``2**table_bits`` entries and all tables about twice as many bytes, whatever the size
     of the corpus; a task needs eight times that. Without texts, the model knows nothing and pays eight bits a byte.
     """
     texts = texts_of(docs).select("text")
 
     def count_pairs(batches: Batches) -> np.ndarray:
-        counts = np.zeros(2**16)
+        counts = np.zeros(2**_PAIR_BITS)
         for stream in _streams(batches):
-            counts += np.bincount(stream.pairs(), minlength=2**16)
-            counts[_END << 8 | _END] -= len(stream.data) - stream.lengths.sum()
+            counts += np.bincount(stream.pairs()[stream.coded()], minlength=len(counts))
         return counts
 
-    trees = DecisionTrees.from_counts(sum_over_tasks(texts, count_pairs, (256, 256)))
+    trees = DecisionTrees.from_counts(sum_over_tasks(texts, count_pairs, (2**_TREE_BITS, 256)))
     shared = docs.sparkSession.sparkContext.broadcast(trees)
     offsets = offsets_of([2 ** (table_bits - fewer) + 256 for fewer in _FEWER_BITS])
 
     def count_decisions(batches: Batches) -> np.ndarray:
         counts = np.zeros(2 * offsets[-1], np.uint32)
         for stream in _streams(batches):
-            coded, pairs = ranges(stream.starts, stream.lengths), stream.pairs()
+            coded, pairs = stream.coded(), stream.pairs()
             for offset, slots in zip(offsets, stream.slots(table_bits)):
-                for some in np.split(coded, range(2 * _SLICE_BYTES, len(coded), 2 * _SLICE_BYTES)):
+                seen = (slots.astype(np.int64) << _PAIR_BITS | pairs)[coded]
+                for start in range(0, len(seen), 2 * _SLICE_BYTES):
                     # Most events repeat, and each is walked only once.
-                    events, times = np.unique(slots[some].astype(np.int64) << 16 | pairs[some], return_counts=True)
-                    owner, steps = shared.value.walk(events & 0xFFFF)
-                    first_cell = 2 * (offset + (events >> 16))
+                    events, times = np.unique(seen[start : start + 2 * _SLICE_BYTES], return_counts=True)
+                    owner, steps = shared.value.walk(events & (2**_PAIR_BITS - 1))
+                    first_cell = 2 * (offset + (events >> _PAIR_BITS))
                     np.add.at(counts, first_cell.take(owner) + steps, times.astype(np.uint32).take(owner))
         return counts
 
@@ -210,7 +230,8 @@ class _Learner:
         error = taken - 1 / (1 + np.exp(-guess.mixed))
         gradients = guess.inputs * error
         # The squared gradient stands for the curvature, which keeps a confident mistake from throwing weights far.
-        self.mixer_inertia += np.bincount(guess.weight_set, np.square(gradients).sum(axis=0), len(self.mixer_inertia))
+        squares = np.einsum("kn,kn->n", gradients, gradients)
+        self.mixer_inertia += np.bincount(guess.weight_set, squares, len(self.mixer_inertia))
         for row, gradient in zip(self.weights, gradients):
             row += np.bincount(guess.weight_set, gradient, len(row)) / self.mixer_inertia
 
