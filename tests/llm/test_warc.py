@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import io
 import random
 import struct
 from collections import Counter
@@ -11,7 +12,7 @@ import zstandard
 
 from tests.llm.corpus import frame, prose, with_clashes
 from tieout.llm import warc, warc_format
-from tieout.llm.warc_format import ArchiveError, Record, format_record, skippable_frame
+from tieout.llm.warc_format import ArchiveError, FileBytes, Record, format_record, skippable_frame
 
 PAGES = "page_id bigint, url string, html string"
 HEADERS = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2026-01-02T03:04:05Z"}
@@ -122,10 +123,41 @@ def test_no_truncation_or_flipped_byte_gives_a_wrong_record():
         assert all(isinstance(found, ArchiveError) or [found] == decode(archive) for found in decode(flipped))
 
 
-def test_damage_fails_the_job_or_becomes_a_row(spark, tmp_path):
+def test_spans_read_through_a_small_window_equal_the_whole_archive_whatever_the_damage():
+    chance = random.Random(3)
+    dictionary = zstandard.train_dictionary(400, [prose(chance, 100).encode() for _ in range(100)])
+    opening = skippable_frame(zstandard.compress(dictionary.as_bytes()), warc_format.DICTIONARY_MAGIC)
+    compressor = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
+    # A payload that is itself a frame must not be taken for the start of a record.
+    payloads = [b"a", zstandard.compress(SOUND), b"", b"d"]
+    sound = opening + b"".join(compressor.compress(format_record(HEADERS, payload)) for payload in payloads)
+    assert len(list(warc_format.frame_spans(memoryview(sound), 1, 2**20))) == 1 + len(payloads)
+    assert [record.payload for record in decode(sound)] == payloads
+
+    cut_short = [sound[:at] for at in range(len(sound) + 1)]
+    flipped = [sound[:at] + bytes([sound[at] ^ 0x41]) + sound[at + 1 :] for at in range(len(sound))]
+    for content in cut_short + flipped:
+        file = FileBytes(io.BytesIO(content), len(content), read_ahead=16)
+        parts = [warc_format.read_archive(file, 2**20, span) for span in warc_format.frame_spans(file, 100, 2**20)]
+        whole = list(warc_format.read_archive(memoryview(content), 2**20))
+        assert repr([found for part in parts for found in part]) == repr(whole)
+
+
+def test_large_archives_are_shared_among_tasks_and_give_the_same_rows(spark, archived, tmp_path):
+    files = sorted(archived[1].glob("part-*"), key=lambda file: file.stat().st_size)
+    (tmp_path / "small.warc.zst").write_bytes(zstandard.compress(SOUND))
+    (tmp_path / "large é 100%.warc.zst").write_bytes(files[len(files) // 2].read_bytes())
+    whole, split = (warc.read_archives(spark, str(tmp_path), split_bytes=size) for size in (None, 5000))
+    assert split.orderBy("archive", "offset").collect() == whole.orderBy("archive", "offset").collect()
+    assert split.where("archive LIKE '%large é%'").selectExpr("spark_partition_id()").distinct().count() > 2
+
+
+@pytest.mark.parametrize("split_bytes", [None, 100])
+def test_damage_fails_the_job_or_becomes_a_row(spark, tmp_path, split_bytes):
     good = zstandard.compress(SOUND)
     (tmp_path / "damaged.warc.zst").write_bytes(good + good[:-3])
-    found = warc.read_archives(spark, str(tmp_path), strict=False).select("offset", "error").collect()
+    records = warc.read_archives(spark, str(tmp_path), strict=False, split_bytes=split_bytes)
+    found = records.select("offset", "error").orderBy("offset").collect()
     assert found == [(0, None), (len(good), "the archive ends inside a frame")]
     with pytest.raises(Exception, match=f"damaged.warc.zst at offset {len(good)}"):
-        warc.read_archives(spark, str(tmp_path)).collect()
+        warc.read_archives(spark, str(tmp_path), split_bytes=split_bytes).collect()

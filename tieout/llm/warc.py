@@ -1,11 +1,16 @@
 """Writing web pages to Zstandard-compressed WARC archives, and reading such archives."""
 
+import math
 import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import partial
 from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from tieout.llm import warc_format
 from tieout.llm.frames import Batches, map_batches, slices
-from tieout.llm.warc_format import ArchiveError, Record
+from tieout.llm.warc_format import Archive, ArchiveError, FileBytes, Record
 from tieout.operators.skew import join_summary
+from tieout.sources.filesystem import qualified
 from tieout.sources.workspace import materialize
 
 RECORD_SCHEMA = """
@@ -28,6 +34,11 @@ _URL_PUNCTUATION = "%/:?#[]@!$&'()*+,;="
 _HTTP_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
 _DICTIONARY_BYTES, _DICTIONARY_PAGES, _DICTIONARY_PAGE_BYTES = 2**16, 500, 2**15
 _BATCH_BYTES = 2**22
+# The file systems in which a Python task can seek: Spark's name for each, and Arrow's.
+_SEEKABLE = {"file": "file", "hdfs": "hdfs", "s3": "s3", "s3a": "s3", "gs": "gs", "abfs": "abfs", "abfss": "abfss"}
+
+# An archive's name, its bytes, and the span of them to decode unless that is all.
+_Part = tuple[str, Archive, tuple[int, int] | None]
 
 
 def write_archives(
@@ -117,35 +128,81 @@ def page_id_of(record_id: str) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True, max_record_bytes: int = 2**30) -> DataFrame:
+def read_archives(
+    spark: SparkSession,
+    path: str,
+    strict: bool = True,
+    max_record_bytes: int = 2**30,
+    split_bytes: int | None = 32 * 2**20,
+) -> DataFrame:
     """One row per record of the archives under ``path``, with the columns of :data:`RECORD_SCHEMA`.
 
     Frame checksums, mandatory headers, lengths and digests are all checked. A fault fails the job and
     names its archive and offset; without ``strict`` it becomes a row with an ``error`` instead.
 
     ``payload_bytes`` and ``payload_digest`` (base32 SHA-1) describe the full payload, also for a revisit,
-    whose own ``payload`` is null; see :func:`resolve_revisits`. A task holds a few compressed archives in
-    memory, each of under 2 GB, and only a few megabytes of their records at a time.
+    whose own ``payload`` is null; see :func:`resolve_revisits`. An empty file gives no rows.
+
+    An archive above ``split_bytes`` may be of any size: its frame headers are walked first, and parts of that size
+    are then decoded side by side, a few megabytes at a time. The tasks open it themselves, with Arrow's
+    credentials for its file system. If Arrow does not know that file system, or ``split_bytes`` is ``None``, Spark
+    reads each archive whole, which allows 2 GB. The rows are the same either way.
     """
-    schema = to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    files, schema = spark.read.format("binaryFile").load(path), to_arrow_schema(StructType.fromDDL(RECORD_SCHEMA))
+    decode = partial(_decode, schema=schema, strict=strict, max_record_bytes=max_record_bytes)
 
-    def decode(batches: Batches) -> Batches:
-        rows, held = [], 0
+    def whole_files(batches: Batches) -> Iterator[_Part]:
         for batch in batches:
             for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                archive = memoryview(content.as_buffer()).cast("B")
-                for offset, length, found in warc_format.read_archive(archive, max_record_bytes):
-                    if strict and isinstance(found, ArchiveError):
-                        raise ArchiveError(f"{name} at offset {offset}: {found}")
-                    fields = {"error": str(found)} if isinstance(found, ArchiveError) else _record_fields(found)
-                    rows.append({"archive": name, "offset": offset, "frame_bytes": length, **fields})
-                    held += 2**10 + len(fields.get("payload") or b"")
-                    if held >= _BATCH_BYTES:
-                        yield pa.RecordBatch.from_pylist(rows, schema)
-                        rows, held = [], 0
-        yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return map_batches(spark.read.format("binaryFile").load(path).select("path", "content"), decode, RECORD_SCHEMA)
+                yield name, memoryview(content.as_buffer()).cast("B"), None
+
+    def file_spans(batches: Batches) -> Iterator[_Part]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                with _opened(row["path"]) as archive:
+                    yield row["path"], archive, (row["start"], row["stop"])
+
+    def find_spans(batches: Batches) -> Batches:
+        for name in (name for batch in batches for name in batch["path"].to_pylist()):
+            with _opened(name) as archive:
+                starts, stops = zip(*warc_format.frame_spans(archive, split_bytes, max_record_bytes))
+            yield pa.record_batch({"path": [name] * len(starts), "start": list(starts), "stop": list(stops)})
+
+    def records(rows: DataFrame, parts_of: Callable[[Batches], Iterator[_Part]]) -> DataFrame:
+        return map_batches(rows, lambda batches: decode(parts_of(batches)), RECORD_SCHEMA)
+
+    can_split = split_bytes and qualified(spark, path).partition(":")[0] in _SEEKABLE
+    is_large = F.col("length") > split_bytes
+    large_bytes = can_split and files.where(is_large).agg(F.sum("length")).first()[0]
+    if not large_bytes:
+        return records(files.select("path", "content"), whole_files)
+    spans = map_batches(files.where(is_large).select("path"), find_spans, "path string, start bigint, stop bigint")
+    # A span is a tiny row that stands for much work, so the number of tasks is not left to adaptive execution.
+    spans = materialize(spans).repartition(math.ceil(large_bytes / split_bytes))
+    return records(files.where(~is_large).select("path", "content"), whole_files).union(records(spans, file_spans))
+
+
+@contextmanager
+def _opened(name: str) -> Iterator[FileBytes]:
+    scheme, _, location = name.partition(":")
+    filesystem, path = FileSystem.from_uri(f"{_SEEKABLE[scheme]}:{quote(location, '/:@')}")
+    with filesystem.open_input_file(path) as file:
+        yield FileBytes(file, file.size())
+
+
+def _decode(parts: Iterator[_Part], schema: pa.Schema, strict: bool, max_record_bytes: int) -> Batches:
+    rows, held = [], 0
+    for name, archive, span in parts:
+        for offset, length, found in warc_format.read_archive(archive, max_record_bytes, span):
+            if strict and isinstance(found, ArchiveError):
+                raise ArchiveError(f"{name} at offset {offset}: {found}")
+            fields = {"error": str(found)} if isinstance(found, ArchiveError) else _record_fields(found)
+            rows.append({"archive": name, "offset": offset, "frame_bytes": length, **fields})
+            held += 2**10 + len(fields.get("payload") or b"")
+            if held >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(rows, schema)
+                rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
 
 
 def _record_fields(record: Record) -> dict:

@@ -5,7 +5,8 @@ import hashlib
 import re
 import struct
 from collections.abc import Iterator, Mapping
-from typing import NamedTuple
+from contextlib import suppress
+from typing import BinaryIO, NamedTuple
 
 import zstandard
 
@@ -19,6 +20,7 @@ _DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _BLANK_LINE = b"\r\n\r\n"
+_READ_AHEAD_BYTES = 2**22
 
 
 class ArchiveError(ValueError):
@@ -33,6 +35,27 @@ class Record(NamedTuple):
     payload: bytes
 
 
+class FileBytes:
+    """A seekable file that can be sliced like bytes, while only a window of it is in memory."""
+
+    def __init__(self, file: BinaryIO, size: int, read_ahead: int = _READ_AHEAD_BYTES):
+        self._file, self._size, self._read_ahead = file, size, read_ahead
+        self._start, self._window = 0, memoryview(b"")
+
+    def __len__(self) -> int:
+        return self._size
+
+    def __getitem__(self, span: slice) -> memoryview:
+        start, stop, _ = span.indices(self._size)
+        if start < self._start or stop > self._start + len(self._window):
+            self._file.seek(start)
+            self._start, self._window = start, memoryview(self._file.read(max(stop - start, self._read_ahead)))
+        return self._window[start - self._start : stop - self._start]
+
+
+Archive = memoryview | FileBytes
+
+
 def skippable_frame(content: bytes, magic: int = _SKIPPABLE_MAGIC) -> bytes:
     """A frame that decompressors pass over."""
     return struct.pack("<II", magic, len(content)) + content
@@ -87,19 +110,20 @@ def _check_digest(headers: Mapping[str, str], name: str, content: bytes) -> None
             raise ArchiveError(f"{name} does not match")
 
 
-def read_archive(archive: memoryview, max_record_bytes: int) -> Iterator[tuple[int, int, Record | ArchiveError]]:
+def read_archive(
+    archive: Archive, max_record_bytes: int, span: tuple[int, int] | None = None
+) -> Iterator[tuple[int, int, Record | ArchiveError]]:
     """The offset and length of every record's frame, with the record or what is wrong with it.
 
     Reading goes on after a faulty record. It ends at a fault that hides where the next frame starts.
+    With a ``span`` from :func:`frame_spans`, only the dictionary and that part of the archive are read.
     """
-    decompressor, start = zstandard.ZstdDecompressor(), 0
-    while start < len(archive):
+    decompressor, (start, stop) = None, span or (0, len(archive))
+    while start < stop:
         end = len(archive)
         try:
-            magic, frame_end = _frame_at(archive, start)
-            if magic == DICTIONARY_MAGIC and start == 0:
-                decompressor = _with_dictionary(archive[8:frame_end], max_record_bytes)
-            end = frame_end
+            decompressor = decompressor or _decompressor_for(archive, max_record_bytes)
+            magic, end = _frame_at(archive, start)
             if magic == _FRAME_MAGIC:
                 yield start, end - start, parse_record(_inflate(decompressor, archive[start:end], max_record_bytes))
         except (ArchiveError, zstandard.ZstdError) as fault:
@@ -107,7 +131,23 @@ def read_archive(archive: memoryview, max_record_bytes: int) -> Iterator[tuple[i
         start = end
 
 
-def _frame_at(archive: memoryview, start: int) -> tuple[int, int]:
+def frame_spans(archive: Archive, span_bytes: int, max_record_bytes: int) -> Iterator[tuple[int, int]]:
+    """Cut the whole archive between frames into parts of about ``span_bytes``, without decompressing a record.
+
+    A fault that hides the next frame falls in the last part, where :func:`read_archive` reports it.
+    """
+    first = start = 0
+    with suppress(ArchiveError, zstandard.ZstdError):
+        _decompressor_for(archive, max_record_bytes)
+        while start < len(archive):
+            if start - first >= span_bytes:
+                yield first, start
+                first = start
+            _, start = _frame_at(archive, start)
+    yield first, len(archive)
+
+
+def _frame_at(archive: Archive, start: int) -> tuple[int, int]:
     """A frame's magic number and end, from its block headers alone."""
 
     def number(at: int, width: int) -> int:
@@ -133,8 +173,12 @@ def _frame_at(archive: memoryview, start: int) -> tuple[int, int]:
     return magic, end
 
 
-def _with_dictionary(content: memoryview, max_bytes: int) -> zstandard.ZstdDecompressor:
-    """A decompressor for the dictionary, which may itself be compressed."""
+def _decompressor_for(archive: Archive, max_bytes: int) -> zstandard.ZstdDecompressor:
+    """A decompressor with the dictionary of the leading frame, if there is one. It may itself be compressed."""
+    magic, end = _frame_at(archive, 0)
+    if magic != DICTIONARY_MAGIC:
+        return zstandard.ZstdDecompressor()
+    content = archive[8:end]
     if content[:4] == zstandard.FRAME_HEADER:
         content = _inflate(zstandard.ZstdDecompressor(), content, max_bytes)
     return zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(bytes(content), zstandard.DICT_TYPE_FULLDICT))
