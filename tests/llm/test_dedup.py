@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, frame, odd_rows, prose, words
 from tests.support.compare import bag
-from tieout.llm.exact_dedup import Directory, HashIndex, drop_exact_duplicates, exact_duplicates
+from tieout.llm.exact_dedup import Directory, HashIndex, SharedKeys, drop_exact_duplicates, exact_duplicates
 from tieout.llm.frames import BROADCAST_KEYS_SETTING
 from tieout.llm.simhash import fingerprints, hamming_links, near_duplicates, plan_segments
 
@@ -42,6 +42,16 @@ def test_exact_groups_are_right_even_when_keys_collide(spark, settings, tmp_path
     assert (max(row.chain for row in entries) > 0) == (key_bits == 6)
 
 
+def test_a_large_group_of_copies_is_joined_in_many_even_lanes(spark):
+    texts = spark.range(3000).selectExpr("id AS doc_id", "if(id < 1000, -1, id div 2) AS key")
+    loads = texts.where("key < 1000").groupBy("key").agg((100 * F.count("*")).alias("load"))
+    shared = SharedKeys.of(loads, lane_bytes=10_000)
+    lanes = shared.rows_of(texts).groupBy("key", "lane").count().collect()
+    assert shared.hot.collect() == [(-1, 10)]
+    assert sum(row["count"] for row in lanes) == 2000 and max(row["count"] for row in lanes) < 150
+    assert bag(shared.in_every_lane(shared.keys)) == bag([(row.key, row.lane) for row in lanes])
+
+
 def test_directory_doubles_and_only_overfull_buckets_split():
     assert Directory.grow([1, 1, 1, 1], capacity=4) == (0, [0])
     assert Directory.grow([1, 1, 1, 1, 1, 1, 3, 3], capacity=4) == (3, [0, 0, 0, 0, 1, 1, 2, 3])

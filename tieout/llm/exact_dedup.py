@@ -15,6 +15,8 @@ _MAX_DEPTH = 20
 _ENTRY_BYTES = 96
 _SMALL_BUCKET_BYTES = 2**18
 _COPY_SALTS = 16
+_BUCKET_BYTES = 128 * 2**20
+_MAX_HOT_KEYS = 2**18
 
 
 class Directory(NamedTuple):
@@ -47,6 +49,39 @@ class Directory(NamedTuple):
         return constants(self.buckets)[_prefix(key, self.depth)].cast("int")
 
 
+@dataclass(frozen=True)
+class SharedKeys:
+    """The ``keys`` that several rows have, and the ``hot`` ones among them with the ``lanes`` that they are joined in.
+
+    Every other key has one lane. A join on key and lane thus gives no task a large group of copies whole.
+    """
+
+    keys: DataFrame
+    count: int
+    hot: DataFrame
+
+    @classmethod
+    def of(cls, loads: DataFrame, lane_bytes: int) -> Self:
+        """From one row per ``key`` with the bytes of all its rows as ``load``.
+
+        A lane takes at least a fixed share of the total, which bounds the number of hot keys at any size.
+        """
+        count, total = loads.agg(F.count("*"), F.sum("load")).first()
+        lanes = F.ceil(F.col("load") / max(lane_bytes, (total or 0) / _MAX_HOT_KEYS))
+        return cls(loads.select("key"), count, F.broadcast(loads.where(lanes > 1).select("key", lanes.alias("lanes"))))
+
+    def rows_of(self, texts: DataFrame) -> DataFrame:
+        """The texts that have one of the keys, each with its ``lane``."""
+        lane = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("lanes")), F.lit(0))
+        dealt = texts.join(self.hot, "key", "left").withColumn("lane", lane).drop("lanes")
+        return dealt.join(broadcast_if_few(self.in_every_lane(self.keys), self.count), ["key", "lane"], "left_semi")
+
+    def in_every_lane(self, rows: DataFrame) -> DataFrame:
+        """Each row once for every ``lane`` of its key."""
+        lane = F.explode(F.sequence(F.lit(0), F.coalesce(F.col("lanes") - 1, F.lit(0))))
+        return rows.join(self.hot, "key", "left").withColumn("lane", lane).drop("lanes")
+
+
 @dataclass(frozen=True)
 class HashIndex:
     """One entry per distinct text, in one file per bucket, sorted by key.
@@ -59,9 +94,10 @@ class HashIndex:
     directory: Directory
     key_bits: int
     entries: DataFrame
+    shared_keys: SharedKeys
 
     @classmethod
-    def build(cls, docs: DataFrame, folder: str, bucket_bytes: int = 128 * 2**20, key_bits: int = 64) -> Self:
+    def build(cls, docs: DataFrame, folder: str, bucket_bytes: int = _BUCKET_BYTES, key_bits: int = 64) -> Self:
         """Index ``docs`` in a new ``folder``.
 
         A bucket is overfull above ``bucket_bytes``, or sooner if cores would otherwise have no bucket to own.
@@ -74,15 +110,18 @@ class HashIndex:
             .agg(F.count("*").alias("rows"), *[F.max(name).alias(name) for name in ("doc_id", "bytes", "digest")])
         )
         load = _ENTRY_BYTES + F.when(F.col("rows") > 1, F.col("bytes").cast("bigint")).otherwise(0)
-        total, shared_count = keys.agg(F.sum(load), F.count_if(F.col("rows") > 1)).first()
-        capacity = min(bucket_bytes, max((total or 0) // spark.sparkContext.defaultParallelism, _SMALL_BUCKET_BYTES))
-        deepest = min(_MAX_DEPTH, math.ceil((total or 0) / capacity).bit_length() + 3)
+        total = keys.agg(F.sum(load)).first()[0] or 0
+        capacity = min(bucket_bytes, max(total // spark.sparkContext.defaultParallelism, _SMALL_BUCKET_BYTES))
+        deepest = min(_MAX_DEPTH, math.ceil(total / capacity).bit_length() + 3)
         loads = dict(keys.groupBy(_prefix(F.col("key"), deepest)).agg(F.sum(load)).collect())
         directory = Directory.grow([loads.get(prefix, 0) for prefix in range(2**deepest)], capacity)
 
+        group_bytes = F.col("rows") * (F.col("bytes") + _ENTRY_BYTES)
+        keys.where("rows > 1").select("key", group_bytes.alias("load")).write.parquet(f"{folder}/shared_keys")
+        shared_keys = SharedKeys.of(spark.read.parquet(f"{folder}/shared_keys"), bucket_bytes)
         # Copies are folded in several salted groups first, so that an owner gets a few rows of even the largest group.
         shared = (
-            texts.join(broadcast_if_few(keys.where("rows > 1").select("key"), shared_count), "key", "left_semi")
+            shared_keys.rows_of(texts)
             .groupBy("key", "text", F.pmod(F.xxhash64("doc_id"), _COPY_SALTS).alias("salt"))
             .agg(F.count("*").alias("rows"), F.max("doc_id").alias("doc_id"))
         )
@@ -100,26 +139,23 @@ class HashIndex:
         )
         entries.drop("digest").write.parquet(f"{folder}/buckets")
         # The directory is written last: an index that has one is complete.
-        header = {"depth": F.lit(directory.depth), "buckets": constants(directory.buckets), "key_bits": F.lit(key_bits)}
+        header = {"depth": F.lit(directory.depth), "buckets": constants(directory.buckets)}
+        header |= {"key_bits": F.lit(key_bits), "bucket_bytes": F.lit(bucket_bytes)}
         spark.range(0, 1, 1, 1).withColumns(header).drop("id").write.parquet(f"{folder}/directory")
-        return cls(directory, key_bits, spark.read.parquet(f"{folder}/buckets"))
+        return cls(directory, key_bits, spark.read.parquet(f"{folder}/buckets"), shared_keys)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> Self:
         """An index that was built earlier."""
-        depth, buckets, key_bits = spark.read.parquet(f"{folder}/directory").first()
-        return cls(Directory(depth, buckets), key_bits, spark.read.parquet(f"{folder}/buckets"))
+        depth, buckets, key_bits, bucket_bytes = spark.read.parquet(f"{folder}/directory").first()
+        shared_keys = SharedKeys.of(spark.read.parquet(f"{folder}/shared_keys"), bucket_bytes)
+        return cls(Directory(depth, buckets), key_bits, spark.read.parquet(f"{folder}/buckets"), shared_keys)
 
     def resolve(self, docs: DataFrame) -> DataFrame:
         """The entry of every row of the indexed ``docs``. A row with a shared key finds it by its bytes."""
         found = ["keep_id", "group_size", "text_sha256", "bucket", "key"]
-        chains = self.entries.where("text IS NOT NULL")
-        shared_keys = chains.where("chain = 0").select("key")
-        compared = (
-            _keyed(docs, self.key_bits)
-            .join(broadcast_if_few(shared_keys, shared_keys.count()), "key", "left_semi")
-            .join(chains.hint("shuffle_hash"), ["key", "text"])
-        )
+        chains = self.shared_keys.in_every_lane(self.entries.where("text IS NOT NULL")).hint("shuffle_hash")
+        compared = self.shared_keys.rows_of(_keyed(docs, self.key_bits)).join(chains, ["key", "lane", "text"])
         alone = self.entries.where("text IS NULL").withColumn("doc_id", F.col("keep_id"))
         return alone.select("doc_id", *found).union(compared.select("doc_id", *found))
 
