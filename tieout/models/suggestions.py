@@ -74,7 +74,8 @@ def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probab
         if losers.isEmpty():
             break
         used = granted[-1].groupBy(*_BANK_LOT).count()
-        rest = movements.join(used, _BANK_LOT, "left").withColumn("bank_left", F.col("bank_left") - or_zero("count"))
+        rest = _within_reach(movements, losers).join(used, _BANK_LOT, "left")
+        rest = rest.withColumn("bank_left", F.col("bank_left") - or_zero("count"))
         movements = materialize(rest.where("bank_left > 0").drop("count"))
         candidates = _candidates(losers, movements, rules, attempt)
 
@@ -82,6 +83,14 @@ def suggest_matches(ledger: DataFrame, bank: DataFrame, rules: Rules, min_probab
     return reduce(DataFrame.union, granted).select("entry_id", *LOT, *_BANK_LOT, mistake, "shape", "probability")
 
 
+def _within_reach(movements: DataFrame, entries: DataFrame) -> DataFrame:
+    """The movements that share a number or an amount with any entry. No single mistake changes both."""
+    numbers = entries.select(F.col("account_number").alias("bank_number")).distinct()
+    amounts = entries.select(F.col("amount").alias("bank_amount")).distinct()
+    elsewhere = movements.join(numbers, "bank_number", "left_anti").join(amounts, "bank_amount", "left_semi")
+    return movements.join(numbers, "bank_number", "left_semi").unionByName(elsewhere)
+
+
 def _most_probable(pairs: DataFrame) -> DataFrame:
     """Each entry's best pair. Entries break ties each in their own way, or they would all claim the same lot."""
     order = F.struct(-F.col("probability"), F.xxhash64("entry_id", *_BANK_LOT)).alias("order")
