@@ -69,6 +69,9 @@ class VersionedTable:
 
     def upsert(self, rows: DataFrame, batch: str = "") -> DataFrame:
         """Put the rows in place of those with the same keys, null ones included, and return them as computed."""
+        if not self.exists():
+            self.replace(rows, batch)
+            return self.read()
         rows = materialize(self._declared(rows))
         touched = self.partitions_of(rows)
         stored = self.read(touched)
