@@ -25,12 +25,13 @@ class Deployment:
     """A live job that is set up anew for every delivery, as after a restart of its process."""
 
     def __init__(self, spark: SparkSession, folder: Path, job: str, rules: Rules = RULES):
-        self.spark, self.folder, self.job, self.rules = spark, folder, job, rules
+        self.spark, self.folder, self.job, self.rules, self.accounts = spark, folder, job, rules, ACCOUNTS
 
     def open(self) -> LiveTable:
         inboxes = folder_sources(str(self.folder / "inbox"))
         streams = [inboxes[feed.name].read_stream(self.spark, feed) for feed in LIVE_JOBS[self.job].feeds]
-        return open_live_table(self.job, streams, books(self.spark, accounts=ACCOUNTS), str(self.folder), self.rules)
+        master = books(self.spark, accounts=self.accounts)
+        return open_live_table(self.job, streams, master, str(self.folder), self.rules)
 
     def deliver(self, **tables: list[tuple]) -> list[tuple]:
         write_tables(self.folder / "inbox", **tables)
@@ -155,6 +156,32 @@ def test_report_equals_a_fresh_run_as_the_date_moves_over_one_checkpoint(spark,
         assert found[0][3] == (4 if day == 5 else 0)
 
 
+@pytest.mark.parametrize("name", ["account_report", "current_balance"])
+def test_added_removed_renumbered_and_renamed_accounts_take_effect_at_the_next_start(spark, tmp_path, name):
+    tables = {
+        "ledger_entries": [entry(1, 8, 1, 100), entry(2, 8, 1, 50), entry(3, 8, 1, 40), entry(4, 2, 1, 7)],
+        "statement_lines": [balance(1, 6, 100), balance(3, 9, 40), balance(4, 9, 7)],
+    }
+    job = Deployment(spark, tmp_path, name)
+    job.deliver(**tables)
+    job.accounts = [(1, "1", "Renamed"), (2, "2", "APL Sub"), (4, "4", "New")]
+    expected = {
+        "account_report": [("1", "Renamed", jan(6), 0, False, "0"), ("4", "New", jan(9), 0, False, "0")],
+        "current_balance": [("1", jan(8), 100), ("2", jan(8), 50), ("4", jan(2), 7)],
+    }
+    assert job.resume() == expected[name]
+
+
+def test_uncleared_entries_take_new_accounts_and_refuse_renumbered_ones(spark, tmp_path):
+    job, booked = Deployment(spark, tmp_path, "uncleared_entries"), entry(4, 2, 1, 7)
+    job.deliver()
+    job.accounts = [*ACCOUNTS, (4, "4", "New")]
+    assert job.deliver(ledger_entries=[booked]) == [(booked[0], "4", jan(2), 7)]
+    job.accounts = [*ACCOUNTS, (4, "1", "New")]
+    with pytest.raises(ValueError, match="account 4 had number 4;"):
+        job.resume()
+
+
 def test_any_other_change_of_rules_is_refused(spark, tmp_path):
     Deployment(spark, tmp_path, "latest_bank_balance").deliver()
     changed = replace(RULES, as_of=jan(20), fee_accounts=None, balance_label="Balance")

@@ -27,6 +27,13 @@ def account_numbers(accounts: DataFrame) -> DataFrame:
     return accounts.select("account_id", _number())
 
 
+def master_digest(accounts: DataFrame) -> str:
+    """A short text that changes when an account is added, removed, renumbered or renamed."""
+    content = F.xxhash64(F.to_json(F.struct("account_id", _number(), "account_name")))
+    count, checksum = accounts.agg(F.count("*"), F.bit_xor(content)).first()
+    return f"{count} accounts with checksum {checksum}"
+
+
 def attach_account(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     """Add ``account_number`` after ``account_id``, dropping rows whose id the master lacks."""
     return account_numbers(accounts).join(rows, "account_id")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import posting_day
-from tieout.operators.accounts import sharing_a_number
+from tieout.operators.accounts import master_digest, sharing_a_number
 from tieout.operators.feeds import balance_readings, latest_bank_balance
 from tieout.operators.ledger import account_totals, current_balance, daily_net_movement
 from tieout.rules import Rules
@@ -46,15 +46,26 @@ def live_daily_net_movement(entries: DataFrame, *, folder: str, rules: Rules) ->
 
 
 def live_current_balance(entries: DataFrame, *, accounts: DataFrame, folder: str, rules: Rules) -> LiveTable:
-    """The consolidated ledger balance of every number. A batch recomputes only the numbers it touches."""
+    """The consolidated ledger balance of every number. A batch recomputes only the numbers it touches.
+
+    Totals are kept per id, known or not, so a start with a changed account master consolidates them anew.
+    """
     totals = VersionedTable.inside(entries.sparkSession, folder, ACCOUNT_TOTALS)
     table = VersionedTable.inside(entries.sparkSession, folder, CURRENT_BALANCE)
+    master = master_digest(accounts)
+
+    def follow_the_master() -> None:
+        if totals.exists() and table.note() != master:
+            table.replace(current_balance(totals.read(), accounts), note=master)
 
     def apply_batch(changed: DataFrame, batch: str) -> None:
-        affected = sharing_a_number(accounts, totals.upsert(changed, batch))
-        table.upsert(current_balance(totals.read(), affected), batch)
+        changed = totals.upsert(changed, batch)
+        if table.note() == master:
+            table.upsert(current_balance(totals.read(), sharing_a_number(accounts, changed)), batch)
+        else:
+            follow_the_master()
 
-    return LiveTable(account_totals(entries, rules), table, apply_batch, "update", rules)
+    return LiveTable(account_totals(entries, rules), table, apply_batch, "update", rules, follow_the_master)
 
 
 def live_latest_bank_balance(lines: DataFrame, manual: DataFrame, *, folder: str, rules: Rules) -> LiveTable:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import posting_day
 from tieout.functions.money import signed_amount, total
-from tieout.operators.accounts import sharing_a_number
+from tieout.operators.accounts import master_digest, sharing_a_number
 from tieout.operators.bank import MANUAL_FEED, STATEMENT_FEED, bank_activity, is_movement_line
 from tieout.operators.ledger import account_totals, current_balance, ledger_timeline
 from tieout.operators.report import name_accounts, reconcile_numbers
@@ -43,29 +43,40 @@ def live_account_report(
     The inputs are condensed into the facts that the report depends on: each id's ledger total (per day in
     the historical mode), its last statement line, and its distinct balances and fees from the cutoff on,
     those after the as-of date included. A batch recomputes the numbers it touches from their own buckets
-    of facts. All numbers are recomputed only when the as-of date or the start of the shared calendar moves.
+    of facts. All numbers are recomputed only when the as-of date or the start of the shared calendar moves,
+    or when the job is started with a changed account master.
     """
     facts, movements, report = (
         VersionedTable.inside(entries.sparkSession, folder, schema) for schema in (FACTS, LAST_MOVEMENTS, LIVE_REPORT)
     )
+    master = master_digest(accounts)
+    basis = f"{rules.as_of} for {master}"
 
     def period(first_day: date | None) -> str:
-        return f"{first_day} to {rules.as_of}"
+        return f"{first_day} to {basis}"
+
+    def last_movements(known: DataFrame, numbered: DataFrame) -> DataFrame:
+        return current_balance(account_totals(_as_entries(known, rules), rules), numbered)
 
     def rebuild(first_day: date | None) -> None:
         report.replace(_report(facts.read(), accounts, first_day, rules), note=period(first_day))
 
-    def follow_the_date() -> None:
-        if report.exists() and not report.note().endswith(str(rules.as_of)):
+    def follow_date_and_master() -> None:
+        if facts.exists() and not report.note().endswith(basis):
+            if rules.ledger_mode == "current" and not report.note().endswith(master):
+                movements.replace(last_movements(facts.read(), accounts))
             rebuild(_calendar_start(movements.read(), rules))
 
     def apply_batch(arrived: DataFrame, batch: str) -> None:
         touched = facts.partitions_of(arrived)
         facts.replace(_condense(facts.read(touched).unionByName(arrived)), batch, touched)
+        if not report.exists():
+            follow_date_and_master()
+            return
         affected = materialize(sharing_a_number(accounts, arrived.select("account_id").distinct()))
         known = facts.read(facts.partitions_of(affected))
         if rules.ledger_mode == "current":
-            movements.upsert(current_balance(account_totals(_as_entries(known, rules), rules), affected), batch)
+            movements.upsert(last_movements(known, affected), batch)
         first_day = _calendar_start(movements.read(), rules)
         if report.note() == period(first_day):
             report.upsert(_report(known, affected, first_day, rules), batch)
@@ -73,7 +84,7 @@ def live_account_report(
             rebuild(first_day)
 
     stream = _as_facts(entries, lines, manual, rules)
-    return LiveTable(stream, report, apply_batch, rules=rules, on_start=follow_the_date)
+    return LiveTable(stream, report, apply_batch, rules=rules, on_start=follow_date_and_master)
 
 
 def _as_facts(entries: DataFrame, lines: DataFrame, manual: DataFrame, rules: Rules) -> DataFrame:

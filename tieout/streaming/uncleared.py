@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tieout.operators.accounts import account_numbers, master_digest
 from tieout.operators.matching import LOT, bank_movements, ledger_items, split_by_confirmation
 from tieout.rules import Rules
 from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TableSchema, by_days, columns, day_number
@@ -19,6 +20,7 @@ UNCLEARED_ENTRIES = TableSchema(
     partition=by_days("day"),
 )
 UNCONFIRMED_ENTRIES = replace(UNCLEARED_ENTRIES, name="unconfirmed_entries")
+NUMBERING = TableSchema("uncleared_numbering", columns(account_id=BIGINT, account_number=TEXT))
 
 
 def live_uncleared_entries(
@@ -31,17 +33,25 @@ def live_uncleared_entries(
 
     Unconfirmed entries of every date are stored, and the list is the part of them that is old enough on
     the as-of date. A batch reads and rewrites only the posting days within ``wait_days`` of its own.
+
+    Rows are matched under the number that their account had when they arrived. New accounts count from the next
+    start on, but a start is refused if an account has lost or changed its number.
     """
-    lots, waiting, table = (
+    lots, waiting, table, numbering = (
         VersionedTable.inside(entries.sparkSession, folder, schema)
-        for schema in (BANK_LOTS, UNCONFIRMED_ENTRIES, UNCLEARED_ENTRIES)
+        for schema in (BANK_LOTS, UNCONFIRMED_ENTRIES, UNCLEARED_ENTRIES, NUMBERING)
     )
-    last_due = day_number(rules.as_of) - wait_days
+    last_due, master = day_number(rules.as_of) - wait_days, master_digest(accounts)
 
     def relist(days: set[int]) -> None:
         table.replace(waiting.read({day for day in days if day <= last_due}), partitions=days, note=str(last_due))
 
-    def follow_the_date() -> None:
+    def follow_date_and_master() -> None:
+        if numbering.note() != master:
+            numbered = account_numbers(accounts).dropna()
+            if moved := numbering.read().subtract(numbered).first():
+                raise ValueError(f"account {moved.account_id} had number {moved.account_number}; use a new folder")
+            numbering.replace(numbered, note=master)
         if table.exists() and (listed := int(table.note())) != last_due:
             relist(set(range(min(listed, last_due) + 1, max(listed, last_due) + 1)))
 
@@ -62,4 +72,4 @@ def live_uncleared_entries(
     items = ledger_items(entries, accounts, open_ended).select("entry_id", *LOT)
     movements = bank_movements(lines, accounts, open_ended).select(*LOT)
     both = items.unionByName(movements, allowMissingColumns=True)
-    return LiveTable(both, table, apply_batch, rules=rules, on_start=follow_the_date)
+    return LiveTable(both, table, apply_batch, rules=rules, on_start=follow_date_and_master)
