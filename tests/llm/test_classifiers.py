@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, frame, odd_rows, words
+from tests.support.compare import bag
 from tieout.llm import quality, toxicity
 from tieout.llm.features import SampleBound, labelled_sample, vocabulary
 from tieout.llm.linear import SparseRows, sigmoid
@@ -111,7 +112,17 @@ def test_dropping_toxic_documents_spares_odd_rows(spark, abusive):
     docs = documents(spark, [*odd_rows(), (1, "ka ro GRUBNIK mi florp, tu")])
     kept = toxicity.drop_toxic(docs, abusive[2])
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id for row in kept.collect()), key=str) == sorted(dict(odd_rows()), key=str)
+    assert bag(kept.select("doc_id", "text")) == bag(odd_rows())
+
+
+def test_toxicity_filter_agrees_with_the_scores_and_shuffles_nothing(spark, abusive, capsys):
+    docs, _, chain = abusive
+    kept = toxicity.drop_toxic(docs, chain, CATEGORIES[1:], threshold=0.3)
+    passed = toxicity.classify_toxicity(docs, chain, CATEGORIES[1:], threshold=0.3).where("NOT toxic")
+    assert bag(kept.select("doc_id")) == bag(passed.select("doc_id")) and 0 < kept.count() < docs.count()
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "ArrowEvalPython" in plan and "Exchange" not in plan
 
 
 def test_chain_without_examples_flags_nothing(spark):

@@ -9,7 +9,9 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, frame, odd_rows, prose, words
+from tests.support.compare import bag
 from tieout.llm.decontamination import common_subsequence, contamination, drop_contaminated, find_leaks
+from tieout.llm.frames import BROADCAST_KEYS_SETTING
 from tieout.llm.latent_space import TERMS, Passages, fit_latent_space
 
 ITEMS = "item_id bigint, text string"
@@ -90,6 +92,15 @@ def test_the_answer_decides_a_loose_paraphrase_and_odd_rows_are_clean(spark):
     assert leaks == {(1, 1, 7 / 12, True), (3, 1, 1.0, False)}
 
 
+def test_only_the_leaking_rows_go_when_ids_are_shared_or_missing(spark, settings):
+    settings({BROADCAST_KEYS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
+    item = prose(random.Random(8), 30)
+    clean = [(1, "a clean text"), (1, "a clean text"), (None, "another clean text"), (2, None)]
+    docs = documents(spark, [*clean, (1, item), (None, item), (None, item)])
+    kept = drop_contaminated(docs, frame(spark, [(1, item)], ITEMS))
+    assert kept.columns == docs.columns and bag(kept.select("doc_id", "text")) == bag(clean)
+
+
 def test_an_empty_benchmark_drops_nothing(spark):
     docs = documents(spark, [(1, "some text"), (2, None)])
     assert sorted(drop_contaminated(docs, frame(spark, [], ITEMS)).collect()) == sorted(docs.collect())

@@ -57,7 +57,9 @@ def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, tmp_path):
         assert kept.dtypes == docs.dtypes
         kept.write.parquet(f"{folder}/{name}")
         docs, ids = spark.read.parquet(f"{folder}/{name}"), ids - dropped
-        assert bag(docs.select("doc_id")) == bag([(doc_id,) for doc_id in ids]), name
+        # The row that is there twice is clean, so it stays twice until copies are removed.
+        repeated = [9008] if name == "toxicity" else []
+        assert bag(docs.select("doc_id")) == bag([(doc_id,) for doc_id in [*ids, *repeated]]), name
     assert {row.doc_id for row in corpus_pipeline.STAGES[-1][1](spark, docs, folder).collect()} == ids
 
 

@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import Batches, keep_only, map_batches, slices, text_hash, texts_of
+from tieout.llm.frames import Batches, drop_listed, map_batches, slices, text_hash, texts_of
 from tieout.llm.latent_space import BLOCK_WORDS, LatentSpace, Passages, fit_latent_space
 from tieout.operators.skew import join_summary
 from tieout.sources.workspace import materialize
@@ -178,5 +178,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, criteria: LeakCriteria = LeakCriteria()) -> DataFrame:
-    """The documents that leak no benchmark item, under the rules of :func:`keep_only`."""
-    return keep_only(docs, contamination(docs, benchmark, criteria), ~F.col("contaminated"))
+    """The rows in which :func:`find_leaks` finds nothing, repeated ones included, with all their columns."""
+    return drop_listed(docs, find_leaks(docs, benchmark, criteria))

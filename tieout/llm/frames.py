@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.session import share_package
@@ -36,19 +36,34 @@ def constants(values: Iterable[int]) -> Column:
     return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
 
 
-def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """``mapInArrow`` for functions that need this package on the workers.
+def _prepare_workers(spark: SparkSession) -> None:
+    """Let Python workers import this package, and limit their batches in bytes unless the session has a limit.
 
-    Batches are limited in bytes unless the session has a limit of its own. Spark's default would have both
-    sides of every task hold several copies of ten thousand documents.
+    Spark's default would have both sides of every task hold several copies of ten thousand documents.
     """
-    spark = rows.sparkSession
     share_package(spark)
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """``mapInArrow`` for functions that need this package on the workers."""
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(function, schema)
 
 
+def where_text(docs: DataFrame, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose text, empty if null, passes the test. Nothing is shuffled, and only the texts go to Python."""
+    _prepare_workers(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def passes(texts: pa.Array) -> pa.Array:
+        verdicts = [test(batch["text"]) for batch in slices(iter([pa.record_batch({"text": texts})]))]
+        return pa.array(np.concatenate([np.empty(0, bool), *verdicts]))
+
+    return docs.where(passes(F.coalesce("text", F.lit(""))))
+
+
 def slices(batches: Batches, text_bytes: int = 2**20) -> Batches:
     """Cut batches between rows into slices of about ``text_bytes``, which bounds a task's working arrays."""
     for batch in batches:
@@ -103,6 +118,18 @@ def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     return F.broadcast(keys) if count <= limit else keys
 
 
+def _against(docs: DataFrame, listed: DataFrame, count: int, how: str) -> DataFrame:
+    """Semi- or anti-join each ``document``, by ``doc_id`` and ``text_hash``, with a list of at most ``count`` rows."""
+    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).alias("row")
+    listed = broadcast_if_few(listed.select("doc_id", "text_hash"), count).alias("listed")
+    return rows.join(listed, F.expr("row.doc_id <=> listed.doc_id AND row.text_hash = listed.text_hash"), how)
+
+
+def drop_listed(docs: DataFrame, listed: DataFrame) -> DataFrame:
+    """The documents, with all their columns, whose ``doc_id`` and ``text_hash`` are not in the stored list."""
+    return _against(docs, listed, listed.count(), "left_anti").select("document.*")
+
+
 def keep_only(docs: DataFrame, verdicts: DataFrame, keep: Column) -> DataFrame:
     """The documents, with all their columns, for which ``keep`` holds in ``verdicts``.
 
@@ -112,13 +139,8 @@ def keep_only(docs: DataFrame, verdicts: DataFrame, keep: Column) -> DataFrame:
     judged = verdicts.groupBy("doc_id", "text_hash").agg(F.bool_and(keep).alias("keep"), F.count("*").alias("rows"))
     exceptions = materialize(judged.where("NOT keep OR rows > 1"))
     count, repeated = exceptions.agg(F.count("*"), F.count_if("keep")).first()
-    rows = docs.select("doc_id", text_hash(), F.struct("*").alias("document")).alias("row")
-
-    def against(listed: DataFrame, how: str) -> DataFrame:
-        listed = broadcast_if_few(listed.select("doc_id", "text_hash"), count).alias("listed")
-        return rows.join(listed, F.expr("row.doc_id <=> listed.doc_id AND row.text_hash = listed.text_hash"), how)
-
-    kept = against(exceptions, "left_anti")
+    kept = _against(docs, exceptions, count, "left_anti")
     if repeated:
-        kept = kept.union(against(exceptions.where("keep"), "left_semi").dropDuplicates(["doc_id", "text_hash"]))
+        copies = _against(docs, exceptions.where("keep"), repeated, "left_semi")
+        kept = kept.union(copies.dropDuplicates(["doc_id", "text_hash"]))
     return kept.select("document.*")

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.features import SampleBound, feature_mask, hashed_features, labelled_sample, style, vocabulary
-from tieout.llm.frames import Batches, keep_only, map_batches, slices, text_hash, texts_of
+from tieout.llm.frames import Batches, map_batches, slices, text_hash, texts_of, where_text
 from tieout.llm.linear import Screen, SparseRows, minimize, screen, sigmoid
 
 _FAMILIES = (vocabulary, style)
@@ -45,6 +46,22 @@ class ClassifierChain:
             probabilities[:, index] = link.predict(features, probabilities[:, :index])
         return probabilities
 
+    def predict_texts(self, texts: pa.Array) -> np.ndarray:
+        """:meth:`predict` for whole texts. An empty one says nothing harmful, so its probabilities are 0."""
+        probabilities = self.predict(hashed_features(texts, _FAMILIES, self._wanted))
+        probabilities[pc.binary_length(texts).to_numpy() == 0] = 0
+        return probabilities
+
+    def places_of(self, categories: Sequence[str] | None) -> list[int]:
+        """The columns of the named categories among the probabilities, by default of all."""
+        if unknown := set(categories or ()) - set(self.categories):
+            raise ValueError(f"the chain does not predict {sorted(unknown)}")
+        return [self.categories.index(name) for name in categories or self.categories]
+
+    @cached_property
+    def _wanted(self) -> np.ndarray:
+        return feature_mask(np.concatenate([link.screen.columns for link in self.links]))
+
 
 def fit_classifier_chain(
     docs: DataFrame,
@@ -105,26 +122,21 @@ def classify_toxicity(
     says nothing harmful, so its probabilities are 0.
     Long texts are read whole, other columns are ignored, and no documents give no rows.
     """
-    if unknown := set(reject or ()) - set(chain.categories):
-        raise ValueError(f"the chain does not predict {sorted(unknown)}")
-    shared = docs.sparkSession.sparkContext.broadcast(chain)
+    rejected, shared = chain.places_of(reject), docs.sparkSession.sparkContext.broadcast(chain)
 
     def predict(batches: Batches) -> Batches:
-        links = shared.value.links
-        wanted = feature_mask(np.concatenate([link.screen.columns for link in links]))
         for batch in slices(batches):
-            found = shared.value.predict(hashed_features(batch["text"], _FAMILIES, wanted))
-            found[pc.binary_length(batch["text"]).to_numpy() == 0] = 0
-            rows = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * len(links), found.ravel())
+            found = shared.value.predict_texts(batch["text"])
+            rows = pa.ListArray.from_arrays(np.arange(len(batch) + 1) * found.shape[1], found.ravel())
             yield batch.drop_columns("text").append_column("found", rows)
 
     scored = map_batches(texts_of(docs, text_hash()), predict, "doc_id bigint, text_hash bigint, found array<double>")
-    by_name = {name: F.col("found")[index].alias(name) for index, name in enumerate(chain.categories)}
-    toxicity = F.array_max(F.array(*[by_name[name] for name in reject or chain.categories]))
+    by_name = [F.col("found")[index].alias(name) for index, name in enumerate(chain.categories)]
+    toxicity = F.array_max(F.array(*[by_name[index] for index in rejected]))
     return scored.select(
         "doc_id",
         "text_hash",
-        F.struct(*by_name.values()).alias("probabilities"),
+        F.struct(*by_name).alias("probabilities"),
         toxicity.alias("toxicity"),
         (toxicity >= threshold).alias("toxic"),
     )
@@ -133,5 +145,9 @@ def classify_toxicity(
 def drop_toxic(
     docs: DataFrame, chain: ClassifierChain, reject: Sequence[str] | None = None, threshold: float = 0.5
 ) -> DataFrame:
-    """The documents that :func:`classify_toxicity` lets pass, under the rules of :func:`keep_only`."""
-    return keep_only(docs, classify_toxicity(docs, chain, reject, threshold), ~F.col("toxic"))
+    """The rows that :func:`classify_toxicity` lets pass, repeated ones included, with all their columns.
+
+    Each is judged where it lies, so the corpus is read once and never shuffled, however much of it is toxic.
+    """
+    rejected, shared = chain.places_of(reject), docs.sparkSession.sparkContext.broadcast(chain)
+    return where_text(docs, lambda texts: shared.value.predict_texts(texts)[:, rejected].max(axis=1) < threshold)
