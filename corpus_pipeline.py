@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before it kept, and the folder
 with the ``labels`` and ``benchmark`` tables. The four filters return the documents that pass, with their
-columns unchanged. A null text counts as empty, and a repeated row comes out of the first filter once.
+columns unchanged. A null text counts as empty, and a repeated row comes out of exact deduplication once.
 Rows without an id are judged like any other, long texts are taken whole, further columns pass through
 whatever their names, and no documents give no pieces.
 """
