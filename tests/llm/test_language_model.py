@@ -10,8 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
-from tieout.llm import context_mixing
+from tieout.llm import context_mixing, event_counts
 from tieout.llm.context_mixing import mixing_scores, train_mixing_model
+from tieout.llm.frames import BROADCAST_KEYS_SETTING
 from tieout.llm.language_model import score_documents
 
 
@@ -19,11 +20,11 @@ from tieout.llm.language_model import score_documents
 def model(spark):
     chance = random.Random(1)
     texts = [prose(chance, 200) + " once upon a time" for _ in range(200)]
-    return train_mixing_model(documents(spark, enumerate(texts)), table_bits=19)
+    return train_mixing_model(documents(spark, enumerate(texts)))
 
 
 def bits(model, *texts: str) -> np.ndarray:
-    return context_mixing._code_lengths(model, context_mixing._Stream.of(pa.array(texts)))
+    return context_mixing._code_lengths(model.trees, model.table.look_up, context_mixing._Stream.of(pa.array(texts)))
 
 
 def test_unseen_prose_is_cheap_and_scrambled_prose_is_not(spark, model):
@@ -45,7 +46,8 @@ def test_word_order_counts(model):
 def test_chances_of_all_next_bytes_add_up_to_one(model, length):
     stream = context_mixing._Stream.of(pa.array([prose(random.Random(3), 200)] * 257))
     stream.data[stream.starts[:256] + length] = np.arange(256)
-    costs = context_mixing._code_lengths(model, stream._replace(lengths=np.array([length + 1] * 256 + [length])))
+    stream = stream._replace(lengths=np.array([length + 1] * 256 + [length]))
+    costs = context_mixing._code_lengths(model.trees, model.table.look_up, stream)
     assert np.exp2(costs[256] - costs[:256]).sum() == pytest.approx(1, abs=1e-3)
 
 
@@ -62,6 +64,38 @@ def test_learning_within_a_text_saves_bits(model, monkeypatch):
     assert adaptive < bits(model, text)
 
 
+def test_a_million_unrelated_contexts_leave_a_score_as_it_was(spark, monkeypatch):
+    trees = context_mixing.DecisionTrees.from_counts(np.zeros((2**context_mixing._TREE_BITS, 256)))
+    monkeypatch.setattr(context_mixing.DecisionTrees, "from_counts", lambda _: trees)
+    chance = random.Random(7)
+    text = prose(chance, 300)
+    # Random numbers made up for the test. They share no context with the text.
+    numbers = [str(chance.randrange(10**11, 10**12)) for _ in range(80_000)]
+
+    def cost(unrelated: list[str]) -> float:
+        trained = train_mixing_model(documents(spark, [(1, text), (2, " ".join(unrelated))]))
+        return mixing_scores(documents(spark, [(1, text)]), trained).first().bits
+
+    assert cost(numbers) == pytest.approx(cost(numbers[:1]), rel=1e-6)
+
+
+@pytest.mark.parametrize(("training_words", "shard_events"), [(3000, 5000), (1, 1)], ids=["full", "some empty"])
+def test_joined_shards_score_as_the_broadcast_model_does(spark, settings, monkeypatch, training_words, shard_events):
+    chance = random.Random(8)
+    training = documents(spark, [(n, prose(chance, training_words)) for n in range(3)])
+    docs = training.union(documents(spark, odd_rows()))
+    expected = mixing_scores(docs, train_mixing_model(training)).orderBy("doc_id").collect()
+
+    settings({BROADCAST_KEYS_SETTING: 0})
+    monkeypatch.setattr(event_counts, "_SHARD_EVENTS", shard_events)
+    sharded = train_mixing_model(training)
+    assert sharded.table is None and sharded.counts.shards > 10
+    found = mixing_scores(docs, sharded).orderBy("doc_id").collect()
+    assert [row[:2] for row in found] == [row[:2] for row in expected]
+    assert [row.bits for row in found] == pytest.approx([row.bits for row in expected], rel=1e-6)
+    assert mixing_scores(documents(spark, []), sharded).collect() == []
+
+
 def test_baseline_equals_a_count_by_hand(spark):
     chance = random.Random(6)
     rows = [*enumerate(prose(chance, chance.randint(1, 80)).title() for _ in range(60)), *odd_rows(100_000)]
@@ -72,7 +106,7 @@ def test_baseline_equals_a_count_by_hand(spark):
         training.update(own if doc_id is not None and doc_id % 5 else [])
     total = training.total()
 
-    found = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 0, table_bits=16).collect()
+    found = score_documents(documents(spark, rows), F.col("doc_id") % 5 == 0).collect()
     assert len(found) == len(tokens)
     for row in found:
         counts = [training[token] for token in tokens[row.doc_id]]
@@ -84,7 +118,7 @@ def test_baseline_equals_a_count_by_hand(spark):
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
-    (row,) = score_documents(documents(spark, [(1, "ab")]), F.lit(True), table_bits=12).collect()
+    (row,) = score_documents(documents(spark, [(1, "ab")]), F.lit(True)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (2, 0, 0)
     assert row.bits_per_byte == pytest.approx(8, rel=1e-5)
-    assert score_documents(documents(spark, []), F.lit(False), table_bits=12).collect() == []
+    assert score_documents(documents(spark, []), F.lit(False)).collect() == []

@@ -1,46 +1,52 @@
 """Scoring texts by online logistic context mixing.
 
-A text is coded as a series of binary decisions. Three predictors, each a hashed table of what followed its
+A text is coded as a series of binary decisions. Three predictors, each an exact count of what followed its
 context in the training texts, give a logit for every decision. A mixer weighs them, with one set of
 weights for each value of a gate that tells which predictors are sure. An adaptive probability map then
 refines the mixed logit.
 
-The tables are sums over the whole training corpus. The mixer and the map start afresh with every text and
+The counts are sums over the whole training corpus, and every context has its own, so the model grows with the
+corpus. A small model is broadcast and a large one joined. The mixer and the map start afresh with every text and
 learn from its earlier bytes as they go, so a score is a true log probability that depends on no other
 scored text, nor on how the rows are partitioned.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.frames import Batches, map_batches, slices, sum_over_tasks, texts_of
+from tieout.llm.event_counts import EventCounts, map_groups, rows_of
+from tieout.llm.frames import Batches, broadcast_keys, map_batches, slices, sum_over_tasks, texts_of
 from tieout.llm.words import SPACE, offsets_of, owners, ranges, scramble, single_spaced
+from tieout.sources.workspace import materialize
 
 # No line feed is left in a single-spaced text, so it can mark the end.
 _END = ord("\n")
 _HISTORY = 4
 _TREE_BITS = 11
 _PAIR_BITS = _TREE_BITS + 8
-_SLICE_BYTES = 2**19
+_PAIR_MASK = np.uint64(2**_PAIR_BITS - 1)
+_SLICE_BYTES = 2**20
+_COSTS = "doc_id bigint, coded_bytes bigint, bits double"
 _FIRST_BLOCK, _LARGEST_BLOCK = 32, 2048
 
 # The predictors' contexts are the last four bytes, the word so far, and that with the word before.
-_FEWER_BITS = (2, 0, 1)
-_BYTE_CODES = scramble(np.arange(1, 32 * 256 + 1)).astype(np.uint32)
+_PREDICTORS = 3
+_SALTS = scramble(np.arange(1, _PREDICTORS + 1) << 56)
 _SPREAD = np.uint32(0x9E3779B1)
 
 # A table entry is a logit in sixteenths, whose lowest bit tells whether it rests on several observations.
 _LOGIT_UNIT = 1 / 16
 _SURE_COUNT = 3
 # Starting weights by gate (neither word context is sure, the first, the second, both) and predictor.
-_START_WEIGHTS = np.array([[1.0, 0.2, 0.1], [0.6, 0.5, 0.1], [1.0, 0.2, 0.0], [0.6, 0.5, 0.0]])
+_START_WEIGHTS = np.array([[1.0, 0.2, 0.1], [0.6, 0.5, 0.1], [1.0, 0.2, 0.1], [0.6, 0.5, 0.1]])
 _MIXER_INERTIA, _MAP_INERTIA = 150.0, 40.0
 _MAP_CELLS = 16
 
@@ -49,8 +55,7 @@ class DecisionTrees(NamedTuple):
     """Huffman trees of the next byte, chosen by a hash of the last two. A byte takes under three decisions, not eight.
 
     The path of a pair of a tree and a byte is ``depths[pair]`` consecutive ``steps`` from ``starts[pair]``. A step
-    is twice the node's number plus the branch taken. Heavier nodes have smaller numbers, so the table
-    entries that one context uses lie side by side.
+    is twice the node's number plus the branch taken.
     """
 
     starts: np.ndarray
@@ -96,13 +101,46 @@ def _huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (paths >= 0).sum(axis=2), paths[paths >= 0]
 
 
+def _pairs_of(events: np.ndarray) -> np.ndarray:
+    return (events & _PAIR_MASK).astype(np.int64)
+
+
+class ContextTable(NamedTuple):
+    """The ``entries`` of the tree nodes seen in the sorted ``contexts``. A cell is a context's index and a node."""
+
+    trees: DecisionTrees
+    contexts: np.ndarray
+    cells: np.ndarray
+    entries: np.ndarray
+
+    @classmethod
+    def from_counts(cls, trees: DecisionTrees, events: np.ndarray, counts: np.ndarray) -> Self:
+        """The table of distinct events that were seen so many times each."""
+        contexts, context = np.unique(events >> 8, return_inverse=True)
+        owner, steps = trees.walk(_pairs_of(events))
+        cells, cell = np.unique(context.take(owner) << 8 | steps >> 1, return_inverse=True)
+        branches = np.bincount(2 * cell + (steps & 1), counts.take(owner), 2 * len(cells))
+        return cls(trees, contexts, cells, _table_entries(branches[0::2], branches[1::2]))
+
+    def look_up(self, events: np.ndarray) -> np.ndarray:
+        """The entry of every decision of the events, in order. It is zero where training never came."""
+        owner, steps = self.trees.walk(_pairs_of(events))
+        if not len(self.cells):
+            return np.zeros(len(steps), np.int8)
+        context = np.searchsorted(self.contexts, events >> 8)
+        context[self.contexts.take(context, mode="clip") != events >> 8] = -1
+        cells = context.take(owner) << 8 | steps >> 1
+        at = np.searchsorted(self.cells, cells)
+        return self.entries.take(at, mode="clip") * (self.cells.take(at, mode="clip") == cells)
+
+
 @dataclass(frozen=True)
 class MixingModel:
-    """The decision trees and each predictor's table."""
+    """The decision trees and the counts of all predictors, which are also at hand as a ``table`` if they are few."""
 
     trees: DecisionTrees
-    table_bits: int
-    tables: tuple[np.ndarray, ...]
+    counts: EventCounts
+    table: ContextTable | None
 
 
 class _Stream(NamedTuple):
@@ -133,25 +171,24 @@ class _Stream(NamedTuple):
         last_four[_HISTORY:] = np.ndarray(len(self.data) - _HISTORY, ">u4", self.data, strides=(1,))
         return last_four
 
-    def slots(self, table_bits: int) -> list[np.ndarray]:
-        """For each predictor, where its table keeps the context of every byte. No context reaches into another text."""
+    def events(self) -> np.ndarray:
+        """For each predictor, every byte's pair below a 45-bit hash of its context, which stays within its text."""
         data, last_four = self.data, self._last_four()
         opens = np.flatnonzero(np.roll((data == SPACE) | (data == _END), 1))
         sizes = np.diff(opens, append=len(data))
-        place = np.arange(len(data), dtype=np.uint32) - np.repeat(opens.astype(np.uint32), sizes)
-        codes = _BYTE_CODES.take((place & 31) << 8 | data)
-        before = codes.cumsum(dtype=np.uint32) - codes
+        codes = scramble(ranges(1, sizes) << 8 | data)
+        before = codes.cumsum() - codes
         in_word = before - np.repeat(before[opens], sizes) + (last_four & 0xFFFF)
-        last_word = np.repeat(np.diff(before[opens], prepend=np.uint32(0)) * _SPREAD, sizes)
-        contexts = (last_four ^ (last_four >> 15), in_word, in_word + last_word)
-        return [(context * _SPREAD) >> (32 - table_bits + fewer) for context, fewer in zip(contexts, _FEWER_BITS)]
+        last_word = np.repeat(scramble(np.diff(before[opens], prepend=np.uint64(0))), sizes)
+        contexts, pairs = (last_four, in_word, in_word + last_word), self.pairs()
+        return np.stack([scramble(context + salt) & ~_PAIR_MASK | pairs for context, salt in zip(contexts, _SALTS)])
 
 
-def train_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
-    """Count every decision of every text in ``docs`` under each predictor's context.
+def train_mixing_model(docs: DataFrame) -> MixingModel:
+    """Count every byte of every text in ``docs`` under each predictor's context.
 
-    The largest table has ``2**table_bits`` entries and all tables about twice as many bytes, whatever the size
-    of the corpus; a task needs eight times that. Without texts, the model knows nothing and pays eight bits a byte.
+    No count is dropped or shared to save room. They are collected only if the distinct pairs of a context and a byte
+    are at most ``spark.tieout.broadcastKeys``. Without texts, the model knows nothing and pays eight bits a byte.
     """
     texts = texts_of(docs).select("text")
 
@@ -161,27 +198,14 @@ def train_mixing_model(docs: DataFrame, table_bits: int = 22) -> MixingModel:
             counts += np.bincount(stream.pairs()[stream.coded()], minlength=len(counts))
         return counts
 
-    trees = DecisionTrees.from_counts(sum_over_tasks(texts, count_pairs, (2**_TREE_BITS, 256)))
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
-    offsets = offsets_of([2 ** (table_bits - fewer) + 256 for fewer in _FEWER_BITS])
-
-    def count_decisions(batches: Batches) -> np.ndarray:
-        counts = np.zeros(2 * offsets[-1], np.uint32)
-        for stream in _streams(batches):
-            coded, pairs = stream.coded(), stream.pairs()
-            for offset, slots in zip(offsets, stream.slots(table_bits)):
-                seen = (slots.astype(np.int64) << _PAIR_BITS | pairs)[coded]
-                for start in range(0, len(seen), 2 * _SLICE_BYTES):
-                    # Most events repeat, and each is walked only once.
-                    events, times = np.unique(seen[start : start + 2 * _SLICE_BYTES], return_counts=True)
-                    owner, steps = shared.value.walk(events & (2**_PAIR_BITS - 1))
-                    first_cell = 2 * (offset + (events >> _PAIR_BITS))
-                    np.add.at(counts, first_cell.take(owner) + steps, times.astype(np.uint32).take(owner))
-        return counts
+    def events_in(batches: Batches) -> Iterator[np.ndarray]:
+        return (stream.events().compress(stream.coded(), axis=1) for stream in _streams(batches))
 
-    counts = sum_over_tasks(texts, count_decisions, (offsets[-1], 2))
-    entries = np.concatenate([_table_entries(*part.T) for part in np.array_split(counts, 64)])
-    return MixingModel(trees, table_bits, tuple(np.split(entries, offsets[1:-1])))
+    pair_counts = sum_over_tasks(texts, count_pairs, (2**_TREE_BITS, 256))
+    trees = DecisionTrees.from_counts(pair_counts)
+    counts = EventCounts.of(texts, events_in, _PREDICTORS * int(pair_counts.sum()))
+    few = counts.distinct <= broadcast_keys(docs.sparkSession)
+    return MixingModel(trees, counts, ContextTable.from_counts(trees, *counts.collect()) if few else None)
 
 
 def _streams(batches: Batches) -> Iterator[_Stream]:
@@ -236,24 +260,26 @@ class _Learner:
             row += np.bincount(guess.weight_set, gradient, len(row)) / self.mixer_inertia
 
 
-def _code_lengths(model: MixingModel, stream: _Stream) -> np.ndarray:
-    """The bits that each text costs. All texts advance together: a block of bytes is predicted, then learned from."""
+def _code_lengths(trees: DecisionTrees, look_up: Callable[[np.ndarray], np.ndarray], stream: _Stream) -> np.ndarray:
+    """The bits that each text costs. All texts advance together: a block of bytes is predicted, then learned from.
+
+    ``look_up`` gives the table entries of the stream's sorted, distinct events.
+    """
+    events, event = np.unique(stream.events().ravel(), return_inverse=True)
+    known = look_up(events)
+    slots = offsets_of(trees.depths.take(_pairs_of(events))).take(event).reshape(_PREDICTORS, -1)
     # With the longest texts first, those that are still going are always a leading part of every array.
     order = np.argsort(-stream.lengths)
-    starts, lengths, pairs = stream.starts[order], stream.lengths[order], stream.pairs()
-    slots, learner = stream.slots(model.table_bits), _Learner(len(order))
+    starts, lengths, pairs, learner = stream.starts[order], stream.lengths[order], stream.pairs(), _Learner(len(order))
     nats, done = np.zeros(len(order)), 0
     while going := np.count_nonzero(lengths > done):
         block = min(done + _FIRST_BLOCK, _LARGEST_BLOCK)
         sizes = np.minimum(lengths[:going] - done, block)
         places = ranges(starts[:going] + done, sizes)
-        owner, steps = model.trees.walk(pairs.take(places))
+        owner, steps = trees.walk(pairs.take(places))
         firsts = np.searchsorted(owner, offsets_of(sizes))
-        node, taken = (steps >> 1).astype(np.int64), (steps & 1).astype(np.float32)
-        entries = np.empty((len(slots), len(steps)), np.int8)
-        for row, table, slot in zip(entries, model.tables, slots):
-            at = slot.take(places).astype(np.int64).take(owner)
-            row[:] = table.take(np.add(at, node, out=at))
+        depth, taken = ranges(0, trees.depths.take(pairs.take(places))), (steps & 1).astype(np.float32)
+        entries = np.stack([known.take(slot.take(places).take(owner) + depth) for slot in slots])
 
         guess = learner.predict(owners(firsts), entries)
         losses = np.log(1 + np.exp(guess.refined)) - taken * guess.refined
@@ -271,14 +297,57 @@ def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
     an empty or null text is the end mark alone. Returns ``doc_id``, those ``coded_bytes``, their ``bits``,
     ``bits_per_byte``, and the log10 probability as ``score``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    texts = texts_of(docs)
+    costs = _costs_by_join(texts, model) if model.table is None else _costs_by_broadcast(texts, model.table)
+    return costs.withColumns(
+        {"bits_per_byte": F.col("bits") / F.col("coded_bytes"), "score": -math.log10(2) * F.col("bits")}
+    )
+
+
+def _costs_by_broadcast(texts: DataFrame, table: ContextTable) -> DataFrame:
+    shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def score(batches: Batches) -> Batches:
         for batch in slices(batches, _SLICE_BYTES):
             stream = _Stream.of(batch["text"])
-            bits = _code_lengths(shared.value, stream)
+            bits = _code_lengths(shared.value.trees, shared.value.look_up, stream)
             yield pa.record_batch({"doc_id": batch["doc_id"], "coded_bytes": stream.lengths, "bits": bits})
 
-    return map_batches(texts_of(docs), score, "doc_id bigint, coded_bytes bigint, bits double").withColumns(
-        {"bits_per_byte": F.col("bits") / F.col("coded_bytes"), "score": -math.log10(2) * F.col("bits")}
-    )
+    return map_batches(texts, score, _COSTS)
+
+
+def _costs_by_join(texts: DataFrame, model: MixingModel) -> DataFrame:
+    """Each slice of texts asks the model's shards for the entries that it needs, and is scored with their answers."""
+    trees = texts.sparkSession.sparkContext.broadcast(model.trees)
+
+    def bundle(batches: Batches) -> Batches:
+        for batch in slices(batches, _SLICE_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"texts": [zstandard.compress(sink.getvalue().to_pybytes())]})
+
+    def unbundle(row: dict) -> pa.RecordBatch:
+        return pa.ipc.open_stream(zstandard.decompress(row["texts"])).read_next_batch()
+
+    def requests_in(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+        for row in rows_of(batches):
+            events = np.sort(_Stream.of(unbundle(row)["text"]).events(), axis=None)
+            yield row["request"], events[np.append(True, events[1:] != events[:-1])]
+
+    def answerer(events: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], bytes]:
+        table = ContextTable.from_counts(trees.value, events, counts)
+        return lambda asked: zstandard.compress(table.look_up(asked).tobytes(), 1)
+
+    def score(group: Iterator[dict]) -> Batches:
+        batch = unbundle(next(group))
+        entries = np.frombuffer(b"".join(zstandard.decompress(row["answer"]) for row in group), np.int8)
+        stream = _Stream.of(batch["text"])
+        bits = _code_lengths(trees.value, lambda _: entries, stream)
+        yield pa.record_batch({"doc_id": batch["doc_id"], "coded_bytes": stream.lengths, "bits": bits})
+
+    # The slices are stored, so that those which ask and those which are scored are the same even if a task is repeated.
+    bundles = map_batches(texts, bundle, "texts binary")
+    bundles = materialize(bundles.withColumn("request", F.monotonically_increasing_id()))
+    answered = model.counts.join(bundles, requests_in, answerer).unionByName(bundles, allowMissingColumns=True)
+    return map_groups(answered, "request", "shard", score, _COSTS)

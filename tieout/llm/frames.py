@@ -112,10 +112,14 @@ def sum_over_tasks(rows: DataFrame, summarize: Callable[[Batches], np.ndarray],
     return total
 
 
+def broadcast_keys(spark: SparkSession) -> int:
+    """How many fixed-width keys may be broadcast. It affects speed, never results."""
+    return int(spark.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS)))
+
+
 def broadcast_if_few(keys: DataFrame, count: int) -> DataFrame:
     """Mark a table of ``count`` fixed-width keys for broadcast if it is small enough; else it is shuffled."""
-    limit = int(keys.sparkSession.conf.get(BROADCAST_KEYS_SETTING, str(_DEFAULT_BROADCAST_KEYS)))
-    return F.broadcast(keys) if count <= limit else keys
+    return F.broadcast(keys) if count <= broadcast_keys(keys.sparkSession) else keys
 
 
 def _against(docs: DataFrame, listed: DataFrame, count: int, how: str) -> DataFrame:

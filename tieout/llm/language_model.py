@@ -14,7 +14,7 @@ from tieout.sources.workspace import materialize
 _POSTINGS_PER_ROW = 4096
 
 
-def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1, table_bits: int = 22) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1) -> DataFrame:
     """Learn from the documents that are not ``held_out``, and score all of them.
 
     Tokens are the words between ASCII white space, with A-Z lower-cased, and then one end token. Returns
@@ -31,7 +31,7 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1, t
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     training = texts.where("NOT held_out")
-    mixed = materialize(mixing_scores(texts, train_mixing_model(training, table_bits)))
+    mixed = materialize(mixing_scores(texts, train_mixing_model(training)))
     counts = materialize(word_counts(training))
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = training.count()
