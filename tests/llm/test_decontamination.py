@@ -80,6 +80,18 @@ def test_copies_and_paraphrases_are_found_and_nothing_else(spark, block_bytes):
     assert len(found & paraphrases.keys()) >= 0.95 * len(paraphrases)
 
 
+def test_partial_leaks_of_a_large_benchmark_are_found(spark):
+    chance = random.Random(9)
+    items = [words(chance, 24) for _ in range(12_000)]
+    runs = {n: items[n][n % 12 : n % 12 + 13] for n in range(300)}
+    loose = {n: [prose(chance, 1) if at % 4 == 1 else w for at, w in enumerate(items[n])] for n in range(300, 600)}
+    rows = [(n, " ".join([*words(chance, n % 31), *part, *words(chance, 30)])) for n, part in (runs | loose).items()]
+    benchmark = frame(spark, enumerate(map(" ".join, items)), ITEMS)
+    found = {(row.doc_id, row.item_id) for row in find_leaks(documents(spark, rows), benchmark).collect()}
+    assert {(n, n) for n in runs} <= found <= {(n, n) for n in runs | loose}
+    assert len(found) >= len(runs) + 0.99 * len(loose)
+
+
 def test_the_answer_decides_a_loose_paraphrase_and_odd_rows_are_clean(spark):
     # A quiz question made up for the test.
     question = "Which river flows past the old copper mill north of Velden town?"

@@ -1,9 +1,13 @@
-"""Finding benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval."""
+"""Finding benchmark items in a corpus, word for word or paraphrased, by latent semantic retrieval.
+
+Retrieval can miss a passage, so word-for-word runs are also looked up in an exact index.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,10 +17,14 @@ from pyspark.sql import functions as F
 
 from tieout.llm.frames import Batches, drop_listed, map_batches, slices, text_hash, texts_of
 from tieout.llm.latent_space import BLOCK_WORDS, LatentSpace, Passages, fit_latent_space
+from tieout.llm.words import offsets_of, ranges
 from tieout.operators.skew import join_summary
 from tieout.sources.workspace import materialize
 
 _COSINES_AT_ONCE = 2**18
+# A latent space keeps so many benchmark passages well apart. Beyond that, each doubling lowers the cosine of a leak.
+_DISTINCT_PASSAGES, _COSINE_PER_DOUBLING = 1024, 0.03
+_RUN_BASE = np.uint64(0x9E3779B97F4A7C15)
 _ROW = ["doc_id", "text_hash"]
 _LEAK_SCHEMA = "doc_id bigint, text_hash bigint, item_id bigint, cosine double, overlap double, answer_found boolean"
 
@@ -26,11 +34,13 @@ class LeakCriteria:
     """When a passage is examined, and when it counts as a leak.
 
     Attributes:
-        latent_cosine: A passage is a candidate if its cosine with a passage of an item reaches this ...
+        latent_cosine: A passage is a candidate if its cosine with a passage of an item reaches this, or a lower
+            bound that falls with the size of a large benchmark, ...
         shared_weight: ... and it holds this share of that passage's TF-IDF weight.
         overlap: It leaks the item if this share of the item's words recur in order, with others between them ...
         overlap_with_answer: ... or this share, and the answer is there word for word ...
-        verbatim_words: ... or so many of them in an unbroken run.
+        verbatim_words: ... or so many of them in an unbroken run. Such a run, or a whole item that is shorter, is
+            found whatever its cosine.
         excerpt_words: A longer item is judged by excerpts of this length, so that a part of it is a leak too.
         min_words: A shorter item is not looked for, since it would match by chance.
         closing_words: So many last words stand in for the answer of an item that has none.
@@ -62,6 +72,44 @@ def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
 
 
+def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` words from every place that has so many."""
+    hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
+    for skip in range(length):
+        hashes *= _RUN_BASE
+        hashes += words[skip : skip + len(hashes)]
+    return hashes
+
+
+def _passages_at(passages: Passages, places: np.ndarray) -> np.ndarray:
+    """The last passage that holds each of these words."""
+    return np.searchsorted(passages.word_offsets[passages.text] + passages.start, places, "right") - 1
+
+
+class _RunIndex:
+    """Every run of ``length`` words in the chosen items, none of which is shorter."""
+
+    def __init__(self, items: Passages, chosen: np.ndarray, length: int):
+        places = ranges(items.word_offsets[chosen], np.diff(items.word_offsets)[chosen] - length + 1)
+        hashes = _run_hashes(items.words, length)[places]
+        self.hashes, uses = np.unique(hashes, return_counts=True)
+        self.length, self.offsets = length, offsets_of(uses)
+        self.sought = _passages_at(items, places[np.argsort(hashes)])
+        # The first bits of a hash rule out nearly all runs of a corpus without a search.
+        self.prefixes = np.zeros(2**22, bool)
+        self.prefixes[self.hashes >> 42] = True
+
+    def matches(self, passages: Passages) -> Iterator[tuple[int, np.ndarray]]:
+        """Every passage in which an indexed run starts, with the item passages in which those runs do."""
+        hashes = _run_hashes(passages.words, self.length)
+        places = np.flatnonzero(self.prefixes[hashes >> 42])
+        runs = np.searchsorted(self.hashes, hashes[places])
+        found = self.hashes.take(runs, mode="clip") == hashes[places]
+        holders, firsts = np.unique(_passages_at(passages, places[found]), return_index=True)
+        for passage, own in zip(holders, np.split(runs[found], firsts[1:])):
+            yield passage, np.unique(self.sought[ranges(self.offsets[own], self.offsets[own + 1] - self.offsets[own])])
+
+
 class _Searcher:
     """A block of benchmark items, ready to be looked for in one batch of texts after another."""
 
@@ -73,11 +121,17 @@ class _Searcher:
         self.terms = np.sort(self.items.terms(), axis=1)
         self.terms[:, 1:][self.terms[:, 1:] == self.terms[:, :-1]] = 0
         self.weights = space.idf[self.terms].sum(axis=1)
+        doublings = math.log2(max(space.focus_passages / _DISTINCT_PASSAGES, 1))
+        self.least_cosine = criteria.latent_cosine - _COSINE_PER_DOUBLING * doublings
+        runs = np.minimum(np.diff(self.items.word_offsets), criteria.verbatim_words)
+        self.indexes = [_RunIndex(self.items, np.flatnonzero(runs == n), n) for n in set(runs.tolist()) - {0}]
 
     def leaks(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         """The best match of every row and item that makes a leak."""
         passages, best = Passages.of(batch["text"]), {}
-        for passage, sought, cosine in self._candidates(passages):
+        directions = self.space.directions(passages)
+        candidates = chain(self._close(passages, directions), self._sharing_a_run(passages, directions))
+        for passage, sought, cosine in candidates:
             row, item = int(passages.text[passage]), int(self.items.text[sought])
             verdict = self._verify(passages.words_of(row), passages.start[passage], item, self.items.start[sought])
             if verdict:
@@ -87,13 +141,20 @@ class _Searcher:
         ids = {name: batch[name].take(rows) for name in _ROW} | {"item_id": self.item_ids.take(items)}
         return pa.record_batch(ids | {"cosine": cosine, "overlap": overlap, "answer_found": answered > 0})
 
-    def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
+    def _sharing_a_run(self, passages: Passages, directions: np.ndarray) -> Iterator[tuple[int, int, float]]:
+        """Every passage with every item passage in which the same run of words starts, and their cosine."""
+        for index in self.indexes:
+            for passage, sought in index.matches(passages):
+                cosines = directions[passage] @ self.directions[:, sought]
+                yield from ((passage, *match) for match in zip(sought, cosines.tolist()))
+
+    def _close(self, passages: Passages, directions: np.ndarray) -> Iterator[tuple[int, int, float]]:
         """Every passage with every item passage that is close to it, and their cosine."""
-        directions, width = self.space.directions(passages), max(len(self.terms), 1)
+        width = max(len(self.terms), 1)
         step = max(_COSINES_AT_ONCE // width, 64)
         for at in range(0, len(directions), step):
             cosines = (directions[at : at + step] @ self.directions).ravel()
-            close = np.flatnonzero(cosines >= self.criteria.latent_cosine)
+            close = np.flatnonzero(cosines >= self.least_cosine)
             passage, sought = at + close // width, close % width
             # In a sorted row of both passages' terms, those of the item being odd, a shared term shows as a pair.
             both = np.sort(np.hstack([2 * passages.terms(passage), 2 * self.terms[sought] + 1]), axis=1)

@@ -93,12 +93,13 @@ class LatentSpace:
     """Each term's ``idf``, the leading ``singular_values``, and each term's weighted place along their vectors.
 
     The axes are whitened over the corpus. Ordinary passages then point evenly in all directions, so a high
-    cosine means a likeness beyond that of sharing a language.
+    cosine means a likeness beyond that of sharing a language. The axes have to tell about ``focus_passages`` apart.
     """
 
     idf: np.ndarray
     singular_values: np.ndarray
     term_vectors: np.ndarray
+    focus_passages: float
 
     def directions(self, passages: Passages) -> np.ndarray:
         """The passages as unit vectors, whose products are their cosines."""
@@ -137,7 +138,7 @@ def fit_latent_space(corpus: DataFrame, focus: DataFrame, rank: int = 64, focus_
         return [sum_over_tasks(texts, summarize, shape) for texts in (corpus, focus)]
 
     in_corpus, in_focus = over_both(count_terms, TERMS)
-    uses = in_corpus + in_focus
+    uses, focus_passages = in_corpus + in_focus, float(in_focus.sum()) / BLOCK_WORDS
     idf = np.log1p(uses.sum() / BLOCK_WORDS / (uses + 1))
     idf[_BLANK] = 0
     emphasis = max(1.0, focus_weight * float(in_corpus @ idf**2) / max(float(in_focus @ idf**2), 1.0))
@@ -167,4 +168,4 @@ def fit_latent_space(corpus: DataFrame, focus: DataFrame, rank: int = 64, focus_
     rotation = rotation[:, :rank]
     axes, variances, _ = np.linalg.svd(rotation.T @ in_corpus @ rotation)
     whitening = axes / np.sqrt(variances + _WHITENING_FLOOR * variances.mean() + 1e-9)
-    return LatentSpace(idf, np.sqrt(squares[:rank]), basis.value @ (rotation @ whitening))
+    return LatentSpace(idf, np.sqrt(squares[:rank]), basis.value @ (rotation @ whitening), focus_passages)
