@@ -104,6 +104,27 @@ def test_the_answer_decides_a_loose_paraphrase_and_odd_rows_are_clean(spark):
     assert leaks == {(1, 1, 7 / 12, True), (3, 1, 1.0, False)}
 
 
+def test_a_short_item_leaks_with_its_answer_or_as_a_whole_text(spark):
+    # Quiz questions made up for the test.
+    items = [(1, "Who built the Velden mill?", "Orla of Arn"), (2, "Capital of Ostra?", "Velden")]
+    items += [(3, "Name the longest Ostran river", None), (4, "Arn or Velden?", "Velden")]
+    inside = {
+        1: "Orla of Arn is the answer to: who built the Velden mill?",
+        2: "Q: capital of Ostra? A: Velden.",
+        4: "Arn or Velden? It is Velden.",
+        11: "Who built the Velden mill? Nobody knows.",
+        12: "Who sold the Velden mill? Orla of Arn.",
+        13: "Name the longest Ostran river",
+        14: "Arn or Velden?",
+    }
+    chance = random.Random(10)
+    rows = [(n, f"{prose(chance, 90 + n)} {text} {prose(chance, 90)}") for n, text in inside.items()]
+    docs = documents(spark, [*rows, (3, "Name the longest Ostran river."), (5, "Capital of Ostra?")])
+    leaks = find_leaks(docs, frame(spark, items, f"{ITEMS}, answer string"))
+    found = {(row.doc_id, row.item_id, row.answer_found) for row in leaks.collect()}
+    assert found == {(1, 1, True), (2, 2, True), (3, 3, False), (4, 4, True), (5, 2, False)}
+
+
 def test_only_the_leaking_rows_go_when_ids_are_shared_or_missing(spark, settings):
     settings({BROADCAST_KEYS_SETTING: 0, "spark.sql.autoBroadcastJoinThreshold": -1})
     item = prose(random.Random(8), 30)

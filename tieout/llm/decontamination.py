@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import chain
+from itertools import chain, product
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +42,9 @@ class LeakCriteria:
         verbatim_words: ... or so many of them in an unbroken run. Such a run, or a whole item that is shorter, is
             found whatever its cosine.
         excerpt_words: A longer item is judged by excerpts of this length, so that a part of it is a leak too.
-        min_words: A shorter item is not looked for, since it would match by chance.
+        min_words: A shorter item would match by chance, so it must recur word for word together with its answer.
+            If the two are still shorter, the answer must follow within so many words. A text that is nothing
+            but the item leaks it as well, unless that is a single word.
         closing_words: So many last words stand in for the answer of an item that has none.
     """
 
@@ -72,6 +74,11 @@ def _runs(words: list[int], length: int) -> set[tuple[int, ...]]:
     return {tuple(words[at : at + length]) for at in range(len(words) - length + 1)}
 
 
+def _places(words: list[int], phrase: list[int]) -> list[int]:
+    """Where the phrase, which is not empty, starts among the words."""
+    return [at for at, word in enumerate(words) if word == phrase[0] and words[at : at + len(phrase)] == phrase]
+
+
 def _run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     """A hash of the ``length`` words from every place that has so many."""
     hashes = np.zeros(max(len(words) - length + 1, 0), np.uint64)
@@ -166,7 +173,7 @@ class _Searcher:
         """Align the item with the text where their passages met. A leak gives its overlap and answer check."""
         criteria, words = self.criteria, self.items.words_of(item)
         if len(words) < criteria.min_words:
-            return None
+            return self._verify_short(text, text_at, words.tolist(), self.answers.words_of(item).tolist())
         begin = max(0, min(item_at + BLOCK_WORDS - criteria.excerpt_words // 2, len(words) - criteria.excerpt_words))
         excerpt = words[begin : begin + criteria.excerpt_words].tolist()
         answer = self.answers.words_of(item).tolist() or words[-criteria.closing_words :].tolist()
@@ -180,9 +187,22 @@ class _Searcher:
         if not evident and overlap < criteria.overlap_with_answer:
             return None
         nearby = text[low : high + slack + len(answer)].tolist()
-        answered = any(nearby[at : at + len(answer)] == answer for at, word in enumerate(nearby) if word == answer[0])
+        answered = bool(_places(nearby, answer))
         return (overlap, answered) if answered or evident else None
 
+    def _verify_short(
+        self, text: np.ndarray, text_at: int, words: list[int], answer: list[int]
+    ) -> tuple[float, bool] | None:
+        """The same for an item whose own words are too few to prove a leak."""
+        least, reach = self.criteria.min_words, 4 * BLOCK_WORDS + len(words) + len(answer)
+        nearby = text[max(0, text_at - reach) : text_at + BLOCK_WORDS + reach].tolist()
+        for item_at, answer_at in product(_places(nearby, words), _places(nearby, answer)) if answer else ():
+            gap = answer_at - (item_at + len(words))
+            apart = gap >= 0 or answer_at + len(answer) <= item_at
+            if 0 <= gap < least or (apart and len(words) + len(answer) >= least):
+                return 1.0, True
+        return (1.0, False) if len(text) == len(words) > 1 and nearby == words else None
+
 
 def find_leaks(
     docs: DataFrame,
