@@ -96,6 +96,15 @@ def test_joined_shards_score_as_the_broadcast_model_does(spark, settings, monkey
     assert mixing_scores(documents(spark, []), sharded).collect() == []
 
 
+def test_stored_counts_take_less_room_than_twice_the_text(spark):
+    chance = random.Random(9)
+    # Words made up for the test, so many that nearly every pair of them is new.
+    words = ["".join(chance.choices("abcdef", k=8)) for _ in range(3000)]
+    text = " ".join(chance.choices(words, k=60_000))
+    stored = train_mixing_model(documents(spark, [(1, text)])).counts.rows.toArrow()
+    assert stored.nbytes < 2 * len(text)
+
+
 def test_baseline_equals_a_count_by_hand(spark):
     chance = random.Random(6)
     rows = [*enumerate(prose(chance, chance.randint(1, 80)).title() for _ in range(60)), *odd_rows(100_000)]

@@ -1,9 +1,9 @@
 """Scoring texts by online logistic context mixing.
 
 A text is coded as a series of binary decisions. Three predictors, each an exact count of what followed its
-context in the training texts, give a logit for every decision. A mixer weighs them, with one set of
-weights for each value of a gate that tells which predictors are sure. An adaptive probability map then
-refines the mixed logit.
+context in the training texts, give a logit for every decision. Their contexts are the last four bytes, the
+word so far, and that with the word before. A mixer weighs them, with one set of weights for each value of a
+gate that tells which predictors are sure. An adaptive probability map then refines the mixed logit.
 
 The counts are sums over the whole training corpus, and every context has its own, so the model grows with the
 corpus. A small model is broadcast and a large one joined. The mixer and the map start afresh with every text and
@@ -14,6 +14,7 @@ scored text, nor on how the rows are partitioned.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -22,26 +23,18 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.event_counts import EventCounts, map_groups, rows_of
+from tieout.llm.event_counts import EventCounts, PhraseCounts, joined_by_phrase, map_groups, rows_of, strings_in
 from tieout.llm.frames import Batches, broadcast_keys, map_batches, slices, sum_over_tasks, texts_of
-from tieout.llm.words import SPACE, offsets_of, owners, ranges, scramble, single_spaced
-from tieout.sources.workspace import materialize
-
-# No line feed is left in a single-spaced text, so it can mark the end.
-_END = ord("\n")
-_HISTORY = 4
-_TREE_BITS = 11
-_PAIR_BITS = _TREE_BITS + 8
-_PAIR_MASK = np.uint64(2**_PAIR_BITS - 1)
-_SLICE_BYTES = 2**20
+from tieout.llm.phrases import END, HISTORY, PAIR_BITS, PAIR_MASK, Phrases, bytes_of, events_of, strings_of, with_trees
+from tieout.llm.words import offsets_of, owners, ranges, single_spaced
+from tieout.sources.workspace import materialize, shuffles_released
+
+_TREE_BITS = PAIR_BITS - 8
+_SLICE_BYTES, _CODED_AT_ONCE = 2**22, 2**18
+_WAVES = 3
 _COSTS = "doc_id bigint, coded_bytes bigint, bits double"
 _FIRST_BLOCK, _LARGEST_BLOCK = 32, 2048
 
-# The predictors' contexts are the last four bytes, the word so far, and that with the word before.
-_PREDICTORS = 3
-_SALTS = scramble(np.arange(1, _PREDICTORS + 1) << 56)
-_SPREAD = np.uint32(0x9E3779B1)
-
 # A table entry is a logit in sixteenths, whose lowest bit tells whether it rests on several observations.
 _LOGIT_UNIT = 1 / 16
 _SURE_COUNT = 3
@@ -102,7 +95,28 @@ def _huffman_paths(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _pairs_of(events: np.ndarray) -> np.ndarray:
-    return (events & _PAIR_MASK).astype(np.int64)
+    return (events & PAIR_MASK).astype(np.int64)
+
+
+def _towards_taken(entries: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """Turn entries for branch 1 into entries for the branch that each step takes, which compress better, or back."""
+    sure = entries & 1
+    return (entries - sure) * (2 * (steps & 1).astype(np.int8) - 1) + sure
+
+
+def _event_entries(trees: DecisionTrees, events: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """For each of the sorted, distinct events, its decisions' entries towards the branches that it takes."""
+    pairs, opens = _pairs_of(events), np.append(True, np.diff(events >> 8) != 0)[: len(events)]
+    depths = trees.depths.take(pairs)
+    # Most contexts were only ever followed by one byte, so that all its decisions have the same counts.
+    entries = np.repeat(_table_entries(np.zeros(len(counts)), counts), depths)
+    contested, offsets = np.flatnonzero(~(opens & np.roll(opens, -1))), offsets_of(depths)
+    owner, steps = trees.walk(pairs.take(contested))
+    cells, cell = np.unique(opens.take(contested).cumsum().take(owner) << 8 | steps >> 1, return_inverse=True)
+    branches = np.bincount(2 * cell + (steps & 1), counts.take(contested).take(owner), 2 * len(cells))
+    found = _table_entries(branches[0::2], branches[1::2]).take(cell)
+    entries[ranges(offsets.take(contested), depths.take(contested))] = _towards_taken(found, steps)
+    return strings_of(entries, offsets)
 
 
 class ContextTable(NamedTuple):
@@ -153,58 +167,40 @@ class _Stream(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array) -> Self:
         data, offsets = single_spaced(texts)
-        starts = offsets[:-1] + _HISTORY * np.arange(1, len(offsets))
-        return cls(np.insert(data, np.repeat(offsets, _HISTORY), _END), starts, np.diff(offsets) + 1)
+        starts = offsets[:-1] + HISTORY * np.arange(1, len(offsets))
+        return cls(np.insert(data, np.repeat(offsets, HISTORY), END), starts, np.diff(offsets) + 1)
 
     def coded(self) -> np.ndarray:
         """Which bytes belong to a text."""
-        coded = self.data != _END
+        coded = self.data != END
         coded[self.starts + self.lengths - 1] = True
         return coded
 
-    def pairs(self) -> np.ndarray:
-        """Every byte together with the tree that it is coded in."""
-        return ((self._last_four() & 0xFFFF) * _SPREAD) >> (32 - _TREE_BITS) << 8 | self.data
-
-    def _last_four(self) -> np.ndarray:
-        last_four = np.zeros(len(self.data), np.uint32)
-        last_four[_HISTORY:] = np.ndarray(len(self.data) - _HISTORY, ">u4", self.data, strides=(1,))
-        return last_four
-
-    def events(self) -> np.ndarray:
-        """For each predictor, every byte's pair below a 45-bit hash of its context, which stays within its text."""
-        data, last_four = self.data, self._last_four()
-        opens = np.flatnonzero(np.roll((data == SPACE) | (data == _END), 1))
-        sizes = np.diff(opens, append=len(data))
-        codes = scramble(ranges(1, sizes) << 8 | data)
-        before = codes.cumsum() - codes
-        in_word = before - np.repeat(before[opens], sizes) + (last_four & 0xFFFF)
-        last_word = np.repeat(scramble(np.diff(before[opens], prepend=np.uint64(0))), sizes)
-        contexts, pairs = (last_four, in_word, in_word + last_word), self.pairs()
-        return np.stack([scramble(context + salt) & ~_PAIR_MASK | pairs for context, salt in zip(contexts, _SALTS)])
-
 
 def train_mixing_model(docs: DataFrame) -> MixingModel:
     """Count every byte of every text in ``docs`` under each predictor's context.
 
-    No count is dropped or shared to save room. They are collected only if the distinct pairs of a context and a byte
+    No count is dropped or shared to save room. They are collected only if the bytes that the distinct phrases predict
     are at most ``spark.tieout.broadcastKeys``. Without texts, the model knows nothing and pays eight bits a byte.
     """
     texts = texts_of(docs).select("text")
 
     def count_pairs(batches: Batches) -> np.ndarray:
-        counts = np.zeros(2**_PAIR_BITS)
+        counts = np.zeros(2**PAIR_BITS)
         for stream in _streams(batches):
-            counts += np.bincount(stream.pairs()[stream.coded()], minlength=len(counts))
+            counts += np.bincount(with_trees(stream.data)[stream.coded()], minlength=len(counts))
         return counts
 
-    def events_in(batches: Batches) -> Iterator[np.ndarray]:
-        return (stream.events().compress(stream.coded(), axis=1) for stream in _streams(batches))
+    def phrases_in(batches: Batches) -> Iterator[PhraseCounts]:
+        for stream in _streams(batches):
+            phrases = Phrases(stream.data)
+            yield phrases.strings, phrases.counts(stream.coded())
 
     pair_counts = sum_over_tasks(texts, count_pairs, (2**_TREE_BITS, 256))
     trees = DecisionTrees.from_counts(pair_counts)
-    counts = EventCounts.of(texts, events_in, _PREDICTORS * int(pair_counts.sum()))
-    few = counts.distinct <= broadcast_keys(docs.sparkSession)
+    with shuffles_released(docs.sparkSession):
+        counts = EventCounts.of(texts, phrases_in, _START_WEIGHTS.shape[1] * int(pair_counts.sum()))
+    few = counts.size <= broadcast_keys(docs.sparkSession)
     return MixingModel(trees, counts, ContextTable.from_counts(trees, *counts.collect()) if few else None)
 
 
@@ -261,16 +257,36 @@ class _Learner:
 
 
 def _code_lengths(trees: DecisionTrees, look_up: Callable[[np.ndarray], np.ndarray], stream: _Stream) -> np.ndarray:
-    """The bits that each text costs. All texts advance together: a block of bytes is predicted, then learned from.
-
-    ``look_up`` gives the table entries of the stream's sorted, distinct events.
-    """
-    events, event = np.unique(stream.events().ravel(), return_inverse=True)
-    known = look_up(events)
-    slots = offsets_of(trees.depths.take(_pairs_of(events))).take(event).reshape(_PREDICTORS, -1)
+    """The bits that each text costs. ``look_up`` gives the table entries of sorted, distinct events."""
+    phrases = Phrases(stream.data)
+    predicted, offsets = events_of(phrases.strings)
+    events, event = np.unique(predicted, return_inverse=True)
+    pairs = _pairs_of(events)
+    entries = strings_of(_towards_taken(look_up(events), trees.walk(pairs)[1]), offsets_of(trees.depths.take(pairs)))
+    return _mixed_lengths(trees, stream, phrases, joined_by_phrase(entries.take(event), offsets))
+
+
+def _mixed_lengths(trees: DecisionTrees, stream: _Stream, phrases: Phrases, entries: pa.Array) -> np.ndarray:
+    """The bits that each text costs, given each phrase's entries towards the branches that it takes."""
+    (known, offsets), pairs = bytes_of(entries), with_trees(stream.data)
+    slots = phrases.slots(offsets, trees.depths.astype(np.uint8).take(pairs))
+    cuts = np.flatnonzero(np.diff(stream.starts // _CODED_AT_ONCE)) + 1
+    groups = zip(np.split(stream.starts, cuts), np.split(stream.lengths, cuts))
+    return np.concatenate([_mix(trees, pairs, known.view(np.int8), slots, *group) for group in groups])
+
+
+def _mix(
+    trees: DecisionTrees,
+    pairs: np.ndarray,
+    known: np.ndarray,
+    slots: list[np.ndarray],
+    starts: np.ndarray,
+    lengths: np.ndarray,
+) -> np.ndarray:
+    """The bits of some of a stream's texts. They advance together: a block of bytes is predicted, then learned from."""
     # With the longest texts first, those that are still going are always a leading part of every array.
-    order = np.argsort(-stream.lengths)
-    starts, lengths, pairs, learner = stream.starts[order], stream.lengths[order], stream.pairs(), _Learner(len(order))
+    order = np.argsort(-lengths)
+    starts, lengths, learner = starts[order], lengths[order], _Learner(len(order))
     nats, done = np.zeros(len(order)), 0
     while going := np.count_nonzero(lengths > done):
         block = min(done + _FIRST_BLOCK, _LARGEST_BLOCK)
@@ -281,7 +297,7 @@ def _code_lengths(trees: DecisionTrees, look_up: Callable[[np.ndarray], np.ndarr
         depth, taken = ranges(0, trees.depths.take(pairs.take(places))), (steps & 1).astype(np.float32)
         entries = np.stack([known.take(slot.take(places).take(owner) + depth) for slot in slots])
 
-        guess = learner.predict(owners(firsts), entries)
+        guess = learner.predict(owners(firsts), _towards_taken(entries, steps))
         losses = np.log(1 + np.exp(guess.refined)) - taken * guess.refined
         nats[order[:going]] += np.add.reduceat(losses, firsts[:-1])
         done += block
@@ -308,7 +324,7 @@ def _costs_by_broadcast(texts: DataFrame, table: ContextTable) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(table)
 
     def score(batches: Batches) -> Batches:
-        for batch in slices(batches, _SLICE_BYTES):
+        for batch in slices(batches):
             stream = _Stream.of(batch["text"])
             bits = _code_lengths(shared.value.trees, shared.value.look_up, stream)
             yield pa.record_batch({"doc_id": batch["doc_id"], "coded_bytes": stream.lengths, "bits": bits})
@@ -317,7 +333,11 @@ def _costs_by_broadcast(texts: DataFrame, table: ContextTable) -> DataFrame:
 
 
 def _costs_by_join(texts: DataFrame, model: MixingModel) -> DataFrame:
-    """Each slice of texts asks the model's shards for the entries that it needs, and is scored with their answers."""
+    """Each slice of texts asks the model's shards for the entries that it needs, and is scored with their answers.
+
+    Requests and answers are several times the size of their texts, so the slices take turns in a few waves, each of
+    which gives its disk space back. Every wave works through the whole model again.
+    """
     trees = texts.sparkSession.sparkContext.broadcast(model.trees)
 
     def bundle(batches: Batches) -> Batches:
@@ -330,24 +350,26 @@ def _costs_by_join(texts: DataFrame, model: MixingModel) -> DataFrame:
     def unbundle(row: dict) -> pa.RecordBatch:
         return pa.ipc.open_stream(zstandard.decompress(row["texts"])).read_next_batch()
 
-    def requests_in(batches: Batches) -> Iterator[tuple[int, np.ndarray]]:
+    def requests_in(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
         for row in rows_of(batches):
-            events = np.sort(_Stream.of(unbundle(row)["text"]).events(), axis=None)
-            yield row["request"], events[np.append(True, events[1:] != events[:-1])]
+            yield row["request"], Phrases(_Stream.of(unbundle(row)["text"]).data).strings
 
-    def answerer(events: np.ndarray, counts: np.ndarray) -> Callable[[np.ndarray], bytes]:
-        table = ContextTable.from_counts(trees.value, events, counts)
-        return lambda asked: zstandard.compress(table.look_up(asked).tobytes(), 1)
+    def answer(events: np.ndarray, counts: np.ndarray) -> pa.Array:
+        return _event_entries(trees.value, events, counts)
 
     def score(group: Iterator[dict]) -> Batches:
         batch = unbundle(next(group))
-        entries = np.frombuffer(b"".join(zstandard.decompress(row["answer"]) for row in group), np.int8)
         stream = _Stream.of(batch["text"])
-        bits = _code_lengths(trees.value, lambda _: entries, stream)
+        bits = _mixed_lengths(trees.value, stream, Phrases(stream.data), pa.concat_arrays([*map(strings_in, group)]))
         yield pa.record_batch({"doc_id": batch["doc_id"], "coded_bytes": stream.lengths, "bits": bits})
 
     # The slices are stored, so that those which ask and those which are scored are the same even if a task is repeated.
     bundles = map_batches(texts, bundle, "texts binary")
     bundles = materialize(bundles.withColumn("request", F.monotonically_increasing_id()))
-    answered = model.counts.join(bundles, requests_in, answerer).unionByName(bundles, allowMissingColumns=True)
-    return map_groups(answered, "request", "shard", score, _COSTS)
+    waves, costs = min(_WAVES, model.counts.shards), []
+    with shuffles_released(texts.sparkSession):
+        for wave in range(waves):
+            own = bundles.where(F.col("request") % waves == wave)
+            answered = model.counts.join(own, requests_in, answer).unionByName(own, allowMissingColumns=True)
+            costs.append(materialize(map_groups(answered, "request", "shard", score, _COSTS)))
+    return reduce(DataFrame.union, costs)

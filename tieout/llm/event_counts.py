@@ -1,13 +1,15 @@
-"""Exact counts of 64-bit events, kept as a Spark table that has as many shards as the events need.
+"""Exact counts of events, kept as a Spark table of phrases that has as many shards as the events need.
 
-Events that differ only in their lowest byte share a context, and with it a shard. Their highest bits must be evenly
-spread, as a shard is a range of them. Events travel as sorted, distinct lists, so a frequent one crowds no shard.
+A shard is a range of the sorted phrases, so it holds all events of a context unless one of its bounds begins with that
+context. The counts of those few contexts are added up over all shards. Phrases travel as sorted, distinct lists, so a
+frequent one crowds no shard.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
+from itertools import groupby, pairwise
+from operator import itemgetter, methodcaller
 from typing import Self
 
 import numpy as np
@@ -17,11 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.frames import Batches, map_batches
+from tieout.llm.phrases import bytes_of, distinct, events_of, strings_of
+from tieout.llm.words import offsets_of
 from tieout.sources.workspace import materialize
 
-_SHARD_EVENTS = 2**22
+_SHARD_EVENTS = 2**23
+_SAMPLE_STRIDE_SHARE = 2**-10
+_PHRASES_ANSWERED_AT_ONCE = 2**18
 
 Counts = tuple[np.ndarray, np.ndarray]
+PhraseCounts = tuple[pa.Array, np.ndarray]
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -33,24 +40,58 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
 
 
-def _pack_sorted(events: np.ndarray) -> bytes:
-    return _pack(np.diff(events, prepend=np.uint64(0)))
+def _pack_strings(strings: pa.Array) -> dict[str, bytes]:
+    data, offsets = bytes_of(strings)
+    return {"strings": zstandard.compress(data.tobytes(), 1), "sizes": _pack(np.diff(offsets))}
 
 
-def _by_shard(events: np.ndarray, shards: int) -> Iterator[tuple[int, slice]]:
-    """Every shard that holds some of the sorted events, and which."""
-    shard = (events >> 32) * shards >> 32
-    starts = [0, *(np.flatnonzero(shard[1:] != shard[:-1]) + 1)]
-    return zip(shard[starts].tolist(), map(slice, starts, [*starts[1:], None]))
+def strings_in(row: dict) -> pa.Array:
+    """The phrases or answers that a row holds."""
+    return strings_of(zstandard.decompress(row["strings"]), offsets_of(_unpack(row["sizes"])))
 
 
-def _summed(rows: Iterable[dict]) -> Counts:
-    parts = [(_unpack(row["events"]).cumsum(), _unpack(row["counts"])) for row in rows]
+def _by_shard(phrases: pa.Array, bounds: list[bytes]) -> Iterator[tuple[int, slice]]:
+    """Every shard that holds some of the sorted phrases, and which."""
+    cuts = [0, *(bisect_left(phrases, bound, key=methodcaller("as_py")) for bound in bounds), len(phrases)]
+    return ((shard, slice(start, end)) for shard, (start, end) in enumerate(pairwise(cuts)) if start < end)
+
+
+def _on_border(events: np.ndarray, counts: np.ndarray, bounds: list[bytes], shard: int) -> Counts:
+    """The counts of those events whose context the shard may share with others."""
+    own, _ = events_of(pa.array(bounds[max(shard - 1, 0) : shard + 1], pa.large_binary()))
+    shared = np.isin(events >> 8, own >> 8)
+    return events[shared], counts[shared]
+
+
+def _event_counts(phrases: pa.Array, counts: np.ndarray) -> Counts:
+    events, offsets = events_of(phrases)
+    return events, np.repeat(counts, np.diff(offsets))
+
+
+def _summed(parts: list[Counts]) -> Counts:
     events, counts = map(np.concatenate, zip(*parts)) if parts else np.empty((2, 0), np.uint64)
     events, index = np.unique(events, return_inverse=True)
     return events, np.bincount(index, counts)
 
 
+def joined_by_phrase(values: pa.Array, offsets: np.ndarray) -> pa.Array:
+    """One string for each phrase, from one for each of the events and the offsets that ``events_of`` gave."""
+    data, starts = bytes_of(values)
+    return strings_of(data, starts.take(offsets))
+
+
+def _answers(stored: PhraseCounts, border: Counts, asked: pa.Array, answer: Callable[..., pa.Array]) -> pa.Array:
+    (phrases, counts), (border_events, border_counts) = stored, border
+    encoded = pa.concat_arrays([phrases, asked]).dictionary_encode()
+    own, wanted = np.split(encoded.indices.to_numpy(), [len(phrases)])
+    predicted, offsets = events_of(encoded.dictionary)
+    events, event = np.unique(np.append(predicted, border_events), return_inverse=True)
+    event, shared = np.split(event, [len(predicted)])
+    sums = np.bincount(event, np.repeat(np.bincount(own, counts, len(offsets) - 1), np.diff(offsets)), len(events))
+    sums[shared] = border_counts
+    return joined_by_phrase(answer(events, sums).take(event), offsets).take(wanted)
+
+
 def rows_of(batches: Batches) -> Iterator[dict]:
     """The rows of the batches, one at a time."""
     return (row for batch in batches for row in batch.to_pylist())
@@ -64,74 +105,118 @@ def map_groups(
     def each(batches: Batches) -> Batches:
         for _, group in groupby(rows_of(batches), itemgetter(key)):
             yield from function(group)
+            pa.default_memory_pool().release_unused()
 
     return map_batches(rows.repartition(key).sortWithinPartitions(key, order), each, schema)
 
 
 @dataclass(frozen=True)
 class EventCounts:
-    """A stored table with one row per shard, and the number of ``distinct`` events in it."""
+    """A stored table with one row per shard.
+
+    Attributes:
+        rows: Each shard's distinct phrases and their counts.
+        bounds: The phrases at which the second and later shards begin.
+        border: The full counts of the contexts that a bound begins with.
+        size: How many events the distinct phrases predict, which is no less than there are distinct events.
+    """
 
     rows: DataFrame
-    shards: int
-    distinct: int
+    bounds: list[bytes]
+    border: Counts
+    size: int
+
+    @property
+    def shards(self) -> int:
+        """The number of shards, empty ones included."""
+        return len(self.bounds) + 1
 
     @classmethod
-    def of(cls, source: DataFrame, events_in: Callable[[Batches], Iterator[np.ndarray]], total: int) -> Self:
-        """Count the events, about ``total`` with repeats, that ``events_in`` yields in non-empty arrays."""
-        shards = total // _SHARD_EVENTS + 1
+    def of(cls, source: DataFrame, phrases_in: Callable[[Batches], Iterator[PhraseCounts]], total: int) -> Self:
+        """Add up the counts of sorted, distinct phrases that ``phrases_in`` yields, for about ``total`` events.
+
+        A sample places the bounds. It decides how even the shards are, never a count.
+        """
+        shards, stride = total // _SHARD_EVENTS + 1, max(1, int(_SHARD_EVENTS * _SAMPLE_STRIDE_SHARE))
+
+        def sample(batches: Batches) -> Batches:
+            for phrases, _ in phrases_in(batches):
+                drawn = np.random.default_rng(phrases.nbytes).integers(len(phrases), size=len(phrases) // stride + 1)
+                yield pa.record_batch({"phrase": phrases.take(drawn).cast(pa.binary())})
+
+        bounds = []
+        if shards > 1:
+            drawn = sorted(map_batches(source, sample, "phrase binary").toArrow()["phrase"].to_pylist())
+            bounds = [drawn[shard * len(drawn) // shards] for shard in range(1, shards)]
 
         def count(batches: Batches) -> Batches:
-            for seen in events_in(batches):
-                events, counts = np.unique(seen, return_counts=True)
-                parts = _by_shard(events, shards)
+            for phrases, counts in phrases_in(batches):
+                parts = _by_shard(phrases, bounds)
                 yield pa.RecordBatch.from_pylist(
-                    [{"shard": n, "events": _pack_sorted(events[at]), "counts": _pack(counts[at])} for n, at in parts]
+                    [{"shard": n, **_pack_strings(phrases[at]), "counts": _pack(counts[at])} for n, at in parts]
                 )
 
         def add(group: Iterator[dict]) -> Batches:
-            events, counts = _summed(parts := list(group))
-            packed = {"events": [_pack_sorted(events)], "counts": [_pack(counts)]}
-            yield pa.record_batch({"shard": [parts[0]["shard"]], **packed, "size": [len(events)]})
-
-        schema = "shard bigint, events binary, counts binary"
+            parts = list(group)
+            shard, (phrases, index) = parts[0]["shard"], distinct(pa.concat_arrays([*map(strings_in, parts)]))
+            counts = np.bincount(index, np.concatenate([_unpack(part["counts"]) for part in parts]))
+            events, times = _event_counts(phrases, counts)
+            border = [*map(_pack, _summed([_on_border(events, times, bounds, shard)]))]
+            packed = {**_pack_strings(phrases), "counts": _pack(counts), "border": border}
+            yield pa.RecordBatch.from_pylist([{"shard": shard, **packed, "size": len(events)}])
+
+        schema = "shard bigint, strings binary, sizes binary, counts binary"
         partial = map_batches(source, count, schema)
-        rows = materialize(map_groups(partial, "shard", "shard", add, f"{schema}, size bigint"))
-        return cls(rows, shards, rows.agg(F.sum("size")).first()[0] or 0)
+        rows = materialize(map_groups(partial, "shard", "shard", add, f"{schema}, border array<binary>, size bigint"))
+        border = _summed([tuple(map(_unpack, row.border)) for row in rows.select("border").collect()])
+        return cls(rows.drop("border", "size"), bounds, border, rows.agg(F.sum("size")).first()[0] or 0)
 
     def collect(self) -> Counts:
         """All events in order, and their counts."""
-        return _summed(rows_of(self.rows.toArrow().to_batches()))
+        rows = rows_of(self.rows.toArrow().to_batches())
+        return _summed([_event_counts(strings_in(row), _unpack(row["counts"])) for row in rows])
 
     def join(
         self,
         source: DataFrame,
-        requests_in: Callable[[Batches], Iterator[tuple[int, np.ndarray]]],
-        answerer: Callable[[np.ndarray, np.ndarray], Callable[[np.ndarray], bytes]],
+        requests_in: Callable[[Batches], Iterator[tuple[int, pa.Array]]],
+        answer: Callable[[np.ndarray, np.ndarray], pa.Array],
     ) -> DataFrame:
-        """Take numbered requests for sorted, distinct events to the shards that would hold them.
+        """Take numbered requests for sorted, distinct phrases to the shards that would hold them.
 
-        ``answerer`` is given a shard's events and counts, and what it returns is given that shard's part of each
-        request. Returns ``request``, ``shard`` and ``answer``; the order of the shards is that of the events.
+        ``answer`` is given sorted events and their counts, complete for every context and zero for those never seen,
+        and returns a string for each event. A phrase is answered by those of its events, joined. Returns rows for
+        :func:`strings_in` with their ``request`` and ``shard``; the order of the shards is that of the phrases.
         """
-        shards = self.shards
+        bounds, border = self.bounds, self.border
 
         def ask(batches: Batches) -> Batches:
-            for request, events in requests_in(batches):
-                parts = _by_shard(events, shards)
+            for request, phrases in requests_in(batches):
+                parts = _by_shard(phrases, bounds)
                 yield pa.RecordBatch.from_pylist(
-                    [{"request": request, "shard": n, "events": _pack_sorted(events[at])} for n, at in parts]
+                    [{"request": request, "shard": n, **_pack_strings(phrases[at])} for n, at in parts]
                 )
 
+        def replies(shard: int, stored: PhraseCounts, asked: dict[int, pa.Array]) -> pa.RecordBatch:
+            found = _answers(stored, _on_border(*border, bounds, shard), pa.concat_arrays([*asked.values()]), answer)
+            parts = zip(asked, pairwise(offsets_of([*map(len, asked.values())])))
+            return pa.RecordBatch.from_pylist(
+                [{"request": n, "shard": shard, **_pack_strings(found[start:end])} for n, (start, end) in parts]
+            )
+
         def reply(group: Iterator[dict]) -> Batches:
-            answer = None
+            stored, asked, waiting = (pa.array([], pa.large_binary()), np.empty(0)), {}, 0
             for row in group:
-                is_stored = row["request"] is None
-                answer = answer or answerer(*_summed([row] if is_stored else []))
-                if not is_stored:
-                    found = answer(_unpack(row["events"]).cumsum())
-                    yield pa.record_batch({"request": [row["request"]], "shard": [row["shard"]], "answer": [found]})
-
-        requests = map_batches(source, ask, "request bigint, shard bigint, events binary")
-        both = requests.unionByName(self.rows.drop("size"), allowMissingColumns=True)
-        return map_groups(both, "shard", "request", reply, "request bigint, shard bigint, answer binary")
+                if row["request"] is None:
+                    stored = strings_in(row), _unpack(row["counts"])
+                    continue
+                asked[row["request"]] = phrases = strings_in(row)
+                if (waiting := waiting + len(phrases)) >= _PHRASES_ANSWERED_AT_ONCE:
+                    yield replies(row["shard"], stored, asked)
+                    asked, waiting = {}, 0
+            if asked:
+                yield replies(row["shard"], stored, asked)
+
+        schema = "request bigint, shard bigint, strings binary, sizes binary"
+        both = map_batches(source, ask, schema).unionByName(self.rows, allowMissingColumns=True)
+        return map_groups(both, "shard", "request", reply, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tieout.llm.context_mixing import mixing_scores, train_mixing_model
 from tieout.llm.frames import BATCH_BYTES, Batches, map_batches, slices, texts_of
 from tieout.llm.words import offsets_of, owners, split_words
-from tieout.sources.workspace import materialize
+from tieout.sources.workspace import materialize, scratch_folder, scratch_scope
 
 _POSTINGS_PER_ROW = 4096
 
@@ -31,7 +31,7 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1) -
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     training = texts.where("NOT held_out")
-    mixed = materialize(mixing_scores(texts, train_mixing_model(training)))
+    mixed = _stored_mixing_scores(texts, training)
     counts = materialize(word_counts(training))
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = training.count()
@@ -62,6 +62,15 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1) -
     )
 
 
+def _stored_mixing_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
+    """The scores by context mixing. The model's scratch space is given back as soon as they are stored."""
+    path = f"{scratch_folder(texts.sparkSession)}/scores"
+    with scratch_scope():
+        scores = mixing_scores(texts, train_mixing_model(training))
+        scores.write.parquet(path)
+    return texts.sparkSession.read.schema(scores.schema).parquet(path)
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     """The exact ``count`` of every ``word``."""
 

@@ -2,15 +2,16 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.session import for_each
+from tieout.session import for_each, settings_applied
 from tieout.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -41,6 +42,11 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block, Spark frees a query's shuffle files as it ends, not at some later garbage collection."""
+    return settings_applied(spark, {_SHUFFLE_CLEANUP_SETTING: True})
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into the shared scratch space, and read them from there.
 
