@@ -10,16 +10,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support.compare import bag, metric_total
-from tests.support.rows import balance, books, entry, frame
+from tests.support.rows import RULES, balance, books, entry, frame, movement
 from tieout import Books, Rules
+from tieout.models import suggestions
 from tieout.operators.differences import daily_differences, top_differences_per_day
 from tieout.operators.graph import connected_components
+from tieout.operators.matching import items_of
 from tieout.operators.point_in_time import indicator_by_day
 from tieout.operators.report import account_report
 from tieout.operators.skew import TASK_ROWS_SETTING, join_summary, running
 from tieout.queries import ledger, report
 from tieout.queries.defaults import DEFAULT_RULES
 from tieout.sources.schemas import BIGINT, TableSchema, columns
+from tieout.sources.workspace import materialize_all
 
 
 @pytest.fixture
@@ -88,6 +91,16 @@ def test_daily_top_list_is_cut_before_its_shuffle(spark, sample_dir, nothing_is_
     assert len(scans(plan, "ledger_entries")) == 1
 
 
+def test_blocks_of_tables_that_look_small_are_not_broadcast(spark):
+    entries, lines = [entry(1, 5, 1, "12.34")], [movement(1, day, "-12.34") for day in range(1, 20)]
+    tables = books(spark, accounts=[(1, "1", "Main")], ledger_entries=entries, statement_lines=lines)
+    booked, stated = materialize_all(*items_of(tables, RULES))
+    movements = stated.toDF(*suggestions._BANK_LOT, "bank_at").withColumn("bank_left", F.lit(1))
+    candidates = suggestions._candidates(booked, movements, RULES, 0)
+    assert "Broadcast" not in final_plan(candidates)
+    assert sorted(row.bank_day.day for row in candidates.collect()) == [5, 6, 7, 8, 9, 10]
+
+
 def test_hot_key_is_split_when_its_summary_is_joined_back(spark, settings, nothing_is_small):
     settings(
         {

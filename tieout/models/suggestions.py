@@ -159,18 +159,24 @@ def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules, attempt:
     The other movements of the block would score the same as one of those, so an entry's best score is
     always among its candidates, however crowded its blocks are. Which of the equally good movements it gets
     differs by entry and attempt, so rivals spread over all of them.
+
+    Every item has dozens of blocks, which Spark's size estimates leave out. Both joins therefore ask for a merge:
+    a side that looks small enough to broadcast can take gigabytes.
     """
-    day = ["shape", "block", "stepped_amount", "bank_day"]
+    day = ["block", "shape", "stepped_amount", "bank_day"]
     minute = [*day, "minute"]
     placed = movements.select("*", _minute_of_day("bank_at").alias("minute"), _blocks("bank_number", "bank_amount", 1))
     placed = placed.withColumn("stepped_amount", F.expr("if(step IS NULL, 0, bank_amount)")).drop("step")
     placed = placed.withColumn("place", F.row_number().over(Window.partitionBy(*minute).orderBy(*movements.columns)))
     minutes = placed.groupBy(*minute).agg(F.max("place").alias("places"))
     days = minutes.groupBy(*day).agg(F.sort_array(F.collect_list(F.struct("minute", "places"))).alias("minutes"))
-    # A wrong date can lie on any day. Every other shape is looked up by the entry's own day.
-    on_any_day, any_day = F.col("shape") == "other_day", F.lit(rules.cutoff)
-    in_time = F.sequence(F.date_sub("bank_day", rules.clearing_days), "bank_day")
-    reach = F.when(on_any_day, F.array(any_day)).otherwise(in_time)
+    # A wrong date can lie on any day. Every other shape is looked up by the period of the entry's own day.
+    on_any_day = F.col("shape") == "other_day"
+
+    def period(of_day: Column) -> Column:
+        return F.when(on_any_day, 0).otherwise(F.floor(F.unix_date(of_day) / (2 * (rules.clearing_days + 1))))
+
+    reach = F.sequence(period(F.date_sub("bank_day", rules.clearing_days)), period(F.col("bank_day")))
 
     # Midnight can only be the first minute. Of any two later ones, one differs from the entry's own.
     draw, later = F.xxhash64("entry_id", F.lit(attempt)), F.array_size("minutes") - 1
@@ -179,13 +185,15 @@ def _candidates(entries: DataFrame, movements: DataFrame, rules: Rules, attempt:
     class_index = (F.array_position(F.lit(list(SHAPES)), F.col("shape")) - 1) * 2 + F.expr("int(amount % 1 = 0)")
     return (
         entries.select("*", _blocks("account_number", "amount", -1))
-        .withColumn("sought_on", F.when(on_any_day, any_day).otherwise(F.col("day")))
-        .join(days.withColumn("sought_on", F.explode(reach)), ["shape", "block", "sought_on"])
+        .withColumn("period", period(F.col("day")))
+        .drop("shape")
+        .join(days.withColumn("period", F.explode(reach)).hint("merge"), ["block", "period"])
+        .where(on_any_day | _in_time("bank_day", rules))
         .where("step IS NULL OR abs(amount - stepped_amount) * 100 div step <= 9")
         .withColumn("position", F.explode(F.array_compact(F.array_union(positions, F.array(*others)))))
         .withColumn("chosen", F.element_at("minutes", F.col("position").cast("int")))
         .select(*entries.columns, *day, "chosen.minute", (1 + F.pmod(draw, "chosen.places")).alias("place"))
-        .join(placed, [*minute, "place"])
+        .join(placed.hint("merge"), [*minute, "place"])
         .withColumns({"class": class_index.cast("int"), "timing": _timing(rules)})
     )
 
