@@ -17,6 +17,7 @@ from tieout.operators.differences import daily_differences
 from tieout.operators.report import account_report
 from tieout.operators.run_log import FAILURE, SUCCESS
 from tieout.plans import intake
+from tieout.operators.skew import TASK_ROWS_SETTING
 from tieout.plans.backfill import backfill_history
 from tieout.plans.balance_merge import merge_entries
 from tieout.plans.daily_run import Targets, run_reconciliation
@@ -145,6 +146,17 @@ def test_back_dated_entry_leaves_other_buckets_and_earlier_quarters_alone(spark,
     )
 
 
+def test_merge_takes_as_many_tasks_as_its_rows_need(spark, settings, tmp_path, monkeypatch):
+    settings({TASK_ROWS_SETTING: 50})
+    accounts, entries = [(n, str(n), "Main") for n in range(1000)], [entry(n, 2, 1, 10) for n in range(1000)]
+    tables = books(spark, accounts=accounts, ledger_entries=entries)
+    balances = VersionedTable.inside(spark, str(tmp_path), schemas.DAILY_BALANCES)
+    monkeypatch.setattr(balances, "replace", Mock())
+    merge_entries(balances, tables.ledger_entries, tables.accounts, RULES, "first")
+    tasks = [row.task for row in balances.replace.call_args.args[0].selectExpr("spark_partition_id() task").collect()]
+    assert len(tasks) == 1000 and max(map(tasks.count, set(tasks))) <= 100
+
+
 def test_merge_that_stopped_half_way_must_be_repeated_and_then_counts_once(spark, tmp_path, monkeypatch):
     tables = books(spark, accounts=[(1, "1", "Main")], ledger_entries=[entry(1, 2, 1, 10)])
     balances = VersionedTable.inside(spark, str(tmp_path), schemas.DAILY_BALANCES)

@@ -20,6 +20,15 @@ def task_rows(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(TASK_ROWS_SETTING, str(_DEFAULT_TASK_ROWS)))
 
 
+def spread_groups(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """Shuffle up to ``count`` rows by their keys into so many tasks that each gets about :func:`task_rows` at most.
+
+    Adaptive execution sizes tasks by compressed bytes, which says little of the memory that stacked sorts hold.
+    """
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-count // task_rows(rows)))
+    return rows.repartition(tasks, *keys)
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join a one-row-per-key summary to the rows it describes. Null keys equal each other.
 

@@ -7,6 +7,7 @@ from tieout.functions.money import or_zero, total
 from tieout.functions.windows import by_day
 from tieout.operators.accounts import attach_account
 from tieout.operators.ledger import daily_net_movement
+from tieout.operators.skew import spread_groups
 from tieout.rules import Rules
 from tieout.sources.schemas import BIGINT, MAX_BUCKETS, TOTAL, TableSchema, by_bucket, by_days, columns
 from tieout.sources.versioned import VersionedTable
@@ -37,9 +38,9 @@ def merge_entries(balances: VersionedTable, entries: DataFrame, accounts: DataFr
     earliest = {part % MAX_BUCKETS: part for part in sorted(own, reverse=True)}
     touched = own | {part for part in balances.folders() if part >= earliest.get(part % MAX_BUCKETS, part + 1)}
     # Both sides have at most one row per id and day, so one shuffle by id can serve the merge and the sums.
+    days = arrived.unionByName(balances.read(touched), allowMissingColumns=True)
     merged = (
-        arrived.unionByName(balances.read(touched), allowMissingColumns=True)
-        .repartition("account_id")
+        spread_groups(days, ["account_id"], days.count())
         .groupBy("account_id", "account_number", "day")
         .agg(total("net_movement").alias("net_movement"))
         .join(closings, "account_id")
