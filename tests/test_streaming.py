@@ -69,6 +69,15 @@ def test_historical_report_is_revised_by_back_dated_entries_only(spark, tmp_path
     assert job.deliver(ledger_entries=[entry(3, 5, 1, 7)])[0][2] == jan(2)
 
 
+def test_daily_sums_carry_over_between_batches_without_a_state_store(spark, tmp_path):
+    job = Deployment(spark, tmp_path, "daily_net_movement")
+    job.deliver(ledger_entries=[entry(1, 5, 1, 10), entry(None, None, 1, 4), entry(3, 5, 1, None)])
+    found = job.deliver(ledger_entries=[entry(1, 5, -1, 3, recorded=9), entry(None, None, 1, 2), entry(3, 5, 1, None)])
+    assert found == [(1, jan(5), 7, 2, 1), (3, jan(5), None, 2, 0), (None, None, 6, 2, 0)]
+    kept = {path.name for path in (tmp_path / "daily_net_movement" / "_checkpoint").iterdir()}
+    assert "commits" in kept and "state" not in kept
+
+
 def test_undated_entry_waits_for_a_dated_one(spark, tmp_path):
     job = Deployment(spark, tmp_path, "current_balance")
     assert job.deliver(ledger_entries=[entry(1, 8, 1, 10), entry(2, None, 1, 500)]) == [("1", jan(8), 10)]

@@ -1,15 +1,17 @@
-"""Live balances. Their state is one row per account, or per account and day, in Spark's state store."""
+"""Live balances. Spark's state store holds one row per account at most; figures per day are kept in their table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.dates import posting_day
+from tieout.functions.money import total
 from tieout.operators.accounts import master_digest, sharing_a_number
 from tieout.operators.feeds import balance_readings, latest_bank_balance
 from tieout.operators.ledger import account_totals, current_balance, daily_net_movement
 from tieout.rules import Rules
 from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TIME, TOTAL, TableSchema, by_bucket, by_days, columns
 from tieout.sources.versioned import VersionedTable
+from tieout.sources.workspace import materialize
 from tieout.streaming.live import LiveTable
 
 DAILY_NET_MOVEMENT = TableSchema(
@@ -39,10 +41,25 @@ LATEST_BANK_BALANCE = TableSchema(
 
 
 def live_daily_net_movement(entries: DataFrame, *, folder: str, rules: Rules) -> LiveTable:
-    """Each id's net movement per day, with how many of its entries were recorded on a later day."""
+    """Each id's net movement per day, with how many of its entries were recorded on a later day.
+
+    Any day can be revised, so a state store would have to hold the whole table again. A batch's sums are added to
+    the stored ones instead, and only the partitions that it has entries for are read and rewritten.
+    """
     table = VersionedTable.inside(entries.sparkSession, folder, DAILY_NET_MOVEMENT)
     late = F.count_if(F.col("recorded_at").cast("date") > posting_day()).alias("late_entries")
-    return LiveTable(daily_net_movement(entries, rules, late), table, table.upsert, "update", rules)
+    counts = [F.sum(name).alias(name) for name in ("entries", "late_entries")]
+
+    def apply_batch(arrived: DataFrame, batch: str) -> None:
+        daily, touched = daily_net_movement(arrived, rules, late), None
+        if table.exists():
+            daily = materialize(daily)
+            touched = table.partitions_of(daily)
+            both = table.read(touched).unionByName(daily)
+            daily = both.groupBy(*DAILY_NET_MOVEMENT.keys).agg(total("net_movement").alias("net_movement"), *counts)
+        table.replace(daily, batch, touched)
+
+    return LiveTable(entries, table, apply_batch, rules=rules)
 
 
 def live_current_balance(entries: DataFrame, *, accounts: DataFrame, folder: str, rules: Rules) -> LiveTable:
