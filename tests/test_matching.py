@@ -15,7 +15,7 @@ from tieout.models.suggestions import MISTAKES, suggest_matches
 from tieout.operators.matching import items_of, leftovers, match_nearest_first
 from tieout.operators.skew import TASK_ROWS_SETTING
 from tieout.operators.splits import match_split_payments
-from tieout.operators.subsets import subset_with_sum
+from tieout.operators.subsets import _search_blocks, subset_with_sum
 from tieout.queries import matching as queries
 from tieout.queries.defaults import DEFAULT_RULES
 from tieout.queries.matching_sql import BANK_ITEMS_SQL, MATCH_LINES_IN_ROUNDS_SQL
@@ -134,6 +134,16 @@ def test_no_movement_is_left_that_the_remaining_entries_could_make_up(spark, set
         assert amount not in sums
 
 
+def test_search_is_shared_among_tasks_however_few_bytes_it_reads(spark):
+    entries = [entry(account[0], 3, 1, amount) for account in ACCOUNTS for amount in (10, 20)]
+    lines = [movement(account[0], 3, 30) for account in ACCOUNTS]
+    tables = books(spark, accounts=ACCOUNTS, ledger_entries=entries, statement_lines=lines)
+    lots, movements = (items.selectExpr("*", "1L AS left") for items in items_of(tables, RULES))
+    even, odd = (_search_blocks(lots, movements.drop("posted_at"), parity, RULES) for parity in range(2))
+    tasks = [row[0] for taken in (even, odd) for row in taken.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == len(entries) and len(set(tasks)) >= 4
+
+
 def test_alike_entries_all_get_partners_a_loser_its_next_best_and_strangers_none(spark):
     def at_ten(day: int, second: int = 0) -> datetime:
         return datetime(2026, 1, day, 10, 15, second)

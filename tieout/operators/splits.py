@@ -83,7 +83,8 @@ def _match_bundles(
     parts = join_summary(entries, splits, keys).where("entry_id IS DISTINCT FROM stray_id")
     chosen_from = F.col("parts") + F.isnotnull("stray_id").cast("int")
     columns = ["entry_id", *LOT, "split_id", "bank_day", "bank_amount", "parts", chosen_from.alias("chosen_from")]
-    return parts.withColumn("day", F.col("booked_on")).select(*columns), movements
+    # Stored, as every later kind of bundle reads them several times to leave them out.
+    return materialize(parts.withColumn("day", F.col("booked_on")).select(*columns)), movements
 
 
 def _propose(entries: DataFrame, movements: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -48,6 +48,7 @@ _TAKEN = columns(
 )
 _TABLED_AMOUNTS = 14
 _REMEMBERED_DEAD_ENDS = 2**20
+_TASKS_PER_CORE = 4
 
 
 def subset_with_sum(amounts: Sequence[int], target: int) -> list[int] | None:
@@ -152,6 +153,11 @@ def match_subsets(entries: DataFrame, movements: DataFrame, rules: Rules) -> Dat
     return named.select("entry_id", *LOT, "split_id", "bank_day", "bank_amount", "parts", "chosen_from", "basis")
 
 
+def _on_all_cores(rows: DataFrame, *keys: str) -> GroupedData:
+    """Group the rows for a search. It is costly for so few bytes, which adaptive execution would leave to one task."""
+    return rows.repartition(_TASKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism, *keys).groupBy(*keys)
+
+
 def _search_blocks(lots: DataFrame, movements: DataFrame, parity: int, rules: Rules) -> DataFrame:
     """The turns of each lot that the movements of the even or odd blocks take."""
     length = 2 * (rules.clearing_days + 1)
@@ -160,6 +166,7 @@ def _search_blocks(lots: DataFrame, movements: DataFrame, parity: int, rules: Ru
     rows = lots.unionByName(movements.withColumn("block", own), allowMissingColumns=True)
     rows = rows.where(F.pmod("block", 2) == parity).withColumn("cents", cents(F.col("amount")))
     schema = rows.schema.toNullable()
+    row_fields, taken_fields = to_arrow_schema(schema), to_arrow_schema(_TAKEN)
 
     # Proving that a movement cannot be made is the costly part, and needs no other movement. A busy block
     # deals its movements out to several tasks for that, and only those that can be made compete afterwards.
@@ -174,11 +181,11 @@ def _search_blocks(lots: DataFrame, movements: DataFrame, parity: int, rules: Ru
     def makeable(group: pa.Table) -> pa.Table:
         own_lots, own_movements = _lots_and_movements(group)
         kept = [row for row in own_movements if _portions(_in_time(own_lots, row, rules), row["cents"])]
-        return pa.Table.from_pylist(kept, to_arrow_schema(schema))
+        return pa.Table.from_pylist(kept, row_fields)
 
     def settle(group: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(_settle(*_lots_and_movements(group), rules)), to_arrow_schema(_TAKEN))
+        return pa.Table.from_pylist(list(_settle(*_lots_and_movements(group), rules)), taken_fields)
 
-    screened = dealt.where("tasks > 1").groupBy(*_BLOCK, "task").applyInArrow(makeable, schema)
+    screened = _on_all_cores(dealt.where("tasks > 1"), *_BLOCK, "task").applyInArrow(makeable, schema)
     others = dealt.where((F.col("tasks") == 1) | (~is_movement & (F.col("task") == 0))).select(*rows.columns)
-    return others.union(screened).groupBy(*_BLOCK).applyInArrow(settle, _TAKEN)
+    return _on_all_cores(others.union(screened), *_BLOCK).applyInArrow(settle, _TAKEN)
