@@ -7,6 +7,7 @@ from decimal import Decimal
 from tests.support.compare import bag
 from tests.support.rows import RULES, at, attempt, balance, books, entry, jan, manual, movement
 from tieout.operators import audit, differences, feeds, matching, monthly, run_log, transfers, treasury
+from tieout.operators.skew import TASK_ROWS_SETTING
 
 ACCOUNTS = [(1, "A", "Main"), (2, "B", "Payroll"), (3, "B ", "APL Payroll"), (4, None, "Cash"), (5, None, "Till")]
 
@@ -137,3 +138,11 @@ def test_run_log_counts_a_repeated_row_once_and_masks_numbers(spark):
     health = run_log.run_log_health(log, today=jan(10))
     assert bag(health) == bag([("sync", 2, 1, 0.5, at(6), 3), ("close", 1, 1, 1, None, 0)])
     assert bag(run_log.run_error_signatures(log)) == bag([("Timeout after # s", 2, 2, at(7), at(10))])
+
+
+def test_medians_take_as_many_tasks_as_the_entries_need(spark, settings):
+    settings({TASK_ROWS_SETTING: 200})
+    rows = [entry(account_id, 2, 1, amount) for account_id in range(200) for amount in (*range(1, 20), 9000)]
+    unusual = audit.unusual_entries(books(spark, ledger_entries=rows).ledger_entries, RULES)
+    tasks = [row[0] for row in unusual.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 200 and len(set(tasks)) >= 18

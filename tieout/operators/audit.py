@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.dates import days_between, microseconds, posting_day
 from tieout.functions.money import AMOUNT, cents, is_credit
-from tieout.operators.skew import join_summary, running, running_in_blocks, split_hot_groups
+from tieout.operators.skew import join_summary, running, running_in_blocks, split_hot_groups, spread_groups
 from tieout.rules import Rules
 from tieout.sources.workspace import materialize
 
@@ -68,7 +68,8 @@ def unusual_entries(entries: DataFrame, rules: Rules, deviations: int = 30, min_
     ordinary, hot = split_hot_groups(positive, _ACCOUNT_SIDE)
 
     measured = (
-        ordinary.withColumn("entries", F.count("*").over(Window.partitionBy(*_ACCOUNT_SIDE)))
+        spread_groups(ordinary, _ACCOUNT_SIDE, entries.count())
+        .withColumn("entries", F.count("*").over(Window.partitionBy(*_ACCOUNT_SIDE)))
         .where(F.col("entries") >= min_entries)
         .transform(_median_by_sorting, F.col("amount"), "median_amount")
         .transform(_median_by_sorting, _deviation(), "median_deviation")
