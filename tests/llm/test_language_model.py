@@ -2,7 +2,9 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +16,7 @@ from tieout.llm import context_mixing, event_counts
 from tieout.llm.context_mixing import mixing_scores, train_mixing_model
 from tieout.llm.frames import BROADCAST_KEYS_SETTING
 from tieout.llm.language_model import score_documents
+from tieout.llm.phrases import Phrases, distinct_numbers
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +30,26 @@ def bits(model, *texts: str) -> np.ndarray:
     return context_mixing._code_lengths(model.trees, model.table.look_up, context_mixing._Stream.of(pa.array(texts)))
 
 
+def shard_of(texts: list[str]) -> event_counts.PhraseCounts:
+    stream = context_mixing._Stream.of(pa.array(texts))
+    phrases = Phrases(stream.data)
+    return phrases.strings, phrases.counts(stream.coded())
+
+
+def answers(model, shard: event_counts.PhraseCounts, asked: pa.Array) -> pa.Array:
+    answer = partial(context_mixing._event_entries, model.trees)
+    return event_counts._answers(shard, event_counts._summed([]), asked, answer)
+
+
+def peak_array_bytes(work) -> int:
+    tracemalloc.start()
+    try:
+        work()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
 def test_unseen_prose_is_cheap_and_scrambled_prose_is_not(spark, model):
     chance = random.Random(2)
     text = prose(chance, 300)
@@ -105,6 +128,56 @@ def test_stored_counts_take_less_room_than_twice_the_text(spark):
     assert stored.nbytes < 2 * len(text)
 
 
+def test_a_shard_is_answered_in_little_memory_even_if_one_word_fills_it(model):
+    chance = random.Random(10)
+    # Words made up for the test, all after the same frequent one.
+    shard = shard_of([" ".join(f"the {chance.getrandbits(40):x}" for _ in range(100_000))])
+    assert peak_array_bytes(lambda: answers(model, shard, shard[0])) < 10 * shard[0].nbytes
+
+
+def test_a_slice_of_texts_is_scored_in_little_memory(model):
+    texts = [prose(random.Random(11), 500)] * 1500
+    shard, stream = shard_of(texts), context_mixing._Stream.of(pa.array(texts))
+    entries = answers(model, shard, shard[0])
+    peak = peak_array_bytes(lambda: context_mixing._mixed_lengths(model.trees, stream, Phrases(stream.data), entries))
+    assert peak < 25 * len(stream.data)
+
+
+@pytest.mark.parametrize("block_bytes", [1, 50, 1000])
+def test_answers_do_not_depend_on_where_blocks_are_cut(model, monkeypatch, block_bytes):
+    chance = random.Random(12)
+    shard = shard_of([prose(chance, 150), "", "a", "x" * 300 + "a", "x" * 300 + "b"])
+    stream = context_mixing._Stream.of(pa.array([prose(chance, 100), "", "a b", "x" * 300 + "c"]))
+    table = context_mixing.ContextTable.from_counts(model.trees, *event_counts._event_counts(*shard))
+    monkeypatch.setattr(event_counts, "_BLOCK_BYTES", block_bytes)
+    phrases = Phrases(stream.data)
+    found = context_mixing._mixed_lengths(model.trees, stream, phrases, answers(model, shard, phrases.strings))
+    assert found.tolist() == context_mixing._code_lengths(model.trees, table.look_up, stream).tolist()
+
+
+def test_long_words_crowd_no_shard_and_keep_their_scores(spark, settings, monkeypatch):
+    chance = random.Random(13)
+    # Words made up for the test: many short ones, and a few long ones that hold most of the bytes.
+    short = [f"{chance.getrandbits(24):x}" for _ in range(5000)]
+    long = [f"z{chance.randrange(100)}" + "ab" * 600 + chance.choice("cd") for _ in range(200)]
+    docs = documents(spark, [(1, " ".join(short + long))])
+    expected = mixing_scores(docs, train_mixing_model(docs)).first().bits
+
+    settings({BROADCAST_KEYS_SETTING: 0})
+    monkeypatch.setattr(event_counts, "_SHARD_EVENTS", 2**16)
+    sharded = train_mixing_model(docs)
+    sizes = [event_counts.strings_in(row).nbytes for row in sharded.counts.rows.toArrow().to_pylist()]
+    assert max(sizes) < 3 * sum(sizes) / sharded.counts.shards
+    assert mixing_scores(docs, sharded).first().bits == expected
+
+
+@pytest.mark.parametrize(("count", "limit"), [(0, 1), (1, 1), (200_000, 50), (200_000, 2**40), (1000, 2**63)])
+def test_distinct_numbers_are_those_that_numpy_finds(count, limit):
+    values = np.random.default_rng(14).integers(limit, size=count)
+    expected = np.unique(values, return_inverse=True)
+    assert [part.tolist() for part in distinct_numbers(values)] == [part.tolist() for part in expected]
+
+
 def test_baseline_equals_a_count_by_hand(spark):
     chance = random.Random(6)
     rows = [*enumerate(prose(chance, chance.randint(1, 80)).title() for _ in range(60)), *odd_rows(100_000)]

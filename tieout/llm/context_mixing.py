@@ -25,7 +25,18 @@ from pyspark.sql import functions as F
 
 from tieout.llm.event_counts import EventCounts, PhraseCounts, joined_by_phrase, map_groups, rows_of, strings_in
 from tieout.llm.frames import Batches, broadcast_keys, map_batches, slices, sum_over_tasks, texts_of
-from tieout.llm.phrases import END, HISTORY, PAIR_BITS, PAIR_MASK, Phrases, bytes_of, events_of, strings_of, with_trees
+from tieout.llm.phrases import (
+    END,
+    HISTORY,
+    PAIR_BITS,
+    PAIR_MASK,
+    Phrases,
+    bytes_of,
+    distinct_numbers,
+    events_of,
+    strings_of,
+    with_trees,
+)
 from tieout.llm.words import offsets_of, owners, ranges, single_spaced
 from tieout.sources.workspace import materialize, shuffles_released
 
@@ -48,12 +59,14 @@ class DecisionTrees(NamedTuple):
     """Huffman trees of the next byte, chosen by a hash of the last two. A byte takes under three decisions, not eight.
 
     The path of a pair of a tree and a byte is ``depths[pair]`` consecutive ``steps`` from ``starts[pair]``. A step
-    is twice the node's number plus the branch taken.
+    is twice the node's number plus the branch taken. The branches alone are the string ``branches[paths[pair]]``.
     """
 
     starts: np.ndarray
     depths: np.ndarray
     steps: np.ndarray
+    paths: np.ndarray
+    branches: pa.Array
 
     @classmethod
     def from_counts(cls, pair_counts: np.ndarray) -> Self:
@@ -63,8 +76,9 @@ class DecisionTrees(NamedTuple):
         tree = np.array([number[row.tobytes()] for row in pair_counts])
         groups = np.array_split(np.array(list(distinct.values()), np.float64), -(-len(distinct) // 128))
         depths, steps = map(np.concatenate, zip(*map(_huffman_paths, groups)))
-        starts = offsets_of(depths.ravel())[:-1].reshape(depths.shape)
-        return cls(starts[tree].ravel(), depths[tree].ravel(), steps)
+        offsets, paths = offsets_of(depths.ravel()), (256 * tree[:, None] + np.arange(256)).astype(np.int32).ravel()
+        branches = strings_of((steps & 1).astype(np.uint8), offsets)
+        return cls(offsets.take(paths), depths.take(paths), steps, paths, branches)
 
     def walk(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every decision on the paths of the pairs: the index of its pair, and its step."""
@@ -112,7 +126,7 @@ def _event_entries(trees: DecisionTrees, events: np.ndarray, counts: np.ndarray)
     entries = np.repeat(_table_entries(np.zeros(len(counts)), counts), depths)
     contested, offsets = np.flatnonzero(~(opens & np.roll(opens, -1))), offsets_of(depths)
     owner, steps = trees.walk(pairs.take(contested))
-    cells, cell = np.unique(opens.take(contested).cumsum().take(owner) << 8 | steps >> 1, return_inverse=True)
+    cells, cell = distinct_numbers(opens.take(contested).cumsum().take(owner) << 8 | steps >> 1)
     branches = np.bincount(2 * cell + (steps & 1), counts.take(contested).take(owner), 2 * len(cells))
     found = _table_entries(branches[0::2], branches[1::2]).take(cell)
     entries[ranges(offsets.take(contested), depths.take(contested))] = _towards_taken(found, steps)
@@ -238,9 +252,9 @@ class _Learner:
     def predict(self, text: np.ndarray, entries: np.ndarray) -> _Guess:
         gate = (entries[1] & 1) + 2 * (entries[2] & 1)
         inputs, weight_set = entries.astype(np.float32), text * len(_START_WEIGHTS) + gate
-        mixed = sum(row.take(weight_set) * logits for row, logits in zip(self.weights, inputs)).clip(-15.9, 15.9)
+        mixed = sum(row[weight_set] * logits for row, logits in zip(self.weights, inputs)).clip(-15.9, 15.9)
         cell = text * _MAP_CELLS + (mixed * (_MAP_CELLS / 32) + _MAP_CELLS / 2).astype(np.int8)
-        return _Guess(inputs, weight_set, mixed, cell, mixed + self.shifts.take(cell))
+        return _Guess(inputs, weight_set, mixed, cell, mixed + self.shifts[cell])
 
     def learn(self, guess: _Guess, taken: np.ndarray) -> None:
         chance = 1 / (1 + np.exp(-guess.refined))
@@ -268,34 +282,35 @@ def _code_lengths(trees: DecisionTrees, look_up: Callable[[np.ndarray], np.ndarr
 
 def _mixed_lengths(trees: DecisionTrees, stream: _Stream, phrases: Phrases, entries: pa.Array) -> np.ndarray:
     """The bits that each text costs, given each phrase's entries towards the branches that it takes."""
-    (known, offsets), pairs = bytes_of(entries), with_trees(stream.data)
-    slots = phrases.slots(offsets, trees.depths.astype(np.uint8).take(pairs))
     cuts = np.flatnonzero(np.diff(stream.starts // _CODED_AT_ONCE)) + 1
-    groups = zip(np.split(stream.starts, cuts), np.split(stream.lengths, cuts))
-    return np.concatenate([_mix(trees, pairs, known.view(np.int8), slots, *group) for group in groups])
+    ends, bits = [*stream.starts[cuts], len(stream.data)], []
+    for starts, lengths, end in zip(np.split(stream.starts, cuts), np.split(stream.lengths, cuts), ends):
+        known = phrases.spread(entries, np.append(starts, end))
+        pairs = with_trees(stream.data[starts[0] - HISTORY : end])[HISTORY:]
+        bits.append(_mix(trees.branches.take(trees.paths.take(pairs)), known, starts - starts[0], lengths))
+    return np.concatenate(bits)
 
 
 def _mix(
-    trees: DecisionTrees,
-    pairs: np.ndarray,
-    known: np.ndarray,
-    slots: list[np.ndarray],
-    starts: np.ndarray,
-    lengths: np.ndarray,
+    paths: pa.Array, known: list[tuple[np.ndarray, np.ndarray]], starts: np.ndarray, lengths: np.ndarray
 ) -> np.ndarray:
-    """The bits of some of a stream's texts. They advance together: a block of bytes is predicted, then learned from."""
+    """The bits of some texts, given the branches of each byte, and the entries as ``Phrases.spread`` lays them out.
+
+    The texts advance together: a block of bytes is predicted, then learned from.
+    """
     # With the longest texts first, those that are still going are always a leading part of every array.
-    order = np.argsort(-lengths)
+    order, (branches, offsets) = np.argsort(-lengths), bytes_of(paths)
     starts, lengths, learner = starts[order], lengths[order], _Learner(len(order))
+    known = [(row.view(np.int8), own[order] - offsets.take(starts)) for row, own in known]
     nats, done = np.zeros(len(order)), 0
     while going := np.count_nonzero(lengths > done):
         block = min(done + _FIRST_BLOCK, _LARGEST_BLOCK)
-        sizes = np.minimum(lengths[:going] - done, block)
-        places = ranges(starts[:going] + done, sizes)
-        owner, steps = trees.walk(pairs.take(places))
-        firsts = np.searchsorted(owner, offsets_of(sizes))
-        depth, taken = ranges(0, trees.depths.take(pairs.take(places))), (steps & 1).astype(np.float32)
-        entries = np.stack([known.take(slot.take(places).take(owner) + depth) for slot in slots])
+        opens = offsets.take(starts[:going] + done)
+        sizes = offsets.take(starts[:going] + np.minimum(lengths[:going], done + block)) - opens
+        places, firsts = ranges(opens, sizes), offsets_of(sizes)
+        steps = branches[places]
+        taken = steps.astype(np.float32)
+        entries = np.stack([row[places + np.repeat(shift[:going], sizes)] for row, shift in known])
 
         guess = learner.predict(owners(firsts), _towards_taken(entries, steps))
         losses = np.log(1 + np.exp(guess.refined)) - taken * guess.refined

@@ -3,17 +3,21 @@
 A shard is a range of the sorted phrases, so it holds all events of a context unless one of its bounds begins with that
 context. The counts of those few contexts are added up over all shards. Phrases travel as sorted, distinct lists, so a
 frequent one crowds no shard.
+
+Events take dozens of times the room of the phrases that spell them, so a task works through a shard in small blocks.
+Blocks share contexts only at their ends, as shards do.
 """
 
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, pairwise
+from itertools import groupby, islice, pairwise
 from operator import itemgetter, methodcaller
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +29,9 @@ from tieout.sources.workspace import materialize
 
 _SHARD_EVENTS = 2**23
 _SAMPLE_STRIDE_SHARE = 2**-10
-_PHRASES_ANSWERED_AT_ONCE = 2**18
+_SAMPLE_ROW_STRIDE = 8
+_BOUND_BYTES = 2**10
+_ASKED_BYTES, _BLOCK_BYTES = 2**23, 2**17
 
 Counts = tuple[np.ndarray, np.ndarray]
 PhraseCounts = tuple[pa.Array, np.ndarray]
@@ -56,11 +62,22 @@ def _by_shard(phrases: pa.Array, bounds: list[bytes]) -> Iterator[tuple[int, sli
     return ((shard, slice(start, end)) for shard, (start, end) in enumerate(pairwise(cuts)) if start < end)
 
 
-def _on_border(events: np.ndarray, counts: np.ndarray, bounds: list[bytes], shard: int) -> Counts:
-    """The counts of those events whose context the shard may share with others."""
-    own, _ = events_of(pa.array(bounds[max(shard - 1, 0) : shard + 1], pa.large_binary()))
-    shared = np.isin(events >> 8, own >> 8)
-    return events[shared], counts[shared]
+def _blocks(phrases: pa.Array) -> list[slice]:
+    """Cut phrases into runs of about ``_BLOCK_BYTES``, which bounds the arrays that their events need."""
+    starts = bytes_of(phrases)[1][:-1]
+    cuts = np.flatnonzero(np.diff(starts // _BLOCK_BYTES, prepend=-1)).tolist()
+    return [slice(start, end) for start, end in pairwise([*cuts, len(phrases)])]
+
+
+def _border_contexts(bounds: list[bytes], shard: int) -> np.ndarray:
+    """The contexts that the shard may share with others."""
+    return events_of(pa.array(bounds[max(shard - 1, 0) : shard + 1], pa.large_binary()))[0] >> 8
+
+
+def _within(contexts: np.ndarray, events: np.ndarray, counts: np.ndarray) -> Counts:
+    """The counts of those events that have one of the contexts."""
+    kept = np.isin(events >> 8, contexts)
+    return events[kept], counts[kept]
 
 
 def _event_counts(phrases: pa.Array, counts: np.ndarray) -> Counts:
@@ -80,16 +97,47 @@ def joined_by_phrase(values: pa.Array, offsets: np.ndarray) -> pa.Array:
     return strings_of(data, starts.take(offsets))
 
 
+class _Block:
+    """The events of a run of sorted, distinct phrases, which training saw ``counts`` times each."""
+
+    def __init__(self, phrases: pa.Array, counts: np.ndarray):
+        (self._events, offsets), self._counts = events_of(phrases), counts
+        self._sizes = np.diff(offsets)
+        self._outer = np.append(self._events[: offsets[1]], self._events[offsets[-2] :]) >> 8
+
+    def border(self) -> Counts:
+        """Its own counts in the contexts of its first and last phrase, which alone can reach beyond it."""
+        return _summed([_within(self._outer, self._events, np.repeat(self._counts, self._sizes))])
+
+    def answers(self, border: Counts, wanted: np.ndarray, answer: Callable[..., pa.Array]) -> pa.Array:
+        """A string for each phrase, empty unless it is ``wanted``, given the full counts of shared contexts."""
+        border_events, border_counts = _within(self._outer, *border)
+        events, event = np.unique(np.append(self._events, border_events), return_inverse=True)
+        event, shared = np.split(event, [len(self._events)])
+        sums = np.bincount(event, np.repeat(self._counts, self._sizes), len(events))
+        sums[shared] = border_counts
+        found = answer(events, sums).take(event[np.repeat(wanted, self._sizes)])
+        return joined_by_phrase(found, offsets_of(self._sizes * wanted))
+
+
 def _answers(stored: PhraseCounts, border: Counts, asked: pa.Array, answer: Callable[..., pa.Array]) -> pa.Array:
-    (phrases, counts), (border_events, border_counts) = stored, border
-    encoded = pa.concat_arrays([phrases, asked]).dictionary_encode()
-    own, wanted = np.split(encoded.indices.to_numpy(), [len(phrases)])
-    predicted, offsets = events_of(encoded.dictionary)
-    events, event = np.unique(np.append(predicted, border_events), return_inverse=True)
-    event, shared = np.split(event, [len(predicted)])
-    sums = np.bincount(event, np.repeat(np.bincount(own, counts, len(offsets) - 1), np.diff(offsets)), len(events))
-    sums[shared] = border_counts
-    return joined_by_phrase(answer(events, sums).take(event), offsets).take(wanted)
+    phrases, places = distinct(pa.concat_arrays([stored[0], asked]))
+    own, sought = np.split(places, [len(stored[0])])
+    counts, wanted = np.bincount(own, stored[1], len(phrases)), np.bincount(sought, minlength=len(phrases)) > 0
+    spans = _blocks(phrases)
+    blocks = [_Block(phrases[at], counts[at]) for at in spans]
+    events, sums = _summed([block.border() for block in blocks])
+    inner = ~np.isin(events, border[0])
+    border = np.append(events[inner], border[0]), np.append(sums[inner], border[1])
+    found = pa.concat_arrays([block.answers(border, wanted[at], answer) for block, at in zip(blocks, spans)])
+    return found.take(sought)
+
+
+def _thinned(batches: Batches) -> Batches:
+    """Evenly spaced rows of the batches, gathered into batches of the same size again."""
+    thin = (batch[::_SAMPLE_ROW_STRIDE] for batch in batches)
+    while parts := list(islice(thin, _SAMPLE_ROW_STRIDE)):
+        yield pa.concat_batches(parts)
 
 
 def rows_of(batches: Batches) -> Iterator[dict]:
@@ -135,14 +183,16 @@ class EventCounts:
     def of(cls, source: DataFrame, phrases_in: Callable[[Batches], Iterator[PhraseCounts]], total: int) -> Self:
         """Add up the counts of sorted, distinct phrases that ``phrases_in`` yields, for about ``total`` events.
 
-        A sample places the bounds. It decides how even the shards are, never a count.
+        A sample places the bounds. It decides how even the shards are in bytes, never a count.
         """
         shards, stride = total // _SHARD_EVENTS + 1, max(1, int(_SHARD_EVENTS * _SAMPLE_STRIDE_SHARE))
 
         def sample(batches: Batches) -> Batches:
-            for phrases, _ in phrases_in(batches):
-                drawn = np.random.default_rng(phrases.nbytes).integers(len(phrases), size=len(phrases) // stride + 1)
-                yield pa.record_batch({"phrase": phrases.take(drawn).cast(pa.binary())})
+            for phrases, _ in phrases_in(_thinned(batches)):
+                data, offsets = bytes_of(phrases)
+                places = np.random.default_rng(phrases.nbytes).integers(len(data), size=len(data) // stride + 1)
+                drawn = pc.binary_slice(phrases, 0, _BOUND_BYTES).take(np.searchsorted(offsets, places, "right") - 1)
+                yield pa.record_batch({"phrase": drawn.cast(pa.binary())})
 
         bounds = []
         if shards > 1:
@@ -160,10 +210,13 @@ class EventCounts:
             parts = list(group)
             shard, (phrases, index) = parts[0]["shard"], distinct(pa.concat_arrays([*map(strings_in, parts)]))
             counts = np.bincount(index, np.concatenate([_unpack(part["counts"]) for part in parts]))
-            events, times = _event_counts(phrases, counts)
-            border = [*map(_pack, _summed([_on_border(events, times, bounds, shard)]))]
-            packed = {**_pack_strings(phrases), "counts": _pack(counts), "border": border}
-            yield pa.RecordBatch.from_pylist([{"shard": shard, **packed, "size": len(events)}])
+            contexts, border, size = _border_contexts(bounds, shard), [], 0
+            for at in _blocks(phrases):
+                events, times = _event_counts(phrases[at], counts[at])
+                border.append(_summed([_within(contexts, events, times)]))
+                size += len(events)
+            packed = {**_pack_strings(phrases), "counts": _pack(counts), "border": [*map(_pack, _summed(border))]}
+            yield pa.RecordBatch.from_pylist([{"shard": shard, **packed, "size": size}])
 
         schema = "shard bigint, strings binary, sizes binary, counts binary"
         partial = map_batches(source, count, schema)
@@ -198,7 +251,8 @@ class EventCounts:
                 )
 
         def replies(shard: int, stored: PhraseCounts, asked: dict[int, pa.Array]) -> pa.RecordBatch:
-            found = _answers(stored, _on_border(*border, bounds, shard), pa.concat_arrays([*asked.values()]), answer)
+            shared = _within(_border_contexts(bounds, shard), *border)
+            found = _answers(stored, shared, pa.concat_arrays([*asked.values()]), answer)
             parts = zip(asked, pairwise(offsets_of([*map(len, asked.values())])))
             return pa.RecordBatch.from_pylist(
                 [{"request": n, "shard": shard, **_pack_strings(found[start:end])} for n, (start, end) in parts]
@@ -211,7 +265,7 @@ class EventCounts:
                     stored = strings_in(row), _unpack(row["counts"])
                     continue
                 asked[row["request"]] = phrases = strings_in(row)
-                if (waiting := waiting + len(phrases)) >= _PHRASES_ANSWERED_AT_ONCE:
+                if (waiting := waiting + phrases.nbytes) >= _ASKED_BYTES:
                     yield replies(row["shard"], stored, asked)
                     asked, waiting = {}, 0
             if asked:

@@ -24,6 +24,7 @@ TREE_BITS = 11
 PAIR_BITS = TREE_BITS + 8
 PAIR_MASK = np.uint64(2**PAIR_BITS - 1)
 _SPREAD = np.uint32(0x9E3779B1)
+_RANKED_AT_ONCE = 2**16
 # A word pair opens with an end mark, so that a text's first word follows two of them, as it does in the text.
 _GRAM, _OPENING, _WORD, _WORD_PAIR = 0, 1, 2, END
 
@@ -73,8 +74,29 @@ def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return encoded.dictionary.take(order), places.take(encoded.indices.to_numpy())
 
 
-def _spelled(numbers: pa.Array, width: int) -> pa.Array:
-    data = numbers.to_numpy().astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:]
+def distinct_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`distinct` for 64-bit numbers that are not negative. They are overwritten, to spare a copy."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(values, return_inverse=True)
+    # Each number takes its index along in its spare bits, so sorting in place does the work of an indirect sort.
+    parts = [values[start : start + _RANKED_AT_ONCE] for start in range(0, len(values), _RANKED_AT_ONCE)]
+    for number, part in enumerate(parts):
+        part <<= bits
+        part |= np.arange(len(part)) + number * _RANKED_AT_ONCE
+    values.sort()
+    found, places, last, place = [values[:0]], np.empty(len(values), np.int32), -1, -1
+    for part in parts:
+        numbers = part >> bits
+        opens = np.diff(numbers, prepend=last) != 0
+        places[part & (2**bits - 1)] = opens.cumsum(dtype=np.int32) + place
+        found.append(numbers[opens])
+        last, place = numbers[-1], place + len(found[-1])
+    return np.concatenate(found), places
+
+
+def _spelled(numbers: np.ndarray, width: int) -> pa.Array:
+    data = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:]
     return strings_of(data.tobytes(), np.arange(len(numbers) + 1) * width)
 
 
@@ -87,38 +109,46 @@ class Phrases:
     """The sorted, distinct phrases, as ``strings``, of single-spaced texts that stand between runs of end marks."""
 
     def __init__(self, data: np.ndarray):
-        bounds = np.append(0, _word_ends(data))
-        self._opens, self._sizes = bounds[:-1], np.diff(bounds)
-        self._early = ranges(self._opens, np.minimum(self._sizes, 2))
         padded = np.append(np.zeros(7, np.uint8), data)
-        last_five = np.ndarray(len(data), ">u8", padded, strides=(1,)) & np.uint64(256 ** (HISTORY + 1) - 1)
+        last_eight = np.ndarray(len(data), ">i8", padded, strides=(1,))
+        grams, gram = distinct_numbers(last_eight & (256 ** (HISTORY + 1) - 1))
 
-        grams, gram = distinct(pa.array(last_five))
-        openings, opening = distinct(pa.array(last_five.take(self._early) & 0xFFFFFF))
+        bounds = np.append(0, _word_ends(data))
+        self._opens = bounds[:-1]
+        self._early = ranges(self._opens, np.minimum(np.diff(bounds), 2))
+        openings, opening = distinct_numbers(last_eight[self._early] & 0xFFFFFF)
         words, word = distinct(strings_of(data, bounds))
-        pairs, pair = np.unique(np.roll(word, 1).astype(np.int64) << 32 | word, return_inverse=True)
+        pairs, pair = distinct_numbers(np.roll(word, 1).astype(np.int64) * len(words) + word)
         kinds = [
             _of_kind(_GRAM, _spelled(grams, HISTORY + 1)),
             _of_kind(_OPENING, _spelled(openings, 3)),
             _of_kind(_WORD, words),
-            _of_kind(_WORD_PAIR, words.take(pairs >> 32), words.take(pairs.astype(np.int32))),
+            _of_kind(_WORD_PAIR, *map(words.take, np.divmod(pairs, len(words)))),
         ]
-        firsts = offsets_of([len(kind) for kind in kinds]).tolist()
         self.strings = pa.concat_arrays(kinds)
-        self._uses = [use + first for use, first in zip((gram, opening, word, pair), firsts)]
+        self._uses = gram, opening, word, pair
+        for use, first in zip(self._uses, offsets_of([len(kind) for kind in kinds]).tolist()):
+            use += first
 
     def counts(self, coded: np.ndarray) -> np.ndarray:
         """How often each phrase occurs among the ``coded`` bytes."""
         counted = (coded, *(coded.take(places) for places in (self._early, self._opens, self._opens)))
-        return sum(np.bincount(use[mask], minlength=len(self.strings)) for use, mask in zip(self._uses, counted))
+        counts = np.zeros(len(self.strings), np.int64)
+        for use, mask in zip(self._uses, counted):
+            np.add.at(counts, use[mask], 1)
+        return counts
 
-    def slots(self, offsets: np.ndarray, widths: np.ndarray) -> list[np.ndarray]:
-        """Where each byte's ``widths`` values start, if those of each phrase start at its offset.
+    def spread(self, values: pa.Array, cuts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Lay out the phrases' ``values``, a string for each, along the texts between consecutive ``cuts``.
 
-        There is one array for the last four bytes as context, one for the word so far, and one for the word pair.
+        Returns the values in the order of the bytes, and where those of each text start: once for the last four bytes
+        as context, once for the word so far, and once for the word pair.
         """
-        gram, opening, word, pair = (offsets.take(use) for use in self._uses)
-        before = offsets_of(widths)[:-1]
-        in_word = np.repeat(word - before.take(self._opens + 2, mode="clip"), self._sizes) + before
-        in_word[self._early] = opening
-        return [gram, in_word, np.repeat(pair - before.take(self._opens), self._sizes) + before]
+        early, words = np.searchsorted(self._early, cuts), np.searchsorted(self._opens, cuts)
+        gram, opening, word, pair = (use[at[0] : at[-1]] for use, at in zip(self._uses, (cuts, early, words, words)))
+        sizes = np.diff(self._opens[words[0] : words[-1]], append=cuts[-1])
+        in_word, rows = np.insert(opening, np.minimum(sizes, 2).cumsum(), word), []
+        for uses, firsts in ((gram, cuts), (in_word, early + words), (pair, words)):
+            data, offsets = bytes_of(values.take(uses))
+            rows.append((data, offsets.take(firsts[:-1] - firsts[0])))
+        return rows
