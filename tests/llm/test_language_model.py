@@ -16,7 +16,7 @@ from tieout.llm import context_mixing, event_counts
 from tieout.llm.context_mixing import mixing_scores, train_mixing_model
 from tieout.llm.frames import BROADCAST_KEYS_SETTING
 from tieout.llm.language_model import score_documents
-from tieout.llm.phrases import Phrases, distinct_numbers
+from tieout.llm.phrases import Phrases, distinct, distinct_numbers, events_of
 
 
 @pytest.fixture(scope="module")
@@ -155,6 +155,65 @@ def test_answers_do_not_depend_on_where_blocks_are_cut(model, monkeypatch, block
     assert found.tolist() == context_mixing._code_lengths(model.trees, table.look_up, stream).tolist()
 
 
+def test_answering_a_shard_hashes_few_of_its_phrases(model, monkeypatch):
+    chance, hashed = random.Random(15), []
+    # Words made up for the test.
+    shard = shard_of([" ".join(f"{chance.getrandbits(24):x}" for _ in range(20_000))])
+    monkeypatch.setattr(event_counts, "events_of", lambda phrases: hashed.append(len(phrases)) or events_of(phrases))
+    answers(model, shard, shard[0])
+    assert sum(hashed) < len(shard[0]) / 100
+
+
+def test_contexts_that_nobody_asks_for_are_not_worked_out(model, monkeypatch):
+    chance, worked_out, entries = random.Random(16), [], context_mixing._table_entries
+    # Words made up for the test.
+    shard = shard_of([" ".join(f"{chance.getrandbits(24):x}" for _ in range(20_000))])
+    expected = answers(model, shard, shard[0])[::5000]
+    monkeypatch.setattr(
+        context_mixing, "_table_entries", lambda zeros, ones: worked_out.append(len(ones)) or entries(zeros, ones)
+    )
+    assert answers(model, shard, shard[0][::5000]) == expected
+    assert sum(worked_out) < len(shard[0]) / 10
+
+
+@pytest.mark.parametrize("block_bytes", [40, 700, 2**17])
+def test_odd_bytes_and_long_common_prefixes_are_answered_as_the_table_does(model, monkeypatch, block_bytes):
+    chance = random.Random(17)
+
+    def text(words: int) -> str:
+        # Garbled words made up for the test.
+        stems = chance.choices(["", "", "y" * 27, "y" * 100], k=words)
+        return " ".join(stem + "".join(chance.choices("ab\0\1é", k=chance.randint(1, 4))) for stem in stems)
+
+    seen = text(40)
+    shard, stream = shard_of([seen, text(200)]), context_mixing._Stream.of(pa.array([seen, "", text(30)]))
+    table = context_mixing.ContextTable.from_counts(model.trees, *event_counts._event_counts(*shard))
+    monkeypatch.setattr(event_counts, "_BLOCK_BYTES", block_bytes)
+    phrases = Phrases(stream.data)
+    found = context_mixing._mixed_lengths(model.trees, stream, phrases, answers(model, shard, phrases.strings))
+    assert found.tolist() == context_mixing._code_lengths(model.trees, table.look_up, stream).tolist()
+
+
+def test_grams_equal_a_count_by_hand():
+    chance = random.Random(18)
+    # Letters made up for the test, with enough different grams to displace each other among the recent ones.
+    text = "".join(chance.choices("abcdefghij", k=200_000))
+    data = b"\n\n\n\n" + text.encode() + b" \n"
+    phrases, counts = shard_of([text])
+    found = {phrase[1:]: count for phrase, count in zip(phrases.to_pylist(), counts) if phrase[0] == 0 and count}
+    assert found == Counter(data[start : start + 5] for start in range(len(data) - 4))
+
+
+@pytest.mark.parametrize("sizes", [[0], [3], [7], [8], [0, 1, 5, 27, 28, 29, 32, 33, 80]])
+def test_distinct_strings_are_those_that_python_sorts(sizes):
+    chance = random.Random(19)
+    tails = [bytes(chance.choices(b"\0 a\xff", k=3)) for _ in range(40_000)]
+    values = [tail[:size].rjust(size, b"\xc3") for tail, size in zip(tails, chance.choices(sizes, k=len(tails)))]
+    found, places = distinct(pa.array(values, pa.large_binary()))
+    assert found.to_pylist() == sorted(set(values))
+    assert found.take(places).to_pylist() == values
+
+
 def test_long_words_crowd_no_shard_and_keep_their_scores(spark, settings, monkeypatch):
     chance = random.Random(13)
     # Words made up for the test: many short ones, and a few long ones that hold most of the bytes.

@@ -15,6 +15,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -23,21 +24,21 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.event_counts import EventCounts, PhraseCounts, joined_by_phrase, map_groups, rows_of, strings_in
+from tieout.llm.event_counts import Chains, EventCounts, PhraseCounts, joined_by_phrase, map_groups, rows_of, strings_in
 from tieout.llm.frames import Batches, broadcast_keys, map_batches, slices, sum_over_tasks, texts_of
 from tieout.llm.phrases import (
     END,
     HISTORY,
     PAIR_BITS,
     PAIR_MASK,
+    Layout,
     Phrases,
     bytes_of,
-    distinct_numbers,
     events_of,
     strings_of,
     with_trees,
 )
-from tieout.llm.words import offsets_of, owners, ranges, single_spaced
+from tieout.llm.words import offsets_of, single_spaced
 from tieout.sources.workspace import materialize, shuffles_released
 
 _TREE_BITS = PAIR_BITS - 8
@@ -59,14 +60,12 @@ class DecisionTrees(NamedTuple):
     """Huffman trees of the next byte, chosen by a hash of the last two. A byte takes under three decisions, not eight.
 
     The path of a pair of a tree and a byte is ``depths[pair]`` consecutive ``steps`` from ``starts[pair]``. A step
-    is twice the node's number plus the branch taken. The branches alone are the string ``branches[paths[pair]]``.
+    is twice the node's number plus the branch taken.
     """
 
     starts: np.ndarray
     depths: np.ndarray
     steps: np.ndarray
-    paths: np.ndarray
-    branches: pa.Array
 
     @classmethod
     def from_counts(cls, pair_counts: np.ndarray) -> Self:
@@ -77,14 +76,14 @@ class DecisionTrees(NamedTuple):
         groups = np.array_split(np.array(list(distinct.values()), np.float64), -(-len(distinct) // 128))
         depths, steps = map(np.concatenate, zip(*map(_huffman_paths, groups)))
         offsets, paths = offsets_of(depths.ravel()), (256 * tree[:, None] + np.arange(256)).astype(np.int32).ravel()
-        branches = strings_of((steps & 1).astype(np.uint8), offsets)
-        return cls(offsets.take(paths), depths.take(paths), steps, paths, branches)
+        return cls(offsets.take(paths).astype(np.int32), depths.take(paths).astype(np.uint8), steps)
 
     def walk(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """For every decision on the paths of the pairs: the index of its pair, and its step."""
-        depths = self.depths.take(pairs)
-        offsets = offsets_of(depths)
-        owner = np.repeat(np.arange(len(pairs)), depths)
+        offsets = offsets_of(self.depths.take(pairs))
+        owner = np.zeros(offsets[-1], np.int64)
+        owner[offsets[1:-1]] = 1
+        owner = owner.cumsum()
         return owner, self.steps.take((self.starts.take(pairs) - offsets[:-1]).take(owner) + np.arange(offsets[-1]))
 
 
@@ -118,18 +117,30 @@ def _towards_taken(entries: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return (entries - sure) * (2 * (steps & 1).astype(np.int8) - 1) + sure
 
 
-def _event_entries(trees: DecisionTrees, events: np.ndarray, counts: np.ndarray) -> pa.Array:
-    """For each of the sorted, distinct events, its decisions' entries towards the branches that it takes."""
-    pairs, opens = _pairs_of(events), np.append(True, np.diff(events >> 8) != 0)[: len(events)]
-    depths = trees.depths.take(pairs)
+def _event_entries(trees: DecisionTrees, chains: Chains) -> pa.Array:
+    """For each wanted chain of events, its decisions' entries towards the branches that it takes."""
+    sizes = np.diff(offsets_of(trees.depths.take(chains.pairs)).take(chains.offsets))
+    offsets, wanted = offsets_of(sizes * chains.wanted), np.flatnonzero(chains.wanted)
     # Most contexts were only ever followed by one byte, so that all its decisions have the same counts.
-    entries = np.repeat(_table_entries(np.zeros(len(counts)), counts), depths)
-    contested, offsets = np.flatnonzero(~(opens & np.roll(opens, -1))), offsets_of(depths)
-    owner, steps = trees.walk(pairs.take(contested))
-    cells, cell = distinct_numbers(opens.take(contested).cumsum().take(owner) << 8 | steps >> 1)
-    branches = np.bincount(2 * cell + (steps & 1), counts.take(contested).take(owner), 2 * len(cells))
-    found = _table_entries(branches[0::2], branches[1::2]).take(cell)
-    entries[ranges(offsets.take(contested), depths.take(contested))] = _towards_taken(found, steps)
+    entries = np.repeat(_table_entries(0, chains.counts.take(wanted)), sizes.take(wanted))
+    shared = np.bincount(chains.contexts) > 1
+    in_shared, contexts = shared.take(chains.contexts), np.count_nonzero(shared)
+    answered = np.flatnonzero(in_shared & chains.wanted)
+    contested = np.append(answered, np.flatnonzero(in_shared & ~chains.wanted))
+    pairs = chains.pairs.take(chains.offsets.take(contested))
+    owner, steps = trees.walk(pairs)
+
+    # One of the decisions at each node of a context lends its index to them all, which spares a sort.
+    context = (shared.cumsum() - 1).take(chains.contexts.take(contested))
+    nodes, decisions = (steps >> 1).astype(np.int64) * contexts + context.take(owner), np.arange(len(steps))
+    lenders = np.empty(255 * contexts, np.int32)
+    lenders[nodes] = decisions.astype(np.int32)
+    taken = (2 * lenders.take(nodes) + (steps & 1)).astype(np.int64)
+    branches = np.bincount(taken, chains.counts.take(contested).take(owner), 2 * len(steps))
+    firsts = offsets_of(trees.depths.take(pairs[: len(answered)]))
+    decisions, owner, taken = (part[: firsts[-1]] for part in (decisions, owner, taken))
+    places = decisions + (offsets.take(answered) - firsts[:-1]).take(owner)
+    entries[places] = _table_entries(branches.take(taken ^ 1), branches.take(taken))
     return strings_of(entries, offsets)
 
 
@@ -201,12 +212,12 @@ def train_mixing_model(docs: DataFrame) -> MixingModel:
 
     def count_pairs(batches: Batches) -> np.ndarray:
         counts = np.zeros(2**PAIR_BITS)
-        for stream in _streams(batches):
-            counts += np.bincount(with_trees(stream.data)[stream.coded()], minlength=len(counts))
+        for stream in _streams(batches, _CODED_AT_ONCE):
+            np.add.at(counts, with_trees(stream.data, np.flatnonzero(stream.coded())), 1.0)
         return counts
 
     def phrases_in(batches: Batches) -> Iterator[PhraseCounts]:
-        for stream in _streams(batches):
+        for stream in _streams(batches, _SLICE_BYTES):
             phrases = Phrases(stream.data)
             yield phrases.strings, phrases.counts(stream.coded())
 
@@ -218,13 +229,13 @@ def train_mixing_model(docs: DataFrame) -> MixingModel:
     return MixingModel(trees, counts, ContextTable.from_counts(trees, *counts.collect()) if few else None)
 
 
-def _streams(batches: Batches) -> Iterator[_Stream]:
-    return (_Stream.of(batch["text"]) for batch in slices(batches, _SLICE_BYTES))
+def _streams(batches: Batches, text_bytes: int) -> Iterator[_Stream]:
+    return (_Stream.of(batch["text"]) for batch in slices(batches, text_bytes))
 
 
-def _table_entries(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+def _table_entries(zeros: np.ndarray | int, ones: np.ndarray) -> np.ndarray:
     logits = np.log((ones + 0.4) / (zeros + 0.4))
-    return 2 * np.rint(logits / (2 * _LOGIT_UNIT)).clip(-63, 63).astype(np.int8) + (zeros + ones >= _SURE_COUNT)
+    return 2 * np.rint(logits * (0.5 / _LOGIT_UNIT)).clip(-63, 63).astype(np.int8) + (zeros + ones >= _SURE_COUNT)
 
 
 class _Guess(NamedTuple):
@@ -251,23 +262,35 @@ class _Learner:
 
     def predict(self, text: np.ndarray, entries: np.ndarray) -> _Guess:
         gate = (entries[1] & 1) + 2 * (entries[2] & 1)
-        inputs, weight_set = entries.astype(np.float32), text * len(_START_WEIGHTS) + gate
-        mixed = sum(row[weight_set] * logits for row, logits in zip(self.weights, inputs)).clip(-15.9, 15.9)
-        cell = text * _MAP_CELLS + (mixed * (_MAP_CELLS / 32) + _MAP_CELLS / 2).astype(np.int8)
-        return _Guess(inputs, weight_set, mixed, cell, mixed + self.shifts[cell])
+        inputs, weight_set = entries.astype(np.float32), (text * len(_START_WEIGHTS) + gate).astype(np.int64)
+        terms = self.weights.take(weight_set, axis=1, mode="wrap")
+        terms *= inputs
+        mixed = (terms[0] + terms[1] + terms[2]).clip(-15.9, 15.9)
+        cell = (text * _MAP_CELLS + (mixed * (_MAP_CELLS / 32) + _MAP_CELLS / 2).astype(text.dtype)).astype(np.int64)
+        return _Guess(inputs, weight_set, mixed, cell, mixed + self.shifts.take(cell, mode="wrap"))
 
     def learn(self, guess: _Guess, taken: np.ndarray) -> None:
         chance = 1 / (1 + np.exp(-guess.refined))
-        self.map_inertia += np.bincount(guess.cell, chance * (1 - chance), len(self.shifts))
-        self.shifts += (np.bincount(guess.cell, taken - chance, len(self.shifts)) / self.map_inertia).clip(-1, 1)
+        curvature, pull = _two_sums(guess.cell, chance * (1 - chance), taken - chance, len(self.shifts))
+        self.map_inertia += curvature
+        self.shifts += (pull / self.map_inertia).clip(-1, 1)
 
         error = taken - 1 / (1 + np.exp(-guess.mixed))
         gradients = guess.inputs * error
         # The squared gradient stands for the curvature, which keeps a confident mistake from throwing weights far.
         squares = np.einsum("kn,kn->n", gradients, gradients)
-        self.mixer_inertia += np.bincount(guess.weight_set, squares, len(self.mixer_inertia))
-        for row, gradient in zip(self.weights, gradients):
-            row += np.bincount(guess.weight_set, gradient, len(row)) / self.mixer_inertia
+        curvature, pull = _two_sums(guess.weight_set, squares, gradients[0], len(self.mixer_inertia))
+        pulls = np.stack([pull, *_two_sums(guess.weight_set, *gradients[1:], len(self.mixer_inertia))])
+        self.mixer_inertia += curvature
+        self.weights += pulls / self.mixer_inertia
+
+
+def _two_sums(bins: np.ndarray, first: np.ndarray, second: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Add up two series by bin. As the parts of complex numbers they need one pass, not two."""
+    both, sums = np.empty(len(bins), np.complex128), np.zeros(size, np.complex128)
+    both.real, both.imag = first, second
+    np.add.at(sums, bins, both)
+    return sums.real, sums.imag
 
 
 def _code_lengths(trees: DecisionTrees, look_up: Callable[[np.ndarray], np.ndarray], stream: _Stream) -> np.ndarray:
@@ -282,37 +305,33 @@ def _code_lengths(trees: DecisionTrees, look_up: Callable[[np.ndarray], np.ndarr
 
 def _mixed_lengths(trees: DecisionTrees, stream: _Stream, phrases: Phrases, entries: pa.Array) -> np.ndarray:
     """The bits that each text costs, given each phrase's entries towards the branches that it takes."""
-    cuts = np.flatnonzero(np.diff(stream.starts // _CODED_AT_ONCE)) + 1
-    ends, bits = [*stream.starts[cuts], len(stream.data)], []
-    for starts, lengths, end in zip(np.split(stream.starts, cuts), np.split(stream.lengths, cuts), ends):
-        known = phrases.spread(entries, np.append(starts, end))
-        pairs = with_trees(stream.data[starts[0] - HISTORY : end])[HISTORY:]
-        bits.append(_mix(trees.branches.take(trees.paths.take(pairs)), known, starts - starts[0], lengths))
+    branches = (trees.walk(phrases.gram_pairs())[1] & 1).astype(np.uint8)
+    firsts = np.flatnonzero(np.diff(stream.starts // _CODED_AT_ONCE, prepend=-1))
+    groups, cuts = list(pairwise([*firsts, len(stream.starts)])), np.append(stream.starts, len(stream.data))
+    layouts, bits = phrases.spread(entries, branches, (cuts[first : end + 1] for first, end in groups)), []
+    for layout, (first, end) in zip(layouts, groups):
+        bits.append(_mix(layout, cuts[first:end] - cuts[first], stream.lengths[first:end]))
     return np.concatenate(bits)
 
 
-def _mix(
-    paths: pa.Array, known: list[tuple[np.ndarray, np.ndarray]], starts: np.ndarray, lengths: np.ndarray
-) -> np.ndarray:
-    """The bits of some texts, given the branches of each byte, and the entries as ``Phrases.spread`` lays them out.
+def _mix(layout: Layout, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The bits of some texts, given the branch of each decision and then each predictor's entry.
 
     The texts advance together: a block of bytes is predicted, then learned from.
     """
     # With the longest texts first, those that are still going are always a leading part of every array.
-    order, (branches, offsets) = np.argsort(-lengths), bytes_of(paths)
+    order, (rows, offsets) = np.argsort(-lengths), layout
     starts, lengths, learner = starts[order], lengths[order], _Learner(len(order))
-    known = [(row.view(np.int8), own[order] - offsets.take(starts)) for row, own in known]
+    texts = np.arange(len(order), dtype=np.min_scalar_type(-len(learner.shifts)))
     nats, done = np.zeros(len(order)), 0
     while going := np.count_nonzero(lengths > done):
         block = min(done + _FIRST_BLOCK, _LARGEST_BLOCK)
         opens = offsets.take(starts[:going] + done)
         sizes = offsets.take(starts[:going] + np.minimum(lengths[:going], done + block)) - opens
-        places, firsts = ranges(opens, sizes), offsets_of(sizes)
-        steps = branches[places]
-        taken = steps.astype(np.float32)
-        entries = np.stack([row[places + np.repeat(shift[:going], sizes)] for row, shift in known])
+        current = np.concatenate([rows[:, at : at + size] for at, size in zip(opens.tolist(), sizes.tolist())], axis=1)
+        taken, firsts = current[0].astype(np.float32), offsets_of(sizes)
 
-        guess = learner.predict(owners(firsts), _towards_taken(entries, steps))
+        guess = learner.predict(np.repeat(texts[:going], sizes), _towards_taken(current[1:], current[0]))
         losses = np.log(1 + np.exp(guess.refined)) - taken * guess.refined
         nats[order[:going]] += np.add.reduceat(losses, firsts[:-1])
         done += block
@@ -369,8 +388,8 @@ def _costs_by_join(texts: DataFrame, model: MixingModel) -> DataFrame:
         for row in rows_of(batches):
             yield row["request"], Phrases(_Stream.of(unbundle(row)["text"]).data).strings
 
-    def answer(events: np.ndarray, counts: np.ndarray) -> pa.Array:
-        return _event_entries(trees.value, events, counts)
+    def answer(chains: Chains) -> pa.Array:
+        return _event_entries(trees.value, chains)
 
     def score(group: Iterator[dict]) -> Batches:
         batch = unbundle(next(group))

@@ -5,7 +5,8 @@ context. The counts of those few contexts are added up over all shards. Phrases
 frequent one crowds no shard.
 
 Events take dozens of times the room of the phrases that spell them, so a task works through a shard in small blocks.
-Blocks share contexts only at their ends, as shards do.
+Blocks share contexts only at their ends, as shards do, and only those contexts are hashed. The others are read off the
+order of the phrases, in which all that have a context stand together.
 """
 
 from bisect import bisect_left
@@ -13,7 +14,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby, islice, pairwise
 from operator import itemgetter, methodcaller
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.frames import Batches, map_batches
-from tieout.llm.phrases import bytes_of, distinct, events_of, strings_of
-from tieout.llm.words import offsets_of
+from tieout.llm.phrases import (
+    PAIR_MASK,
+    bytes_of,
+    common_prefixes,
+    distinct,
+    events_of,
+    lead_sizes,
+    strings_of,
+    with_trees,
+)
+from tieout.llm.words import offsets_of, owners, ranges
 from tieout.sources.workspace import materialize
 
 _SHARD_EVENTS = 2**23
@@ -37,13 +47,33 @@ Counts = tuple[np.ndarray, np.ndarray]
 PhraseCounts = tuple[pa.Array, np.ndarray]
 
 
+class Chains(NamedTuple):
+    """Series of events that training saw ``counts`` times. Chain ``i`` is ``pairs[offsets[i] : offsets[i + 1]]``.
+
+    ``contexts`` numbers the context of each chain's first event. Nothing else follows the contexts of its later ones.
+    A chain that is not ``wanted`` is there for its count alone.
+    """
+
+    contexts: np.ndarray
+    counts: np.ndarray
+    pairs: np.ndarray
+    offsets: np.ndarray
+    wanted: np.ndarray
+
+
+Answer = Callable[[Chains], pa.Array]
+
+
 def _pack(values: np.ndarray) -> bytes:
-    """Compress 64-bit numbers. Bytes of equal significance go together, so small numbers take little room."""
-    return zstandard.compress(values.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    """Compress unsigned numbers, after a byte for their width. Bytes of equal significance go together."""
+    width = np.min_scalar_type(int(values.max(initial=0))).itemsize
+    planes = values.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
+    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<u8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    return planes.T.ravel().view(f"<u{packed[0]}").astype(np.uint64)
 
 
 def _pack_strings(strings: pa.Array) -> dict[str, bytes]:
@@ -76,7 +106,8 @@ def _border_contexts(bounds: list[bytes], shard: int) -> np.ndarray:
 
 def _within(contexts: np.ndarray, events: np.ndarray, counts: np.ndarray) -> Counts:
     """The counts of those events that have one of the contexts."""
-    kept = np.isin(events >> 8, contexts)
+    contexts = np.sort(contexts)
+    kept = np.searchsorted(contexts, events >> 8) < np.searchsorted(contexts, events >> 8, "right")
     return events[kept], counts[kept]
 
 
@@ -97,40 +128,85 @@ def joined_by_phrase(values: pa.Array, offsets: np.ndarray) -> pa.Array:
     return strings_of(data, starts.take(offsets))
 
 
-class _Block:
-    """The events of a run of sorted, distinct phrases, which training saw ``counts`` times each."""
+def _outer_contexts(phrases: pa.Array) -> np.ndarray:
+    """The contexts of the first and the last of sorted phrases, which alone can reach beyond them."""
+    return events_of(pa.concat_arrays([phrases[:1], phrases[-1:]]))[0] >> 8
+
+
+def _common_with_last(marked: np.ndarray, common: np.ndarray) -> np.ndarray:
+    """How many leading bytes each later phrase shares with the last marked one before it, or else with the first."""
+    drop = marked[:-1].cumsum() << 32
+    return np.minimum.accumulate(common - drop) + drop
 
-    def __init__(self, phrases: pa.Array, counts: np.ndarray):
-        (self._events, offsets), self._counts = events_of(phrases), counts
-        self._sizes = np.diff(offsets)
-        self._outer = np.append(self._events[: offsets[1]], self._events[offsets[-2] :]) >> 8
 
-    def border(self) -> Counts:
-        """Its own counts in the contexts of its first and last phrase, which alone can reach beyond it."""
-        return _summed([_within(self._outer, self._events, np.repeat(self._counts, self._sizes))])
+class _Block:
+    """The events of a run of sorted, distinct phrases, which training saw ``counts`` times each.
 
-    def answers(self, border: Counts, wanted: np.ndarray, answer: Callable[..., pa.Array]) -> pa.Array:
-        """A string for each phrase, empty unless it is ``wanted``, given the full counts of shared contexts."""
-        border_events, border_counts = _within(self._outer, *border)
-        events, event = np.unique(np.append(self._events, border_events), return_inverse=True)
-        event, shared = np.split(event, [len(self._events)])
-        sums = np.bincount(event, np.repeat(self._counts, self._sizes), len(events))
-        sums[shared] = border_counts
-        found = answer(events, sums).take(event[np.repeat(wanted, self._sizes)])
-        return joined_by_phrase(found, offsets_of(self._sizes * wanted))
+    A ``wanted`` phrase has a chain for each event that it has in common with a neighbour, and one for all the rest.
+    The other phrases count only as far as their contexts are those of a wanted one, or of the first or the last.
 
+    Attributes:
+        border: Its own counts in the contexts of its first and last phrase.
+    """
 
-def _answers(stored: PhraseCounts, border: Counts, asked: pa.Array, answer: Callable[..., pa.Array]) -> pa.Array:
+    def __init__(self, phrases: pa.Array, counts: np.ndarray, wanted: np.ndarray):
+        data, offsets = bytes_of(phrases)
+        leads, common = lead_sizes(data, offsets), common_prefixes(data, offsets)
+        sizes, inherited = np.diff(offsets) - leads, np.append(0, common) - leads
+        behind = np.append(0, np.maximum(_common_with_last(wanted, common), common * wanted[1:]))
+        ahead = np.append(np.maximum(_common_with_last(wanted[::-1], common[::-1])[::-1], common * wanted[:-1]), 0)
+        links = (np.maximum(behind, ahead) - leads + 1).clip(wanted, sizes)
+        links[[0, -1]] = sizes[[0, -1]]
+
+        # Ordered by their depth in the phrase, the events of a context are neighbours, and so are equal events.
+        firsts = offsets_of(links)
+        phrase = owners(firsts)
+        depth = np.arange(len(phrase)) - firsts.take(phrase)
+        order = depth.astype(np.min_scalar_type(links.max())).argsort(kind="stable")
+        asked, phrase, depth = wanted.take(phrase), phrase.take(order), depth.take(order)
+        opens, chain = depth >= inherited.take(phrase), np.empty(len(order), np.int32)
+        chain[order] = opens.cumsum(dtype=np.int32) - 1
+        heads = np.flatnonzero(opens)
+        sums = np.diff(offsets_of(counts.take(phrase)).take(np.append(heads, len(opens))))
+
+        phrase, depth = phrase.take(heads), depth.take(heads)
+        contexts = (depth > inherited.take(phrase)).cumsum(dtype=np.int32) - 1
+        lengths = 1 + ((sizes - links) * wanted).take(phrase) * (depth == (links - 1).take(phrase))
+        pairs = with_trees(data, ranges((offsets[:-1] + leads).take(phrase) + depth, lengths))
+        self._chains = Chains(contexts, sums, pairs, offsets_of(lengths), np.zeros(len(heads), bool))
+        self._asked, self._asked_offsets = chain.compress(asked), offsets_of(links * wanted)
+        self._chains.wanted.put(self._asked, True)
+
+        self._outer, unique = np.unique(_outer_contexts(phrases), return_index=True)
+        self._numbers = contexts.take(np.append(chain[: firsts[1]], chain[firsts[-2] :]).take(unique))
+        starts, ends = np.searchsorted(contexts, [self._numbers, self._numbers + 1])
+        self._shared = ranges(starts, ends - starts)
+        events = np.repeat(self._outer << 8, ends - starts) | pairs.take(self._chains.offsets.take(self._shared))
+        self.border = events, sums.take(self._shared)
+
+    def answers(self, border: Counts, answer: Answer) -> pa.Array:
+        """A string for each phrase, empty unless it is wanted, given the full counts of shared contexts."""
+        events, counts = _summed([_within(self._outer, *border)])
+        own = np.searchsorted(events, self.border[0])
+        self._chains.counts[self._shared] = counts.take(own)
+        events, counts = np.delete(events, own), np.delete(counts, own)
+        contexts = self._numbers.take(np.searchsorted(self._outer, events >> 8))
+        ends = len(self._chains.pairs) + 1 + np.arange(len(events))
+        foreign = contexts, counts, (events & PAIR_MASK).astype(np.uint32), ends, np.zeros(len(events), bool)
+        found = answer(Chains(*map(np.append, self._chains, foreign)))
+        return joined_by_phrase(found.take(self._asked), self._asked_offsets)
+
+
+def _answers(stored: PhraseCounts, border: Counts, asked: pa.Array, answer: Answer) -> pa.Array:
     phrases, places = distinct(pa.concat_arrays([stored[0], asked]))
     own, sought = np.split(places, [len(stored[0])])
-    counts, wanted = np.bincount(own, stored[1], len(phrases)), np.bincount(sought, minlength=len(phrases)) > 0
-    spans = _blocks(phrases)
-    blocks = [_Block(phrases[at], counts[at]) for at in spans]
-    events, sums = _summed([block.border() for block in blocks])
+    counts, wanted = np.zeros(len(phrases), np.int64), np.zeros(len(phrases), bool)
+    counts[own], wanted[sought] = stored[1], True
+    blocks = [_Block(phrases[at], counts[at], wanted[at]) for at in _blocks(phrases)]
+    events, sums = _summed([block.border for block in blocks])
     inner = ~np.isin(events, border[0])
     border = np.append(events[inner], border[0]), np.append(sums[inner], border[1])
-    found = pa.concat_arrays([block.answers(border, wanted[at], answer) for block, at in zip(blocks, spans)])
-    return found.take(sought)
+    return pa.concat_arrays([block.answers(border, answer) for block in blocks]).take(sought)
 
 
 def _thinned(batches: Batches) -> Batches:
@@ -212,9 +288,11 @@ class EventCounts:
             counts = np.bincount(index, np.concatenate([_unpack(part["counts"]) for part in parts]))
             contexts, border, size = _border_contexts(bounds, shard), [], 0
             for at in _blocks(phrases):
-                events, times = _event_counts(phrases[at], counts[at])
-                border.append(_summed([_within(contexts, events, times)]))
-                size += len(events)
+                if np.isin(_outer_contexts(phrases[at]), contexts).any():
+                    block = _Block(phrases[at], counts[at], np.zeros(len(counts[at]), bool))
+                    border.append(_within(contexts, *block.border))
+                data, offsets = bytes_of(phrases[at])
+                size += len(data) - int(lead_sizes(data, offsets).sum())
             packed = {**_pack_strings(phrases), "counts": _pack(counts), "border": [*map(_pack, _summed(border))]}
             yield pa.RecordBatch.from_pylist([{"shard": shard, **packed, "size": size}])
 
@@ -233,12 +311,12 @@ class EventCounts:
         self,
         source: DataFrame,
         requests_in: Callable[[Batches], Iterator[tuple[int, pa.Array]]],
-        answer: Callable[[np.ndarray, np.ndarray], pa.Array],
+        answer: Answer,
     ) -> DataFrame:
         """Take numbered requests for sorted, distinct phrases to the shards that would hold them.
 
-        ``answer`` is given sorted events and their counts, complete for every context and zero for those never seen,
-        and returns a string for each event. A phrase is answered by those of its events, joined. Returns rows for
+        ``answer`` is given chains of events whose counts are complete for every context and zero if never seen,
+        and returns a string for each chain. A phrase is answered by those of its chains, joined. Returns rows for
         :func:`strings_in` with their ``request`` and ``shard``; the order of the shards is that of the phrases.
         """
         bounds, border = self.bounds, self.border

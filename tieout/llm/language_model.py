@@ -95,7 +95,9 @@ def _postings(texts: DataFrame) -> DataFrame:
             words, offsets = split_words(pc.ascii_lower(batch["text"]))
             codes = words.indices.to_numpy()
             uses = np.sort(codes.astype(np.int64) << 32 | owners(offsets))
-            cuts = np.union1d(offsets_of(np.bincount(codes)), np.arange(0, len(uses), _POSTINGS_PER_ROW))
+            opens = np.zeros(len(uses) + 1, bool)
+            opens[offsets_of(np.bincount(codes))] = opens[::_POSTINGS_PER_ROW] = True
+            cuts = np.flatnonzero(opens)
             doc_ids = pa.ListArray.from_arrays(cuts, batch["doc_id"].take(uses.astype(np.int32)))
             yield pa.record_batch({"word": words.dictionary.take(uses[cuts[:-1]] >> 32), "doc_ids": doc_ids})
 

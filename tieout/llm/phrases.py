@@ -11,6 +11,11 @@ stands before it in the phrase, so a word is stored and shuffled once as text, n
 An *event* is a predicted byte in 64 bits: a 45-bit hash of its context, the number of its tree, and the byte.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import cached_property
+from itertools import pairwise
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,7 +29,13 @@ TREE_BITS = 11
 PAIR_BITS = TREE_BITS + 8
 PAIR_MASK = np.uint64(2**PAIR_BITS - 1)
 _SPREAD = np.uint32(0x9E3779B1)
-_RANKED_AT_ONCE = 2**16
+_GRAM_BITS = 8 * (HISTORY + 1)
+# An odd factor in the upper bits, which maps the last five of eight bytes to those bits one to one.
+_GRAM_SPREAD = np.uint64(0x9E3779B97F << 64 - _GRAM_BITS)
+_RANKED_AT_ONCE = 2**14
+_RECENT_BITS, _NO_CODE = 18, np.uint64(2**32)
+_KEY_BYTES, _HEAD_BYTES = 32, 28
+_HEAD_MASKS = (255 * np.tri(_HEAD_BYTES + 1, _KEY_BYTES, -1, np.uint8)).view(">u4").astype(np.uint32)
 # A word pair opens with an end mark, so that a text's first word follows two of them, as it does in the text.
 _GRAM, _OPENING, _WORD, _WORD_PAIR = 0, 1, 2, END
 
@@ -41,37 +52,104 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def with_trees(data: np.ndarray) -> np.ndarray:
-    """Every byte below the number of the tree that it is coded in, a hash of the two bytes before it."""
-    last_two = np.roll(data, 2).astype(np.uint32) << 8 | np.roll(data, 1)
+def _paired(last_two: np.ndarray, data: np.ndarray) -> np.ndarray:
     return (last_two * _SPREAD) >> (32 - TREE_BITS) << 8 | data
 
 
+def with_trees(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The bytes at the places, each below the number of the tree that it is coded in, a hash of the two before it."""
+    return _paired(data.take(places - 2).astype(np.uint32) << 8 | data.take(places - 1), data.take(places))
+
+
+def _closes_word(data: np.ndarray) -> np.ndarray:
+    return (data == SPACE) | (data == END)
+
+
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    return np.flatnonzero((data == SPACE) | (data == END)) + 1
+    return np.flatnonzero(_closes_word(data)) + 1
+
+
+def lead_sizes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many bytes of each phrase stand before those that it predicts."""
+    starts, ends = offsets[:-1], np.append(_word_ends(data), len(data))
+    kinds = data.take(starts)
+    # A whole word pair has three word ends, that of its opening mark included, so among pairs no search is needed.
+    whole_pairs = len(ends) == 3 * len(starts) + 1 and (kinds == _WORD_PAIR).all()
+    second_word = ends[1::3] if whole_pairs else ends.take(np.searchsorted(ends, starts + 2))
+    leads = np.where(kinds == _WORD_PAIR, second_word - starts, 1 + np.where(kinds == _GRAM, HISTORY, 2))
+    return np.minimum(leads, np.diff(offsets))
 
 
 def events_of(phrases: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The events that the phrases predict, and each phrase's offset among them."""
     data, offsets = bytes_of(phrases)
-    starts, ends = offsets[:-1], np.append(_word_ends(data), len(data))
-    kinds = data.take(starts)
-    second_word = ends.take(np.searchsorted(ends, starts + 2))
-    firsts = np.where(kinds == _WORD_PAIR, second_word, starts + 1 + np.where(kinds == _GRAM, HISTORY, 2))
-    sizes = (offsets[1:] - firsts).clip(0)
-    places = ranges(firsts, sizes)
+    starts, leads = offsets[:-1], lead_sizes(data, offsets)
+    sizes = np.diff(offsets) - leads
+    places = ranges(starts + leads, sizes)
     sums = scramble(ranges(0, np.diff(offsets)) << 8 | data).cumsum()
-    contexts = sums.take(places - 1) - np.repeat(sums.take(starts) - kinds, sizes)
-    return scramble(contexts) & ~PAIR_MASK | with_trees(data).take(places), offsets_of(sizes)
+    contexts = sums.take(places - 1) - np.repeat(sums.take(starts) - data.take(starts), sizes)
+    return scramble(contexts) & ~PAIR_MASK | with_trees(data, places), offsets_of(sizes)
+
+
+def _parts(count: int) -> list[slice]:
+    return [slice(start, start + _RANKED_AT_ONCE) for start in range(0, count, _RANKED_AT_ONCE)]
+
+
+def _windows(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A row of ``width`` bytes from each start. Those past the end are zero."""
+    overlapping = np.ndarray(len(data) + 1, f"V{width}", np.append(data, np.zeros(width, np.uint8)), strides=(1,))
+    return overlapping[starts].view(np.uint8).reshape(-1, width)
+
+
+def _first_differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each row, the first column in which the two differ, or else the last."""
+    differs = left != right
+    differs[:, -1] = True
+    return differs.argmax(axis=1)
+
+
+def common_prefixes(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """How many leading bytes each of distinct phrases has in common with the next. No phrase begins with another."""
+    width, heads = _KEY_BYTES, _windows(data, offsets[:-1], _KEY_BYTES)
+    common = _first_differences(heads[:-1], heads[1:])
+    going = np.flatnonzero(common == width - 1)
+    while len(going):
+        width *= 2
+        more = _first_differences(*(_windows(data, offsets[going + side] + common[going], width) for side in (0, 1)))
+        common[going] += more
+        going = going[more == width - 1]
+    return common
+
+
+def _sort_keys(values: pa.Array) -> np.ndarray:
+    """Rows of 32-bit numbers that compare as the strings do: a head, then the size, or the rank of a long string."""
+    data, offsets = bytes_of(values)
+    keys, sizes = _windows(data, offsets[:-1], _KEY_BYTES).view(np.uint32), np.diff(offsets)
+    for at in _parts(len(keys)):
+        np.bitwise_and(keys[at].view(">u4"), _HEAD_MASKS.take(sizes[at], axis=0, mode="clip"), out=keys[at])
+    long = np.flatnonzero(sizes > _HEAD_BYTES)
+    sizes[long] = _HEAD_BYTES + pc.rank(values.take(long), tiebreaker="dense").to_numpy()
+    keys[:, -1] = sizes
+    return keys
 
 
 def distinct(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The distinct values in order, and the place of every value among them."""
-    encoded = values.dictionary_encode()
-    order = pc.sort_indices(encoded.dictionary).to_numpy()
+    """The distinct strings in order, and the place of every string among them. Sorted runs are merely merged."""
+    shortest, longest = pc.min_max(pc.binary_length(values)).as_py().values()
+    if shortest and shortest == longest < 8:
+        heads = np.ndarray(len(values), ">u8", np.append(bytes_of(values)[0], np.zeros(8, np.uint8)), strides=longest)
+        numbers, places = distinct_numbers((heads >> 64 - 8 * longest).view(np.int64))
+        return _spelled(numbers, longest), places
+    keys = _sort_keys(values)
+    # NumPy compares wide strings as rows of unsigned 32-bit numbers, without decoding them.
+    order, opens = keys.view(f"U{keys.shape[1]}").ravel().argsort(kind="stable"), np.ones(len(keys), bool)
+    for at in _parts(len(keys)):
+        ranked = keys.take(order[at.start : at.stop + 1], axis=0)
+        opens[1:][at] = (ranked[1:] != ranked[:-1]).view(np.uint64).ravel()
+    del keys
     places = np.empty(len(order), np.int32)
-    places[order] = np.arange(len(order))
-    return encoded.dictionary.take(order), places.take(encoded.indices.to_numpy())
+    places[order] = opens.cumsum(dtype=np.int32) - 1
+    return values.take(order.compress(opens)), places
 
 
 def distinct_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -80,7 +158,7 @@ def distinct_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if int(values.max(initial=0)).bit_length() + bits > 63:
         return np.unique(values, return_inverse=True)
     # Each number takes its index along in its spare bits, so sorting in place does the work of an indirect sort.
-    parts = [values[start : start + _RANKED_AT_ONCE] for start in range(0, len(values), _RANKED_AT_ONCE)]
+    parts = [values[at] for at in _parts(len(values))]
     for number, part in enumerate(parts):
         part <<= bits
         part |= np.arange(len(part)) + number * _RANKED_AT_ONCE
@@ -90,65 +168,130 @@ def distinct_numbers(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         numbers = part >> bits
         opens = np.diff(numbers, prepend=last) != 0
         places[part & (2**bits - 1)] = opens.cumsum(dtype=np.int32) + place
-        found.append(numbers[opens])
+        found.append(numbers.compress(opens))
         last, place = numbers[-1], place + len(found[-1])
     return np.concatenate(found), places
 
 
+def _distinct_grams(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`distinct_numbers` of every byte's gram. Only those missing from a table of recent ones are sorted."""
+    last_eight = np.ndarray(len(data), ">u8", np.append(np.full(7, END, np.uint8), data), strides=(1,))
+    # A gram's slot and tag together identify it. A slot holds a tag plus a code, so any other tag leaves no code.
+    recent, codes, kept, count = np.full(2**_RECENT_BITS, _NO_CODE), np.empty(len(data), np.int32), [], 0
+    for at in _parts(len(data)):
+        grams = last_eight[at].astype(np.uint64)
+        hashes = grams * _GRAM_SPREAD
+        slots, tags = (hashes >> 64 - _RECENT_BITS).view(np.int64), hashes << _RECENT_BITS
+        codes[at] = found = recent.take(slots) - tags
+        missed = np.flatnonzero(found >= _NO_CODE)
+        codes[at][missed] = fresh = np.arange(count, count + len(missed), dtype=np.uint64)
+        recent[slots.take(missed)] = tags.take(missed) + fresh
+        kept.append(grams.take(missed).view(np.int64) & 2**_GRAM_BITS - 1)
+        count += len(missed)
+    kept = np.concatenate(kept)
+    grams, places = distinct_numbers(kept)
+    for at in _parts(len(data)):
+        codes[at] = places.take(codes[at])
+    return grams, codes
+
+
 def _spelled(numbers: np.ndarray, width: int) -> pa.Array:
     data = numbers.astype(">u8").view(np.uint8).reshape(-1, 8)[:, -width:]
-    return strings_of(data.tobytes(), np.arange(len(numbers) + 1) * width)
+    return strings_of(data.ravel(), np.arange(len(numbers) + 1) * width)
 
 
-def _of_kind(kind: int, *parts: pa.Array) -> pa.Array:
-    mark, nothing = (pa.scalar(text, pa.large_binary()) for text in (bytes([kind]), b""))
-    return pc.binary_join_element_wise(mark, *parts, nothing)
+def _of_kind(kind: int, strings: pa.Array) -> pa.Array:
+    data, offsets = bytes_of(strings)
+    return strings_of(np.insert(data, offsets[:-1], kind), offsets + np.arange(len(offsets)))
+
+
+def _gathered(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of the values, none of them empty, one after the other, and their offsets."""
+    offsets = offsets_of(sizes)
+    found = np.empty(offsets[-1], values.dtype)
+    for at in _parts(len(starts)):
+        opens = offsets[at.start : at.stop + 1]
+        strides = np.ones(opens[-1] - opens[0], np.int64)
+        strides[0], strides[opens[1:-1] - opens[0]] = starts[at.start], np.diff(starts[at]) - sizes[at][:-1] + 1
+        values.take(strides.cumsum(), out=found[opens[0] : opens[-1]], mode="wrap")
+    return found, offsets
+
+
+class Layout(NamedTuple):
+    """Rows of values in the order of some texts' bytes. Those of byte ``i`` start in the column ``offsets[i]``."""
+
+    rows: np.ndarray
+    offsets: np.ndarray
 
 
 class Phrases:
     """The sorted, distinct phrases, as ``strings``, of single-spaced texts that stand between runs of end marks."""
 
     def __init__(self, data: np.ndarray):
-        padded = np.append(np.zeros(7, np.uint8), data)
-        last_eight = np.ndarray(len(data), ">i8", padded, strides=(1,))
-        grams, gram = distinct_numbers(last_eight & (256 ** (HISTORY + 1) - 1))
+        self._grams, self._gram = _distinct_grams(data)
+        self._early = _closes_word(self._grams >> 8 & 0xFF) | _closes_word(self._grams >> 16 & 0xFF)
+        self._openings, self._opening = distinct_numbers(self._grams[self._early] & 0xFFFFFF)
 
         bounds = np.append(0, _word_ends(data))
-        self._opens = bounds[:-1]
-        self._early = ranges(self._opens, np.minimum(np.diff(bounds), 2))
-        openings, opening = distinct_numbers(last_eight[self._early] & 0xFFFFFF)
-        words, word = distinct(strings_of(data, bounds))
-        pairs, pair = distinct_numbers(np.roll(word, 1).astype(np.int64) * len(words) + word)
+        self._opens, encoded = bounds[:-1], strings_of(data, bounds).dictionary_encode()
+        self._words, places = distinct(encoded.dictionary)
+        self._word = places.take(encoded.indices.to_numpy())
+        previous = np.roll(self._word, 1).astype(np.int64)
+        self._word_pairs, self._word_pair = distinct_numbers(previous * len(self._words) + self._word)
+        self._firsts = offsets_of([*map(len, (self._grams, self._openings, self._words, self._word_pairs))])
+
+    @cached_property
+    def strings(self) -> pa.Array:
+        """The grams, then the openings, the words and the word pairs."""
+        first, second = np.divmod(self._word_pairs, len(self._words))
+        halves = pa.concat_arrays([_of_kind(_WORD_PAIR, self._words), self._words])
+        data, offsets = bytes_of(halves.take(np.stack([first, second + len(self._words)], axis=1).ravel()))
         kinds = [
-            _of_kind(_GRAM, _spelled(grams, HISTORY + 1)),
-            _of_kind(_OPENING, _spelled(openings, 3)),
-            _of_kind(_WORD, words),
-            _of_kind(_WORD_PAIR, *map(words.take, np.divmod(pairs, len(words)))),
+            _spelled(_GRAM << _GRAM_BITS | self._grams, HISTORY + 2),
+            _of_kind(_OPENING, _spelled(self._openings, 3)),
+            _of_kind(_WORD, self._words),
+            strings_of(data, offsets[::2].copy()),
         ]
-        self.strings = pa.concat_arrays(kinds)
-        self._uses = gram, opening, word, pair
-        for use, first in zip(self._uses, offsets_of([len(kind) for kind in kinds]).tolist()):
-            use += first
+        return pa.concat_arrays(kinds)
 
     def counts(self, coded: np.ndarray) -> np.ndarray:
         """How often each phrase occurs among the ``coded`` bytes."""
-        counted = (coded, *(coded.take(places) for places in (self._early, self._opens, self._opens)))
-        counts = np.zeros(len(self.strings), np.int64)
-        for use, mask in zip(self._uses, counted):
-            np.add.at(counts, use[mask], 1)
+        counts, coded_words = np.zeros(self._firsts[-1], np.int64), coded.take(self._opens)
+        grams, openings, words, word_pairs = np.split(counts, self._firsts[1:-1])
+        np.add.at(grams, self._gram[coded], 1)
+        np.add.at(openings, self._opening, grams[self._early])
+        np.add.at(words, self._word[coded_words], 1)
+        np.add.at(word_pairs, self._word_pair[coded_words], 1)
         return counts
 
-    def spread(self, values: pa.Array, cuts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Lay out the phrases' ``values``, a string for each, along the texts between consecutive ``cuts``.
+    def gram_pairs(self) -> np.ndarray:
+        """The byte that each gram predicts, below the number of its tree."""
+        return _paired((self._grams >> 8 & 0xFFFF).astype(np.uint32), self._grams & 0xFF)
+
+    def spread(self, values: pa.Array, labels: np.ndarray, groups: Iterable[np.ndarray]) -> Iterator[Layout]:
+        """Lay out the phrases' ``values``, a string for each, along the texts between each group of cuts.
 
-        Returns the values in the order of the bytes, and where those of each text start: once for the last four bytes
-        as context, once for the word so far, and once for the word pair.
+        Every phrase must have equally many values for the same byte, and each value of a gram has one of the
+        ``labels``. The rows are the labels, and the values for the last four bytes as context, for the word so far,
+        and for the word pair.
         """
-        early, words = np.searchsorted(self._early, cuts), np.searchsorted(self._opens, cuts)
-        gram, opening, word, pair = (use[at[0] : at[-1]] for use, at in zip(self._uses, (cuts, early, words, words)))
-        sizes = np.diff(self._opens[words[0] : words[-1]], append=cuts[-1])
-        in_word, rows = np.insert(opening, np.minimum(sizes, 2).cumsum(), word), []
-        for uses, firsts in ((gram, cuts), (in_word, early + words), (pair, words)):
-            data, offsets = bytes_of(values.take(uses))
-            rows.append((data, offsets.take(firsts[:-1] - firsts[0])))
-        return rows
+        grams, openings, words, word_pairs = (values[start:end] for start, end in pairwise(self._firsts))
+        own, starts = bytes_of(grams)
+        sizes = np.diff(starts)
+        early = np.repeat(self._early, sizes)
+        # All that a gram decides is fetched in one piece: the label, its own value, and that of its opening if any.
+        pieces = np.stack([labels, own, own, ~early], axis=1)
+        pieces[early, 2] = bytes_of(openings.take(self._opening))[0]
+        for cuts in groups:
+            gram, firsts = self._gram[cuts[0] : cuts[-1]].astype(np.int64), np.searchsorted(self._opens, cuts)
+            found, offsets = _gathered(pieces.view("<u4").ravel(), starts.take(gram), sizes.take(gram))
+            rows = np.empty((4, len(found)), np.uint8)
+            for row in rows:
+                row[:] = found
+                found >>= 8
+            rows[2][rows[3].view(bool)] = bytes_of(words.take(self._word[firsts[0] : firsts[-1]]))[0]
+            # The end marks between texts have other values in a pair than in a gram, so each text is placed anew.
+            paired, places = bytes_of(word_pairs.take(self._word_pair[firsts[0] : firsts[-1]]))
+            for to, (start, end) in zip(offsets.take(cuts - cuts[0]), pairwise(places.take(firsts - firsts[0]))):
+                rows[3, to : to + end - start] = paired[start:end][: len(found) - to]
+            yield Layout(rows.view(np.int8), offsets)
