@@ -119,6 +119,35 @@ def test_joined_shards_score_as_the_broadcast_model_does(spark, settings, monkey
     assert mixing_scores(documents(spark, []), sharded).collect() == []
 
 
+@pytest.mark.parametrize("held_out", ["doc_id % 5 = 0", "false", "true"])
+def test_odd_rows_score_the_same_whether_the_model_is_sharded_or_broadcast(spark, settings, monkeypatch, held_out):
+    chance = random.Random(20)
+    docs = documents(spark, [*enumerate(prose(chance, 100) for _ in range(30)), *odd_rows(20_000)])
+    expected = score_documents(docs, F.expr(held_out)).orderBy("doc_id").collect()
+
+    settings({BROADCAST_KEYS_SETTING: 0})
+    monkeypatch.setattr(event_counts, "_SHARD_EVENTS", 5000)
+    found = score_documents(docs, F.expr(held_out)).orderBy("doc_id").collect()
+    assert [row[:5] for row in found] == [row[:5] for row in expected]
+    assert [row[5:] for row in found] == [pytest.approx(row[5:], rel=1e-6) for row in expected]
+
+
+def test_only_held_out_texts_are_joined_with_the_model_and_in_one_wave(spark, settings, monkeypatch):
+    chance, joined, join = random.Random(21), [], event_counts.EventCounts.join
+
+    def recording_join(counts, bundles, *args):
+        batches = [context_mixing._unbundle(row) for row in bundles.toArrow().to_pylist()]
+        joined.append(sorted(doc_id for batch in batches for doc_id in batch["doc_id"].to_pylist()))
+        return join(counts, bundles, *args)
+
+    settings({BROADCAST_KEYS_SETTING: 0})
+    monkeypatch.setattr(event_counts, "_SHARD_EVENTS", 5000)
+    monkeypatch.setattr(event_counts.EventCounts, "join", recording_join)
+    docs = documents(spark, enumerate(prose(chance, 100) for _ in range(30)))
+    assert score_documents(docs, F.col("doc_id") % 10 == 0).where("score < 0").count() == 30
+    assert joined == [[0, 10, 20]]
+
+
 def test_stored_counts_take_less_room_than_twice_the_text(spark):
     chance = random.Random(9)
     # Words made up for the test, so many that nearly every pair of them is new.

@@ -14,17 +14,26 @@ scored text, nor on how the rows are partitioned.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.event_counts import Chains, EventCounts, PhraseCounts, joined_by_phrase, map_groups, rows_of, strings_in
+from tieout.llm.event_counts import (
+    Chains,
+    EventCounts,
+    PhraseCounts,
+    joined_by_phrase,
+    map_groups,
+    rows_of,
+    shard_bounds,
+    strings_in,
+)
 from tieout.llm.frames import Batches, broadcast_keys, map_batches, slices, sum_over_tasks, texts_of
 from tieout.llm.phrases import (
     END,
@@ -175,11 +184,16 @@ class ContextTable(NamedTuple):
 
 @dataclass(frozen=True)
 class MixingModel:
-    """The decision trees and the counts of all predictors, which are also at hand as a ``table`` if they are few."""
+    """The decision trees and the counts of all predictors, which are also at hand as a ``table`` if they are few.
+
+    It learned from ``texts``, which were counted in the stored slices that ``bundles`` holds.
+    """
 
     trees: DecisionTrees
     counts: EventCounts
     table: ContextTable | None
+    texts: DataFrame
+    bundles: DataFrame
 
 
 class _Stream(NamedTuple):
@@ -208,7 +222,7 @@ def train_mixing_model(docs: DataFrame) -> MixingModel:
     No count is dropped or shared to save room. They are collected only if the bytes that the distinct phrases predict
     are at most ``spark.tieout.broadcastKeys``. Without texts, the model knows nothing and pays eight bits a byte.
     """
-    texts = texts_of(docs).select("text")
+    texts = texts_of(docs)
 
     def count_pairs(batches: Batches) -> np.ndarray:
         counts = np.zeros(2**PAIR_BITS)
@@ -216,17 +230,45 @@ def train_mixing_model(docs: DataFrame) -> MixingModel:
             np.add.at(counts, with_trees(stream.data, np.flatnonzero(stream.coded())), 1.0)
         return counts
 
-    def phrases_in(batches: Batches) -> Iterator[PhraseCounts]:
-        for stream in _streams(batches, _SLICE_BYTES):
+    def phrases_in(batches: Batches) -> Iterator[pa.Array]:
+        return (Phrases(stream.data).strings for stream in _streams(batches, _SLICE_BYTES))
+
+    def counts_in(batches: Batches) -> Iterator[tuple[int, PhraseCounts]]:
+        for row in rows_of(batches):
+            stream = _Stream.of(_unbundle(row)["text"])
             phrases = Phrases(stream.data)
-            yield phrases.strings, phrases.counts(stream.coded())
+            yield row["request"], (phrases.strings, phrases.counts(stream.coded()))
 
-    pair_counts = sum_over_tasks(texts, count_pairs, (2**_TREE_BITS, 256))
+    pair_counts = sum_over_tasks(texts.select("text"), count_pairs, (2**_TREE_BITS, 256))
     trees = DecisionTrees.from_counts(pair_counts)
+    bounds = shard_bounds(texts.select("text"), phrases_in, _START_WEIGHTS.shape[1] * int(pair_counts.sum()))
+    bundles = _bundles(texts)
     with shuffles_released(docs.sparkSession):
-        counts = EventCounts.of(texts, phrases_in, _START_WEIGHTS.shape[1] * int(pair_counts.sum()))
+        counts = EventCounts.of(bundles, counts_in, bounds)
     few = counts.size <= broadcast_keys(docs.sparkSession)
-    return MixingModel(trees, counts, ContextTable.from_counts(trees, *counts.collect()) if few else None)
+    table = ContextTable.from_counts(trees, *counts.collect()) if few else None
+    return MixingModel(trees, counts, table, texts, bundles)
+
+
+def _bundles(texts: DataFrame) -> DataFrame:
+    """One row for each slice of ``texts``, with its ``size`` in bytes and a ``request`` number.
+
+    They are stored, so that the slices which ask and those which are scored are the same even if a task is repeated.
+    """
+
+    def bundle(batches: Batches) -> Batches:
+        for batch in slices(batches, _SLICE_BYTES):
+            sink = pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"texts": [zstandard.compress(sink.getvalue().to_pybytes())], "size": [batch.nbytes]})
+
+    bundles = map_batches(texts, bundle, "texts binary, size bigint")
+    return materialize(bundles.withColumn("request", F.monotonically_increasing_id()))
+
+
+def _unbundle(row: dict) -> pa.RecordBatch:
+    return pa.ipc.open_stream(zstandard.decompress(row["texts"])).read_next_batch()
 
 
 def _streams(batches: Batches, text_bytes: int) -> Iterator[_Stream]:
@@ -340,15 +382,20 @@ def _mix(layout: Layout, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return nats / math.log(2)
 
 
-def mixing_scores(docs: DataFrame, model: MixingModel) -> DataFrame:
+def mixing_scores(docs: DataFrame, model: MixingModel, with_training: bool = False) -> DataFrame:
     """Score every row of ``docs``, repeated ones and those without an id included.
 
     What is coded is the text's words, with A-Z lower-cased and one space after each, and then an end mark;
     an empty or null text is the end mark alone. Returns ``doc_id``, those ``coded_bytes``, their ``bits``,
     ``bits_per_byte``, and the log10 probability as ``score``.
+
+    ``with_training`` adds the rows that the model learned from, which shuffles far less than having them in ``docs``.
     """
     texts = texts_of(docs)
-    costs = _costs_by_join(texts, model) if model.table is None else _costs_by_broadcast(texts, model.table)
+    if model.table is None:
+        costs = _costs_by_join(texts, model, with_training)
+    else:
+        costs = _costs_by_broadcast(texts.union(model.texts) if with_training else texts, model.table)
     return costs.withColumns(
         {"bits_per_byte": F.col("bits") / F.col("coded_bytes"), "score": -math.log10(2) * F.col("bits")}
     )
@@ -366,44 +413,48 @@ def _costs_by_broadcast(texts: DataFrame, table: ContextTable) -> DataFrame:
     return map_batches(texts, score, _COSTS)
 
 
-def _costs_by_join(texts: DataFrame, model: MixingModel) -> DataFrame:
+def _costs_by_join(texts: DataFrame, model: MixingModel, with_training: bool) -> DataFrame:
     """Each slice of texts asks the model's shards for the entries that it needs, and is scored with their answers.
 
     Requests and answers are several times the size of their texts, so the slices take turns in a few waves, each of
-    which gives its disk space back. Every wave works through the whole model again.
+    which gives its disk space back. Every wave works through the whole model again, so texts that are few beside the
+    training texts take fewer waves. The training slices need not ask, as the shards kept what they sent to be counted.
     """
     trees = texts.sparkSession.sparkContext.broadcast(model.trees)
 
-    def bundle(batches: Batches) -> Batches:
-        for batch in slices(batches, _SLICE_BYTES):
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, batch.schema) as writer:
-                writer.write_batch(batch)
-            yield pa.record_batch({"texts": [zstandard.compress(sink.getvalue().to_pybytes())]})
-
-    def unbundle(row: dict) -> pa.RecordBatch:
-        return pa.ipc.open_stream(zstandard.decompress(row["texts"])).read_next_batch()
-
     def requests_in(batches: Batches) -> Iterator[tuple[int, pa.Array]]:
         for row in rows_of(batches):
-            yield row["request"], Phrases(_Stream.of(unbundle(row)["text"]).data).strings
+            yield row["request"], Phrases(_Stream.of(_unbundle(row)["text"]).data).strings
 
     def answer(chains: Chains) -> pa.Array:
         return _event_entries(trees.value, chains)
 
     def score(group: Iterator[dict]) -> Batches:
-        batch = unbundle(next(group))
+        batch = _unbundle(next(group))
         stream = _Stream.of(batch["text"])
         bits = _mixed_lengths(trees.value, stream, Phrases(stream.data), pa.concat_arrays([*map(strings_in, group)]))
         yield pa.record_batch({"doc_id": batch["doc_id"], "coded_bytes": stream.lengths, "bits": bits})
 
-    # The slices are stored, so that those which ask and those which are scored are the same even if a task is repeated.
-    bundles = map_batches(texts, bundle, "texts binary")
-    bundles = materialize(bundles.withColumn("request", F.monotonically_increasing_id()))
-    waves, costs = min(_WAVES, model.counts.shards), []
+    def scored(own: DataFrame, answers: DataFrame) -> DataFrame:
+        answered = answers.unionByName(own.drop("size"), allowMissingColumns=True)
+        return materialize(map_groups(answered, "request", "shard", score, _COSTS))
+
+    bundles, most, costs = _bundles(texts), min(_WAVES, model.counts.shards), []
+    asking, trained = (rows.agg(F.sum("size")).first()[0] or 1 for rows in (bundles, model.bundles))
     with shuffles_released(texts.sparkSession):
-        for wave in range(waves):
-            own = bundles.where(F.col("request") % waves == wave)
-            answered = model.counts.join(own, requests_in, answer).unionByName(own, allowMissingColumns=True)
-            costs.append(materialize(map_groups(answered, "request", "shard", score, _COSTS)))
+        for in_wave in _waves(min(most, math.ceil(most * asking / trained))):
+            own = bundles.where(in_wave(F.col("request")))
+            costs.append(scored(own, model.counts.join(own, requests_in, answer)))
+        for in_wave in _waves(most if with_training else 0):
+            own = model.bundles.where(in_wave(F.col("request")))
+            costs.append(scored(own, model.counts.answer_senders(in_wave, answer)))
     return reduce(DataFrame.union, costs)
+
+
+def _waves(count: int) -> list[Callable[[Column], Column]]:
+    """For each of so many waves, a test of whether a request number belongs to it."""
+
+    def belongs(wave: int, request: Column) -> Column:
+        return request % count == wave
+
+    return [partial(belongs, wave) for wave in range(count)]

@@ -2,7 +2,8 @@
 
 A shard is a range of the sorted phrases, so it holds all events of a context unless one of its bounds begins with that
 context. The counts of those few contexts are added up over all shards. Phrases travel as sorted, distinct lists, so a
-frequent one crowds no shard.
+frequent one crowds no shard. A shard notes which list brought which phrases, so it can answer those lists later
+without their being sent again.
 
 Events take dozens of times the room of the phrases that spell them, so a task works through a shard in small blocks.
 Blocks share contexts only at their ends, as shards do, and only those contexts are hashed. The others are read off the
@@ -20,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.frames import Batches, map_batches
@@ -42,6 +43,8 @@ _SAMPLE_STRIDE_SHARE = 2**-10
 _SAMPLE_ROW_STRIDE = 8
 _BOUND_BYTES = 2**10
 _ASKED_BYTES, _BLOCK_BYTES = 2**23, 2**17
+_PARTS = "request bigint, shard bigint, strings binary, sizes binary"
+_SENDERS = pa.list_(pa.struct([("request", pa.int64()), ("gaps", pa.binary())]))
 
 Counts = tuple[np.ndarray, np.ndarray]
 PhraseCounts = tuple[pa.Array, np.ndarray]
@@ -202,11 +205,18 @@ def _answers(stored: PhraseCounts, border: Counts, asked: pa.Array, answer: Answ
     own, sought = np.split(places, [len(stored[0])])
     counts, wanted = np.zeros(len(phrases), np.int64), np.zeros(len(phrases), bool)
     counts[own], wanted[sought] = stored[1], True
+    return _wanted_answers(phrases, counts, wanted, border, answer).take(sought)
+
+
+def _wanted_answers(
+    phrases: pa.Array, counts: np.ndarray, wanted: np.ndarray, border: Counts, answer: Answer
+) -> pa.Array:
+    """A string for each of a shard's sorted, distinct phrases, empty unless it is wanted."""
     blocks = [_Block(phrases[at], counts[at], wanted[at]) for at in _blocks(phrases)]
     events, sums = _summed([block.border for block in blocks])
     inner = ~np.isin(events, border[0])
     border = np.append(events[inner], border[0]), np.append(sums[inner], border[1])
-    return pa.concat_arrays([block.answers(border, answer) for block in blocks]).take(sought)
+    return pa.concat_arrays([block.answers(border, answer) for block in blocks])
 
 
 def _thinned(batches: Batches) -> Batches:
@@ -216,6 +226,26 @@ def _thinned(batches: Batches) -> Batches:
         yield pa.concat_batches(parts)
 
 
+def shard_bounds(source: DataFrame, phrases_in: Callable[[Batches], Iterator[pa.Array]], total: int) -> list[bytes]:
+    """Where to cut the sorted, distinct phrases that ``phrases_in`` yields into shards, for about ``total`` events.
+
+    A sample places the bounds. It decides how even the shards are in bytes, never a count.
+    """
+    shards, stride = total // _SHARD_EVENTS + 1, max(1, int(_SHARD_EVENTS * _SAMPLE_STRIDE_SHARE))
+    if shards == 1:
+        return []
+
+    def sample(batches: Batches) -> Batches:
+        for phrases in phrases_in(_thinned(batches)):
+            data, offsets = bytes_of(phrases)
+            places = np.random.default_rng(phrases.nbytes).integers(len(data), size=len(data) // stride + 1)
+            drawn = pc.binary_slice(phrases, 0, _BOUND_BYTES).take(np.searchsorted(offsets, places, "right") - 1)
+            yield pa.record_batch({"phrase": drawn.cast(pa.binary())})
+
+    drawn = sorted(map_batches(source, sample, "phrase binary").toArrow()["phrase"].to_pylist())
+    return [drawn[shard * len(drawn) // shards] for shard in range(1, shards)]
+
+
 def rows_of(batches: Batches) -> Iterator[dict]:
     """The rows of the batches, one at a time."""
     return (row for batch in batches for row in batch.to_pylist())
@@ -239,53 +269,52 @@ class EventCounts:
     """A stored table with one row per shard.
 
     Attributes:
-        rows: Each shard's distinct phrases and their counts.
+        stored: Each shard's distinct phrases, their counts, and the ``senders`` with the places of their phrases.
         bounds: The phrases at which the second and later shards begin.
         border: The full counts of the contexts that a bound begins with.
         size: How many events the distinct phrases predict, which is no less than there are distinct events.
     """
 
-    rows: DataFrame
+    stored: DataFrame
     bounds: list[bytes]
     border: Counts
     size: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """Each shard's distinct phrases and their counts."""
+        return self.stored.drop("senders")
+
     @property
     def shards(self) -> int:
         """The number of shards, empty ones included."""
         return len(self.bounds) + 1
 
     @classmethod
-    def of(cls, source: DataFrame, phrases_in: Callable[[Batches], Iterator[PhraseCounts]], total: int) -> Self:
-        """Add up the counts of sorted, distinct phrases that ``phrases_in`` yields, for about ``total`` events.
-
-        A sample places the bounds. It decides how even the shards are in bytes, never a count.
-        """
-        shards, stride = total // _SHARD_EVENTS + 1, max(1, int(_SHARD_EVENTS * _SAMPLE_STRIDE_SHARE))
-
-        def sample(batches: Batches) -> Batches:
-            for phrases, _ in phrases_in(_thinned(batches)):
-                data, offsets = bytes_of(phrases)
-                places = np.random.default_rng(phrases.nbytes).integers(len(data), size=len(data) // stride + 1)
-                drawn = pc.binary_slice(phrases, 0, _BOUND_BYTES).take(np.searchsorted(offsets, places, "right") - 1)
-                yield pa.record_batch({"phrase": drawn.cast(pa.binary())})
-
-        bounds = []
-        if shards > 1:
-            drawn = sorted(map_batches(source, sample, "phrase binary").toArrow()["phrase"].to_pylist())
-            bounds = [drawn[shard * len(drawn) // shards] for shard in range(1, shards)]
+    def of(
+        cls, source: DataFrame, counts_in: Callable[[Batches], Iterator[tuple[int, PhraseCounts]]], bounds: list[bytes]
+    ) -> Self:
+        """Add up the counts of sorted, distinct phrases that ``counts_in`` yields, each list under a request number."""
 
         def count(batches: Batches) -> Batches:
-            for phrases, counts in phrases_in(batches):
-                parts = _by_shard(phrases, bounds)
+            for request, (phrases, counts) in counts_in(batches):
                 yield pa.RecordBatch.from_pylist(
-                    [{"shard": n, **_pack_strings(phrases[at]), "counts": _pack(counts[at])} for n, at in parts]
+                    [
+                        {"request": request, "shard": n, **_pack_strings(phrases[at]), "counts": _pack(counts[at])}
+                        for n, at in _by_shard(phrases, bounds)
+                    ]
                 )
 
         def add(group: Iterator[dict]) -> Batches:
             parts = list(group)
             shard, (phrases, index) = parts[0]["shard"], distinct(pa.concat_arrays([*map(strings_in, parts)]))
-            counts = np.bincount(index, np.concatenate([_unpack(part["counts"]) for part in parts]))
+            counts, senders = np.zeros(len(phrases)), []
+            for part in parts:
+                sent = _unpack(part["counts"])
+                places, index = index[: len(sent)], index[len(sent) :]
+                counts[places] += sent
+                senders.append({"request": part["request"], "gaps": _pack(np.diff(places, prepend=0))})
+            del parts
             contexts, border, size = _border_contexts(bounds, shard), [], 0
             for at in _blocks(phrases):
                 if np.isin(_outer_contexts(phrases[at]), contexts).any():
@@ -294,11 +323,15 @@ class EventCounts:
                 data, offsets = bytes_of(phrases[at])
                 size += len(data) - int(lead_sizes(data, offsets).sum())
             packed = {**_pack_strings(phrases), "counts": _pack(counts), "border": [*map(_pack, _summed(border))]}
-            yield pa.RecordBatch.from_pylist([{"shard": shard, **packed, "size": size}])
-
-        schema = "shard bigint, strings binary, sizes binary, counts binary"
-        partial = map_batches(source, count, schema)
-        rows = materialize(map_groups(partial, "shard", "shard", add, f"{schema}, border array<binary>, size bigint"))
+            row = pa.RecordBatch.from_pylist([{"shard": shard, **packed, "size": size}])
+            yield row.append_column("senders", pa.array([senders], _SENDERS))
+
+        schema = (
+            "shard bigint, strings binary, sizes binary, counts binary, border array<binary>, size bigint, "
+            "senders array<struct<request: bigint, gaps: binary>>"
+        )
+        partial = map_batches(source, count, f"{_PARTS}, counts binary")
+        rows = materialize(map_groups(partial, "shard", "shard", add, schema))
         border = _summed([tuple(map(_unpack, row.border)) for row in rows.select("border").collect()])
         return cls(rows.drop("border", "size"), bounds, border, rows.agg(F.sum("size")).first()[0] or 0)
 
@@ -349,6 +382,32 @@ class EventCounts:
             if asked:
                 yield replies(row["shard"], stored, asked)
 
-        schema = "request bigint, shard bigint, strings binary, sizes binary"
-        both = map_batches(source, ask, schema).unionByName(self.rows, allowMissingColumns=True)
-        return map_groups(both, "shard", "request", reply, schema)
+        both = map_batches(source, ask, _PARTS).unionByName(self.rows, allowMissingColumns=True)
+        return map_groups(both, "shard", "request", reply, _PARTS)
+
+    def answer_senders(self, chosen: Callable[[Column], Column], answer: Answer) -> DataFrame:
+        """What :meth:`join` would return for the lists that were counted, if their request number is ``chosen``.
+
+        Their phrases are in the shards already, so neither they nor the shards are shuffled.
+        """
+        bounds, border = self.bounds, self.border
+
+        def replies(row: dict) -> pa.RecordBatch:
+            shard, phrases, counts = row["shard"], strings_in(row), _unpack(row["counts"]).astype(np.int64)
+            places = {sender["request"]: _unpack(sender["gaps"]).cumsum() for sender in row["senders"]}
+            wanted = np.zeros(len(phrases), bool)
+            for at in places.values():
+                wanted[at] = True
+            found = _wanted_answers(phrases, counts, wanted, _within(_border_contexts(bounds, shard), *border), answer)
+            return pa.RecordBatch.from_pylist(
+                [{"request": n, "shard": shard, **_pack_strings(found.take(at))} for n, at in places.items()]
+            )
+
+        def reply(batches: Batches) -> Batches:
+            for row in rows_of(batches):
+                if row["senders"]:
+                    yield replies(row)
+                    pa.default_memory_pool().release_unused()
+
+        senders = F.filter("senders", lambda sender: chosen(sender["request"]))
+        return map_batches(self.stored.withColumn("senders", senders), reply, _PARTS)

@@ -31,7 +31,7 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1) -
     """
     texts = texts_of(docs, F.coalesce(held_out, F.lit(True)).alias("held_out"))
     training = texts.where("NOT held_out")
-    mixed = _stored_mixing_scores(texts, training)
+    mixed = _stored_mixing_scores(texts.where("held_out"), training)
     counts = materialize(word_counts(training))
     words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     ends = training.count()
@@ -62,13 +62,13 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1) -
     )
 
 
-def _stored_mixing_scores(texts: DataFrame, training: DataFrame) -> DataFrame:
+def _stored_mixing_scores(held_out: DataFrame, training: DataFrame) -> DataFrame:
     """The scores by context mixing. The model's scratch space is given back as soon as they are stored."""
-    path = f"{scratch_folder(texts.sparkSession)}/scores"
+    path = f"{scratch_folder(training.sparkSession)}/scores"
     with scratch_scope():
-        scores = mixing_scores(texts, train_mixing_model(training))
+        scores = mixing_scores(held_out, train_mixing_model(training), with_training=True)
         scores.write.parquet(path)
-    return texts.sparkSession.read.schema(scores.schema).parquet(path)
+    return training.sparkSession.read.schema(scores.schema).parquet(path)
 
 
 def word_counts(docs: DataFrame) -> DataFrame:
