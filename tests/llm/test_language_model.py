@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, odd_rows, prose
-from tieout.llm import context_mixing, event_counts
+from tests.support.compare import metric_total
+from tieout.llm import context_mixing, event_counts, language_model
 from tieout.llm.context_mixing import mixing_scores, train_mixing_model
 from tieout.llm.frames import BROADCAST_KEYS_SETTING
 from tieout.llm.language_model import score_documents
@@ -287,6 +288,33 @@ def test_baseline_equals_a_count_by_hand(spark):
         assert -math.inf < row.score < 0
 
 
+def test_only_the_uses_of_rare_words_are_joined(spark, monkeypatch):
+    rows = [(1, "the " * 500 + "cat"), (2, "The dog the"), (None, "the bird"), (3, None), (4, "cat"), (4, "cat")]
+    monkeypatch.setattr(language_model, "_COMMON_BYTES", 20, raising=False)
+    scores = score_documents(documents(spark, rows), F.col("doc_id") == 2)
+    found = {row.doc_id: (row.n_tokens, row.n_known, row.base_score) for row in scores.collect()}
+
+    def tokens(*counts: int) -> tuple:
+        score = sum(math.log10((count + 0.1) / 507.4) for count in counts)
+        return len(counts), np.count_nonzero(counts), pytest.approx(score, rel=1e-12)
+
+    assert found == {
+        1: tokens(*[500] * 500, 3, 4),
+        2: tokens(500, 0, 500, 4),
+        None: tokens(500, 0, 4),
+        3: tokens(4),
+        4: tokens(3, 4, 3, 4),
+    }
+    assert metric_total(scores, "numOutputRows", "Generate") == 5
+
+
+@pytest.mark.parametrize(("words", "width", "taken"), [(100, 5, 101), (1_000_000, 7, 1), (100, 100_000, 1)])
+def test_broadcast_words_stay_few_however_many_or_long_the_words_are(spark, words, width, taken):
+    counts = spark.range(words).selectExpr(f"lpad(id, {width}, '0') AS word", "2L AS count")
+    counts = counts.union(spark.sql("SELECT 'the', 50L"))
+    assert language_model._common_words(counts).count() == taken
+
+
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
     (row,) = score_documents(documents(spark, [(1, "ab")]), F.lit(True)).collect()
     assert (row.n_tokens, row.n_known, row.train_tokens) == (2, 0, 0)

@@ -3,15 +3,18 @@
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.context_mixing import mixing_scores, train_mixing_model
-from tieout.llm.frames import BATCH_BYTES, Batches, map_batches, slices, texts_of
+from tieout.llm.frames import BATCH_BYTES, Batches, broadcast_keys, map_batches, slices, texts_of
 from tieout.llm.words import offsets_of, owners, split_words
 from tieout.sources.workspace import materialize, scratch_folder, scratch_scope
 
 _POSTINGS_PER_ROW = 4096
+# The room for broadcast words, each of which also takes an offset and a score.
+_COMMON_BYTES, _WORD_OVERHEAD = 8 * 2**20, 12
 
 
 def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1) -> DataFrame:
@@ -41,13 +44,16 @@ def score_documents(docs: DataFrame, held_out: Column, smoothing: float = 0.1) -
         chance = (count + smoothing) / denominator
         return [(count > 0).cast("int").alias("n_known"), F.log10(chance).alias("base_score")]
 
-    uses = _postings(texts).join(counts.hint("shuffle_hash"), "word", "left")
+    common = _common_words(counts).select("word", *token(F.col("count"))).drop("n_known")
+    common = docs.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+    uses = _postings(texts, common).join(counts.hint("shuffle_hash"), "word", "left")
     uses = uses.select("doc_ids", *token(F.coalesce("count", F.lit(0))))
     end_tokens = texts.select("doc_id", "held_out", F.lit(1).alias("n_tokens"), *token(F.lit(ends)))
     parts = (
         uses.withColumn("doc_id", F.explode("doc_ids"))
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_tokens"), *[F.sum(name).alias(name) for name in ("n_known", "base_score")])
+        .unionByName(_common_uses(texts, common))
         .unionByName(end_tokens, allowMissingColumns=True)
         .unionByName(mixed, allowMissingColumns=True)
     )
@@ -83,10 +89,42 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _postings(texts: DataFrame) -> DataFrame:
-    """Each ``word`` of a slice of texts with the ``doc_ids`` of all its uses.
+def _common_words(counts: DataFrame) -> DataFrame:
+    """The most frequent words, within ``_COMMON_BYTES`` and ``spark.tieout.broadcastKeys`` for a corpus of any size.
 
-    The vocabulary has no bound, so it is joined and not broadcast. Lists make that join several times
+    Words are taken by bands of counts, four to a doubling, so the vocabulary is neither sorted nor collected.
+    """
+    band, size = F.floor(4 * F.log2("count")), F.octet_length("word") + _WORD_OVERHEAD
+    bands = counts.groupBy(band).agg(F.count("*"), F.sum(size)).collect()
+    words_left, bytes_left = broadcast_keys(counts.sparkSession), _COMMON_BYTES
+    for number, words, word_bytes in sorted(bands, reverse=True):
+        words_left, bytes_left = words_left - words, bytes_left - word_bytes
+        if words_left < 0 or bytes_left < 0:
+            return counts.where(band > number)
+    return counts
+
+
+def _common_uses(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Each text's ``n_tokens``, ``n_known`` and ``base_score`` over its ``common`` words, summed where it lies."""
+
+    def add_up(batches: Batches) -> Batches:
+        for batch in slices(batches, BATCH_BYTES):
+            words, offsets = split_words(pc.ascii_lower(batch["text"]))
+            scores = common.value["base_score"].take(pc.index_in(words.dictionary, common.value["word"]))
+            scores = scores.take(words.indices)
+            owner = owners(offsets)[scores.is_valid().to_numpy()]
+            uses = np.bincount(owner, minlength=len(batch))
+            sums = pa.array(np.bincount(owner, scores.drop_null().to_numpy(), len(batch)), pa.float64())
+            yield pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": uses, "n_known": uses, "base_score": sums})
+
+    schema = "doc_id bigint, n_tokens bigint, n_known bigint, base_score double"
+    return map_batches(texts.select("doc_id", "text"), add_up, schema)
+
+
+def _postings(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """Each ``word`` of a slice of texts, unless it is ``common``, with the ``doc_ids`` of all its uses.
+
+    The rest of the vocabulary has no bound, so it is joined and not broadcast. Lists make that join
     smaller than one row per use would.
     """
 
@@ -94,7 +132,9 @@ def _postings(texts: DataFrame) -> DataFrame:
         for batch in slices(batches, BATCH_BYTES):
             words, offsets = split_words(pc.ascii_lower(batch["text"]))
             codes = words.indices.to_numpy()
-            uses = np.sort(codes.astype(np.int64) << 32 | owners(offsets))
+            rare = ~pc.is_in(words.dictionary, common.value["word"]).to_numpy(zero_copy_only=False).take(codes)
+            codes = codes[rare]
+            uses = np.sort(codes.astype(np.int64) << 32 | owners(offsets)[rare])
             opens = np.zeros(len(uses) + 1, bool)
             opens[offsets_of(np.bincount(codes))] = opens[::_POSTINGS_PER_ROW] = True
             cuts = np.flatnonzero(opens)
