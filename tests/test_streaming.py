@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
-from tests.support.compare import bag
+from tests.support.compare import bag, metric_total
 from tests.support.rows import RULES, at, attempt, balance, books, entry, fee, jan, line, manual, movement, write_tables
 from tieout import Rules, VersionedTable
 from tieout.operators.report import account_report
@@ -100,6 +100,35 @@ def test_confirmation_counts_whether_it_comes_before_or_after_the_entry(spark, t
     assert [row[0] for row in listed] == [too_slow[0]]
 
 
+def test_batch_shuffles_only_the_stored_rows_that_it_can_match_and_each_once(spark, tmp_path, settings, monkeypatch):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    job, load, shuffled = Deployment(spark, tmp_path, "uncleared_entries"), VersionedTable.replace, []
+    stays, clears, back_dated = entry(1, 1, 1, 10), entry(1, 7, 1, 20), entry(3, 1, 1, 30)
+    job.deliver(ledger_entries=[stays, clears], statement_lines=[movement(3, day, 30) for day in (2, 3, 6, 7)])
+
+    def measuring_load(table, rows, *args, **options):
+        if table.schema.name == "unconfirmed_entries":
+            rows.collect()
+            shuffled.extend(metric_total(rows, name, "Exchange") for name in ("shuffleRecordsWritten", "recordsRead"))
+        load(table, rows, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "replace", measuring_load)
+    listed = job.deliver(ledger_entries=[back_dated], statement_lines=[movement(1, 9, 20)])
+    assert [row[0] for row in listed] == [stays[0]]
+    # The two entries that get confirmed, and the movements of the 2nd, 3rd and 9th.
+    assert shuffled == [5, 5]
+
+
+def test_uncleared_entries_keep_repeats_and_pass_over_incomplete_rows(spark, tmp_path):
+    job, twice, cleared = Deployment(spark, tmp_path, "uncleared_entries"), entry(1, 2, None, 10), entry(3, 2, 1, 5)
+    incomplete = [entry(None, 2, 1, 10), entry(1, None, 1, 10), entry(1, 2, 1, None)]
+    lines = [line(None, 2, None, -10), line(1, None, None, -10), line(1, 2, None, None)]
+    job.deliver(ledger_entries=[twice, cleared, cleared, *incomplete], statement_lines=lines)
+    confirmations = [movement(3, 2, 5), movement(3, 2, 5), line(3, 5, None, 5)]
+    assert job.deliver(ledger_entries=[twice], statement_lines=confirmations) == [(twice[0], "1", jan(2), -10)] * 2
+    assert job.deliver() == [(twice[0], "1", jan(2), -10)] * 2
+
+
 def test_late_success_splits_an_outage_and_a_late_failure_moves_its_start(spark, tmp_path):
     job = Deployment(spark, tmp_path, "job_outages")
     failures = [attempt("sync", day, False) for day in (3, 4, 6)]

@@ -159,9 +159,17 @@ def leftovers(ledger: DataFrame, bank: DataFrame, rules: Rules) -> tuple[DataFra
     return unpaired.drop("bank_day"), allocation.where("bank_left > 0").select(*LOT, "bank_left")
 
 
-def split_by_confirmation(ledger: DataFrame, bank: DataFrame, days: int) -> tuple[DataFrame, DataFrame]:
-    """The ledger items with, and those without, any equal bank movement up to ``days`` later."""
-    lots = bank.select(*LOT).distinct().toDF("bank_number", "bank_day", "bank_amount")
+def split_by_confirmation(
+    ledger: DataFrame, bank: DataFrame, days: int, *, distinct_lots: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The ledger items with, and those without, any equal bank movement up to ``days`` later.
+
+    ``distinct_lots`` says that ``bank`` has one row per lot already, which spares a shuffle and changes no result.
+    """
+    lots = bank.select(*LOT).toDF("bank_number", "bank_day", "bank_amount")
+    lots = lots if distinct_lots else lots.distinct()
     in_time = F.datediff("bank_day", "day").between(0, days)
     confirms = F.expr("bank_number = account_number AND bank_amount = amount") & in_time
-    return ledger.join(lots, confirms, "left_semi"), ledger.join(lots, confirms, "left_anti")
+    # Spark would run an anti join once for each part of a union of items, and fetch and sort all lots every time.
+    unconfirmed = ledger.join(lots, confirms, "left").where("bank_day IS NULL").drop(*lots.columns)
+    return ledger.join(lots, confirms, "left_semi"), unconfirmed

@@ -32,7 +32,8 @@ def live_uncleared_entries(
     listed it. Here a confirmation withdraws the entry from the table, however late it arrives.
 
     Unconfirmed entries of every date are stored, and the list is the part of them that is old enough on
-    the as-of date. A batch reads and rewrites only the posting days within ``wait_days`` of its own.
+    the as-of date. A batch reads and rewrites only the posting days within ``wait_days`` of its own. A stored
+    entry has met all earlier movements, so it is matched again only if a new one falls within its days.
 
     Rows are matched under the number that their account had when they arrived. New accounts count from the next
     start on, but a start is refused if an account has lost or changed its number.
@@ -62,10 +63,12 @@ def live_uncleared_entries(
         lots.replace(lots.read(bank_days).union(stated).distinct(), batch, bank_days)
 
         gaps = range(wait_days + 1)
-        days = waiting.partitions_of(booked) | {day - gap for day in bank_days for gap in gaps}
-        confirming = lots.read({day + gap for day in days for gap in gaps})
-        _, unconfirmed = split_by_confirmation(waiting.read(days).union(booked), confirming, wait_days)
-        waiting.replace(unconfirmed, batch, days)
+        booked_days, reached = waiting.partitions_of(booked), {day - gap for day in bank_days for gap in gaps}
+        candidates = waiting.read(reached).union(booked)
+        confirming = lots.read(bank_days | {day + gap for day in booked_days for gap in gaps})
+        _, unconfirmed = split_by_confirmation(candidates, confirming, wait_days, distinct_lots=True)
+        days = booked_days | reached
+        waiting.replace(unconfirmed.union(waiting.read(days - reached)), batch, days)
         relist(days)
 
     open_ended = replace(rules, as_of=date.max)
