@@ -14,9 +14,10 @@ from tests.support.rows import RULES, at, attempt, balance, books, entry, fee, j
 from tieout import Rules, VersionedTable
 from tieout.operators.report import account_report
 from tieout.sources.books import folder_sources
+from tieout.sources.schemas import by_bucket
 from tieout.streaming.catalog import LIVE_JOBS, open_live_table
 from tieout.streaming.live import LiveTable
-from tieout.streaming.report import LAST_MOVEMENTS
+from tieout.streaming.report import FACTS, LAST_MOVEMENTS
 
 ACCOUNTS = [(1, "1", "Main"), (2, "1", "APL Sub"), (3, "3", "Other"), (178, "178", "Fees")]
 
@@ -69,6 +70,58 @@ def test_historical_report_is_revised_by_back_dated_entries_only(spark, tmp_path
     assert job.deliver(ledger_entries=[entry(3, 5, 1, 7)])[0][2] == jan(2)
 
 
+def test_report_scans_its_first_batch_once_and_a_later_one_twice(spark, tmp_path):
+    job, rows_read = Deployment(spark, tmp_path, "account_report"), []
+    for day in (5, 6):
+        write_tables(tmp_path / "inbox", statement_lines=[balance(1, day, amount) for amount in range(10)])
+        query = job.open().start("100 milliseconds")
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+    assert rows_read == [10, 20]
+
+
+def test_report_scans_the_facts_of_each_source_only_where_it_needs_them(spark, tmp_path, monkeypatch):
+    load, rows_read = VersionedTable.replace, {}
+
+    def measuring_load(table, rows, *args, **options):
+        rows.collect()
+        rows_read[table.schema.name] = metric_total(rows, "numOutputRows", "Scan parquet")
+        load(table, rows, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "replace", measuring_load)
+    Deployment(spark, tmp_path, "account_report").deliver(
+        ledger_entries=[entry(1, 5, 1, 10)],
+        statement_lines=[balance(1, 5, amount) for amount in range(100)],
+        manual_balances=[manual(1, 6, 10)],
+    )
+    assert rows_read[LAST_MOVEMENTS.name] == 1
+    assert 100 < rows_read["account_report"] < 110
+
+
+@pytest.mark.parametrize("partition", [FACTS.partition, by_bucket("account_id")], ids=["by source", "buckets alone"])
+def test_report_of_null_and_repeated_rows_equals_a_fresh_run_in_either_layout(spark, tmp_path, monkeypatch, partition):
+    first = {
+        "ledger_entries": [entry(1, 2, 1, 50)] * 2 + [entry(None, 2, 1, 9), entry(178, 2, None, 5)],
+        "statement_lines": [balance(1, 5, 107), balance(178, 6, 0), balance(3, 7, None), line(None, None, None, None)],
+        "manual_balances": [manual(None, 5, 1), manual(3, None, 1)],
+    }
+    second = {
+        "ledger_entries": [entry(2, 3, 1, 7), entry(2, None, 1, None), entry(99, 1, 1, 1)],
+        "statement_lines": [fee(178, 6, -5)] * 2 + [line(None, 4, None, 1)],
+        "manual_balances": [manual(3, 8, 0)] * 2,
+    }
+    job = Deployment(spark, tmp_path, "account_report")
+    with monkeypatch.context() as patch:
+        patch.setattr("tieout.streaming.report.FACTS", replace(FACTS, partition=partition))
+        job.deliver(**first)
+    found, tables = job.deliver(**second), {name: first[name] + second[name] for name in first}
+    assert bag(found) == bag(account_report(books(spark, accounts=ACCOUNTS, **tables), RULES))
+    assert [row[2] for row in found] == [jan(5), jan(6), jan(8)]
+
+
 def test_daily_sums_carry_over_between_batches_without_a_state_store(spark, tmp_path):
     job = Deployment(spark, tmp_path, "daily_net_movement")
     job.deliver(ledger_entries=[entry(1, 5, 1, 10), entry(None, None, 1, 4), entry(3, 5, 1, None)])

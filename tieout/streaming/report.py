@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,17 +15,18 @@ from tieout.operators.ledger import account_totals, current_balance, ledger_time
 from tieout.operators.report import name_accounts, reconcile_numbers
 from tieout.rules import Rules
 from tieout.sources import schemas
-from tieout.sources.schemas import AMOUNT, BIGINT, DATE, TEXT, TIME, TOTAL, TableSchema, by_bucket, columns
+from tieout.sources.schemas import AMOUNT, BIGINT, DATE, MAX_BUCKETS, TEXT, TIME, TOTAL, TableSchema, by_bucket, columns
 from tieout.sources.versioned import VersionedTable
 from tieout.sources.workspace import materialize
 from tieout.streaming.live import LiveTable
 
 _LEDGER = "ledger"
+_SOURCES = (_LEDGER, STATEMENT_FEED, MANUAL_FEED)
 
 FACTS = TableSchema(
     "report_facts",
     columns(source=TEXT, account_id=BIGINT, day=DATE, line_type=TEXT, amount=AMOUNT, posted_at=TIME, net=TOTAL),
-    partition=by_bucket("account_id"),
+    partition=f"find_in_set(source, '{','.join(_SOURCES)}') * {MAX_BUCKETS} + {by_bucket('account_id')}",
 )
 LAST_MOVEMENTS = TableSchema(
     "report_last_movements",
@@ -56,25 +58,30 @@ def live_account_report(
         return f"{first_day} to {basis}"
 
     def last_movements(known: DataFrame, numbered: DataFrame) -> DataFrame:
-        return current_balance(account_totals(_as_entries(known, rules), rules), numbered)
+        # Rows per id compress so well that Spark would broadcast many times its threshold of them.
+        return current_balance(account_totals(_as_entries(known, rules), rules).hint("merge"), numbered)
 
     def rebuild(first_day: date | None) -> None:
-        report.replace(_report(facts.read(), accounts, first_day, rules), note=period(first_day))
+        report.replace(_report(_known_facts(facts), accounts, first_day, rules), note=period(first_day))
 
     def follow_date_and_master() -> None:
         if facts.exists() and not report.note().endswith(basis):
             if rules.ledger_mode == "current" and not report.note().endswith(master):
-                movements.replace(last_movements(facts.read(), accounts))
+                movements.replace(last_movements(_known_facts(facts), accounts))
             rebuild(_calendar_start(movements.read(), rules))
 
-    def apply_batch(arrived: DataFrame, batch: str) -> None:
-        touched = facts.partitions_of(arrived)
+    def store(arrived: DataFrame, batch: str, touched: set[int] | None = None) -> None:
         facts.replace(_condense(facts.read(touched).unionByName(arrived)), batch, touched)
+
+    def apply_batch(arrived: DataFrame, batch: str) -> None:
         if not report.exists():
+            store(arrived, batch)
             follow_date_and_master()
             return
-        affected = materialize(sharing_a_number(accounts, arrived.select("account_id").distinct()))
-        known = facts.read(facts.partitions_of(affected))
+        changed = materialize(arrived.select("source", "account_id").distinct())
+        store(arrived, batch, facts.partitions_of(changed))
+        affected = materialize(sharing_a_number(accounts, changed.hint("merge")))
+        known = _known_facts(facts, affected)
         if rules.ledger_mode == "current":
             movements.upsert(last_movements(known, affected), batch)
         first_day = _calendar_start(movements.read(), rules)
@@ -122,6 +129,20 @@ def _condense(facts: DataFrame) -> DataFrame:
     )
 
 
+def _known_facts(facts: VersionedTable, accounts: DataFrame | None = None) -> DataFrame:
+    """All stored facts, or the buckets of some accounts. A filter on ``source`` reads only that source's folders."""
+    parts = set(facts.folders())
+    if accounts is not None:
+        buckets = {part % MAX_BUCKETS for part in facts.partitions_of(accounts.withColumn("source", F.lit(_LEDGER)))}
+        parts = {part for part in parts if part % MAX_BUCKETS in buckets}
+    sources = []
+    for number, source in enumerate(_SOURCES, 1):
+        # A table that was created with buckets alone has all its sources under the number 0.
+        rows = facts.read({part for part in parts if part // MAX_BUCKETS in (0, number)})
+        sources.append(rows.where(F.col("source") == source).withColumn("source", F.lit(source)))
+    return reduce(DataFrame.union, sources)
+
+
 def _as_entries(facts: DataFrame, rules: Rules) -> DataFrame:
     """The ledger facts as entries that lead to the same balances as the originals."""
     booked = facts.where(F.col("source") == _LEDGER)
